@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.jobs.publish import DEFAULT_MAX_RECORDS, Publication, publish_downloads
-from tarmac.jobs.setup import DEFAULT_DATABASE, DEFAULT_TABLE, set_up_table
+from tarmac.jobs.setup import DEFAULT_TABLE, Database, set_up_table
 from tarmac.sinks.messages import MessageLog
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.archives import unpack_to_folder
@@ -17,12 +17,11 @@ from tarmac.sources.archives import unpack_to_folder
 def ingest(
     downloads: DataFrame,
     origin: Sequence[str],
+    database: Database,
     destination: MessageLog,
     report: PartFolder,
     *,
-    database: str = DEFAULT_DATABASE,
     table: str = DEFAULT_TABLE,
-    location: str | None = None,
     max_records: int | None = DEFAULT_MAX_RECORDS,
 ) -> Publication:
     """Create the lookup table if absent, and publish every CSV record in the downloads.
@@ -31,7 +30,7 @@ def ingest(
         origin: The columns that identify the downloads and order them.
         report: Gets one row per download, those that gave no record included.
     """
-    set_up_table(downloads.sparkSession, database, table, location=location)
+    set_up_table(downloads.sparkSession, database, table)
     publication = publish_downloads(downloads, origin, destination, max_records=max_records)
     report.append(per_download(publication, origin))
     return publication

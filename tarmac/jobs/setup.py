@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from tarmac.airports import AIRPORTS
+from tarmac.sinks.jdbc_table import JdbcTable, create_database_if_absent
+from tarmac.sinks.keyed_table import KeyedTable
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.spec import RecordSpec
 
@@ -14,29 +19,59 @@ DEFAULT_DATABASE = "airports"
 DEFAULT_TABLE = "airport_lookup"
 
 
+@dataclass(frozen=True)
+class SparkDatabase:
+    """A database in Spark's catalog, whose tables are Parquet folders.
+
+    Attributes:
+        location: Its folder, should it have to be created; by default one in Spark's warehouse.
+    """
+
+    name: str = DEFAULT_DATABASE
+    location: str | None = None
+
+    def create_if_absent(self, spark: SparkSession) -> None:
+        placement = " LOCATION :location" if self.location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){placement}", vars(self))
+
+    def table(self, spark: SparkSession, name: str, spec: RecordSpec) -> ParquetTable:
+        folder = f"{unquote(spark.catalog.getDatabase(self.name).locationUri)}/{name.lower()}"
+        return ParquetTable(
+            spark, folder, spec.schema, spec.key, name=f"{self.name}.{name}", compact_after=1
+        )
+
+
+@dataclass(frozen=True)
+class SqlDatabase:
+    """An SQL database behind a JDBC URL.
+
+    Attributes:
+        properties: Connection properties, such as `user` and `password`.
+    """
+
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def create_if_absent(self, spark: SparkSession) -> None:
+        """Create a PostgreSQL database. Others must exist, or be created by an option in the URL."""
+        if address := re.fullmatch(r"(jdbc:postgresql://[^/]*/)(\w+)(\?.*|)", self.url):
+            server, name, options = address.groups()
+            create_database_if_absent(spark, f"{server}postgres{options}", name, self.properties)
+
+    def table(self, spark: SparkSession, name: str, spec: RecordSpec) -> JdbcTable:
+        return JdbcTable(spark, self.url, name, spec, self.properties)
+
+
+Database = SparkDatabase | SqlDatabase
+
+
 def set_up_table(
-    spark: SparkSession,
-    database: str = DEFAULT_DATABASE,
-    table: str = DEFAULT_TABLE,
-    *,
-    location: str | None = None,
-    spec: RecordSpec = AIRPORTS,
-) -> ParquetTable:
+    spark: SparkSession, database: Database, name: str = DEFAULT_TABLE, spec: RecordSpec = AIRPORTS
+) -> KeyedTable:
     """Create the database and the keyed table where they are absent, and return the table.
 
     It is safe to run at the start of every job. Rows already stored are found and kept, even by a
     session whose catalog has never heard of the table.
-
-    Args:
-        location: The folder of a new database; by default, one in Spark's warehouse.
     """
-    placement = " LOCATION :location" if location else ""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){placement}",
-        {"database": database, "location": location},
-    )
-    folder = f"{unquote(spark.catalog.getDatabase(database).locationUri)}/{table.lower()}"
-    named = ParquetTable(
-        spark, folder, spec.schema, spec.key, name=f"{database}.{table}", compact_after=1
-    )
-    return named.create_if_absent()
+    database.create_if_absent(spark)
+    return database.table(spark, name, spec).create_if_absent()

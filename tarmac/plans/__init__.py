@@ -3,3 +3,22 @@
 Each public function here takes `(spark, data_dir)` and returns a DataFrame. Whatever a run writes
 goes to a new folder under `spark.checkpoint.dir`; the data folder is only read.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarmac.plans import audits, consuming, loading, models, publishing, reports
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan, by the name of its function."""
+    return {
+        name: function
+        for module in (publishing, loading, consuming, reports, audits, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -110,10 +110,9 @@ def _ingest(spark: SparkSession, data_dir: str, workspace: Workspace) -> Message
     ingest(
         Tables(spark, data_dir).archives(),
         ["archive_id"],
+        workspace.database,
         topic,
         workspace.output("downloads"),
-        database=workspace.database,
-        location=workspace.path("database"),
         max_records=None,
     )
     return topic

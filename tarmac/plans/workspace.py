@@ -1,25 +1,33 @@
 """The tables and folders that one run writes to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
 from tarmac.airports import AIRPORTS
+from tarmac.jobs.setup import SparkDatabase, SqlDatabase, set_up_table
 from tarmac.session import new_folder
+from tarmac.sinks.jdbc_table import embedded_database
+from tarmac.sinks.keyed_table import KeyedTable
 from tarmac.sinks.messages import MessageFolder
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.tables import Tables
 from tarmac.spec import RecordSpec
 
+JDBC_URL_SETTING = "spark.tarmac.jdbc.url"
+
 
 class Workspace:
-    """A new folder in the shared one, and the name of a database that nobody else uses."""
+    """A new folder in the shared one, and a name that no other database or table has."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
-        self.database = f"tarmac_{uuid.uuid4().hex[:16]}"
+        self.name = f"tarmac_{uuid.uuid4().hex[:16]}"
         self._root = new_folder(spark, purpose)
+        self.database = SparkDatabase(self.name, self.path("database"))
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
@@ -37,3 +45,13 @@ class Workspace:
         """A table that begins as the data folder's lookup table, which is left untouched."""
         stored = tables.path("airport_lookup")
         return ParquetTable(self.spark, self.path("table"), AIRPORTS.schema, AIRPORTS.key, starts_as=stored)
+
+    @contextmanager
+    def sql_table(self) -> Iterator[KeyedTable]:
+        """A new table in the SQL database that `spark.tarmac.jdbc.url` names.
+
+        A local session may leave that unset, and gets an embedded database for the block.
+        """
+        configured = self.spark.conf.get(JDBC_URL_SETTING, None)
+        with nullcontext(configured) if configured else embedded_database(self.spark) as url:
+            yield set_up_table(self.spark, SqlDatabase(url), self.name)

@@ -23,7 +23,7 @@ from tarmac.sources.tables import on_all_cores
 
 # Points per clue. `name` is all of a name's distinctive words and `name_sound` how the first of
 # them sounds, so an equal name earns both. No single clue is enough.
-POINTS = {"icao": 4, "site": 4, "name": 2, "name_sound": 1, "iata": 2, "city": 1}
+POINTS = {"icao": 4, "site": 4, "name": 1, "name_sound": 2, "iata": 2, "city": 1}
 MIN_POINTS = 6
 # Positions within half this distance always agree on `site`, and beyond 2.6 times it never do.
 SITE_METRES = 2000.0

@@ -25,12 +25,13 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    key_hash = F.hash(key)
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    hot_hashes = rows.select(F.hash(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
     if not hot_hashes:
         return rows.join(per_key, key, how)
 
-    is_hot = F.expr(f"hash(`{key}`) IN ({', '.join(map(str, hot_hashes))})")
+    # Equal keys of different types hash differently.
+    key_type = rows.schema[key].dataType.simpleString()
+    is_hot = F.expr(f"hash(try_cast(`{key}` AS {key_type})) IN ({', '.join(map(str, hot_hashes))})")
     salts = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -32,7 +32,8 @@ class SplitWindow:
         """Assign the slices. The cuts come from a sample, so the result is materialized."""
         ranged = rows.repartitionByRange(*self.group, *self.order)
         group = F.struct(*self.group) if self.group else F.lit(0)
-        return materialize(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
+        sliced = materialize(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
+        return sliced.withMetadata(_SLICE, {"slices": max(sliced.rdd.getNumPartitions(), 1)})
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the `value` of the row before, null for a group's first."""
@@ -47,7 +48,7 @@ class SplitWindow:
         totals = rows.groupBy(_GROUP, _SLICE).agg(F.sum(value).alias("total"))
         earlier = F.sum("total").over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
         inside = F.sum(value).over(self._inside_slice().rowsBetween(Window.unboundedPreceding, 0))
-        summed = _carry(rows.withColumn(name, inside), totals.withColumn(_CARRIED, earlier))
+        summed = _carry(_by_slice(rows).withColumn(name, inside), totals.withColumn(_CARRIED, earlier))
         return summed.withColumn(name, F.col(name) + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -72,7 +73,7 @@ class SplitWindow:
         beyond_cut = ends.withColumn(
             _CARRIED, F.lead("boxed", step).over(_across_slices("is_last"))
         ).where(F.col("is_last") == int(step > 0))
-        inside = rows.withColumn(name, F.lead(boxed, step).over(self._inside_slice()))
+        inside = _by_slice(rows).withColumn(name, F.lead(boxed, step).over(self._inside_slice()))
         carried = _carry(inside, beyond_cut)
         return carried.withColumn(name, F.coalesce(name, _CARRIED)["value"]).drop(_CARRIED)
 
@@ -80,6 +81,11 @@ class SplitWindow:
         return Window.partitionBy(_GROUP, _SLICE).orderBy(*self.order)
 
 
+def _by_slice(rows: DataFrame) -> DataFrame:
+    """One slice per task. Hashing them, as a window would, can put several hot ones together."""
+    return rows.repartitionById(rows.schema[_SLICE].metadata["slices"], _SLICE)
+
+
 def _across_slices(*tie_break: str) -> WindowSpec:
     return Window.partitionBy(_GROUP).orderBy(_SLICE, *tie_break)
 

@@ -59,8 +59,8 @@ def accepted_rows(checked: DataFrame, spec: RecordSpec, carried: Iterable[str] =
     Text is cut to its limit, which removes only trailing spaces, and absent fields become null.
     That has to come after validation, which tells an absent field from a null one.
     """
-    present = set(checked.columns)
-    stored = (_stored_value(field, field.name in present) for field in spec.fields)
+    present = {column.name: column.dataType for column in checked.schema}
+    stored = (_stored_value(field, present.get(field.name, T.NullType())) for field in spec.fields)
     return checked.where("accepted").select(*stored, *carried)
 
 
@@ -113,8 +113,8 @@ def _admits(kind: Kind, actual: T.DataType) -> bool:
     return isinstance(actual, T.NumericType if kind.is_float else T.StringType)
 
 
-def _stored_value(field: Field, present: bool) -> Column:
-    value = (F.col(field.name) if present else F.lit(None)).cast(field.data_type)
+def _stored_value(field: Field, actual: T.DataType) -> Column:
+    value = (F.col(field.name) if _admits(field.kind, actual) else F.lit(None)).cast(field.data_type)
     if field.width is not None:
         value = F.substring(value, 1, field.width)
     return value.alias(field.name)

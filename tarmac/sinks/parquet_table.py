@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +65,9 @@ class ParquetTable:
 
     def create_if_absent(self) -> ParquetTable:
         """Make sure that the table exists, on disk and in the catalog. Stored rows are kept."""
-        if self.name and self.spark.catalog.tableExists(self.name):
-            details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name])
-            location = details.where("col_name = 'Location'").first()
-            if location is None or not self._versions.holds(unquote(location.data_type)):
-                raise ValueError(f"{self.name} exists and isn't stored under {self.folder}")
+        location = self._catalog_location()
+        if location is not None and not self._versions.holds(location):
+            raise ValueError(f"{self.name} exists and isn't stored under {self.folder}")
         version = self._versions.newest()
         if version is None:
             self.compact()
@@ -150,15 +147,25 @@ class ParquetTable:
     def _point_name_at(self, version: Part) -> None:
         if self.name is None:
             return
+        location = self._catalog_location()
         arguments = {"name": self.name, "location": version.path}
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-            "USING parquet LOCATION :location",
-            arguments,
-        )
-        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
+        if location is None:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
+                "USING parquet LOCATION :location",
+                arguments,
+            )
+        elif location != version.path:
+            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
         self.spark.catalog.refreshTable(self.name)
 
+    def _catalog_location(self) -> str | None:
+        """Where the catalog has the table's files; None if it doesn't know the table."""
+        if self.name is None or not self.spark.catalog.tableExists(self.name):
+            return None
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()
+        return {row.col_name: row.data_type for row in details}.get("Location", "/")
+
 
 def _number(version: Part | None) -> int:
     return version.number if version else 0

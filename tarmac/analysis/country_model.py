@@ -23,7 +23,7 @@ from tarmac.functions.geo import (
     is_usable_position,
     point,
 )
-from tarmac.functions.text import UNKNOWN_LABEL, stated
+from tarmac.functions.text import UNKNOWN_LABEL, label_or_unknown, stated
 from tarmac.session import materialize
 from tarmac.sources.tables import on_all_cores
 
@@ -52,7 +52,7 @@ class CountryProposals:
 def propose_countries(airports: DataFrame) -> CountryProposals:
     """Learn from four in five airports with a country, test on the fifth, and predict for all."""
     split = (
-        F.when(F.coalesce(stated(F.col("country")), F.lit(UNKNOWN_LABEL)) == UNKNOWN_LABEL, "missing")
+        F.when(label_or_unknown(stated(F.col("country"))) == UNKNOWN_LABEL, "missing")
         .when(F.col("airport_id") % HELD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
@@ -89,7 +89,8 @@ def _predict(located: DataFrame, train: DataFrame) -> DataFrame:
 
 def _affordable_sides(train: DataFrame) -> list[float]:
     """The grids to use: down to where most airports are alone in a cube, or the model is full."""
-    occupied = [F.approx_count_distinct(F.xxhash64(grid_cell(point(), side))) for side in GRID_SIDES]
+    cubes_of_point = (F.xxhash64(grid_cell(point(), side)) for side in GRID_SIDES)
+    occupied = map(F.approx_count_distinct, cubes_of_point)
     cubes_per_grid = train.agg(*occupied).first()
     sides, prototypes = [], 0
     for side, cubes in zip(GRID_SIDES, cubes_per_grid):
@@ -109,7 +110,8 @@ def _prototypes(train: DataFrame, sides: list[float]) -> DataFrame:
     )
     per_country = (
         train.withColumn("side", F.explode(F.lit(sides)))
-        .groupBy("side", grid_cell(point(), F.col("side")).alias("cell"), F.col("country").alias("label"))
+        .withColumns({"cell": grid_cell(point(), F.col("side")), "label": F.col("country")})
+        .groupBy("side", "cell", "label")
         .agg(F.count("*").alias("airports"), *centres)
     )
     leader = F.max(F.struct("airports", "label", *point("centre_"))).alias("leader")

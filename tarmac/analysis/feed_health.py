@@ -56,12 +56,17 @@ def strict_batch_outcomes(
 
 def field_drift(messages: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
     """Which JSON members occur, in how many messages and when, and whether the spec knows them."""
-    layouts = messages.select(*POSITION, "msg_time", member_names(F.col("msg_value")).alias("names"))
+    names = member_names(F.col("msg_value")).alias("names")
+    layouts = messages.select(*POSITION, "msg_time", names)
     # Messages share a handful of layouts, so the names are exploded only after counting those.
     per_layout = (
         layouts.distinct()
         .groupBy("names")
-        .agg(F.count("*").alias("n"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first"),
+            F.max("msg_time").alias("last"),
+        )
     )
     expected = F.col("member_name").isin([raw.label for raw in spec.raw_fields])
     return (
@@ -69,7 +74,7 @@ def field_drift(messages: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
         .where("member_name IS NOT NULL")
         .groupBy("member_name", expected.alias("expected"))
         .agg(
-            F.sum("n").alias("message_count"),
+            F.sum("messages").alias("message_count"),
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
         )
@@ -84,14 +89,15 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     words = messages.groupBy("msg_partition", F.shiftright("msg_offset", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("bits")
     )
+    in_partition = SplitWindow(["msg_partition"], ["word"])
+    highest = F.expr("word * 64 + length(bin(bits)) - 1")
+    words = in_partition.with_previous(in_partition.split(words), "earlier_end", highest)
+    runs = words.where("bits <> -1 OR earlier_end < word * 64 - 1")
+
     # A run of offsets starts at a bit whose lower neighbour is unset, and ends likewise above.
     starts = _offsets_of(F.expr("bits & ~shiftleft(bits, 1)"))
     ends = _offsets_of(F.expr("bits & ~shiftrightunsigned(bits, 1)"))
-
-    in_partition = SplitWindow(["msg_partition"], ["word"])
-    runs = in_partition.split(words.withColumns({"starts": starts, "ends": ends}))
-    runs = in_partition.with_previous(runs, "earlier_end", F.element_at("ends", -1))
-    end_and_next_start = F.arrays_zip(F.array_prepend("ends", F.col("earlier_end")), "starts")
+    end_and_next_start = F.arrays_zip(F.array_prepend(ends, F.col("earlier_end")), starts)
     below, above = F.col("below"), F.col("above")
     return (
         runs.select("msg_partition", F.inline(end_and_next_start).alias("below", "above"))
@@ -112,9 +118,10 @@ def hot_keys(messages: DataFrame, share: float = 0.005) -> DataFrame:
     those are then counted, so the many other keys are never shuffled.
     """
     key = F.col("key_text")
-    keyed = messages.where("msg_key IS NOT NULL").select(decode_utf8(F.col("msg_key")).alias("key_text"))
+    keyed = messages.select(decode_utf8(F.col("msg_key")).alias("key_text")).dropna()
     candidates = keyed.freqItems(["key_text"], share / 2).first()[0]
-    counts = count_by(keyed, F.when(key.isin(candidates), key).alias("key_text"), name="estimated_count")
+    candidate = F.when(key.isin(candidates), key).alias("key_text")
+    counts = count_by(keyed, candidate, name="estimated_count")
     total = counts.agg(F.sum("estimated_count")).scalar()
     return counts.where(key.isNotNull() & (F.col("estimated_count") / total >= share))
 
@@ -130,7 +137,10 @@ def active_keys(messages: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
     days = (
         feed.without_copies(updates)
         .groupBy("sent_on")
-        .agg(F.count("*").alias("messages"), F.hll_sketch_agg(spec.key, SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.hll_sketch_agg(spec.key, SKETCH_BITS).alias("sketch"),
+        )
     )
     week_ends = F.array(*(F.date_add("sent_on", later) for later in range(WEEK_DAYS)))
     same_day = F.col("sent_on") == F.col("utc_date")

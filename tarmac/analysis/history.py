@@ -48,8 +48,10 @@ def table_as_of(
 
 
 def key_conflicts(messages: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
-    """Keys whose updates travel under several message keys or partitions, and so in no set order."""
-    updates = feed.accepted_updates(messages, spec, ["msg_key"]).select(spec.key, "msg_key", *POSITION)
+    """Keys whose updates travel under several message keys or partitions, so in no set order."""
+    updates = feed.accepted_updates(messages, spec, ["msg_key"]).select(
+        spec.key, "msg_key", *POSITION
+    )
     routes = updates.distinct().groupBy(spec.key, "msg_key", "msg_partition").count()
     return (
         routes.groupBy(spec.key)

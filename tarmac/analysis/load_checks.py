@@ -20,7 +20,7 @@ from tarmac.spec import Field, Kind, RecordSpec
 
 
 def field_profile(raw_records: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
-    """Per raw column: its null, empty and placeholder values, its distinct ones, and the longest."""
+    """Per raw column: its null, empty, placeholder and distinct values, and its longest."""
     values = raw_records.unpivot([], spec.raw_columns, "field", "value")
     # Rows that count for nothing keep every field in the result of an empty load.
     every_field = raw_records.sparkSession.tvf.explode(F.lit(spec.raw_columns)).select(
@@ -62,7 +62,9 @@ def cast_losses(raw_records: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFram
         )
 
     losses = {
-        f"{field.name}_loss": F.abs(F.col(field.name) - lenient_float(F.col(field.raw), DoubleType()))
+        f"{field.name}_loss": F.abs(
+            F.col(field.name) - lenient_float(F.col(field.raw), DoubleType())
+        )
         for field in numeric
     }
     tallies = F.array(*map(tally, numeric)).alias("tallies")
@@ -70,7 +72,7 @@ def cast_losses(raw_records: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFram
 
 
 def csv_layouts(files: DataFrame, origin: Sequence[str], spec: RecordSpec = AIRPORTS) -> DataFrame:
-    """Per readable file with a header: its missing and unexpected columns, short and long records."""
+    """Per readable file with a header: missing and unexpected columns, short and long records."""
     blocks = spread_blocks(cut_into_blocks(files.select(*origin, "file_bytes")), origin)
     header, expected = F.col("header"), F.lit([raw.label for raw in spec.raw_fields])
     surplus = F.transform("lines", lambda line: F.size(split_fields(line)) - F.size(header))

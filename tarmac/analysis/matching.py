@@ -7,7 +7,7 @@ with the number of airports that tie for it. No candidate is cut off, and a code
 all airports share is still only one row to meet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,21 @@ GENERIC_WORDS = (
     "regional seaplane"
 ).split()
 
+Combination = tuple[str, ...]
+
+
+def _points(clues: Combination) -> int:
+    return sum(POINTS[clue] for clue in clues)
+
+
+SUFFICIENT = [
+    clues
+    for size in range(len(POINTS))
+    for clues in combinations(POINTS, size + 1)
+    if _points(clues) >= MIN_POINTS and ("name_sound" in clues or "name" not in clues)
+]
+MINIMAL = [clues for clues in SUFFICIENT if not any(set(less) < set(clues) for less in SUFFICIENT)]
+
 
 def match_without_id(raw_records: DataFrame, airports: DataFrame) -> DataFrame:
     """One row for each raw record without a readable id.
@@ -72,9 +87,11 @@ def match_without_id(raw_records: DataFrame, airports: DataFrame) -> DataFrame:
 
 def _best_matches(orphans: DataFrame, stored: DataFrame) -> DataFrame:
     # A record asks for the eight cubes around it, so that a cube's edge separates no neighbours.
-    probes = _under_each_combination(orphans, "record_id", cells_around(point(), SITE_METRES))
+    asking = _clues(orphans, "record_id", cells_around(point(), SITE_METRES))
+    offered = _clues(stored, "airport_id", F.array(grid_cell(point(), SITE_METRES)))
+    probes = materialize(_under_each(asking, "record_id", SUFFICIENT))
     index = (
-        _under_each_combination(stored, "airport_id", F.array(grid_cell(point(), SITE_METRES)))
+        _under_each(_contenders(materialize(offered), probes), "airport_id", SUFFICIENT)
         .groupBy("shared")
         .agg(F.count("*").alias("candidates"), F.min("airport_id").alias("airport_id"))
     )
@@ -96,37 +113,36 @@ def _best_matches(orphans: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _under_each_combination(rows: DataFrame, id_column: str, sites: Column) -> DataFrame:
-    """The id once per sufficient combination of the row's clues, whose values are in `shared`."""
-    options = ", ".join(
-        f"('{'+'.join(clues)}', {points}, {', '.join(str(clue in clues) for clue in POINTS)})"
-        for clues, points in _sufficient_combinations()
+def _contenders(offered: DataFrame, probes: DataFrame) -> DataFrame:
+    """The few airports that score enough against any record, found by hashes alone."""
+    digest = F.xxhash64("evidence", "shared").alias("digest")
+    listed = _under_each(offered, "airport_id", MINIMAL).select("airport_id", digest)
+    asked_for = salted_join(listed, probes.select(digest).distinct(), "digest", "airport_id")
+    return offered.join(asked_for, "airport_id", "left_semi")
+
+
+def _under_each(clues: DataFrame, id_column: str, options: Sequence[Combination]) -> DataFrame:
+    """The id once per combination for which the row has all clues, whose values are `shared`."""
+    table = ", ".join(
+        f"('{'+'.join(option)}', {_points(option)}, {', '.join(str(c in option) for c in POINTS)})"
+        for option in options
     )
-    uses = {clue: f"uses_{clue}" for clue in POINTS}
-    combination = F.expr(f"inline(array({options}))").alias("evidence", "score", *uses.values())
-    shared = F.struct(*(F.when(F.col(uses[clue]), F.col(clue)).alias(clue) for clue in POINTS))
+    uses = ", ".join(f"uses_{clue}" for clue in POINTS)
+    shared = ", ".join(f"if(uses_{clue}, {clue}, NULL) AS {clue}" for clue in POINTS)
     return (
-        _text_clues(rows, id_column, F.when(F.isnotnull("x"), sites).alias("sites"))
-        .select("*", combination)
-        .withColumn("site", F.explode_outer(F.when(F.col(uses["site"]), F.col("sites"))))
-        .where(" AND ".join(f"({clue} IS NOT NULL OR NOT {uses[clue]})" for clue in POINTS))
-        .select(id_column, "evidence", "score", shared.alias("shared"))
+        clues.selectExpr("*", f"inline(array({table})) AS (evidence, score, {uses})")
+        .selectExpr("*", "explode_outer(if(uses_site, sites, NULL)) AS site")
+        .where(" AND ".join(f"({clue} IS NOT NULL OR NOT uses_{clue})" for clue in POINTS))
+        .selectExpr(id_column, "evidence", "score", f"struct({shared}) AS shared")
     )
 
 
-def _sufficient_combinations() -> Iterator[tuple[tuple[str, ...], int]]:
-    for size in range(1, len(POINTS) + 1):
-        for clues in combinations(POINTS, size):
-            points = sum(POINTS[clue] for clue in clues)
-            if points >= MIN_POINTS and ("name_sound" in clues or "name" not in clues):
-                yield clues, points
-
-
-def _text_clues(rows: DataFrame, *kept: Column | str) -> DataFrame:
+def _clues(rows: DataFrame, id_column: str, sites: Column) -> DataFrame:
     distinctive = F.array_except(plain_words(F.col("name")), F.lit(GENERIC_WORDS))
     return rows.withColumn("name_words", distinctive).select(
-        *kept,
+        id_column,
         comparable(F.col("icao")).alias("icao"),
+        F.when(F.isnotnull("x"), sites).alias("sites"),
         _joined(F.col("name_words")).alias("name"),
         F.soundex(F.get("name_words", 0)).alias("name_sound"),
         comparable(F.col("iata")).alias("iata"),

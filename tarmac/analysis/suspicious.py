@@ -20,7 +20,7 @@ from tarmac.session import materialize
 log = logging.getLogger(__name__)
 
 # This share of all updates is taken to be ordinary. Their largest jump, but at least the noise of
-# a resurvey, is the unit of the score.
+# measuring, is the unit of the score.
 ORDINARY_SHARE = 0.9
 NOISE_METRES = 100.0
 NOISE_FEET = 5.0
@@ -48,11 +48,13 @@ def score_updates(
     metres, feet = F.col("position_jump_metres"), F.col("altitude_jump_feet")
     jumps = materialize(
         salted_join(updates, usual, "airport_id", spread_by="msg_offset")
-        .withColumn("position_jump_metres", _metres_from_usual(F.col("latitude"), F.col("longitude")))
+        .withColumn("position_jump_metres", _metres_from_usual("latitude", "longitude"))
         .withColumn("altitude_jump_feet", F.abs(F.col("altitude") - F.col("usual_altitude")))
     )
 
-    ordinary = jumps.agg(*(F.percentile_approx(jump, ORDINARY_SHARE) for jump in (metres, feet))).first()
+    ordinary = jumps.agg(
+        F.percentile_approx(metres, ORDINARY_SHARE), F.percentile_approx(feet, ORDINARY_SHARE)
+    ).first()
     unit_metres, unit_feet = max(ordinary[0] or 0, NOISE_METRES), max(ordinary[1] or 0, NOISE_FEET)
     log.info("Ordinary updates stay within %.0f m and %.0f ft", unit_metres, unit_feet)
 
@@ -86,14 +88,16 @@ def _usual_values(updates: DataFrame, airports: DataFrame) -> DataFrame:
     return said.groupBy("airport_id").agg(*medians)
 
 
-def _metres_from_usual(latitude: Column, longitude: Column) -> Column:
+def _metres_from_usual(latitude: Column | str, longitude: Column | str) -> Column:
     return great_circle(cartesian(latitude, longitude).values(), point("usual_"))
 
 
 def _position_mistake(near_metres: float) -> Column:
     """The slip that, undone, brings the position back to the usual one, if there is such."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    flipped = F.least(_metres_from_usual(-latitude, longitude), _metres_from_usual(latitude, -longitude))
+    flipped = F.least(
+        _metres_from_usual(-latitude, longitude), _metres_from_usual(latitude, -longitude)
+    )
     return (
         F.when(_metres_from_usual(longitude, latitude) <= near_metres, "swapped_coordinates")
         .when(flipped <= near_metres, "flipped_sign")

@@ -46,7 +46,7 @@ def daily_buckets(samples: DataFrame) -> DataFrame:
 
 def bucket_percentiles(timings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Daily percentiles as a dashboard derives them, from the histogram buckets alone."""
-    samples = usable_samples(timings.select("sample_id", "metric", "observed_at", "duration_seconds"))
+    samples = usable_samples(timings.drop("consumer_id", "batch_id", "record_count"))
     estimate = interpolated_percentile(F.col("counts"), F.col("pct"))
     return (
         daily_buckets(samples)

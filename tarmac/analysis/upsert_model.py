@@ -56,13 +56,14 @@ def forecast_upserts(timings: DataFrame) -> UpsertForecast:
     records, seconds = F.col("record_count"), F.col("duration_seconds")
     upserts = timings.where((F.col("metric") == UPSERT_METRIC) & (records >= 0) & (seconds >= 0))
     split = F.when(F.col("sample_id") % HELD_OUT_EVERY == 0, "test").otherwise("train")
-    samples = materialize(usable_samples(upserts.select("sample_id", split.alias("split"), records, seconds)))
+    upserts = upserts.select("sample_id", split.alias("split"), records, seconds)
+    samples = materialize(usable_samples(upserts))
 
     cost = fit_cost(samples.where("split = 'train'"))
     predicted = cost.seconds(records) if cost else F.lit(None).cast("double")
     error = samples.where("split = 'test'").agg(F.avg(F.abs(predicted - seconds))).first()[0]
     log.info("Upsert model: %s, mean absolute error %s s on held-out readings", cost, error)
-    predictions = samples.select("sample_id", "split", records, predicted.alias("predicted_seconds"))
+    predictions = samples.drop(seconds).withColumn("predicted_seconds", predicted)
     return UpsertForecast(cost, predictions, error)
 
 

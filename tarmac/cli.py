@@ -76,7 +76,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Publish each CSV file that arrives in a folder, once."""
-    job = FilePublisher(spark, options.folder, _log(spark, options), max_records=options.max_records)
+    destination = _log(spark, options)
+    job = FilePublisher(spark, options.folder, destination, max_records=options.max_records)
     job.start(watch_folder(spark, options.input), options.interval).awaitTermination()
 
 
@@ -84,7 +85,11 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     """Keep the lookup table current from a message log."""
     table = _table(spark, options)
     consumer = Consumer(
-        spark, options.folder, table, on_failure=OnFailure(options.on_failure), strict=options.strict
+        spark,
+        options.folder,
+        table,
+        on_failure=OnFailure(options.on_failure),
+        strict=options.strict,
     )
     query = consumer.start(_log(spark, options).stream(), options.interval)
     if options.snapshot:
@@ -232,7 +237,7 @@ def _report_options(parser: ArgumentParser) -> None:
 
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--folder", required=True, help="where the job keeps progress and output")
-    parser.add_argument("--interval", type=float, help="keep running, and poll every so many seconds")
+    parser.add_argument("--interval", type=float, help="seconds between polls; keeps it running")
 
 
 def _publisher_options(parser: ArgumentParser) -> None:
@@ -252,4 +257,6 @@ def _consumer_options(parser: ArgumentParser) -> None:
     parser.add_argument("--on-failure", choices=[each.value for each in OnFailure], default="stop")
     parser.add_argument("--strict", action="store_true", help="an over-wide value fails its batch")
     parser.add_argument("--snapshot", help="a folder in which to keep the country counts current")
-    parser.add_argument("--snapshot-interval", type=float, default=snapshot.DEFAULT_INTERVAL_SECONDS)
+    parser.add_argument(
+        "--snapshot-interval", type=float, default=snapshot.DEFAULT_INTERVAL_SECONDS, help="seconds"
+    )

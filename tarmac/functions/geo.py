@@ -43,8 +43,8 @@ def point(prefix: str = "") -> list[Column]:
 
 
 def length(vector: Iterable[Column]) -> Column:
-    x, y, z = vector
-    return F.sqrt(x * x + y * y + z * z)
+    x, y, z = (F.pow(value, 2) for value in vector)
+    return F.sqrt(x + y + z)
 
 
 def chord(here: Iterable[Column], there: Iterable[Column]) -> Column:
@@ -54,8 +54,9 @@ def chord(here: Iterable[Column], there: Iterable[Column]) -> Column:
 
 def great_circle(here: Iterable[Column], there: Iterable[Column]) -> Column:
     """The distance in metres along the surface, null if either point is."""
-    half = chord(here, there) / (2 * EARTH_RADIUS_METRES)
-    return F.asin(F.when(half > 1, 1.0).otherwise(half)) * (2 * EARTH_RADIUS_METRES)
+    half_angle = F.asin(chord(here, there) / (2 * EARTH_RADIUS_METRES))
+    # Opposite points can come out a hair further apart than the diameter.
+    return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_METRES)
 
 
 def chord_of_arc(metres: float) -> float:

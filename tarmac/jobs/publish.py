@@ -13,7 +13,7 @@ from tarmac.airports import AIRPORTS
 from tarmac.operators.encoding import encode_messages
 from tarmac.operators.split_window import SplitWindow
 from tarmac.session import materialize
-from tarmac.sinks.messages import MessageLog
+from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.archives import csv_members
 from tarmac.sources.csv_files import (
     RECORDS_PER_BLOCK,
@@ -50,7 +50,7 @@ def publish_files(
     *,
     max_records: int | None = DEFAULT_MAX_RECORDS,
     spec: RecordSpec = AIRPORTS,
-    delivery: str | None = None,
+    delivery: Delivery | None = None,
 ) -> Publication:
     """Publish the records of CSV files, valid or not, in the order of the files and their rows.
 
@@ -58,7 +58,7 @@ def publish_files(
         files: One row per file, with its content in `file_bytes`. Its other columns are reported.
         origin: The columns that identify the files and order them.
         max_records: The most records to publish of each file; None publishes all.
-        delivery: A name by which the destination can recognise a repeat of this run.
+        delivery: Lets the destination recognise a repeat of this run.
     """
     blocks = materialize(cut_into_blocks(files, max_records))
     in_order = SplitWindow([], [*origin, "block_no"])
@@ -67,7 +67,8 @@ def publish_files(
     publication = _account_for(in_order.unsplit(sizes))
     if publication.messages_sent:
         ends = in_order.with_running_sum(sizes, "block_end", F.col("block_size"))
-        records = _numbered_records(blocks, ends, origin)
+        spread = spread_blocks(blocks, origin, publication.messages_sent)
+        records = _numbered_records(spread, ends, origin)
         destination.send(encode_messages(records, spec, destination.partitions), delivery)
 
     log.info("Sent %d messages", publication.messages_sent)
@@ -125,7 +126,8 @@ def _numbered_records(blocks: DataFrame, ends: DataFrame, origin: Sequence[str])
     in_earlier_blocks = F.col("block_no").cast("long") * RECORDS_PER_BLOCK
     file_start = F.col("block_end") - F.col("block_size") - in_earlier_blocks
     starts = ends.select(*origin, "block_no", file_start.alias("file_start"))
-    placed = spread_blocks(blocks, origin).join(starts, [*origin, "block_no"])
+    # Spark sizes the blocks by their packed input, and might broadcast them if left to choose.
+    placed = blocks.join(starts.hint("shuffle_hash"), [*origin, "block_no"])
     return (
         block_records(placed, [*origin, "file_start"])
         .withColumn("sequence", F.col("file_start") + F.col("row_no") - 1)

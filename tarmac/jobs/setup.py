@@ -53,7 +53,7 @@ class SqlDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def create_if_absent(self, spark: SparkSession) -> None:
-        """Create a PostgreSQL database. Others must exist, or be created by an option in the URL."""
+        """Create a PostgreSQL database. Others must exist, or be created by a URL option."""
         if address := re.fullmatch(r"(jdbc:postgresql://[^/]*/)(\w+)(\?.*|)", self.url):
             server, name, options = address.groups()
             create_database_if_absent(spark, f"{server}postgres{options}", name, self.properties)

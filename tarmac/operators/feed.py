@@ -17,7 +17,8 @@ STRICT_BATCH_OFFSETS = 100
 
 def without_copies(messages: DataFrame) -> DataFrame:
     """Each position once. Apply it late, when only the columns still needed are shuffled."""
-    return messages.dropDuplicates(list(POSITION))
+    # Spark may sort for this, and sorts fastest when the first column tells most rows apart.
+    return messages.dropDuplicates(["msg_offset", "msg_partition"])
 
 
 def accepted_updates(
@@ -57,5 +58,8 @@ def strict_outcomes(batched: DataFrame) -> DataFrame:
     accepted, rolled_back = F.col("accepted"), F.col("too_wide") > 0
     outcome = F.when(rolled_back, "rolled_back").when(accepted == 0, "skipped")
     return counts.withColumns(
-        {"outcome": outcome.otherwise("committed"), "lost": F.when(rolled_back, accepted).otherwise(0)}
+        {
+            "outcome": outcome.otherwise("committed"),
+            "lost": F.when(rolled_back, accepted).otherwise(0),
+        }
     )

@@ -20,6 +20,8 @@ from tarmac.session import materialize
 # Cubes meet their neighbours in blocks this many times as wide as the distance sought.
 BLOCK_WIDTH = 4
 CUTS_PER_AXIS = 4
+# A cube with no more points than this is cut straight into them.
+FEW_POINTS = 16
 # Doubles can't tell points on the Earth apart below this many metres.
 RESOLUTION_METRES = 1e-9
 
@@ -54,8 +56,9 @@ def nearby_links(points: DataFrame, metres: float) -> DataFrame:
 
 
 def _summarise(points: DataFrame, *groups: str) -> DataFrame:
-    """Per group: its anchor, the anchor's position as a sample, and the bounding box."""
+    """Per group: its size, its anchor, the anchor's position as a sample, and the bounding box."""
     return points.groupBy(*groups).agg(
+        F.count("*").alias("points"),
         F.min("id").alias("anchor"),
         *(F.min_by(axis, "id").alias(axis) for axis in AXES),
         *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
@@ -100,18 +103,20 @@ def _within_reach(pairs: DataFrame, reach: float) -> DataFrame:
     return pairs.where(length([gap(axis) for axis in AXES]) <= reach).select(
         "node",
         "other",
-        F.col("a.cell").alias("a_cell"),
-        F.col("b.cell").alias("b_cell"),
+        *(F.col(f"{end}.cell").alias(f"{end}_cell") for end in ("a", "b")),
+        *(F.col(f"{end}.points").alias(f"{end}_points") for end in ("a", "b")),
         (chord(point("a."), point("b.")) <= reach).alias("samples_close"),
     )
 
 
 def _cut_smaller(points: DataFrame, pairs: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
     """Cut the cubes of `pairs` to the given side; return their points and the pairs of parts."""
-    wanted = pairs.select(F.explode(F.array("a_cell", "b_cell")).alias("cell")).distinct()
+    both_ends = F.stack(F.lit(2), "a_cell", "a_points", "b_cell", "b_points")
+    wanted = pairs.select(both_ends.alias("cell", "points")).distinct()
+    new_side = F.when(F.col("points") > FEW_POINTS, side).otherwise(RESOLUTION_METRES)
     points = materialize(
         salted_join(points, wanted, "cell", spread_by="id").select(
-            "id", *AXES, F.col("cell").alias("parent"), grid_cell(point(), side).alias("cell")
+            "id", *AXES, F.col("cell").alias("parent"), grid_cell(point(), new_side).alias("cell")
         )
     )
     parts = _summarise(points, "parent", "cell")

@@ -39,14 +39,17 @@ def common_spellings(counts: DataFrame, min_ratio: float = 3, min_length: int =
         _patterns(common.where(size <= LONGEST_CUT_INTO_PATTERNS))
         .groupBy("pieces")
         .agg(F.min("offer").alias("offer"))
-        .unionByName(_thirds(common.where(size > LONGEST_CUT_INTO_PATTERNS), 0).select("pieces", "offer"))
+        .unionByName(
+            _thirds(common.where(size > LONGEST_CUT_INTO_PATTERNS), 0).select("pieces", "offer")
+        )
     )
     probes = _patterns(texts.where(size <= LONGEST_CUT_INTO_PATTERNS + MAX_EDITS)).unionByName(
         _thirds(texts.where(size > LONGEST_CUT_INTO_PATTERNS - MAX_EDITS), MAX_EDITS)
     )
+    # Spark sizes the patterns by the few texts they come from, and might broadcast them unasked.
     distance = F.levenshtein("folded", "offer.folded", MAX_EDITS)
     return (
-        probes.join(offers, "pieces")
+        probes.join(offers.hint("merge"), "pieces")
         .where(F.col("offer.count") >= count * min_ratio)
         .where(distance >= 0)
         .groupBy("text", "count")

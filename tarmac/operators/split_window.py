@@ -44,11 +44,13 @@ class SplitWindow:
         return self._with_neighbour(rows, name, value, 1)
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of `value`, which is never null, over the group up to and including the row."""
+        """Add the group's sum of `value`, which is never null, up to and including the row."""
         totals = rows.groupBy(_GROUP, _SLICE).agg(F.sum(value).alias("total"))
         earlier = F.sum("total").over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
         inside = F.sum(value).over(self._inside_slice().rowsBetween(Window.unboundedPreceding, 0))
-        summed = _carry(_by_slice(rows).withColumn(name, inside), totals.withColumn(_CARRIED, earlier))
+        summed = _carry(
+            _by_slice(rows).withColumn(name, inside), totals.withColumn(_CARRIED, earlier)
+        )
         return summed.withColumn(name, F.col(name) + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -83,7 +85,11 @@ class SplitWindow:
 
 def _by_slice(rows: DataFrame) -> DataFrame:
     """One slice per task. Hashing them, as a window would, can put several hot ones together."""
-    return rows.repartitionById(rows.schema[_SLICE].metadata["slices"], _SLICE)
+    return rows.repartitionById(_slice_count(rows), _SLICE)
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return rows.schema[_SLICE].metadata["slices"]
 
 
 def _across_slices(*tie_break: str) -> WindowSpec:
@@ -91,5 +97,7 @@ def _across_slices(*tie_break: str) -> WindowSpec:
 
 
 def _carry(rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+    if _slice_count(rows) == 1:
+        return rows.withColumn(_CARRIED, F.lit(None))
     across_cuts = per_slice.select(_GROUP, _SLICE, _CARRIED).where(F.col(_CARRIED).isNotNull())
     return rows.join(F.broadcast(across_cuts), [_GROUP, _SLICE], "left")

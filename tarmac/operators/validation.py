@@ -86,25 +86,32 @@ def only_too_wide(errors: Column) -> Column:
     return F.array_distinct(errors["rule"]) == F.array(F.lit("width"))
 
 
-def first_broken_rule(field: Field, value: Column, checks: Mapping[str, Column]) -> Column:
-    """The first rule among `checks` and then the field's text rules that applies, else null."""
-    broken = dict(checks)
-    if field.kind is Kind.TEXT and not field.may_be_empty:
-        broken["empty"] = value == ""
-    if field.kind is Kind.TEXT and field.width is not None:
-        broken["width"] = (F.length(F.rtrim(value)) > field.width) | F.contains(value, F.lit("\0"))
-    rules = [F.when(applies, rule) for rule, applies in broken.items()]
-    return F.coalesce(*rules) if rules else F.lit(None).cast("string")
+def text_checks(field: Field) -> dict[str, str]:
+    """For each rule on the field's text, the SQL condition under which its column breaks it."""
+    value, checks = f"`{field.name}`", {}
+    if not field.may_be_empty:
+        checks["empty"] = f"{value} = ''"
+    if field.width is not None:
+        checks["width"] = f"length(rtrim({value})) > {field.width} OR contains({value}, char(0))"
+    return checks
+
+
+def first_broken_rule(checks: Mapping[str, str]) -> Column:
+    """The first rule whose SQL condition holds, or null."""
+    cases = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in checks.items())
+    return F.expr(f"CASE {cases} END" if cases else "string(NULL)")
 
 
 def _broken_rule(field: Field, actual: T.DataType) -> Column:
-    value = F.col(field.name)
-    checks = {} if field.nullable else {"null": F.isnull(value)}
+    value = f"`{field.name}`"
+    checks = {} if field.nullable else {"null": f"{value} IS NULL"}
     if not _admits(field.kind, actual):
-        return first_broken_rule(field, F.lit(None), {**checks, "type": F.isnotnull(value)})
-    if field.kind is Kind.INT32 and actual == T.LongType():
-        checks["type"] = ~value.between(-(2**31), 2**31 - 1)
-    return first_broken_rule(field, value, checks)
+        checks["type"] = f"{value} IS NOT NULL"
+    elif field.kind is Kind.INT32 and actual == T.LongType():
+        checks["type"] = f"{value} IS NOT NULL AND try_cast({value} AS int) IS NULL"
+    else:
+        checks |= text_checks(field)
+    return first_broken_rule(checks)
 
 
 def _admits(kind: Kind, actual: T.DataType) -> bool:
@@ -114,7 +121,7 @@ def _admits(kind: Kind, actual: T.DataType) -> bool:
 
 
 def _stored_value(field: Field, actual: T.DataType) -> Column:
-    value = (F.col(field.name) if _admits(field.kind, actual) else F.lit(None)).cast(field.data_type)
+    value = f"`{field.name}`" if _admits(field.kind, actual) else "NULL"
     if field.width is not None:
-        value = F.substring(value, 1, field.width)
-    return value.alias(field.name)
+        value = f"substring({value}, 1, {field.width})"
+    return F.expr(f"cast({value} AS {field.data_type.simpleString()}) AS `{field.name}`")

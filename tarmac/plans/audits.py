@@ -33,7 +33,7 @@ def reject_rates_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch of 100 offsets, what the strict policy would store, and which good records it loses."""
+    """Per batch of 100 offsets, what the strict policy would store and how much it would lose."""
     return feed_health.strict_batch_outcomes(Tables(spark, data_dir).messages_to_parse())
 
 

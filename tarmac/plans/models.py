@@ -26,6 +26,6 @@ def match_records_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_suspicious_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far every accepted message strays from its airport's usual values, and the likely slip."""
+    """How far each accepted message strays from its airport's usual values, and the likely slip."""
     tables = Tables(spark, data_dir)
     return score_updates(tables.messages_to_parse(), tables.lookup())

@@ -1,7 +1,8 @@
 -- Every version of every airport in the log.
 WITH starts AS (
     SELECT *,
-        (name, city, country, iata, icao, latitude, longitude, altitude, timezone, dst, source) AS content
+        (name, city, country, iata, icao, latitude, longitude, altitude, timezone, dst, source)
+            AS content
     FROM clean_update_log
     QUALIFY content IS DISTINCT FROM
         lag(content) OVER (PARTITION BY airport_id ORDER BY msg_partition, msg_offset)

@@ -14,7 +14,8 @@ SELECT sent.msg_partition, sent.msg_offset, sent.airport_id,
         CASE WHEN sent.timezone IS DISTINCT FROM previous.timezone THEN 'timezone' END
     ) END AS changed_columns
 FROM (
-    SELECT sent, lag(sent) OVER (PARTITION BY msg_partition, airport_id ORDER BY msg_offset) AS previous
+    SELECT sent,
+        lag(sent) OVER (PARTITION BY msg_partition, airport_id ORDER BY msg_offset) AS previous
     FROM clean_update_log sent
 )
 WHERE changed_columns IS DISTINCT FROM ''

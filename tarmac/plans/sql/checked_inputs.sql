@@ -5,7 +5,8 @@ SELECT *, list_filter([
     CASE WHEN city IS NULL THEN 'city:null'
         WHEN contains(city, chr(0)) OR length(rtrim(city, ' ')) > 255 THEN 'city:width' END,
     CASE WHEN country IS NULL THEN 'country:null'
-        WHEN contains(country, chr(0)) OR length(rtrim(country, ' ')) > 255 THEN 'country:width' END,
+        WHEN contains(country, chr(0)) OR length(rtrim(country, ' ')) > 255
+            THEN 'country:width' END,
     CASE WHEN dst IS NULL THEN 'dst:null'
         WHEN contains(dst, chr(0)) OR length(rtrim(dst, ' ')) > 10 THEN 'dst:width' END,
     CASE WHEN iata IS NULL THEN 'iata:null'
@@ -20,6 +21,7 @@ SELECT *, list_filter([
     CASE WHEN source IS NULL THEN 'source:null'
         WHEN contains(source, chr(0)) OR length(rtrim(source, ' ')) > 255 THEN 'source:width' END,
     CASE WHEN timezone IS NULL THEN 'timezone:null'
-        WHEN contains(timezone, chr(0)) OR length(rtrim(timezone, ' ')) > 50 THEN 'timezone:width' END
+        WHEN contains(timezone, chr(0)) OR length(rtrim(timezone, ' ')) > 50
+            THEN 'timezone:width' END
 ], lambda label: label IS NOT NULL) AS errors
 FROM cleaned_inputs

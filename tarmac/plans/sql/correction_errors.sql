@@ -14,7 +14,7 @@ SELECT correction_id, field,
             THEN 'unknown'
         WHEN json_type = 'NULL' THEN 'null'
         WHEN field IN ('airport_id', 'altitude')
-            AND (json_type NOT IN ('BIGINT', 'UBIGINT') OR try_cast(text AS INT) IS NULL) THEN 'type'
+            AND (json_type NOT LIKE '%BIGINT' OR try_cast(text AS INT) IS NULL) THEN 'type'
         WHEN field IN ('latitude', 'longitude')
             AND json_type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type'
         WHEN width IS NOT NULL AND json_type <> 'VARCHAR' THEN 'type'

@@ -1,7 +1,9 @@
 -- Every field of every readable CSV file. Row 0 is the header; empty lines are left out.
 WITH texts AS (
     SELECT file_id,
-        regexp_replace(regexp_replace(try(decode(file_bytes)), '^\x{FEFF}', ''), '\r\n?', chr(10), 'g')
+        (try(decode(file_bytes)))
+            .regexp_replace('^\x{FEFF}', '')
+            .regexp_replace('\r\n?', chr(10), 'g')
             || chr(10) AS text
     FROM airport_files
 ), tokens AS (

@@ -3,7 +3,8 @@ WITH journeys AS (
     SELECT was, now
     FROM (SELECT airport_id, coalesce(nullif(country, ''), 'Unknown') AS was FROM airport_lookup)
     RIGHT JOIN (
-        SELECT airport_id, coalesce(nullif(country, ''), 'Unknown') AS now FROM lookup_after_messages
+        SELECT airport_id, coalesce(nullif(country, ''), 'Unknown') AS now
+        FROM lookup_after_messages
     ) USING (airport_id)
 ), names AS (
     SELECT was AS country FROM journeys UNION SELECT now FROM journeys

@@ -1,7 +1,8 @@
 -- Airports whose winning message was sent before their newest.
 WITH updates AS (
     SELECT *,
-        (name, city, country, iata, icao, latitude, longitude, altitude, timezone, dst, source) AS content
+        (name, city, country, iata, icao, latitude, longitude, altitude, timezone, dst, source)
+            AS content
     FROM clean_update_log
 ), ends AS (
     SELECT airport_id, last(msg_time ORDER BY msg_partition, msg_offset) AS winner_time,

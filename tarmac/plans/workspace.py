@@ -44,7 +44,9 @@ class Workspace:
     def lookup_table(self, tables: Tables) -> ParquetTable:
         """A table that begins as the data folder's lookup table, which is left untouched."""
         stored = tables.path("airport_lookup")
-        return ParquetTable(self.spark, self.path("table"), AIRPORTS.schema, AIRPORTS.key, starts_as=stored)
+        return ParquetTable(
+            self.spark, self.path("table"), AIRPORTS.schema, AIRPORTS.key, starts_as=stored
+        )
 
     @contextmanager
     def sql_table(self) -> Iterator[KeyedTable]:

@@ -40,12 +40,14 @@ def write_files(files: DataFrame, folder: str) -> int:
 
 
 def write_file(folder: str, path: str, content: BinaryIO) -> None:
-    """Write `folder`/`path` so that it appears whole, even if two attempts of a task overlap."""
+    """Write `folder`/`path` so that it appears whole. A file that is already there is kept."""
     if urlparse(folder).scheme in ("", "file"):
         store, root = fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", folder)
     else:
         store, root = fs.FileSystem.from_uri(folder)
     target = f"{root}/{path}"
+    if store.get_file_info(target).is_file:
+        return
     parent = target.rpartition("/")[0]
     draft = f"{parent}/.{uuid.uuid4().hex}"
     store.create_dir(parent)

@@ -8,12 +8,13 @@ statements are standard SQL and need MERGE, which PostgreSQL has from version 15
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,8 +102,8 @@ class JdbcTable:
             typed = ", ".join(f'CAST(s."{name}" AS {self._types[name]})' for name in columns)
             only_newer = f"WHERE NOT {self._already_reached()}" if with_positions else ""
             statements = [
-                *first,
                 f"CREATE TABLE {batch} ({self._declared(columns)})",
+                *first,
                 # A task that is run again after an executor was lost stages its rows twice.
                 f"INSERT INTO {batch} SELECT DISTINCT {typed} FROM {staged} s {only_newer}",
                 self._merge(batch, self.name, self.spec.columns),
@@ -145,11 +146,11 @@ class JdbcTable:
         return f"{typed}, PRIMARY KEY ({self._key})"
 
     def _exists(self, table: str) -> bool:
-        with _transaction(self.spark, self.url, self.properties) as execute:
-            with suppress(Py4JJavaError):
-                execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-                return True
-        return False
+        try:
+            self._commit(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
 
     def _commit(self, *statements: str) -> None:
         with _transaction(self.spark, self.url, self.properties) as execute:
@@ -182,12 +183,16 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tarmac_{uuid.uuid4().hex}"
     _connect(spark, url, {"create": "true"}).close()
+
+    def drop() -> None:
+        # Derby pauses for half a second, and then reports its success as an exception.
+        with suppress(Py4JError):
+            _connect(spark, url, {"drop": "true"})
+
     try:
         yield url
     finally:
-        # Derby reports a successful drop as an exception.
-        with suppress(Py4JJavaError):
-            _connect(spark, url, {"drop": "true"})
+        threading.Thread(target=drop).start()
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,23 @@ DEFAULT_TOPIC = "airport_updates"
 DEFAULT_PARTITIONS = 12
 
 
+class Delivery(NamedTuple):
+    """Names one set of messages: who sends it, and a number that rises with each of theirs."""
+
+    sender: str
+    number: int
+
+
 class MessageLog(Protocol):
     """A partitioned log. Messages are read from it with the columns of `schemas.MESSAGES`."""
 
     partitions: int
 
-    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+    def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Append `msg_key` and `msg_value` to each `msg_partition`, in the order of `sequence`.
 
         Args:
-            delivery: Letters, digits and '_' that name this set of messages. A log that can tell
-                ignores a delivery that it already has.
+            delivery: A log that can tell ignores a delivery that it already has.
         """
 
     def read(self) -> DataFrame:
@@ -58,8 +64,8 @@ class MessageFolder:
         self.partitions = partitions
         self._parts = PartFolder(spark, path)
 
-    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
-        if delivery and self._parts.parts(label=delivery):
+    def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
+        if delivery and self._has(delivery):
             return
         number = self._parts.next_number()
         stamps = {
@@ -67,7 +73,8 @@ class MessageFolder:
             "topic": F.lit(self.topic),
             "msg_time": F.current_timestamp(),
         }
-        self._parts.write(messages.withColumns(stamps).drop("sequence"), number, delivery or "part")
+        label = f"{delivery.sender}.{delivery.number}" if delivery else "part"
+        self._parts.write(messages.withColumns(stamps).drop("sequence"), number, label)
 
     def mirror(self, messages: DataFrame) -> None:
         """Append messages of another log as they are, with the positions that they have there."""
@@ -77,7 +84,14 @@ class MessageFolder:
         return self._parts.read(schema=StructType([*MESSAGES, *(further_columns or ())]))
 
     def stream(self, **options: str) -> DataFrame:
-        return stream_parquet(self.spark, f"{self._parts.path}/*", MESSAGES, **options)
+        return stream_parquet(self.spark, f"{self._parts.path}/*/*", MESSAGES, **options)
+
+    def _has(self, delivery: Delivery) -> bool:
+        for part in self._parts.newest_first():
+            sender, _, number = part.label.rpartition(".")
+            if sender == delivery.sender:
+                return delivery.number <= int(number)
+        return False
 
     def _first_free_offset(self, number: int) -> int:
         # A stream may have seen files of a send that failed at the last moment, so those count.
@@ -98,6 +112,7 @@ class KafkaTopic:
     Attributes:
         partitions: How many partitions the topic has.
         options: Further options of Spark's Kafka connector, such as security settings.
+        connector: The name of that connector, or of another with its options and columns.
     """
 
     spark: SparkSession
@@ -105,22 +120,23 @@ class KafkaTopic:
     topic: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
-    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+    def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         # Kafka keeps order only within one producer, so each partition is sent by one task.
         in_order = messages.repartitionById(self.partitions, "msg_partition").sortWithinPartitions(
             "sequence"
         )
         records = in_order.select("msg_key", "msg_value", "msg_partition")
-        writer = records.toDF("key", "value", "partition").write.format("kafka").mode("append")
-        writer.options(topic=self.topic, **self._connection()).save()
+        writer = records.toDF("key", "value", "partition").write.format(self.connector)
+        writer.options(topic=self.topic, **self._connection()).save(mode="append")
 
     def read(self) -> DataFrame:
-        return _as_messages(self.spark.read.format("kafka").options(**self._subscription()).load())
+        return _as_messages(self.spark.read.load(format=self.connector, **self._subscription()))
 
     def stream(self, **options: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**(self._subscription() | options))
-        return _as_messages(reader.load())
+        reader = self.spark.readStream.format(self.connector).options(**self._subscription())
+        return _as_messages(reader.load(**options))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

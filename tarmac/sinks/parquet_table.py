@@ -66,7 +66,7 @@ class ParquetTable:
     def create_if_absent(self) -> ParquetTable:
         """Make sure that the table exists, on disk and in the catalog. Stored rows are kept."""
         location = self._catalog_location()
-        if location is not None and not self._versions.holds(location):
+        if location is not None and not location.startswith(f"{self._versions.path}/"):
             raise ValueError(f"{self.name} exists and isn't stored under {self.folder}")
         version = self._versions.newest()
         if version is None:
@@ -102,7 +102,7 @@ class ParquetTable:
     def compact(self) -> None:
         """Write the current rows as a new version, which leaves no update pending."""
         version = self._versions.newest()
-        if version is None or self._pending_on(version).parts():
+        if version is None or self._pending_on(version).newest():
             self._write_after(version, self._rows(version))
 
     def _rows(self, version: Part | None, incoming: DataFrame | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ class ParquetTable:
 
     def _compaction_is_due(self, version: Part | None) -> bool:
         pending = self._pending_on(version)
-        earlier = len(pending.parts())
+        earlier = pending.next_number()
         if earlier + 1 < self.compact_after:
             return False
         cost = (earlier + 1) * PART_OVERHEAD_BYTES + (pending.size_bytes() if earlier else 0)

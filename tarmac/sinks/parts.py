@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMPLETE_MARKER = "_COMPLETE"
+COMPLETE_MARKER = "_SUCCESS"
 
 
 class Part(NamedTuple):
+    """One attempt at a part, stored as <folder>/<number>/<label>-<random>."""
+
     number: int
+    label: str
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> Part:
+        *_, number, attempt = path.split("/")
+        return cls(int(number), attempt.rpartition("-")[0], path)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer completed the same part first."""
@@ -33,25 +40,32 @@ class PartFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._files = self._hadoop_path(str(path)).getFileSystem(settings)
+        self.path = self.qualified(str(path))
         self._written: list[Part] = []
         self._written_schema: StructType | None = None
 
-    def parts(self, number: int | None = None, label: str = "*") -> list[Part]:
-        """The complete parts, oldest first; only those with the number or label, if given."""
-        name = f"{'*' if number is None else format(number, '010d')}-{label}-*"
-        paths = [marker.rpartition("/")[0] for marker in self._find(f"{name}/{COMPLETE_MARKER}")]
-        return sorted(Part(int(path.rpartition("/")[2].partition("-")[0]), path) for path in paths)
+    def parts(self) -> list[Part]:
+        """The complete parts, oldest first."""
+        return sorted(self._complete_in(f"{self.path}/*"))
 
-    def attempts(self, number: int) -> list[Part]:
-        """Every attempt to write part `number`, complete or not."""
-        return [Part(number, path) for path in self._find(f"{number:010d}-*")]
+    def newest_first(self) -> Iterator[Part]:
+        """The complete parts, looked up only as far back as they are asked for."""
+        for folder in self._find_backwards(f"{self.path}/*"):
+            yield from self._complete_in(folder)
 
     def newest(self) -> Part | None:
-        return max(self.parts(), default=None)
+        return next(self.newest_first(), None)
+
+    def part(self, number: int) -> Part | None:
+        """Part `number`, if it is complete."""
+        return next(self._complete_in(self._folder(number)), None)
+
+    def attempts(self, number: int) -> list[Part]:
+        """Every attempt at part `number`, complete or not."""
+        return [Part.at(path) for path in self._find_backwards(f"{self._folder(number)}/*")]
 
     def next_number(self) -> int:
         newest = self.newest()
@@ -63,18 +77,19 @@ class PartFolder:
 
     def write_once(self, rows: DataFrame, number: int) -> Part:
         """Write `rows` as part `number`, unless that part is already complete."""
-        return next(iter(self.parts(number)), None) or self.write(rows, number)
+        return self.part(number) or self.write(rows, number)
 
     def write(self, rows: DataFrame, number: int, label: str = "part") -> Part:
         """Write `rows` as part `number`, which must be new."""
-        path = f"{self.path}/{number:010d}-{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        if self.parts(number):
+        part = Part.at(f"{self._folder(number)}/{label}-{uuid.uuid4().hex[:12]}")
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(part.path)
+        if set(self._complete_in(self._folder(number))) - {part}:
             raise ConcurrentWriteError(f"part {number} of {self.path} was written by someone else")
-        self._files.create(self._hadoop_path(f"{path}/{COMPLETE_MARKER}")).close()
-        self._written.append(Part(number, self.qualified(path)))
+        self._files.create(self._hadoop_path(f"{part.path}/{COMPLETE_MARKER}")).close()
+        self._written.append(part)
         self._written_schema = rows.schema
-        return self._written[-1]
+        return part
 
     def read(
         self, parts: Iterable[Part] | None = None, schema: StructType | None = None
@@ -82,36 +97,42 @@ class PartFolder:
         """The rows of the given parts, by default of all. Reading none needs a `schema`."""
         paths = [part.path for part in (self.parts() if parts is None else parts)]
         schema = schema or self._written_schema
+        if schema is None and not paths:
+            raise FileNotFoundError(f"{self.path} has no complete part")
         if paths:
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-        if schema is None:
-            raise FileNotFoundError(f"{self.path} has no complete part")
-        no_values = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-        return self.spark.range(0).select(*no_values).limit(0)
+        nulls = (f"cast(NULL AS {col.dataType.simpleString()}) AS `{col.name}`" for col in schema)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def read_newest(self) -> DataFrame:
-        return self.read(self.parts()[-1:])
+        return self.read(filter(None, [self.newest()]))
 
     def size_bytes(self, part: Part | None = None) -> int:
         """The size of one part, or of the whole folder."""
         path = self._hadoop_path(part.path if part else self.path)
         return self._files.getContentSummary(path).getLength()
 
-    def holds(self, path: str) -> bool:
-        """Whether `path` lies inside this folder."""
-        return self.qualified(path).startswith(self.qualified(self.path) + "/")
-
     def discard_written(self, keep: int = 0) -> None:
         """Delete the parts that this object wrote itself, all but the newest `keep`."""
         while len(self._written) > keep:
-            path = self._written.pop(0).path
-            self._files.delete(self._hadoop_path(f"{path}/{COMPLETE_MARKER}"), False)
-            self._files.delete(self._hadoop_path(path), True)
-
-    def _find(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [match.getPath().toString() for match in matches or ()]
+            part = self._written.pop(0)
+            attempt = self._hadoop_path(part.path)
+            self._files.delete(self._hadoop_path(attempt, COMPLETE_MARKER), False)
+            self._files.delete(attempt, True)
+            if not self.attempts(part.number):
+                self._files.delete(attempt.getParent(), False)
 
     def qualified(self, path: str) -> str:
-        """The path in full, with the file system that a bare one stands for."""
+        """A path on this folder's file system in full, as executors can resolve it too."""
         return self._files.makeQualified(self._hadoop_path(path)).toString()
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+    def _complete_in(self, folder: str) -> Iterator[Part]:
+        markers = self._find_backwards(f"{folder}/*/{COMPLETE_MARKER}")
+        return (Part.at(marker.rpartition("/")[0]) for marker in markers)
+
+    def _find_backwards(self, pattern: str) -> Iterator[str]:
+        matches = self._files.globStatus(self._hadoop_path(pattern)) or ()
+        return (match.getPath().toString() for match in reversed(matches))

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -44,10 +44,10 @@ class _Member(NamedTuple):
 
 
 def unpack_to_folder(downloads: DataFrame, id_column: str, folder: str) -> DataFrame:
-    """Write each download's members under `folder`/<id> and list what came out.
+    """Write each download's members under `folder`/<id>-<digest> and list what came out.
 
-    The files are written when the result is computed, and a repeated task writes the same ones
-    again.
+    The files are written when the result is computed. A repeated task or run finds them in place,
+    while a download that has changed gets a new folder.
 
     Returns:
         `id_column`, `member_name`, `status`, `size_bytes`, `sha256` and `path` within `folder`.
@@ -78,13 +78,20 @@ def _write_members(folder: str, origin: tuple, data: bytes) -> Iterator[tuple]:
     status, members = _inspect(data)
     if not members:
         yield "", status, None, None, None
-    (own_folder,) = contained_paths([quote(str(origin[0]), safe=" ")])
+    own_folder = _folder_name(str(origin[0]), data)
     for member, inside in zip(members, contained_paths([m.name or "download" for m in members])):
         with member.open() as content:
             write_file(folder, f"{own_folder}/{inside}", content)
         yield member.name, status, member.size, member.sha256, f"{own_folder}/{inside}"
 
 
+def _folder_name(download_id: str, data: bytes) -> str:
+    digest = hashlib.sha256(data)
+    digest.update(download_id.encode())
+    readable = re.sub(r"[^A-Za-z0-9]+", "-", download_id.rpartition("/")[2])[:100]
+    return f"{readable}-{digest.hexdigest()[:16]}"
+
+
 def _read_csv_members(origin: tuple, data: bytes) -> Iterator[tuple]:
     status, members = _inspect(data)
     wanted = [m for m in members if status == "plain" or m.name.lower().endswith(".csv")]
@@ -101,6 +108,10 @@ def _inspect(data: bytes) -> tuple[str, list[_Member]]:
         return "plain", [_measure("", partial(io.BytesIO, data))]
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
+        # What is left of an archive that was cut short can pass for one that was stored inside it.
+        starts = [archive.start_dir, *(entry.header_offset for entry in archive.infolist())]
+        if min(starts) > SIGNATURE_BYTES:
+            return "damaged", []
         last_by_name = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
         members = [_measure(name, partial(archive.open, e)) for name, e in last_by_name.items()]
     except MemoryError:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tarmac.spec import RecordSpec
 
 RECORDS_PER_BLOCK = 1000
+RECORDS_PER_TASK = 2_000_000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\n]*+'
-_FIRST_OR_FILLED_LINE = rf"(?:\A|(?=[^\n])){_FIELD}(?:,{_FIELD})*+"
+_FIRST_OR_FILLED_LINE = rf"(?:\A\x{{FEFF}}?+|(?=[^\n]))({_FIELD}(?:,{_FIELD})*+)"
 
 
 def cut_into_blocks(files: DataFrame, max_records: int | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def cut_into_blocks(files: DataFrame, max_records: int | None = None) -> DataFra
         raise ValueError(f"the record cap can't be negative: {max_records}")
     carried = [name for name in files.columns if name != "file_bytes"]
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    text = F.regexp_replace(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r\n?", "\n")
+    text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
     all_lines, kept = F.col("all_lines"), F.col("kept_count")
     first_line = F.get(all_lines, 0)
@@ -49,10 +50,10 @@ def cut_into_blocks(files: DataFrame, max_records: int | None = None) -> DataFra
     starts = F.sequence(F.lit(0), F.greatest(kept - 1, F.lit(0)), F.lit(RECORDS_PER_BLOCK))
     blocks = F.transform(
         starts,
-        lambda start: F.slice(all_lines, start + 2, F.least(kept - start, F.lit(RECORDS_PER_BLOCK))),
+        lambda at: F.slice(all_lines, at + 2, F.least(kept - at, F.lit(RECORDS_PER_BLOCK))),
     )
     return (
-        files.withColumn("all_lines", F.regexp_extract_all(text, F.lit(_FIRST_OR_FILLED_LINE), 0))
+        files.withColumn("all_lines", F.regexp_extract_all(text, F.lit(_FIRST_OR_FILLED_LINE), 1))
         .withColumns({"header": header, "record_count": record_count, "kept_count": kept_count})
         .select(
             *carried,
@@ -64,9 +65,17 @@ def cut_into_blocks(files: DataFrame, max_records: int | None = None) -> DataFra
     )
 
 
-def spread_blocks(blocks: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """Deal the blocks out over the tasks, so that no file stays in one."""
-    tasks = max(blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext.defaultParallelism)
+def spread_blocks(
+    blocks: DataFrame, origin: Sequence[str], records: int | None = None
+) -> DataFrame:
+    """Deal the blocks out over the tasks, so that no file stays in one.
+
+    Args:
+        records: How many records they hold, if known. It sizes the tasks better than the input's
+            partitions do, which may be many small files or a few archives that swell.
+    """
+    needed = blocks.rdd.getNumPartitions() if records is None else records // RECORDS_PER_TASK
+    tasks = max(needed, blocks.sparkSession.sparkContext.defaultParallelism)
     return blocks.repartition(tasks, *origin, "block_no")
 
 
@@ -86,7 +95,8 @@ def block_records(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
         blocks.withColumn("names", F.array_distinct(header))
         .withColumn("places", last_places)
         .select("*", F.posexplode(F.transform("lines", split_fields)).alias("line_no", "fields"))
-        .select(*carried, row_no.alias("row_no"), F.map_from_arrays("names", values).alias("record"))
+        .withColumns({"row_no": row_no, "record": F.map_from_arrays("names", values)})
+        .select(*carried, "row_no", "record")
     )
 
 

@@ -34,13 +34,13 @@ class Tables:
         return self._read("airport_archives", schemas.ARCHIVES)
 
     def records(self) -> DataFrame:
-        return self._read("airport_records", schemas.RECORDS)
+        return on_all_cores(self._read("airport_records", schemas.RECORDS), "record_id")
 
     def lookup(self) -> DataFrame:
         return self._read("airport_lookup", AIRPORTS.schema)
 
     def corrections(self) -> DataFrame:
-        return self._read("airport_corrections", schemas.CORRECTIONS)
+        return on_all_cores(self._read("airport_corrections", schemas.CORRECTIONS), "correction_id")
 
     def timings(self) -> DataFrame:
         return self._read("batch_timings", schemas.TIMINGS)

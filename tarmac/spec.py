@@ -58,6 +58,12 @@ class Field:
     may_be_empty: bool = True
     width: int | None = None
 
+    def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"a field's name must be letters, digits and '_': {self.name!r}")
+        if self.kind is not Kind.TEXT and (self.width is not None or not self.may_be_empty):
+            raise ValueError(f"{self.name} isn't text, and can't have rules for text")
+
     @property
     def data_type(self) -> T.DataType:
         return self.stored_as or self.kind.value

@@ -43,11 +43,12 @@ class ChangeFilter(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._passed.parts(batch_id):
+        part = self._passed.part(batch_id)
+        if part is None:
             updates = feed.accepted_updates(on_all_cores(batch, *POSITION), self.spec)
             with cached(feed.without_copies(updates)) as distinct:
-                self._passed.write(self._changes(distinct), batch_id)
-        passed = self._passed.read(self._passed.parts(batch_id), self._passed_schema)
+                part = self._passed.write(self._changes(distinct), batch_id)
+        passed = self._passed.read([part], self._passed_schema)
         self._last.upsert_newer(latest_per_key(passed, self._per_key.group, self._per_key.order))
 
     def read(self) -> DataFrame:

@@ -57,7 +57,7 @@ class FirstDeliveryJob(MicroBatchJob):
             "word": F.shiftright(row_id, WORD_BITS),
             "bit": F.expr(f"shiftleft(1L, int(pmod(`{self._id}`, {2**WORD_BITS})))"),
         }
-        distinct = self.select(batch).dropDuplicates([*self._scope, self._id]).withColumns(place)
+        distinct = self.select(batch).dropDuplicates([self._id, *self._scope]).withColumns(place)
         with cached(distinct) as rows:
             seen_bits, bit = F.coalesce("seen_bits", F.lit(0)), F.col("bit")
             fresh = rows.join(self._seen_near(rows), self._word_key, "left").where(

@@ -40,7 +40,8 @@ class RunningTotals(FirstDeliveryJob):
         """The groups and counts of `rows` alone."""
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
-        added, stored = self.count(rows).alias("added"), self.totals.read_with_order().alias("stored")
+        added = self.count(rows).alias("added")
+        stored = self.totals.read_with_order().alias("stored")
         sums = (
             (F.col(f"added.{name}") + F.coalesce(f"stored.{name}", F.lit(0))).alias(name)
             for name in self._counts
@@ -83,7 +84,8 @@ class DailyHistograms(RunningTotals):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         groups = schema(metric=T.StringType(), utc_date=T.DateType(), le=T.DoubleType())
-        super().__init__(spark, folder, schema(sample_id=T.LongType()), groups, ["cumulative_count"])
+        identity = schema(sample_id=T.LongType())
+        super().__init__(spark, folder, identity, groups, ["cumulative_count"])
 
     def select(self, batch: DataFrame) -> DataFrame:
         measured = batch.where(is_finite(F.col("duration_seconds")))

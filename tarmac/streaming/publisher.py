@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.airports import AIRPORTS
 from tarmac.jobs.publish import DEFAULT_MAX_RECORDS, publish_files
-from tarmac.sinks.messages import MessageLog
+from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.folders import FOLDER_ORIGIN
 from tarmac.spec import RecordSpec
 from tarmac.streaming.job import MicroBatchJob
@@ -43,13 +43,13 @@ class FilePublisher(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id is saved with its progress, so it is the same after a restart.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         publication = publish_files(
             batch,
             self.origin,
             self.destination,
             max_records=self.max_records,
             spec=self.spec,
-            delivery=f"{query_id.replace('-', '')}_{batch_id}",
+            delivery=Delivery(query_id, batch_id) if query_id else None,
         )
         self.files.write_once(publication.files, batch_id)

@@ -60,7 +60,8 @@ def write_tables(folder, rows_by_table):
         schema = to_arrow_schema(SCHEMAS[name])
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            share = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows[part::3]], schema)
+            by_name = [dict(zip(schema.names, row)) for row in rows[part::3]]
+            share = pa.Table.from_pylist(by_name, schema)
             pq.write_table(share, folder / f"{name}.parquet" / f"part-{part}.parquet")
     return str(folder)
 
@@ -179,7 +180,8 @@ def _corrections(rng):
         '"database_timezone_type": "Etc/UTC"',
     ]
     # Texts that are deliberately broken, made up for the test.
-    texts = [None, "", " ", "[]", "null", "7", "{}", '{"airport_id": 1, "na', '{"airport_id": 1} {}']
+    texts = [None, "", " ", "[]", "null", "7", "{}"]
+    texts += ['{"airport_id": 1, "na', '{"airport_id": 1} {}']
     texts += ['{"airport_id": 1, "name": "A"} junk', '[{"airport_id": 1, "name": "A"}]']
     for _ in range(150):
         members = [f'"airport_id": {rng.randrange(50)}', f'"name": "Fix {rng.randrange(9)}"']
@@ -207,6 +209,6 @@ def _timings(rng):
 def _orders(rng):
     texts = ["F", "F", "", "1234567890  ", "12345678901", "a\0", None]
     return [
-        (rng.choice([None, *range(20)]), n, rng.choice(texts), rng.choice([None, 1.5]), rng.choice(texts))
+        (rng.choice([None, *range(20)]), n, *map(rng.choice, (texts, [None, 1.5], texts)))
         for n in range(200)
     ]

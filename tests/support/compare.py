@@ -30,7 +30,8 @@ def assert_same_as_sql(frame, sql, data_dir):
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = (Counter(tuple(map(_canonical, r)) for r in each) for each in (actual, expected))
+    actual = Counter(tuple(map(_canonical, row)) for row in actual)
+    expected = Counter(tuple(map(_canonical, row)) for row in expected)
     surplus, lacking = list(actual - expected), list(expected - actual)
     assert not surplus and not lacking, (
         f"{len(surplus)} unexpected rows, such as {sorted(surplus, key=repr)[:3]}; "

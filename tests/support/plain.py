@@ -92,5 +92,6 @@ def edit_distance(one, other):
     for number, letter in enumerate(one, start=1):
         above, row = row, [number]
         for place, other_letter in enumerate(other):
-            row.append(min(above[place] + (letter != other_letter), above[place + 1] + 1, row[-1] + 1))
+            substituted = above[place] + (letter != other_letter)
+            row.append(min(substituted, above[place + 1] + 1, row[-1] + 1))
     return row[-1]

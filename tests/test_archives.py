@@ -33,18 +33,27 @@ def test_members_land_in_their_download_s_folder_whatever_their_names(spark, tmp
     listing = unpack(downloads, "file_id", str(tmp_path / "out")).collect()
 
     written = {tmp_path / "out" / "files" / row.path: row for row in listing}
-    assert set(written) == {p for p in tmp_path.rglob("*") if p.is_file() and "listings" not in p.parts}
+    on_disk = {path for path in tmp_path.rglob("*") if path.is_file()}
+    assert set(written) == {path for path in on_disk if "listings" not in path.parts}
     assert len(written) == len(names) + 1
     for path, row in written.items():
-        assert path.resolve().is_relative_to(tmp_path / "out" / "files" / str(row.file_id))
+        (own_folder,) = tmp_path.glob(f"out/files/{row.file_id}-*")
+        assert path.resolve().is_relative_to(own_folder)
         assert path.read_text() == (row.member_name or "plain")
-    assert (tmp_path / "out" / "files" / "0" / "a" / "b.csv").exists()
+    assert list(tmp_path.glob("out/files/0-*/a/b.csv"))
+
+
+def test_unpacking_again_keeps_what_is_there_and_a_changed_download_apart(spark, tmp_path):
+    for content in (b"first", b"first", b"second"):
+        unpack(files(spark, content), "file_id", str(tmp_path))
+    assert sorted(path.read_text() for path in tmp_path.glob("files/*/*")) == ["first", "second"]
 
 
 def test_one_bad_member_makes_the_archive_damaged_and_nothing_of_it_is_written(spark, tmp_path):
     whole = zip_bytes(("good.csv", "fine"), ("bad.txt", "original"), compression=zipfile.ZIP_STORED)
+    nested = zip_bytes(("inner.zip", whole), compression=zipfile.ZIP_STORED)
     # Deliberately corrupted archives, made up for the test.
-    downloads = files(spark, whole.replace(b"original", b"tampered"), whole[:-10], b"PK", whole)
+    downloads = files(spark, whole.replace(b"original", b"tampered"), nested[:-30], b"PK", whole)
     listing = unpack(downloads, "file_id", str(tmp_path))
     assert rows(listing.select("file_id", "status").distinct()) == [
         (0, "damaged"),
@@ -52,7 +61,7 @@ def test_one_bad_member_makes_the_archive_damaged_and_nothing_of_it_is_written(s
         (2, "damaged"),
         (3, "extracted"),
     ]
-    assert [folder.name for folder in (tmp_path / "files").iterdir()] == ["3"]
+    assert [folder.name[0] for folder in (tmp_path / "files").iterdir()] == ["3"]
 
 
 def test_no_corruption_stops_the_job(spark):

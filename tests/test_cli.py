@@ -38,7 +38,8 @@ def folder_of(path, **contents):
 
 
 def test_from_downloads_to_the_chart(spark, tarmac, tmp_path, table_options):
-    member = csv_bytes([record(id=1), record(id=2), record(id=3, country="Étoile"), record(name="")])
+    records = [record(id=1), record(id=2), record(id=3, country="Étoile"), record(name="")]
+    member = csv_bytes(records)
     downloads = folder_of(tmp_path / "downloads", first=zip_bytes(("a.csv", member)), second=b"")
     log, job, snapshot = tmp_path / "log", tmp_path / "job", tmp_path / "snapshot"
 
@@ -75,7 +76,8 @@ def test_publishing_watching_and_following(spark, tarmac, tmp_path):
     tarmac("publish", inbox, log, "--report", tmp_path / "report", "--max-records", 1)
     tarmac("watch", inbox, log, "--folder", tmp_path / "watcher", "--max-records", "all")
     tarmac("follow", "quarantine", log, "--folder", tmp_path / "follower")
-    assert rows(PartFolder(spark, tmp_path / "follower" / "quarantine").read(), "msg_offset") == [(2,)]
+    quarantined = PartFolder(spark, tmp_path / "follower" / "quarantine").read()
+    assert rows(quarantined, "msg_offset") == [(2,)]
 
 
 def test_unpacking_a_folder(tarmac, tmp_path):

@@ -23,7 +23,8 @@ def read(spark, *contents, max_records=None):
 
 def random_file(rng):
     text = io.StringIO()
-    quoting, ending = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), rng.choice(["\r\n", "\n", "\r"])
+    quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    ending = rng.choice(["\r\n", "\n", "\r"])
     writer = csv.writer(text, quoting=quoting, lineterminator=ending)
     writer.writerow(rng.choices(["a", "b", "A", " a", "", "x,\ny"], k=rng.randrange(5)))
     for _ in range(rng.randrange(12)):

@@ -43,9 +43,9 @@ def test_active_airports(spark, data_dir):
         by_day[sent.date()].append(key)
 
     estimates = rows(audits.approx_active_airports(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted((day, len(keys)) for day, keys in by_day.items())
+    assert [row[:2] for row in estimates] == [(day, len(by_day[day])) for day in sorted(by_day)]
     for day, _, *estimated in estimates:
-        week = {key for other, keys in by_day.items() if 0 <= (day - other).days < 7 for key in keys}
+        week = {key for other in by_day if 0 <= (day - other).days < 7 for key in by_day[other]}
         assert estimated == pytest.approx([len(set(by_day[day])), len(week)], rel=0.02, abs=1)
 
 
@@ -56,7 +56,7 @@ def test_duration_percentiles(spark, data_dir):
 
     estimates = rows(audits.approx_duration_percentiles(spark, data_dir))
     assert [row[:3] for row in estimates] == [
-        (metric, pct, len(values)) for metric, values in durations.items() for pct in (50, 90, 95, 99)
+        (metric, pct, len(durations[metric])) for metric in durations for pct in (50, 90, 95, 99)
     ]
     for metric, pct, count, estimate in estimates:
         low = max(math.floor(count * (pct / 100 - 0.001)), 1)

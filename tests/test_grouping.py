@@ -20,7 +20,8 @@ METRES_PER_DEGREE = 111_194.93
 
 
 def located(spark, positions):
-    return airports(spark, [airport(n, latitude=a, longitude=b) for n, (a, b) in enumerate(positions)])
+    stored = [airport(n, latitude=at[0], longitude=at[1]) for n, at in enumerate(positions)]
+    return airports(spark, stored)
 
 
 def groups_by_all_pairs(positions, metres):
@@ -61,7 +62,9 @@ def test_sites_around_the_poles_the_180th_meridian_and_elsewhere(spark, metres):
 @pytest.mark.parametrize("apart, group_count", [(499.99, 1), (500.01, 2)])
 def test_two_crowded_rows_just_within_and_just_out_of_reach(spark, apart, group_count):
     positions = [
-        (40 + metres / METRES_PER_DEGREE, 20 + step * 1e-5) for metres in (0, apart) for step in range(900)
+        (40 + metres / METRES_PER_DEGREE, 20 + step * 1e-5)
+        for metres in (0, apart)
+        for step in range(900)
     ]
     random.Random(8).shuffle(positions)
     grouped = groups_by_position(located(spark, positions))
@@ -81,7 +84,8 @@ def test_spelling_suggestions_for_short_and_long_texts(spark):
     def misspelt(text):
         for _ in range(rng.randrange(4)):
             place = rng.randrange(len(text) + 1)
-            text = text[:place] + rng.choice(["", *"aBé \U0001f6eb"]) + text[place + rng.randrange(2) :]
+            inserted = rng.choice(["", *"aBé \U0001f6eb"])
+            text = text[:place] + inserted + text[place + rng.randrange(2) :]
         return text
 
     originals = ["".join(rng.choices("abcé", k=size)) for size in (4, 5, 9, 46, 48, 49, 51, 130)]
@@ -93,7 +97,8 @@ def test_spelling_suggestions_for_short_and_long_texts(spark):
         offers = [
             (plain.edit_distance(folded[text], folded[other]), -counts[other], other)
             for other in folded
-            if counts[other] >= 3 * counts[text] and abs(len(folded[other]) - len(folded[text])) <= 2
+            if counts[other] >= 3 * counts[text]
+            and abs(len(folded[other]) - len(folded[text])) <= 2
         ]
         if offers and min(offers)[0] <= 2:
             expected.append((text, counts[text], min(offers)[2], min(offers)[0]))

@@ -62,7 +62,8 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, skewed, h
 @pytest.mark.parametrize("short_list", [2, 100])
 def test_rankings_break_ties_by_code_point_with_null_last(spark, monkeypatch, limit, short_list):
     monkeypatch.setattr(counting, "SHORT_LIST", short_list)
-    in_order = [("z", 9), ("", 2), ("B", 2), ("a", 2), ("Ａ", 2), ("\U0001f6eb", 2), (None, 2), ("A", 1)]
+    tied = [(name, 2) for name in ("", "B", "a", "Ａ", "\U0001f6eb", None)]
+    in_order = [("z", 9), *tied, ("A", 1)]
     counts = spark.createDataFrame(in_order[::-1], "name string, n long")
     expected = [(place, *entry) for place, entry in enumerate(in_order, start=1)]
     assert rows(counting.top(counts, "name", "n", limit)) == expected[: limit or None]

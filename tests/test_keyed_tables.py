@@ -70,7 +70,7 @@ def test_values_survive_exactly(spark, table):
 def test_stream_updates_give_the_same_table_in_any_order(spark, table):
     rng = random.Random(4)
     batches = [
-        [(key, f"{p}/{offset}", p, offset) for key in rng.sample(range(6), 3) for p in [key * offset % 3]]
+        [(key, f"at {offset}", key * offset % 3, offset) for key in rng.sample(range(6), 3)]
         for offset in range(5)
     ]
     for batch in rng.sample(batches, 5) + batches[:2]:
@@ -98,7 +98,8 @@ def test_replacing_the_table_replaces_its_positions(spark, table):
 @pytest.mark.parametrize("write", ["replace", "upsert", "upsert_newer"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.replace(airports(spark, [airport(1, name="kept")]))
-    batch = updates(spark, *((key, "lost", 0, key) for key in range(20))).repartition(4).checkpoint()
+    batch = updates(spark, *((key, "lost", 0, key) for key in range(20)))
+    batch = batch.repartition(4).checkpoint()
     with pytest.raises((PySparkException, Py4JJavaError)):
         getattr(table, write)(failing_midway(batch, "airport_id = 19"))
     assert names(table) == [(1, "kept")]

@@ -56,7 +56,8 @@ def test_countries_are_predicted_about_as_well_as_by_the_nearest_airport(spark,
     train, test = ([row for row in known if row.split == split] for split in ("train", "test"))
 
     positions = [(row.latitude, row.longitude) for row in train]
-    nearest = [train[plain.metres_between((r.latitude, r.longitude), positions).argmin()] for r in test]
+    distances = (plain.metres_between((row.latitude, row.longitude), positions) for row in test)
+    nearest = [train[each.argmin()] for each in distances]
     baseline = np.mean([row.country == other.country for row, other in zip(test, nearest)])
     accuracy = np.mean([row.country == row.predicted_country for row in test])
     assert len(test) >= 300 and proposals.accuracy == pytest.approx(accuracy)
@@ -133,7 +134,8 @@ def test_hidden_ids_are_found_again(sample):
     true_ids = {r.record_id: plain.integer(r.raw_id) for r in sample.records().collect()}
     stored = {row.airport_id for row in sample.lookup().collect()}
     hidden = sample.records().withColumn("raw_id", F.lit(""))
-    matches = [m for m in match_without_id(hidden, sample.lookup()).collect() if true_ids[m.record_id]]
+    matches = match_without_id(hidden, sample.lookup()).collect()
+    matches = [m for m in matches if true_ids[m.record_id] is not None]
 
     right = sum(m.airport_id == true_ids[m.record_id] for m in matches)
     assert right >= 0.97 * sum(m.status == "matched" for m in matches)
@@ -173,7 +175,9 @@ def test_planted_mistakes_are_flagged_and_named_and_nothing_else_is(spark):
         "altitude_in_metres": lambda north, east, feet: (north, east, feet * 0.3048),
         "position_jump,altitude_jump": lambda north, east, feet: (north - 2, east, -(2**31)),
     }
-    sites = [(rng.uniform(20, 60), rng.choice([rng.uniform(-170, 0), 179.9999]), 3000) for _ in range(60)]
+    sites = [
+        (rng.uniform(20, 60), rng.choice([rng.uniform(-170, 0), 179.9999]), 3000) for _ in range(60)
+    ]
     planted = rng.choices(list(mistakes), weights=[100, 1, 1, 1, 1, 1, 1], k=900)
     log = []
     for offset, mistake in enumerate(planted):
@@ -181,7 +185,7 @@ def test_planted_mistakes_are_flagged_and_named_and_nothing_else_is(spark):
         north, east, feet = sites[key]
         east = (rng.gauss(east, 0.0005) + 180) % 360 - 180
         sent = mistakes[mistake](rng.gauss(north, 0.0005), east, feet + rng.randrange(5))
-        log.append(message(offset, id=key, **dict(zip(["latitude", "longitude", "altitude"], sent))))
+        log.append(message(offset, id=key, latitude=sent[0], longitude=sent[1], altitude=sent[2]))
     lookup = [airport(n, latitude=a, longitude=b, altitude=c) for n, (a, b, c) in enumerate(sites)]
 
     scores = score_updates(messages(spark, log + log[:50]), airports(spark, lookup))

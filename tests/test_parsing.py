@@ -25,7 +25,8 @@ INTEGERS = {
     "-.9": 0,
     "-2147483648.9": -(2**31),
     "0" * 40 + "1": 1,
-    **dict.fromkeys(["", " ", "+", "1e3", "1.2.3", "120 ft", "\\N", "2147483648", "7\0", "٧", None]),
+    **dict.fromkeys([None, "", " ", "+", "1e3", "1.2.3", "120 ft", "\\N", "7\0", "٧"]),
+    "2147483648": None,
 }
 FLOATS = {
     "51.4706": 51.47060012817383,

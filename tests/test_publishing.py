@@ -80,7 +80,8 @@ def test_the_whole_path_from_downloads_to_the_ranking(spark, data_dir):
 
 def test_all_spellings_of_an_id_share_a_partition(spark, topic):
     spellings = ["7", "007", "+7", " 7", "7.0", "7.9"]
-    publish_files(files(spark, csv_bytes([record(id=each) for each in spellings])), ["file_id"], topic)
+    data = csv_bytes([record(id=each) for each in spellings])
+    publish_files(files(spark, data), ["file_id"], topic)
     sent = topic.read().collect()
     assert {m.msg_key.decode() for m in sent} == set(spellings)
     assert len({m.msg_partition for m in sent}) == 1
@@ -113,8 +114,9 @@ def test_ingesting_twice_changes_nothing_and_reports_fruitless_downloads(spark,
 
     for run in (1, 2):
         assert ingest(downloads, ["file_id"], database, topic, report).messages_sent == 2
-        Consumer(spark, str(tmp_path / "job"), set_up_table(spark, database)).catch_up(topic.stream())
-        assert rows(spark.table("ingested_twice.airport_lookup"), AIRPORTS.key, "name") == [(7, "new")]
+        table = set_up_table(spark, database)
+        Consumer(spark, str(tmp_path / "job"), table).catch_up(topic.stream())
+        assert rows(spark.table(table.name), AIRPORTS.key, "name") == [(7, "new")]
         assert names_in_order(topic) == ["old", "new"] * run
     assert rows(report.read_newest(), "file_id", "download_status", "messages_sent") == [
         (0, "extracted", 2),

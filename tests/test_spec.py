@@ -4,7 +4,8 @@ from tarmac import AIRPORTS, Field, RecordSpec
 
 
 def test_airports_have_fourteen_raw_fields_twelve_cleaned_and_thirteen_stored():
-    assert (len(AIRPORTS.raw_fields), len(AIRPORTS.fed_fields), len(AIRPORTS.schema)) == (14, 12, 13)
+    stages = AIRPORTS.raw_fields, AIRPORTS.fed_fields, AIRPORTS.schema
+    assert [len(stage) for stage in stages] == [14, 12, 13]
     assert AIRPORTS.key_label == "Airport ID"
 
 

@@ -96,5 +96,6 @@ def test_json_documents_keep_full_precision_and_omitted_fields_become_null(spark
 def test_a_nullable_field_may_be_null(spark):
     spec = RecordSpec("id", (Field("id", Kind.INT64, required=True), Field("note", nullable=True)))
     typed = validate(spark.sql("SELECT 1 AS id, string(NULL) AS note"), spec)
-    document = validate_json(spark.sql("""SELECT '{"id": 1, "note": null}' AS text"""), "text", spec)
+    text = spark.sql("""SELECT '{"id": 1, "note": null}' AS text""")
+    document = validate_json(text, "text", spec)
     assert rows(accepted_rows(typed, spec)) == rows(accepted_rows(document, spec)) == [(1, None)]

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import hashlib
 import io
+import lzma
 import re
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO, NamedTuple
@@ -35,6 +38,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_BYTES = 16 * 2**20
 ROW_OVERHEAD_BYTES = 256
 
+# An archive's first entry follows at most one marker of this length.
+MARKER_BYTES = 4
+# What zipfile and its codecs raise for bytes that they can't read.
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
 
 class _Member(NamedTuple):
     name: str
@@ -110,14 +128,11 @@ def _inspect(data: bytes) -> tuple[str, list[_Member]]:
         archive = zipfile.ZipFile(io.BytesIO(data))
         # What is left of an archive that was cut short can pass for one that was stored inside it.
         starts = [archive.start_dir, *(entry.header_offset for entry in archive.infolist())]
-        if min(starts) > SIGNATURE_BYTES:
+        if min(starts) > MARKER_BYTES:
             return "damaged", []
         last_by_name = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
         members = [_measure(name, partial(archive.open, e)) for name, e in last_by_name.items()]
-    except MemoryError:
-        raise
-    except Exception:
-        # Bad bytes surface as a dozen unrelated error types, from zipfile and from each codec.
+    except _UNREADABLE:
         return "damaged", []
     return "extracted" if members else "empty", members
 

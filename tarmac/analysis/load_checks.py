@@ -73,7 +73,7 @@ def cast_losses(raw_records: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFram
 
 def csv_layouts(files: DataFrame, origin: Sequence[str], spec: RecordSpec = AIRPORTS) -> DataFrame:
     """Per readable file with a header: missing and unexpected columns, short and long records."""
-    blocks = spread_blocks(cut_into_blocks(files.select(*origin, "file_bytes")), origin)
+    blocks = spread_blocks(cut_into_blocks(files), origin)
     header, expected = F.col("header"), F.lit([raw.label for raw in spec.raw_fields])
     surplus = F.transform("lines", lambda line: F.size(split_fields(line)) - F.size(header))
 

@@ -25,6 +25,7 @@ from tarmac.sinks.keyed_table import KeyedTable
 from tarmac.sinks.messages import DEFAULT_PARTITIONS, KafkaTopic, MessageFolder, MessageLog
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.folders import FOLDER_ORIGIN, read_folder, watch_folder
+from tarmac.sources.large_csv import read_csv_folder
 from tarmac.streaming.changes import ChangeFilter
 from tarmac.streaming.consumer import Consumer, OnFailure
 from tarmac.streaming.monitors import HourlyThroughput
@@ -69,7 +70,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the records in a folder of CSV files."""
-    files, destination = read_folder(spark, options.input), _log(spark, options)
+    files, destination = read_csv_folder(spark, options.input), _log(spark, options)
     done = publish.publish_files(files, FOLDER_ORIGIN, destination, max_records=options.max_records)
     PartFolder(spark, options.report).append(done.files)
 

@@ -15,12 +15,7 @@ from tarmac.operators.split_window import SplitWindow
 from tarmac.session import materialize
 from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.archives import csv_members
-from tarmac.sources.csv_files import (
-    RECORDS_PER_BLOCK,
-    block_records,
-    cut_into_blocks,
-    spread_blocks,
-)
+from tarmac.sources.csv_files import block_records, cut_into_blocks, spread_blocks
 from tarmac.spec import RecordSpec
 
 log = logging.getLogger(__name__)
@@ -55,13 +50,13 @@ def publish_files(
     """Publish the records of CSV files, valid or not, in the order of the files and their rows.
 
     Args:
-        files: One row per file, with its content in `file_bytes`. Its other columns are reported.
+        files: The files as `cut_into_blocks` takes them. Further columns are reported.
         origin: The columns that identify the files and order them.
         max_records: The most records to publish of each file; None publishes all.
         delivery: Lets the destination recognise a repeat of this run.
     """
     blocks = materialize(cut_into_blocks(files, max_records))
-    in_order = SplitWindow([], [*origin, "block_no"])
+    in_order = SplitWindow([], [*origin, "records_before"])
     sizes = in_order.split(materialize(_without_text(blocks)))
 
     publication = _account_for(in_order.unsplit(sizes))
@@ -107,8 +102,8 @@ def _without_text(blocks: DataFrame) -> DataFrame:
 
 def _account_for(sizes: DataFrame) -> Publication:
     files = (
-        sizes.where("block_no = 0")
-        .drop("block_no", "block_size")
+        sizes.where("records_before = 0")
+        .drop("records_before", "block_size")
         .withColumn("over_cap", F.col("kept_count") < F.col("record_count"))
         .withColumnRenamed("kept_count", "messages_sent")
     )
@@ -123,11 +118,10 @@ def _numbered_records(blocks: DataFrame, ends: DataFrame, origin: Sequence[str])
 
     It follows from the sizes of the blocks, so the records themselves are never sorted.
     """
-    in_earlier_blocks = F.col("block_no").cast("long") * RECORDS_PER_BLOCK
-    file_start = F.col("block_end") - F.col("block_size") - in_earlier_blocks
-    starts = ends.select(*origin, "block_no", file_start.alias("file_start"))
+    file_start = F.col("block_end") - F.col("block_size") - F.col("records_before")
+    starts = ends.select(*origin, "records_before", file_start.alias("file_start"))
     # Spark sizes the blocks by their packed input, and might broadcast them if left to choose.
-    placed = blocks.join(starts.hint("shuffle_hash"), [*origin, "block_no"])
+    placed = blocks.join(starts.hint("shuffle_hash"), [*origin, "records_before"])
     return (
         block_records(placed, [*origin, "file_start"])
         .withColumn("sequence", F.col("file_start") + F.col("row_no") - 1)

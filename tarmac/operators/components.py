@@ -6,20 +6,14 @@ step is widened: each task collapses everything that is connected within its own
 links, which finishes small and nearly settled graphs early.
 """
 
-import sys
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.skew import salted_join
 from tarmac.session import materialize
-
-# Tasks get this module's functions by value, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tarmac.tasks import Batches
 
 
 def connected_groups(members: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
@@ -68,7 +62,7 @@ def _collapse_in_tasks(links: DataFrame) -> DataFrame:
     return links.mapInArrow(_links_to_local_roots, "node long, other long")
 
 
-def _links_to_local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links_to_local_roots(batches: Batches) -> Batches:
     """Replace a task's links by one from each id to the smallest id that they connect it to."""
     chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not chunks:

@@ -16,6 +16,8 @@ def session_builder(app_name: str = "tarmac") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         # Long-running streams checkpoint in every micro-batch; let Spark collect those files.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # By default, a file stream spends a task on looking up each single file.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
         # Recording the Python call site of every expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -6,20 +6,15 @@ import hashlib
 import io
 import re
 import shutil
-import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
-from urllib.parse import urlparse
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Tasks get this module's functions by value, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tarmac.schemas import schema
+from tarmac.tasks import flat_map, locate
 
 RENAMED_FOLDER = "_renamed"
 MAX_NAME_BYTES = 255
@@ -29,23 +24,18 @@ MAX_PATH_BYTES = 768
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's `file_bytes` to `folder`/`file_name` and return the number of files."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, data in zip(contained_paths(batch[0].to_pylist()), batch[1]):
-                write_file(folder, path, io.BytesIO(data.as_py()))
-            yield pa.record_batch({"written": [batch.num_rows]})
+    def write(name: str, data: bytes) -> Iterator[tuple]:
+        (path,) = contained_paths([name])
+        write_file(folder, path, io.BytesIO(data))
+        yield (path,)
 
-    written = files.select("file_name", "file_bytes").mapInArrow(write, "written long")
-    return written.agg(F.sum("written")).first()[0] or 0
+    paths = flat_map(files, [], write, ["file_name", "file_bytes"], schema(path=StringType()))
+    return paths.count()
 
 
 def write_file(folder: str, path: str, content: BinaryIO) -> None:
     """Write `folder`/`path` so that it appears whole. A file that is already there is kept."""
-    if urlparse(folder).scheme in ("", "file"):
-        store, root = fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", folder)
-    else:
-        store, root = fs.FileSystem.from_uri(folder)
-    target = f"{root}/{path}"
+    store, target = locate(f"{folder}/{path}")
     if store.get_file_info(target).is_file:
         return
     parent = target.rpartition("/")[0]

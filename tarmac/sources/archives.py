@@ -15,28 +15,18 @@ import io
 import lzma
 import re
 import struct
-import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tarmac.schemas import schema
 from tarmac.sinks.files import contained_paths, write_file
-
-# Tasks get this module's functions by value, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A task hands its output to Spark whenever it has gathered about this many bytes.
-BATCH_BYTES = 16 * 2**20
-ROW_OVERHEAD_BYTES = 256
+from tarmac.tasks import flat_map
 
 # An archive's first entry follows at most one marker of this length.
 MARKER_BYTES = 4
@@ -78,7 +68,8 @@ def unpack_to_folder(downloads: DataFrame, id_column: str, folder: str) -> DataF
         sha256=T.StringType(),
         path=T.StringType(),
     )
-    return _map_downloads(downloads, [id_column], listing, partial(_write_members, folder))
+    write = partial(_write_members, folder)
+    return flat_map(downloads, [id_column], write, [id_column, "file_bytes"], listing)
 
 
 def csv_members(downloads: DataFrame, origin: Sequence[str]) -> DataFrame:
@@ -89,14 +80,14 @@ def csv_members(downloads: DataFrame, origin: Sequence[str]) -> DataFrame:
     files = schema(
         member_name=T.StringType(), download_status=T.StringType(), file_bytes=T.BinaryType()
     )
-    return _map_downloads(downloads, origin, files, _read_csv_members)
+    return flat_map(downloads, origin, _read_csv_members, ["file_bytes"], files)
 
 
-def _write_members(folder: str, origin: tuple, data: bytes) -> Iterator[tuple]:
+def _write_members(folder: str, download_id: object, data: bytes) -> Iterator[tuple]:
     status, members = _inspect(data)
     if not members:
         yield "", status, None, None, None
-    own_folder = _folder_name(str(origin[0]), data)
+    own_folder = _folder_name(str(download_id), data)
     for member, inside in zip(members, contained_paths([m.name or "download" for m in members])):
         with member.open() as content:
             write_file(folder, f"{own_folder}/{inside}", content)
@@ -110,7 +101,7 @@ def _folder_name(download_id: str, data: bytes) -> str:
     return f"{readable}-{digest.hexdigest()[:16]}"
 
 
-def _read_csv_members(origin: tuple, data: bytes) -> Iterator[tuple]:
+def _read_csv_members(data: bytes) -> Iterator[tuple]:
     status, members = _inspect(data)
     wanted = [m for m in members if status == "plain" or m.name.lower().endswith(".csv")]
     if not wanted:
@@ -141,29 +132,3 @@ def _measure(name: str, open_content: Callable[[], BinaryIO]) -> _Member:
     with open_content() as content:
         digest = hashlib.file_digest(content, "sha256").hexdigest()
         return _Member(name, content.seek(0, io.SEEK_END), digest, open_content)
-
-
-def _map_downloads(
-    downloads: DataFrame,
-    origin: Sequence[str],
-    added: T.StructType,
-    rows_of: Callable[[tuple, bytes], Iterator[tuple]],
-) -> DataFrame:
-    """Turn each download into the rows that `rows_of` gives for it, prefixed with its origin."""
-    output = T.StructType([*(downloads.schema[name] for name in origin), *added])
-    row_type = pa.struct(to_arrow_schema(output))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for cells in zip(*batch.columns):
-                *source, data = (cell.as_py() for cell in cells)
-                for row in rows_of(tuple(source), data):
-                    rows.append((*source, *row))
-                    size += ROW_OVERHEAD_BYTES + sum(len(v) for v in row if isinstance(v, bytes))
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    return downloads.select(*origin, "file_bytes").mapInArrow(run, output)

@@ -28,40 +28,43 @@ def cut_into_blocks(files: DataFrame, max_records: int | None = None) -> DataFra
     """Cut each file into blocks of whole records, so that a large one can be shared among tasks.
 
     Args:
-        files: One row per file, with its content in `file_bytes`. Other columns are kept.
+        files: One row per file, with its content in `file_bytes`. Other columns are kept. A row
+            may instead be a piece of a file: the header and some of the records, with
+            `records_before` and `record_count` to place them.
         max_records: Keep only the first so many records of each file; None keeps all.
 
     Returns:
-        At least one row per file, with `header` (the column names, null if the file isn't UTF-8),
-        `record_count` (of the whole file), `kept_count`, `block_no` (from 0) and `lines`.
+        At least one row per file, with the block's `lines` and `records_before`, and the file's
+        `header` (its column names, null if it isn't UTF-8), `record_count` and `kept_count`.
     """
     if max_records is not None and max_records < 0:
         raise ValueError(f"the record cap can't be negative: {max_records}")
-    carried = [name for name in files.columns if name != "file_bytes"]
-    text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    placing = ("records_before", "record_count")
+    carried = [name for name in files.columns if name not in ("file_bytes", *placing)]
+    pieces = files.withColumns({name: F.lit(None) for name in placing if name not in files.columns})
 
-    all_lines, kept = F.col("all_lines"), F.col("kept_count")
+    all_lines, before = F.col("all_lines"), F.coalesce("records_before", F.lit(0).cast("long"))
     first_line = F.get(all_lines, 0)
     header = F.when(first_line == "", F.array()).otherwise(split_fields(first_line))
-    record_count = F.coalesce(F.array_size(all_lines) - 1, F.lit(0)).cast("long")
-    kept_count = record_count if max_records is None else F.least(record_count, F.lit(max_records))
-
-    starts = F.sequence(F.lit(0), F.greatest(kept - 1, F.lit(0)), F.lit(RECORDS_PER_BLOCK))
-    blocks = F.transform(
-        starts,
-        lambda at: F.slice(all_lines, at + 2, F.least(kept - at, F.lit(RECORDS_PER_BLOCK))),
-    )
+    through = before + F.coalesce(F.array_size(all_lines) - 1, F.lit(0))
+    record_count, cap = F.coalesce("record_count", through), F.lit(max_records)
+    counts = {
+        "record_count": record_count,
+        "kept_count": F.least(record_count, cap),
+        "kept_through": F.least(through, cap),
+    }
+
+    def block(start: Column) -> Column:
+        size = F.least(F.col("kept_through") - start, F.lit(RECORDS_PER_BLOCK))
+        return F.struct(start, F.slice(all_lines, start - before + 2, size))
+
+    last = F.greatest(F.col("kept_through") - 1, F.lit(0))
+    starts = F.when(before <= last, F.sequence(before, last, F.lit(RECORDS_PER_BLOCK)))
+    blocks = F.inline(F.transform(starts, block)).alias("records_before", "lines")
     return (
-        files.withColumn("all_lines", F.regexp_extract_all(text, F.lit(_FIRST_OR_FILLED_LINE), 1))
-        .withColumns({"header": header, "record_count": record_count, "kept_count": kept_count})
-        .select(
-            *carried,
-            "header",
-            "record_count",
-            "kept_count",
-            F.posexplode(blocks).alias("block_no", "lines"),
-        )
+        pieces.withColumn("all_lines", _split_lines(F.col("file_bytes")))
+        .withColumns({"header": header, **counts})
+        .select(*carried, "header", "record_count", "kept_count", blocks)
     )
 
 
@@ -76,7 +79,7 @@ def spread_blocks(
     """
     needed = blocks.rdd.getNumPartitions() if records is None else records // RECORDS_PER_TASK
     tasks = max(needed, blocks.sparkSession.sparkContext.defaultParallelism)
-    return blocks.repartition(tasks, *origin, "block_no")
+    return blocks.repartition(tasks, *origin, "records_before")
 
 
 def block_records(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -89,7 +92,7 @@ def block_records(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
     last_places = F.transform(
         "names", lambda name: F.size(header) - F.array_position(F.reverse(header), name).cast("int")
     )
-    row_no = F.col("block_no").cast("long") * RECORDS_PER_BLOCK + F.col("line_no") + 1
+    row_no = F.col("records_before") + F.col("line_no") + 1
     values = F.transform("places", lambda place: F.get(fields, place))
     return (
         blocks.withColumn("names", F.array_distinct(header))
@@ -102,7 +105,7 @@ def block_records(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def read_raw_records(files: DataFrame, origin: Sequence[str], spec: RecordSpec) -> DataFrame:
     """The files' records as `origin`, `row_no` and the spec's raw columns, null where absent."""
-    blocks = spread_blocks(cut_into_blocks(files.select(*origin, "file_bytes")), origin)
+    blocks = spread_blocks(cut_into_blocks(files), origin)
     record = F.col("record")
     raw_columns = (record[raw.label].alias(raw.column) for raw in spec.raw_fields)
     return block_records(blocks, origin).select(*origin, "row_no", *raw_columns)
@@ -115,6 +118,13 @@ def split_fields(line: Column) -> Column:
     return F.when(has_quotes, F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
+def _split_lines(content: Column) -> Column:
+    """The header's text and then each record's, or null if the content isn't UTF-8."""
+    text = F.try_validate_utf8(content.cast("string"))
+    text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.regexp_extract_all(text, F.lit(_FIRST_OR_FILLED_LINE), 1)
+
+
 def _unquote(field: Column) -> Column:
     quote = F.lit('"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), quote)

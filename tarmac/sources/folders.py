@@ -1,4 +1,4 @@
-"""Folders of whole files, as rows of `fetched_at`, `file_path` and `file_bytes`."""
+"""Folders of whole files, as rows of `fetched_at`, `file_path`, `size_bytes` and `file_bytes`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     empty = (
         listed.select(_plain_path(F.col("uri")))
         .join(files, "file_path", "left_anti")
-        .withColumns({"fetched_at": F.timestamp_seconds(F.lit(0)), "file_bytes": F.lit(b"")})
+        .withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
+        .withColumns({"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")})
     )
     return files.unionByName(empty)
 
@@ -36,6 +37,7 @@ def _as_files(scanned: DataFrame) -> DataFrame:
     return scanned.select(
         F.col("modificationTime").alias("fetched_at"),
         _plain_path(F.col("_metadata.file_path")),
+        F.col("length").alias("size_bytes"),
         F.col("content").alias("file_bytes"),
     )
 

@@ -1,12 +1,16 @@
 import csv
 import io
+import json
 import random
 
 import pytest
 
 from tarmac import AIRPORTS
+from tarmac.jobs.publish import publish_files
+from tarmac.sinks.messages import MessageFolder
 from tarmac.sources.csv_files import block_records, cut_into_blocks, read_raw_records
 from tarmac.sources.folders import read_folder
+from tarmac.sources.large_csv import read_csv_folder
 from tests.support import plain
 from tests.support.builders import csv_bytes, files, record
 from tests.support.compare import rows
@@ -91,3 +95,26 @@ def test_a_folder_lists_every_file_once_even_without_bytes(spark, tmp_path):
     assert rows(read_folder(spark, str(tmp_path)), "file_path", "file_bytes") == [
         (f"file:{tmp_path}/{name}", data) for name, data in contents.items()
     ]
+
+
+@pytest.mark.parametrize("piece_bytes, cap", [(1, None), (17, None), (40, 3), (40, 0)])
+def test_files_read_in_pieces_are_published_as_if_whole(spark, tmp_path, piece_bytes, cap):
+    rng = random.Random(piece_bytes)
+    # Stray quotes and a late invalid byte, made up for the test.
+    odd = [b'a,b\n5" wide,1"\n"x\n\ny",2\n' * 9, b"a\n" + b"1\n" * 40 + b"\xe9", b"a" + b"\n" * 99]
+    contents = [*odd, *(random_file(rng) for _ in range(60))]
+    (tmp_path / "input").mkdir()
+    for number, data in enumerate(contents):
+        (tmp_path / "input" / f"{number:03} é%20.csv").write_bytes(data)
+
+    pieces = read_csv_folder(spark, str(tmp_path / "input"), piece_bytes)
+    topic = MessageFolder(spark, str(tmp_path / "topic"))
+    done = publish_files(pieces, ["file_path"], topic, max_records=cap)
+
+    expected = [plain.csv_records(data) for data in contents]
+    sent = [json.loads(each.msg_value) for each in topic.read().orderBy("msg_offset").collect()]
+    assert pieces.count() > 1.5 * len(contents)
+    assert sent == [fields for records in expected for fields in records[:cap]]
+    reported = rows(done.files, "file_path", "record_count", "status")
+    assert [count for _, count, _ in reported] == list(map(len, expected))
+    assert [status for *_, status in reported[:3]] == ["sent", "unreadable", "no_rows"]

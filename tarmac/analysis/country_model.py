@@ -24,8 +24,8 @@ from tarmac.functions.geo import (
     point,
 )
 from tarmac.functions.text import UNKNOWN_LABEL, label_or_unknown, stated
+from tarmac.operators.skew import on_all_cores
 from tarmac.session import materialize
-from tarmac.sources.tables import on_all_cores
 
 log = logging.getLogger(__name__)
 

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from tarmac.airports import AIRPORTS
 from tarmac.functions.geo import AXES, cartesian, cells_around, great_circle, grid_cell, point
 from tarmac.functions.text import comparable, plain_words
-from tarmac.operators.skew import salted_join
+from tarmac.operators.skew import on_all_cores, salted_join
 from tarmac.operators.validation import validate_raw
 from tarmac.session import materialize
-from tarmac.sources.tables import on_all_cores
 
 # Points per clue. `name` is all of a name's distinctive words and `name_sound` how the first of
 # them sounds, so an equal name earns both. No single clue is enough.

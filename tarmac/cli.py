@@ -23,6 +23,7 @@ from tarmac.plans import all_plans
 from tarmac.session import session_builder
 from tarmac.sinks.keyed_table import KeyedTable
 from tarmac.sinks.messages import DEFAULT_PARTITIONS, KafkaTopic, MessageFolder, MessageLog
+from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.folders import FOLDER_ORIGIN, read_folder, watch_folder
 from tarmac.sources.large_csv import read_csv_folder
@@ -128,6 +129,13 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     load.backfill(_log(spark, options).read(), _table(spark, options))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold a stopped consumer's pending updates into the Parquet table that the catalog names."""
+    table = _table(spark, options)
+    if isinstance(table, ParquetTable):
+        table.compact()
+
+
 def _top(spark: SparkSession, options: Namespace) -> None:
     """Chart the countries with the most airports."""
     ranking = countries.top_countries(_table(spark, options).read(), options.limit)
@@ -213,6 +221,7 @@ def _parser() -> ArgumentParser:
     command(_load, _report_options, _table_options).add_argument("input")
     command(_correct, _report_options, _table_options).add_argument("input")
     command(_backfill, _table_options).add_argument("log", metavar="LOG")
+    command(_compact, _table_options)
     sub = command(_top, _table_options)
     sub.add_argument("--limit", type=int, default=countries.DEFAULT_TOP, help="0 keeps all")
     command(_snapshot, _table_options).add_argument("snapshot", help="the snapshot's folder")

@@ -47,5 +47,5 @@ def per_download(publication: Publication, origin: Sequence[str]) -> DataFrame:
 def unpack(downloads: DataFrame, id_column: str, folder: str) -> DataFrame:
     """Unpack each download into a folder under `folder`/files, and return the listing."""
     listings = PartFolder(downloads.sparkSession, f"{folder}/listings")
-    files_folder = listings.qualified(f"{folder}/files")
-    return listings.read([listings.append(unpack_to_folder(downloads, id_column, files_folder))])
+    listing = listings.append(unpack_to_folder(downloads, id_column, f"{folder}/files"))
+    return listings.read([listing])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.skew import salted_join
-from tarmac.session import materialize
+from tarmac.session import materialize_measured
 from tarmac.tasks import Batches
 
 
@@ -45,7 +45,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     # After this, a node has at most one smaller neighbour per task, so none is hot in the shuffle.
     downward = _collapse_in_tasks(downward)
     while True:
-        downward = materialize(_collapse_in_tasks(downward.repartition("node")))
+        downward = materialize_measured(_collapse_in_tasks(downward.repartition("node")))
         both_ways = downward.unionByName(downward.select(other.alias("node"), node.alias("other")))
         around = both_ways.groupBy("node").agg(
             F.min(other).alias("smallest"), F.max(other).alias("largest")

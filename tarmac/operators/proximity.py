@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.geo import AXES, chord, chord_of_arc, grid_cell, length, point
 from tarmac.operators.skew import salted_join
-from tarmac.session import materialize
+from tarmac.session import materialize, materialize_measured
 
 # Cubes meet their neighbours in blocks this many times as wide as the distance sought.
 BLOCK_WIDTH = 4
@@ -114,7 +114,7 @@ def _cut_smaller(points: DataFrame, pairs: DataFrame, side: float) -> tuple[Data
     both_ends = F.stack(F.lit(2), "a_cell", "a_points", "b_cell", "b_points")
     wanted = pairs.select(both_ends.alias("cell", "points")).distinct()
     new_side = F.when(F.col("points") > FEW_POINTS, side).otherwise(RESOLUTION_METRES)
-    points = materialize(
+    points = materialize_measured(
         salted_join(points, wanted, "cell", spread_by="id").select(
             "id", *AXES, F.col("cell").alias("parent"), grid_cell(point(), new_side).alias("cell")
         )

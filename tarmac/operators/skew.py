@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Keeping tasks evenly loaded: when a few keys hold most rows, or a few splits all of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,11 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Spread an input that is too small to split by itself. A larger one is never shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *spread_by)

@@ -17,6 +17,7 @@ from tarmac.sinks.files import write_files
 from tarmac.sinks.messages import MessageFolder
 from tarmac.sources.csv_files import read_raw_records
 from tarmac.sources.folders import watch_folder
+from tarmac.sources.streams import ALL_AT_ONCE
 from tarmac.sources.tables import Tables
 from tarmac.streaming.consumer import Consumer
 from tarmac.streaming.drills import in_waves
@@ -75,7 +76,8 @@ def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
             publisher = FilePublisher(
                 spark, workspace.path("publisher"), topic, origin=["file_id"], max_records=None
             )
-            publisher.catch_up(watch_folder(spark, inbox).withColumn("file_id", file_id))
+            arrivals = watch_folder(spark, inbox, **ALL_AT_ONCE)
+            publisher.catch_up(arrivals.withColumn("file_id", file_id))
     return (
         _with_key_text(topic.read(_FROM_FILE))
         .groupBy("key_text")

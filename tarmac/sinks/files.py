@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from tarmac.schemas import schema
+from tarmac.session import resolve
 from tarmac.tasks import flat_map, locate
 
 RENAMED_FOLDER = "_renamed"
@@ -23,6 +24,7 @@ MAX_PATH_BYTES = 768
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's `file_bytes` to `folder`/`file_name` and return the number of files."""
+    _, folder = resolve(files.sparkSession, folder)
 
     def write(name: str, data: bytes) -> Iterator[tuple]:
         (path,) = contained_paths([name])

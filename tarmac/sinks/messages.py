@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from tarmac.schemas import MESSAGES
 from tarmac.sinks.parts import PartFolder
-from tarmac.sources.tables import stream_parquet
+from tarmac.sources.streams import stream_parquet
 
 DEFAULT_TOPIC = "airport_updates"
 DEFAULT_PARTITIONS = 12
+MICRO_BATCH_MESSAGES = 200_000_000
 
 
 class Delivery(NamedTuple):
@@ -136,7 +137,8 @@ class KafkaTopic:
 
     def stream(self, **options: str) -> DataFrame:
         reader = self.spark.readStream.format(self.connector).options(**self._subscription())
-        return _as_messages(reader.load(**options))
+        reader = reader.option("maxOffsetsPerTrigger", MICRO_BATCH_MESSAGES)
+        return _as_messages(reader.options(**self.options).load(**options))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

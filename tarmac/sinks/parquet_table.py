@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tarmac.operators import merge
 from tarmac.schemas import POSITION_SCHEMA
-from tarmac.sinks.parts import Part, PartFolder
+from tarmac.sinks.parts import READER_GRACE_SECONDS, Part, PartFolder
 
 # Pending updates are compacted once reading them costs this share of reading the table. Opening
 # one more part counts as so many bytes.
@@ -37,6 +37,7 @@ class ParquetTable:
         starts_as: A Parquet path whose rows the table holds until its first version is written.
             It is only ever read.
         compact_after: The fewest pending micro-batches that are worth compacting.
+        grace_seconds: How long this object keeps the files that it wrote and then superseded.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class ParquetTable:
         name: str | None = None,
         starts_as: str | None = None,
         compact_after: int = 10,
+        grace_seconds: float = READER_GRACE_SECONDS,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -59,6 +61,7 @@ class ParquetTable:
         self.name = name
         self.starts_as = starts_as
         self.compact_after = compact_after
+        self.grace_seconds = grace_seconds
         self._file_schema = StructType([*schema, *order])
         self._versions = PartFolder(spark, f"{folder}/versions")
         self._pending: dict[int, PartFolder] = {}
@@ -139,9 +142,8 @@ class ParquetTable:
     def _write_after(self, previous: Part | None, rows: DataFrame) -> None:
         version = self._versions.write(rows.to(self._file_schema), _number(previous) + 1)
         self._point_name_at(version)
-        # The previous version and its updates stay, for readers that are still under way.
-        self._versions.discard_written(keep=2)
-        for number in [number for number in self._pending if number < _number(previous)]:
+        needed = self._versions.discard_superseded(self.grace_seconds)
+        for number in [number for number in list(self._pending) if number < needed]:
             self._pending.pop(number).discard_written()
 
     def _point_name_at(self, version: Part) -> None:

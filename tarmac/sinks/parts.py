@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -9,7 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarmac.session import resolve
+
 COMPLETE_MARKER = "_SUCCESS"
+# How long a replaced part stays, for readers that are still under way.
+READER_GRACE_SECONDS = 3600
 
 
 class Part(NamedTuple):
@@ -41,10 +47,8 @@ class PartFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(str(path)).getFileSystem(settings)
-        self.path = self.qualified(str(path))
-        self._written: list[Part] = []
+        self._files, self.path = resolve(spark, str(path))
+        self._written: dict[Part, float] = {}
         self._written_schema: StructType | None = None
 
     def parts(self) -> list[Part]:
@@ -87,7 +91,7 @@ class PartFolder:
         if set(self._complete_in(self._folder(number))) - {part}:
             raise ConcurrentWriteError(f"part {number} of {self.path} was written by someone else")
         self._files.create(self._hadoop_path(f"{part.path}/{COMPLETE_MARKER}")).close()
-        self._written.append(part)
+        self._written[part] = time.monotonic()
         self._written_schema = rows.schema
         return part
 
@@ -112,19 +116,22 @@ class PartFolder:
         path = self._hadoop_path(part.path if part else self.path)
         return self._files.getContentSummary(path).getLength()
 
-    def discard_written(self, keep: int = 0) -> None:
-        """Delete the parts that this object wrote itself, all but the newest `keep`."""
-        while len(self._written) > keep:
-            part = self._written.pop(0)
+    def discard_superseded(self, grace_seconds: float = READER_GRACE_SECONDS) -> int:
+        """Discard what was replaced that long ago, and return the first number still needed."""
+        long_ago = time.monotonic() - grace_seconds
+        needed = max((p.number for p, at in self._written.items() if at <= long_ago), default=0)
+        self.discard_written(before=needed)
+        return needed
+
+    def discard_written(self, before: float = math.inf) -> None:
+        """Delete the parts with lower numbers, but only those that this object wrote itself."""
+        for part in [part for part in self._written if part.number < before]:
             attempt = self._hadoop_path(part.path)
             self._files.delete(self._hadoop_path(attempt, COMPLETE_MARKER), False)
             self._files.delete(attempt, True)
             if not self.attempts(part.number):
                 self._files.delete(attempt.getParent(), False)
-
-    def qualified(self, path: str) -> str:
-        """A path on this folder's file system in full, as executors can resolve it too."""
-        return self._files.makeQualified(self._hadoop_path(path)).toString()
+            del self._written[part]
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{number:010d}"

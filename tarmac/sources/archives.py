@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tarmac.schemas import schema
+from tarmac.session import resolve
 from tarmac.sinks.files import contained_paths, write_file
 from tarmac.tasks import flat_map
 
@@ -68,6 +69,7 @@ def unpack_to_folder(downloads: DataFrame, id_column: str, folder: str) -> DataF
         sha256=T.StringType(),
         path=T.StringType(),
     )
+    _, folder = resolve(downloads.sparkSession, folder)
     write = partial(_write_members, folder)
     return flat_map(downloads, [id_column], write, [id_column, "file_bytes"], listing)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.sources.streams import file_stream
+
 # The columns that identify a folder's files, and order them by arrival.
 FOLDER_ORIGIN = ("fetched_at", "file_path")
 
@@ -29,8 +31,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A stream of the files that arrive under `folder`. Move them in once they are complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_files(reader.options(recursiveFileLookup="true", **options).load(folder))
+    reader = file_stream(spark, recursiveFileLookup="true", **options)
+    return _as_files(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder))
 
 
 def _as_files(scanned: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql.types import StructType
 
 from tarmac import schemas
 from tarmac.airports import AIRPORTS
+from tarmac.operators.skew import on_all_cores
 from tarmac.schemas import POSITION
-
-# The most input that one micro-batch takes, unless a single file is larger.
-MICRO_BATCH_BYTES = 64 * 2**30
+from tarmac.sources.streams import stream_parquet
 
 
 @dataclass(frozen=True)
@@ -34,13 +33,13 @@ class Tables:
         return self._read("airport_archives", schemas.ARCHIVES)
 
     def records(self) -> DataFrame:
-        return on_all_cores(self._read("airport_records", schemas.RECORDS), "record_id")
+        return self._read("airport_records", schemas.RECORDS)
 
     def lookup(self) -> DataFrame:
         return self._read("airport_lookup", AIRPORTS.schema)
 
     def corrections(self) -> DataFrame:
-        return on_all_cores(self._read("airport_corrections", schemas.CORRECTIONS), "correction_id")
+        return self._read("airport_corrections", schemas.CORRECTIONS)
 
     def timings(self) -> DataFrame:
         return self._read("batch_timings", schemas.TIMINGS)
@@ -60,17 +59,3 @@ class Tables:
     def _stream(self, name: str, schema: StructType) -> DataFrame:
         # A stream needs a folder or a pattern, and the table may be a single file.
         return stream_parquet(self.spark, self.path(f"{{{name}}}"), schema)
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Stream the Parquet files at `path`, oldest first, in micro-batches of bounded size."""
-    limits = options or {"maxBytesPerTrigger": str(MICRO_BATCH_BYTES)}
-    return spark.readStream.schema(schema).options(**limits).parquet(path)
-
-
-def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Spread an input that is too small to split by itself. A larger one is never shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *spread_by)

@@ -8,10 +8,10 @@ from tarmac.airports import AIRPORTS
 from tarmac.functions.changes import changed_columns
 from tarmac.operators import feed
 from tarmac.operators.merge import latest_per_key
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.split_window import SplitWindow
 from tarmac.schemas import POSITION, POSITION_SCHEMA, schema
 from tarmac.sinks.parquet_table import ParquetTable
-from tarmac.sources.tables import on_all_cores
 from tarmac.spec import RecordSpec
 from tarmac.streaming.job import MicroBatchJob, cached
 
@@ -62,7 +62,8 @@ class ChangeFilter(MicroBatchJob):
         unseen = updates.join(F.broadcast(reached), "msg_partition", "left").where(
             "reached IS NULL OR msg_offset > reached"
         )
-        remembered = last.join(updates, list(self._per_key.group), "left_semi")
+        touched = updates.select(*self._per_key.group).distinct()
+        remembered = last.join(touched, touched.columns, "left_semi")
         timeline = remembered.withColumn("is_new", F.lit(False)).unionByName(
             unseen.drop("reached").withColumn("is_new", F.lit(True))
         )

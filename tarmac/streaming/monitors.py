@@ -11,10 +11,10 @@ from tarmac.analysis.timings import daily_buckets
 from tarmac.functions.numbers import is_finite
 from tarmac.functions.times import utc_hour
 from tarmac.operators.histograms import bucket_rows
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.validation import validate_messages
 from tarmac.schemas import POSITION, POSITION_SCHEMA, schema
 from tarmac.sinks.parquet_table import ParquetTable
-from tarmac.sources.tables import on_all_cores
 from tarmac.spec import RecordSpec
 from tarmac.streaming.first_deliveries import BY_BATCH, FirstDeliveryJob
 

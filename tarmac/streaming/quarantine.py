@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarmac.airports import AIRPORTS
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.validation import ERRORS_TYPE, rejected_rows, validate_messages
 from tarmac.schemas import MESSAGES, POSITION, POSITION_SCHEMA, schema
-from tarmac.sources.tables import on_all_cores
 from tarmac.spec import RecordSpec
 from tarmac.streaming.first_deliveries import FirstDeliveryJob
 

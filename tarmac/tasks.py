@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -61,7 +61,7 @@ def flat_map(
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that a path as Spark writes it belongs to, and the path within that."""
-    if urlparse(path).scheme in ("", "file"):
+    """The file system of a resolved Hadoop path, as a task can open it, and the path within."""
+    if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe=":/@"))

@@ -67,6 +67,7 @@ def test_from_downloads_to_the_chart(spark, tarmac, tmp_path, table_options):
     assert rows(PartFolder(spark, snapshot).read_newest()) == [("Northland", 2), ("Unknown", 1)]
 
     tarmac("backfill", log, *table_options)
+    tarmac("compact", *table_options)
     assert chart() == [("'Northland'", 2), ("'Étoile'", 1)]
 
 

@@ -119,10 +119,19 @@ def test_a_micro_batch_does_not_rewrite_a_large_table(spark, parquet, tmp_path,
 
 
 def test_superseded_versions_and_updates_do_not_pile_up(spark, parquet, tmp_path):
-    for offset in range(12):
+    parquet.grace_seconds = 0
+    for offset in range(10):
         parquet.upsert_newer(updates(spark, (offset, "a", 0, offset)))
-    assert len(names(parquet)) == 12
-    assert len(list(tmp_path.glob("versions/*"))) == len(list(tmp_path.glob("pending/*/*"))) == 2
+    assert len(names(parquet)) == 10
+    assert len(list(tmp_path.glob("versions/*"))) == len(list(tmp_path.glob("pending/*/*"))) == 1
+
+
+def test_a_slow_reader_keeps_the_rows_that_it_started_with(spark, parquet):
+    parquet.upsert_newer(updates(spark, (1, "first", 0, 0)))
+    under_way = parquet.read()
+    for name in ("second", "third", "fourth"):
+        parquet.upsert(airports(spark, [airport(1, name=name)]))
+    assert rows(under_way, "name") == [("first",)]
 
 
 def test_setup_keeps_rows_even_if_the_catalog_forgot_them(spark, tmp_path):

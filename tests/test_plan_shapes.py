@@ -7,8 +7,9 @@ from io import StringIO
 import pytest
 
 from tarmac import AIRPORTS, session
+from tarmac.operators.skew import on_all_cores
 from tarmac.plans import audits, consuming, loading, publishing, reports
-from tarmac.sources.tables import Tables, on_all_cores
+from tarmac.sources.tables import Tables
 
 # The JVM doesn't compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000

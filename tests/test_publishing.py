@@ -1,4 +1,5 @@
 import json
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -19,6 +20,8 @@ from tests.support import plain
 from tests.support.builders import LABELS, csv_bytes, files, record, zip_bytes
 from tests.support.compare import assert_same_rows, rows
 
+LONG_AGO = 1_000_000_000
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -135,9 +138,10 @@ def test_a_watched_folder_publishes_each_file_once_across_a_crash(spark, topic,
     (inbox / "1.csv").write_bytes(csv_bytes([record(name="a"), record(name="b")]))
     crash_before_confirming(publisher(), watch_folder(spark, str(inbox)), batch_id=0)
     (inbox / "2.csv").write_bytes(csv_bytes([record(name="c")]))
+    os.utime(inbox / "2.csv", (LONG_AGO, LONG_AGO))
     publisher().catch_up(watch_folder(spark, str(inbox)))
     assert names_in_order(topic) == ["a", "b", "c"]
     assert rows(publisher().files.read(), "messages_sent") == [(1,), (2,)]
 
     publisher("another job").catch_up(watch_folder(spark, str(inbox)))
-    assert names_in_order(topic) == ["a", "b", "c"] * 2
+    assert names_in_order(topic) == ["a", "b", "c", "c", "a", "b"]

@@ -9,7 +9,7 @@ from tarmac.functions.times import utc_date
 from tarmac.operators import feed
 from tarmac.operators.counting import count_by
 from tarmac.operators.parsing import member_names
-from tarmac.operators.split_window import SplitWindow
+from tarmac.operators.split_window import SplitWindow, lag
 from tarmac.operators.validation import error_labels, validate_messages
 from tarmac.schemas import POSITION
 from tarmac.spec import RecordSpec
@@ -91,7 +91,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
     in_partition = SplitWindow(["msg_partition"], ["word"])
     highest = F.expr("word * 64 + length(bin(bits)) - 1")
-    words = in_partition.with_previous(in_partition.split(words), "earlier_end", highest)
+    words = in_partition.with_columns(in_partition.split(words), earlier_end=lag(highest))
     runs = words.where("bits <> -1 OR earlier_end < word * 64 - 1")
 
     # A run of offsets starts at a bit whose lower neighbour is unset, and ends likewise above.

@@ -9,7 +9,7 @@ from tarmac.airports import AIRPORTS
 from tarmac.operators import feed
 from tarmac.operators.merge import upsert
 from tarmac.operators.skew import salted_join
-from tarmac.operators.split_window import SplitWindow
+from tarmac.operators.split_window import SplitWindow, lag, lead, row_number
 from tarmac.schemas import POSITION
 from tarmac.session import materialize
 from tarmac.spec import RecordSpec
@@ -25,15 +25,14 @@ def versions(messages: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
     values = F.struct(*spec.fed_values)
     timeline = per_key.split(_distinct_updates(messages, spec))
     starts = materialize(
-        per_key.with_previous(timeline, "before", values)
+        per_key.with_columns(timeline, before=lag(values))
         .where(~F.equal_null(F.col("before"), values))
         .drop("before")
         .withColumnRenamed("msg_time", "valid_from")
     )
-    numbered = per_key.with_row_number(starts, "version_no")
-    return per_key.with_next(numbered, "valid_to", F.col("valid_from")).select(
-        spec.key, "version_no", *spec.fed_values, *POSITION, "valid_from", "valid_to"
-    )
+    return per_key.with_columns(
+        starts, version_no=row_number(), valid_to=lead(F.col("valid_from"))
+    ).select(spec.key, "version_no", *spec.fed_values, *POSITION, "valid_from", "valid_to")
 
 
 def table_as_of(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.airports import AIRPORTS
 from tarmac.operators.encoding import encode_messages
-from tarmac.operators.split_window import SplitWindow
+from tarmac.operators.split_window import SplitWindow, running_sum
 from tarmac.session import materialize
 from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.archives import csv_members
@@ -61,7 +61,7 @@ def publish_files(
 
     publication = _account_for(in_order.unsplit(sizes))
     if publication.messages_sent:
-        ends = in_order.with_running_sum(sizes, "block_end", F.col("block_size"))
+        ends = in_order.with_columns(sizes, block_end=running_sum(F.col("block_size")))
         spread = spread_blocks(blocks, origin, publication.messages_sent)
         records = _numbered_records(spread, ends, origin)
         destination.send(encode_messages(records, spec, destination.partitions), delivery)

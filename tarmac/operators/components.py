@@ -45,14 +45,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     # After this, a node has at most one smaller neighbour per task, so none is hot in the shuffle.
     downward = _collapse_in_tasks(downward)
     while True:
-        downward = materialize_measured(_collapse_in_tasks(downward.repartition("node")))
-        both_ways = downward.unionByName(downward.select(other.alias("node"), node.alias("other")))
-        around = both_ways.groupBy("node").agg(
-            F.min(other).alias("smallest"), F.max(other).alias("largest")
+        # Linked ids are often close, so runs of 1024 are kept in one task.
+        by_node = downward.repartition(F.shiftright(node, 10))
+        downward = materialize_measured(_collapse_in_tasks(by_node))
+        upward = downward.select(other.alias("node"), node.alias("other"))
+        around = (
+            downward.unionByName(upward)
+            .groupBy("node")
+            .agg(F.min(other).alias("smallest"), F.max(other).alias("largest"))
         )
+        # It is done when only stars are left: a node with a smaller neighbour has no other.
         if around.where((smallest < node) & (smallest != F.col("largest"))).isEmpty():
             return downward.select("node", other.alias("root")).distinct()
-        upward = downward.select(other.alias("node"), node.alias("other"))
         downward = salted_join(upward, around, "node", spread_by="other").select(
             other.alias("node"), F.least(node, smallest).alias("other")
         )

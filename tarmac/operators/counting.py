@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.split_window import SplitWindow
+from tarmac.operators.split_window import SplitWindow, row_number
 
 # The longest top list that is put together in one task; longer ones are cut from a full ranking.
 SHORT_LIST = 10_000
@@ -25,7 +25,7 @@ def ranked(counts: DataFrame, value: str, count: str, within: Sequence[str] = ()
     """Add `place`, from 1 without repeats, however many values there are."""
     window = SplitWindow(within, ["_rank"])
     sliced = window.split(counts.withColumn("_rank", _rank(value, count)))
-    placed = window.with_row_number(sliced, "place")
+    placed = window.with_columns(sliced, place=row_number())
     return placed.select(F.col("place").cast("int"), *counts.columns)
 
 

@@ -1,7 +1,12 @@
-"""Ordered window functions for groups that may be too large for one task."""
+"""Ordered window functions for groups that may be too large for one task.
+
+    per_key = SplitWindow(["key"], ["time"])
+    per_key.with_columns(per_key.split(rows), number=row_number(), before=lag(F.col("value")))
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,14 +16,27 @@ from tarmac.session import materialize
 _GROUP, _SLICE, _CARRIED = "_group", "_slice", "_carried"
 
 
+class SplitFunction(Protocol):
+    """A window function, as the part that a slice can compute alone and what it needs beyond."""
+
+    def inside(self, window: WindowSpec) -> Column:
+        """The function over a group's rows in one slice."""
+
+    def across(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Per group and slice, the value carried in from other slices, or null if none is."""
+
+    def combine(self, inside: Column, carried: Column) -> Column:
+        """The function over the whole group."""
+
+
 @dataclass(frozen=True)
 class SplitWindow:
     """`Window.partitionBy(group).orderBy(order)`, without sending a whole group to one task.
 
-    `split` cuts the sorted rows into slices of about equal size, so a hot group spans many. The
-    other methods run an ordinary window inside each slice and then carry what is needed across
-    the cuts. Only one group can span a cut, so the carried rows are fewer than the shuffle
-    partitions, whatever the data, and are safe to broadcast.
+    The sorted rows are cut into slices of about equal size, so a hot group spans many. An ordinary
+    window runs inside each slice, and what it lacks is carried across the cuts. Only one group can
+    span a cut, so the carried rows are fewer than the shuffle partitions, whatever the data, and
+    are safe to broadcast.
 
     Attributes:
         group: The partitioning columns; none for one window over all rows.
@@ -35,69 +53,86 @@ class SplitWindow:
         sliced = materialize(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
         return sliced.withMetadata(_SLICE, {"slices": max(sliced.rdd.getNumPartitions(), 1)})
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the `value` of the row before, null for a group's first."""
-        return self._with_neighbour(rows, name, value, -1)
-
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the `value` of the row after, null for a group's last."""
-        return self._with_neighbour(rows, name, value, 1)
-
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the group's sum of `value`, which is never null, up to and including the row."""
-        totals = rows.groupBy(_GROUP, _SLICE).agg(F.sum(value).alias("total"))
-        earlier = F.sum("total").over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
-        inside = F.sum(value).over(self._inside_slice().rowsBetween(Window.unboundedPreceding, 0))
-        summed = _carry(
-            _by_slice(rows).withColumn(name, inside), totals.withColumn(_CARRIED, earlier)
+    def with_columns(self, rows: DataFrame, **functions: SplitFunction) -> DataFrame:
+        """Add the functions to rows from `split`, which may have been filtered since."""
+        slices = rows.schema[_SLICE].metadata["slices"]
+        in_slice = Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
+        # One slice per task. Hashing them, as the window would, can put several hot ones together.
+        result = rows.repartitionById(slices, _SLICE).withColumns(
+            {name: function.inside(in_slice) for name, function in functions.items()}
         )
-        return summed.withColumn(name, F.col(name) + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
-
-    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each group's rows from 1, in 64 bits."""
-        return self.with_running_sum(rows, name, F.lit(1))
+        for name, function in functions.items():
+            if slices > 1:
+                carried = function.across(rows, self.order).where(F.isnotnull(_CARRIED))
+                result = result.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
+            value = function.combine(F.col(name), F.col(_CARRIED) if slices > 1 else F.lit(None))
+            result = result.withColumn(name, value).drop(_CARRIED)
+        return result
 
     @staticmethod
     def unsplit(rows: DataFrame) -> DataFrame:
         """Drop the columns that `split` added."""
         return rows.drop(_GROUP, _SLICE)
 
-    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
+
+def lag(value: Column) -> SplitFunction:
+    """The value in the row before, null for a group's first."""
+    return _Neighbour(value, -1)
+
+
+def lead(value: Column) -> SplitFunction:
+    """The value in the row after, null for a group's last."""
+    return _Neighbour(value, 1)
+
+
+def running_sum(value: Column) -> SplitFunction:
+    """The sum of a value that is never null, up to and including the row."""
+    return _RunningSum(value)
+
+
+def row_number() -> SplitFunction:
+    """The row's number in its group, from 1 and in 64 bits."""
+    return _RunningSum(F.lit(1))
+
+
+class _Neighbour:
+    def __init__(self, value: Column, step: int) -> None:
         # The struct tells a neighbour whose value is null from no neighbour.
-        boxed = F.struct(value.alias("value"))
-        row, rank = F.struct(_GROUP, boxed.alias("boxed")), F.struct(_GROUP, *self.order)
-        ends = (
+        self._boxed = F.struct(value.alias("value"))
+        self._step = step
+
+    def inside(self, window: WindowSpec) -> Column:
+        return F.lead(self._boxed, self._step).over(window)
+
+    def across(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        row, rank = F.struct(_GROUP, self._boxed.alias("boxed")), F.struct(_GROUP, *order)
+        over_ends = Window.partitionBy(_GROUP).orderBy(_SLICE, "is_last")
+        return (
             rows.groupBy(_SLICE)
             .agg(F.array(F.min_by(row, rank), F.max_by(row, rank)).alias("ends"))
             .select(_SLICE, F.posexplode("ends").alias("is_last", "row"))
             .select(_SLICE, "is_last", "row.*")
+            .withColumn(_CARRIED, F.lead("boxed", self._step).over(over_ends))
+            .where(F.col("is_last") == int(self._step > 0))
+            .select(_GROUP, _SLICE, _CARRIED)
         )
-        beyond_cut = ends.withColumn(
-            _CARRIED, F.lead("boxed", step).over(_across_slices("is_last"))
-        ).where(F.col("is_last") == int(step > 0))
-        inside = _by_slice(rows).withColumn(name, F.lead(boxed, step).over(self._inside_slice()))
-        carried = _carry(inside, beyond_cut)
-        return carried.withColumn(name, F.coalesce(name, _CARRIED)["value"]).drop(_CARRIED)
-
-    def _inside_slice(self) -> WindowSpec:
-        return Window.partitionBy(_GROUP, _SLICE).orderBy(*self.order)
-
-
-def _by_slice(rows: DataFrame) -> DataFrame:
-    """One slice per task. Hashing them, as a window would, can put several hot ones together."""
-    return rows.repartitionById(_slice_count(rows), _SLICE)
 
+    def combine(self, inside: Column, carried: Column) -> Column:
+        return F.coalesce(inside, carried)["value"]
 
-def _slice_count(rows: DataFrame) -> int:
-    return rows.schema[_SLICE].metadata["slices"]
 
+class _RunningSum:
+    def __init__(self, value: Column) -> None:
+        self._value = value
 
-def _across_slices(*tie_break: str) -> WindowSpec:
-    return Window.partitionBy(_GROUP).orderBy(_SLICE, *tie_break)
+    def inside(self, window: WindowSpec) -> Column:
+        return F.sum(self._value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
+    def across(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        by_slice = Window.partitionBy(_GROUP).orderBy(_SLICE)
+        earlier = F.sum("total").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+        totals = rows.groupBy(_GROUP, _SLICE).agg(F.sum(self._value).alias("total"))
+        return totals.select(_GROUP, _SLICE, earlier.alias(_CARRIED))
 
-def _carry(rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-    if _slice_count(rows) == 1:
-        return rows.withColumn(_CARRIED, F.lit(None))
-    across_cuts = per_slice.select(_GROUP, _SLICE, _CARRIED).where(F.col(_CARRIED).isNotNull())
-    return rows.join(F.broadcast(across_cuts), [_GROUP, _SLICE], "left")
+    def combine(self, inside: Column, carried: Column) -> Column:
+        return inside + F.coalesce(carried, F.lit(0))

@@ -9,7 +9,7 @@ from tarmac.functions.changes import changed_columns
 from tarmac.operators import feed
 from tarmac.operators.merge import latest_per_key
 from tarmac.operators.skew import on_all_cores
-from tarmac.operators.split_window import SplitWindow
+from tarmac.operators.split_window import SplitWindow, lag
 from tarmac.schemas import POSITION, POSITION_SCHEMA, schema
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.spec import RecordSpec
@@ -33,7 +33,7 @@ class ChangeFilter(MicroBatchJob):
         self._passed_schema = T.StructType(
             [*POSITION_SCHEMA, *spec.schema, *schema(changed_columns=T.StringType())]
         )
-        self._per_key = SplitWindow(["msg_partition", spec.key], ["msg_offset"])
+        self._per_key = SplitWindow([spec.key, "msg_partition"], ["msg_offset"])
         self._last = ParquetTable(
             spark,
             f"{folder}/last_values",
@@ -69,7 +69,7 @@ class ChangeFilter(MicroBatchJob):
         )
 
         values, before = F.struct(*self.spec.fed_values), F.col("before")
-        compared = self._per_key.with_previous(self._per_key.split(timeline), "before", values)
+        compared = self._per_key.with_columns(self._per_key.split(timeline), before=lag(values))
         changed = F.when(before.isNotNull(), changed_columns(before, values, self.spec.fed_values))
         return (
             compared.withColumn("changed_columns", changed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import counting
 from tarmac.operators.skew import salted_join
-from tarmac.operators.split_window import SplitWindow
+from tarmac.operators.split_window import SplitWindow, lag, lead, row_number, running_sum
 from tests.support.compare import rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -33,11 +33,13 @@ def largest_share(frame):
 @pytest.mark.parametrize("kept", ["true", "n < 100 OR n > 2900"])
 def test_a_split_window_equals_a_plain_one(skewed, group, kept):
     split, plain = SplitWindow(group, ["n"]), Window.partitionBy(*group).orderBy("n")
-    result = split.split(skewed).where(kept)
-    result = split.with_previous(result, "previous", F.col("value"))
-    result = split.with_next(result, "next", F.col("value"))
-    result = split.with_running_sum(result, "total", F.col("n"))
-    result = split.with_row_number(result, "number")
+    result = split.with_columns(
+        split.split(skewed).where(kept),
+        previous=lag(F.col("value")),
+        next=lead(F.col("value")),
+        total=running_sum(F.col("n")),
+        number=row_number(),
+    )
 
     functions = F.lag("value"), F.lead("value"), F.sum("n"), F.row_number()
     expected = skewed.where(kept).select("*", *(each.over(plain) for each in functions))
@@ -47,7 +49,7 @@ def test_a_split_window_equals_a_plain_one(skewed, group, kept):
 
 def test_a_split_window_spreads_a_hot_group(skewed):
     split = SplitWindow(["key"], ["n"])
-    assert largest_share(split.with_previous(split.split(skewed), "previous", F.col("n"))) < 0.4
+    assert largest_share(split.with_columns(split.split(skewed), previous=lag(F.col("n")))) < 0.4
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -57,7 +57,7 @@ def propose_countries(airports: DataFrame) -> CountryProposals:
         .otherwise("train")
     )
     located = (
-        on_all_cores(airports, "airport_id")
+        on_all_cores(airports)
         .where(is_usable_position())
         .withColumns({**cartesian(), "split": split})
         .select("airport_id", "split", "country", *AXES)

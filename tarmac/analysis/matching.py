@@ -65,7 +65,7 @@ def match_without_id(raw_records: DataFrame, airports: DataFrame) -> DataFrame:
         .select("record_id", "name", "city", "iata", "icao", *AXES, "otherwise_valid")
     )
     stored = airports.withColumns(cartesian())
-    best = materialize(_best_matches(orphans, on_all_cores(stored, "airport_id")))
+    best = materialize(_best_matches(orphans, on_all_cores(stored)))
 
     found = stored.select("airport_id", F.struct("name", *AXES).alias("found"))
     described = salted_join(best, found, "airport_id", spread_by="record_id", how="left")

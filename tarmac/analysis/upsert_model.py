@@ -26,13 +26,13 @@ SMALLEST_ERROR = 1e-4
 
 @dataclass(frozen=True)
 class UpsertCost:
-    """Seconds per upsert and per record, neither of them negative."""
+    """A straight line that never falls, and whose predictions stop at zero."""
 
     fixed_seconds: float
     seconds_per_record: float
 
     def seconds(self, records: Column) -> Column:
-        return records * self.seconds_per_record + self.fixed_seconds
+        return F.greatest(records * self.seconds_per_record + self.fixed_seconds, F.lit(0.0))
 
     def records_within(self, seconds: float) -> float:
         """The largest batch that is usually written within so many seconds."""
@@ -84,6 +84,4 @@ def _least_squares(samples: DataFrame, weight: Column) -> UpsertCost | None:
     mean_x, mean_y, mean_xx, mean_xy = (value / total for value in sums)
     variance = mean_xx - mean_x * mean_x
     slope = max((mean_xy - mean_x * mean_y) / variance, 0.0) if variance > 1e-12 * mean_xx else 0.0
-    if slope * mean_x > mean_y:
-        return UpsertCost(0.0, mean_xy / mean_xx)
     return UpsertCost(mean_y - slope * mean_x, slope)

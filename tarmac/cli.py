@@ -27,9 +27,10 @@ from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.folders import FOLDER_ORIGIN, read_folder, watch_folder
 from tarmac.sources.large_csv import read_csv_folder
+from tarmac.sources.streams import stream_parquet
 from tarmac.streaming.changes import ChangeFilter
 from tarmac.streaming.consumer import Consumer, OnFailure
-from tarmac.streaming.monitors import HourlyThroughput
+from tarmac.streaming.monitors import DailyHistograms, HourlyThroughput
 from tarmac.streaming.publisher import FilePublisher
 from tarmac.streaming.quarantine import Quarantine
 
@@ -111,6 +112,12 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     job.start(_log(spark, options).stream(), options.interval).awaitTermination()
 
 
+def _histograms(spark: SparkSession, options: Namespace) -> None:
+    """Keep daily histograms of the timer readings that arrive in a Parquet folder."""
+    readings = stream_parquet(spark, options.input, schemas.TIMINGS)
+    DailyHistograms(spark, options.folder).start(readings, options.interval).awaitTermination()
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Upsert a Parquet table of staged raw records."""
     records = spark.read.schema(schemas.RECORDS).parquet(options.input)
@@ -218,6 +225,7 @@ def _parser() -> ArgumentParser:
     sub = command(_follow, _stream_options)
     sub.add_argument("job", choices=_FOLLOWERS)
     sub.add_argument("log", metavar="LOG")
+    command(_histograms, _stream_options).add_argument("input")
     command(_load, _report_options, _table_options).add_argument("input")
     command(_correct, _report_options, _table_options).add_argument("input")
     command(_backfill, _table_options).add_argument("log", metavar="LOG")

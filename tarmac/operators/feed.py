@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import floor_div
 from tarmac.operators.merge import latest_per_key
+from tarmac.operators.skew import leaves_cores_idle
 from tarmac.operators.validation import accepted_rows, only_too_wide, validate_messages
 from tarmac.schemas import POSITION
 from tarmac.spec import RecordSpec
@@ -21,6 +22,14 @@ def without_copies(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["msg_offset", "msg_partition"])
 
 
+def ready_to_parse(messages: DataFrame) -> DataFrame:
+    """The messages on all cores, for work to which copies make no difference.
+
+    A small log is spread by dropping its copies early. A larger one is left as it is.
+    """
+    return without_copies(messages) if leaves_cores_idle(messages) else messages
+
+
 def accepted_updates(
     messages: DataFrame, spec: RecordSpec, carried: Iterable[str] = ()
 ) -> DataFrame:

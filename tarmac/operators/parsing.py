@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions.casts import lenient_cast
 from tarmac.functions.text import decode_utf8
-from tarmac.spec import RecordSpec
+from tarmac.spec import Field, RecordSpec
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -40,9 +40,9 @@ def member_names(value: Column) -> Column:
 
 def clean(raw_records: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add a typed column for every field that the raw columns supply. Junk becomes null."""
-    return raw_records.withColumns(
-        {
-            field.name: lenient_cast(F.col(field.raw), field.kind).cast(field.data_type)
-            for field in spec.fed_fields
-        }
-    )
+    return raw_records.withColumns({field.name: _cleaned(field) for field in spec.fed_fields})
+
+
+def _cleaned(field: Field) -> Column:
+    value = lenient_cast(F.col(field.raw), field.kind)
+    return value.cast(field.stored_as) if field.stored_as else value

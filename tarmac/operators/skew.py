@@ -38,9 +38,12 @@ def salted_join(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Spread an input that is too small to split by itself. A larger one is never shuffled."""
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether an input is so small that its splits occupy at most half of the cores."""
+    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input ahead of costly work per row. A larger one is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *spread_by)
+    return rows.repartition(cores) if leaves_cores_idle(rows) else rows

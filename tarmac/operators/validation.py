@@ -71,8 +71,8 @@ def rejected_rows(checked: DataFrame, carried: Iterable[str]) -> DataFrame:
 
 def error_list(rules: Mapping[str, Column]) -> Column:
     """An `errors` array from each field's broken rule, which is null if the field is fine."""
-    entries = (F.struct(F.lit(name), rules[name]) for name in sorted(rules))
-    errors = F.array(*entries).cast(ERRORS_TYPE)
+    names = sorted(rules)
+    errors = F.arrays_zip(F.lit(names), F.array(*(rules[name] for name in names))).cast(ERRORS_TYPE)
     return F.filter(errors, lambda error: error["rule"].isNotNull())
 
 

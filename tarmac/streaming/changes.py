@@ -8,9 +8,8 @@ from tarmac.airports import AIRPORTS
 from tarmac.functions.changes import changed_columns
 from tarmac.operators import feed
 from tarmac.operators.merge import latest_per_key
-from tarmac.operators.skew import on_all_cores
 from tarmac.operators.split_window import SplitWindow, lag
-from tarmac.schemas import POSITION, POSITION_SCHEMA, schema
+from tarmac.schemas import POSITION_SCHEMA, schema
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.spec import RecordSpec
 from tarmac.streaming.job import MicroBatchJob, cached
@@ -45,7 +44,7 @@ class ChangeFilter(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         part = self._passed.part(batch_id)
         if part is None:
-            updates = feed.accepted_updates(on_all_cores(batch, *POSITION), self.spec)
+            updates = feed.accepted_updates(feed.ready_to_parse(batch), self.spec)
             with cached(feed.without_copies(updates)) as distinct:
                 part = self._passed.write(self._changes(distinct), batch_id)
         passed = self._passed.read([part], self._passed_schema)

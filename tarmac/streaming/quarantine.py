@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarmac.airports import AIRPORTS
-from tarmac.operators.skew import on_all_cores
+from tarmac.operators.feed import ready_to_parse
 from tarmac.operators.validation import ERRORS_TYPE, rejected_rows, validate_messages
-from tarmac.schemas import MESSAGES, POSITION, POSITION_SCHEMA, schema
+from tarmac.schemas import MESSAGES, POSITION_SCHEMA, schema
 from tarmac.spec import RecordSpec
 from tarmac.streaming.first_deliveries import FirstDeliveryJob
 
@@ -22,7 +22,7 @@ class Quarantine(FirstDeliveryJob):
         self._messages = self._output("quarantine")
 
     def select(self, batch: DataFrame) -> DataFrame:
-        checked = validate_messages(on_all_cores(batch, *POSITION), self.spec)
+        checked = validate_messages(ready_to_parse(batch), self.spec)
         return rejected_rows(checked, MESSAGES.names)
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:

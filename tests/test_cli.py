@@ -6,6 +6,7 @@ from tarmac import schemas
 from tarmac.cli import main
 from tarmac.sinks.jdbc_table import embedded_database
 from tarmac.sinks.parts import PartFolder
+from tarmac.streaming.monitors import DailyHistograms
 from tests.support.builders import START, csv_bytes, raw_records, record, zip_bytes
 from tests.support.compare import rows
 
@@ -87,6 +88,14 @@ def test_unpacking_a_folder(tarmac, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("out/files/*/inner/a.csv")] == ["content"]
 
 
+def test_following_timer_readings(spark, tarmac, tmp_path):
+    reading = (0, 0, 0, "a_timer", START, 1, 8.0)
+    spark.createDataFrame([reading] * 2, schemas.TIMINGS).write.parquet(str(tmp_path / "readings"))
+    tarmac("histograms", tmp_path / "readings", "--folder", tmp_path / "job")
+    buckets = DailyHistograms(spark, str(tmp_path / "job")).totals.read()
+    assert [count for _, count in rows(buckets, "le", "cumulative_count")] == [0] * 13 + [1, 1]
+
+
 def test_running_a_plan(spark, tarmac, tmp_path, sample_dir):
     tarmac("run", "top_countries", sample_dir, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20

@@ -119,9 +119,15 @@ def test_stalls_do_not_bend_the_upsert_cost(spark):
         [(0, 0.0)] * 3 + [(None, 1.0), (-1, 1.0), (1, math.nan), (2**62, math.inf)],
     ],
 )
-def test_upsert_costs_are_never_negative(spark, readings):
-    cost = forecast_upserts(upsert_readings(spark, readings)).cost
-    assert 0 <= cost.fixed_seconds < math.inf and 0 <= cost.seconds_per_record < math.inf
+def test_upsert_predictions_are_finite_never_negative_and_never_fall(spark, readings):
+    predictions = forecast_upserts(upsert_readings(spark, readings)).predictions
+    seconds = [each for _, each in rows(predictions, "record_count", "predicted_seconds")]
+    assert seconds == sorted(seconds) and 0 <= seconds[0] <= seconds[-1] < math.inf
+
+
+def test_upsert_times_that_start_rising_late_are_followed(spark):
+    readings = [(n, (n - 1000) / 100) for n in range(1000, 1200)]
+    assert forecast_upserts(upsert_readings(spark, readings)).mean_absolute_error < 1e-6
 
 
 def test_without_training_rows_there_is_no_upsert_cost(spark):

@@ -7,9 +7,10 @@ from io import StringIO
 import pytest
 
 from tarmac import AIRPORTS, session
+from tarmac.operators.feed import ready_to_parse
 from tarmac.operators.skew import on_all_cores
 from tarmac.plans import audits, consuming, loading, publishing, reports
-from tarmac.sources.tables import Tables
+from tests.support.builders import message, messages
 
 # The JVM doesn't compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -39,7 +40,7 @@ def explained(frame, mode="simple"):
     ],
 )
 def test_json_is_parsed_once_and_in_the_jvm(spark, sample_dir, plan):
-    text = explained(plan(spark, sample_dir))
+    text = explained(plan(spark, sample_dir), "formatted")
     assert text.count("from_json(") == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
 
@@ -72,10 +73,12 @@ def test_reading_a_table_with_pending_updates_prunes_columns(spark, sample_dir):
     assert read == {AIRPORTS.key, "country", "msg_partition", "msg_offset"}
 
 
-def test_only_input_with_few_partitions_is_spread(spark, sample_dir):
+def test_only_input_with_few_partitions_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert Tables(spark, sample_dir).messages_to_parse().rdd.getNumPartitions() == cores
-    assert "Exchange" not in explained(on_all_cores(spark.range(0, 99, numPartitions=cores), "id"))
+    large = messages(spark, [message(0)] * 100 * cores)
+    assert on_all_cores(large) is ready_to_parse(large) is large
+    small = spark.range(100 * cores, numPartitions=1)
+    assert on_all_cores(small).rdd.glom().map(len).collect() == [100] * cores
 
 
 def test_intermediate_results_go_to_the_session_s_shared_folder(spark):

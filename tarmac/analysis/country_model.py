@@ -1,9 +1,9 @@
 """Proposing a country from coordinates, for airports that the reports count as unknown.
 
-The model is a nearest-neighbour vote over summaries. Each cube of a grid is reduced to one
+The model is a nearest-neighbour search over summaries. Each cube of a grid is reduced to one
 prototype: its most frequent country, at the centre of that country's airports there. Grids run
-from fine to Earth-sized, so every position has prototypes around it, and those of the eight
-nearest cubes in each grid vote with a weight that falls steeply with distance.
+from fine to Earth-sized, so every position has prototypes in the cubes around it. The nearest
+wins, and one that stands for many airports counts as nearer, which outweighs a lone misspelling.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def _predict(located: DataFrame, train: DataFrame) -> DataFrame:
         return located.withColumn("predicted_country", F.lit(None).cast("string"))
 
     side = F.col("side")
-    # Roughly the distance to a prototype's nearest airport: more of them reach out further.
+    # A centre says where its airports are only to within about half a side.
     remoteness = (chord(point(), point("centre_")) + side / 2) / F.pow("airports", 0.25)
     return (
         located.withColumn("side", F.explode(F.lit(sides)))

@@ -8,7 +8,7 @@ from tarmac.airports import AIRPORTS
 from tarmac.functions.changes import changed_columns
 from tarmac.operators import feed
 from tarmac.operators.merge import latest_per_key
-from tarmac.operators.split_window import SplitWindow, lag
+from tarmac.operators.split_window import SplitWindow, lead, running_sum
 from tarmac.schemas import POSITION_SCHEMA, schema
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.spec import RecordSpec
@@ -18,60 +18,59 @@ from tarmac.streaming.job import MicroBatchJob, cached
 class ChangeFilter(MicroBatchJob):
     """Passes on an accepted message only if it differs from its key's last in the same partition.
 
-    Upserting what passes gives the same table as upserting everything. The stream must deliver
-    each partition in offset order, apart from redelivered copies.
+    A message that arrives after a later one of its key, as a redelivered copy does, is dropped
+    too. Upserting what passes gives the same table as upserting everything.
 
-    The last values live in a keyed table and not in a state store, whose operators would hand all
-    of a hot key's messages to one task.
+    Each key's last message lives in a keyed table and not in a state store, whose operators would
+    hand all of a hot key's messages to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: RecordSpec = AIRPORTS) -> None:
         super().__init__(spark, folder)
         self.spec = spec
+        self._key = [spec.key, "msg_partition"]
         self._passed = self._output("passed")
         self._passed_schema = T.StructType(
             [*POSITION_SCHEMA, *spec.schema, *schema(changed_columns=T.StringType())]
         )
-        self._per_key = SplitWindow([spec.key, "msg_partition"], ["msg_offset"])
         self._last = ParquetTable(
             spark,
             f"{folder}/last_values",
             T.StructType([POSITION_SCHEMA["msg_partition"], *spec.schema]),
-            self._per_key.group,
+            self._key,
             order=T.StructType([POSITION_SCHEMA["msg_offset"]]),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        part = self._passed.part(batch_id)
-        if part is None:
-            updates = feed.accepted_updates(feed.ready_to_parse(batch), self.spec)
-            with cached(feed.without_copies(updates)) as distinct:
-                part = self._passed.write(self._changes(distinct), batch_id)
-        passed = self._passed.read([part], self._passed_schema)
-        self._last.upsert_newer(latest_per_key(passed, self._per_key.group, self._per_key.order))
+        accepted = feed.accepted_updates(feed.ready_to_parse(batch), self.spec)
+        with cached(feed.without_copies(accepted)) as updates:
+            if self._passed.part(batch_id) is None:
+                self._passed.write(self._changes(updates), batch_id)
+            self._last.upsert_newer(latest_per_key(updates, self._key, ["msg_offset"]))
 
     def read(self) -> DataFrame:
         """Everything passed on: positions, cleaned values and `changed_columns`, null at first."""
         return self._passed.read(schema=self._passed_schema)
 
     def _changes(self, updates: DataFrame) -> DataFrame:
-        last = self._last.read_with_order()
-        # One row per partition of the topic. Whatever lies at or before it has been here before.
-        reached = last.groupBy("msg_partition").agg(F.max("msg_offset").alias("reached"))
-        unseen = updates.join(F.broadcast(reached), "msg_partition", "left").where(
-            "reached IS NULL OR msg_offset > reached"
+        touched = updates.select(*self._key).distinct()
+        remembered = self._last.read_with_order().join(touched, self._key, "left_semi")
+        timeline = (
+            remembered.withColumn("is_new", F.lit(False))
+            .unionByName(updates.withColumn("is_new", F.lit(True)))
+            .withColumn("age", F.bitwise_not("msg_offset"))
         )
-        touched = updates.select(*self._per_key.group).distinct()
-        remembered = last.join(touched, touched.columns, "left_semi")
-        timeline = remembered.withColumn("is_new", F.lit(False)).unionByName(
-            unseen.drop("reached").withColumn("is_new", F.lit(True))
-        )
-
+        # Going back in time, everything from the remembered message on is already accounted for.
+        newest_first = SplitWindow(self._key, ["age", "is_new"])
         values, before = F.struct(*self.spec.fed_values), F.col("before")
-        compared = self._per_key.with_columns(self._per_key.split(timeline), before=lag(values))
+        compared = newest_first.with_columns(
+            newest_first.split(timeline),
+            before=lead(values),
+            accounted_for=running_sum(F.expr("int(NOT is_new)")),
+        )
         changed = F.when(before.isNotNull(), changed_columns(before, values, self.spec.fed_values))
         return (
             compared.withColumn("changed_columns", changed)
-            .where(F.col("is_new") & ~F.col("changed_columns").eqNullSafe(""))
+            .where("accounted_for = 0 AND changed_columns IS DISTINCT FROM ''")
             .select(*self._passed_schema.names)
         )

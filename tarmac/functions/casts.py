@@ -6,11 +6,11 @@ from pyspark.sql.types import DataType
 
 from tarmac.spec import Kind
 
-_PLAIN_NUMBER = r"(?:\d++(?:\.\d*+)?|\.\d++)"
-_FLOAT_TEXT = rf"(?i)\A\s*+([+-]?(?:{_PLAIN_NUMBER}(?:e[+-]?\d++)?|inf|infinity))\s*+\z"
+# Patterns sort out the junk beforehand, because every failing `try_cast` costs an exception.
+_SHORT_INTEGER = r"\A-?\d{1,9}\z"
+_INTEGER_TEXT = r"\A\s*+([+-]?)(?:(\d++)(?:\.\d*+)?|\.\d*+)\s*+\z"
+_FLOAT_TEXT = r"(?i)\A\s*+[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*+\z"
 _NAN_TEXT = r"(?i)\A\s*+[+-]?nan\s*+\z"
-_WHOLE_PART = r"\A\s*+([+-]?\d++)(?:\.\d*+)?\s*+\z"
-_FRACTION_ONLY = r"\A\s*+[+-]?\.\d*+\s*+\z"
 
 
 def lenient_integer(text: Column, data_type: DataType) -> Column:
@@ -18,14 +18,16 @@ def lenient_integer(text: Column, data_type: DataType) -> Column:
 
     Exponents, other text and values that `data_type` can't hold give null.
     """
-    whole = F.regexp_extract(text, _WHOLE_PART, 1).try_cast(data_type)
-    return F.coalesce(whole, F.when(text.rlike(_FRACTION_ONLY), 0))
+    # The sign, a 0 in case no digit follows, and the digits before the point.
+    truncated = F.regexp_replace(text, _INTEGER_TEXT, r"$1\0$2")
+    whole = F.when(text.rlike(_SHORT_INTEGER), text).when(text.rlike(_INTEGER_TEXT), truncated)
+    return whole.try_cast(data_type.simpleString())
 
 
 def lenient_float(text: Column, data_type: DataType) -> Column:
     """Read decimal or exponent notation, NaN or infinity as the nearest `data_type` value."""
-    number = F.regexp_extract(text, _FLOAT_TEXT, 1).try_cast(data_type)
-    return F.coalesce(number, F.when(text.rlike(_NAN_TEXT), F.lit("NaN").cast(data_type)))
+    number = F.when(text.rlike(_FLOAT_TEXT), text).when(text.rlike(_NAN_TEXT), "NaN")
+    return number.try_cast(data_type.simpleString())
 
 
 def lenient_cast(text: Column, kind: Kind) -> Column:

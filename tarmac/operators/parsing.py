@@ -1,4 +1,9 @@
-"""From message bytes to raw text fields, and from raw text to typed columns."""
+"""From message bytes to raw text fields, and from raw text to typed columns.
+
+Both steps hand on their results through a one-row generator. Catalyst pushes a filter through a
+plain projection by copying its expressions into every use, which would parse and cast a message
+once per rule.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +11,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions.casts import lenient_cast
 from tarmac.functions.text import decode_utf8
-from tarmac.spec import Field, RecordSpec
+from tarmac.spec import Field, Kind, RecordSpec
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -21,12 +26,10 @@ def parse_values(messages: DataFrame, spec: RecordSpec) -> DataFrame:
     """
     members = [*(raw.label for raw in spec.raw_fields), _MALFORMED]
     payload = F.from_json(
-        decode_utf8(F.col("msg_value")),
+        _json_text(F.col("msg_value")),
         T.StructType([T.StructField(member, T.StringType()) for member in members]),
         {**STRICT_JSON, "columnNameOfCorruptRecord": _MALFORMED},
     )
-    # Catalyst pushes a filter through a projection by copying the projected expression into every
-    # use, which would parse a message once per rule. It pushes none through a generator.
     well_formed = F.filter(F.array(payload), lambda parsed: F.isnull(parsed[_MALFORMED]))
     fields = F.inline_outer(well_formed).alias(*spec.raw_columns, _MALFORMED)
     return messages.select("*", fields).drop(_MALFORMED)
@@ -34,15 +37,24 @@ def parse_values(messages: DataFrame, spec: RecordSpec) -> DataFrame:
 
 def member_names(value: Column) -> Column:
     """The distinct top-level member names of a message value; null unless it is a JSON object."""
-    members = F.from_json(decode_utf8(value), "map<string, string>", STRICT_JSON)
+    members = F.from_json(_json_text(value), "map<string, string>", STRICT_JSON)
     return F.array_distinct(F.map_keys(members))
 
 
 def clean(raw_records: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add a typed column for every field that the raw columns supply. Junk becomes null."""
-    return raw_records.withColumns({field.name: _cleaned(field) for field in spec.fed_fields})
+    texts = {field.name: F.col(field.raw) for field in spec.fed_fields if field.kind is Kind.TEXT}
+    numbers = [_number(field) for field in spec.fed_fields if field.name not in texts]
+    cleaned = raw_records.withColumns(texts)
+    return cleaned.select("*", F.inline(F.array(F.struct(*numbers)))) if numbers else cleaned
+
+
+def _json_text(value: Column) -> Column:
+    # The parser replaces bad bytes itself, except that it counts an encoded surrogate as one.
+    may_hold_surrogate = F.contains(value, F.lit(b"\xed"))
+    return F.when(may_hold_surrogate, decode_utf8(value)).otherwise(value.cast("string"))
 
 
-def _cleaned(field: Field) -> Column:
+def _number(field: Field) -> Column:
     value = lenient_cast(F.col(field.raw), field.kind)
-    return value.cast(field.stored_as) if field.stored_as else value
+    return value.cast(field.data_type.simpleString()).alias(field.name)

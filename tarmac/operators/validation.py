@@ -92,7 +92,8 @@ def text_checks(field: Field) -> dict[str, str]:
     if not field.may_be_empty:
         checks["empty"] = f"{value} = ''"
     if field.width is not None:
-        checks["width"] = f"length(rtrim({value})) > {field.width} OR contains({value}, char(0))"
+        too_long = f"{_has_many_bytes(value, field)} AND length(rtrim({value})) > {field.width}"
+        checks["width"] = f"({too_long}) OR contains({value}, char(0))"
     return checks
 
 
@@ -123,5 +124,10 @@ def _admits(kind: Kind, actual: T.DataType) -> bool:
 def _stored_value(field: Field, actual: T.DataType) -> Column:
     value = f"`{field.name}`" if _admits(field.kind, actual) else "NULL"
     if field.width is not None:
-        value = f"substring({value}, 1, {field.width})"
+        value = f"if({_has_many_bytes(value, field)}, left({value}, {field.width}), {value})"
     return F.expr(f"cast({value} AS {field.data_type.simpleString()}) AS `{field.name}`")
+
+
+def _has_many_bytes(value: str, field: Field) -> str:
+    """A test that costs nothing, and spares nearly all texts the counting of their code points."""
+    return f"octet_length({value}) > {field.width}"

@@ -78,8 +78,9 @@ class RecordSpec:
     raw_fields: tuple[RawField, ...] = ()
 
     def __post_init__(self) -> None:
-        if len(set(self.columns)) < len(self.columns):
-            raise ValueError(f"field names repeat: {self.columns}")
+        names = [name.lower() for name in (*self.columns, *self.raw_columns)]
+        if len(set(names)) < len(names):
+            raise ValueError(f"the names of fields and raw columns repeat: {names}")
         if self.key not in self.columns:
             raise ValueError(f"the key {self.key!r} is not a field")
         if self.key_field.nullable or not self.key_field.required:

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
         session_builder("tarmac-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # On any machine, a table of one file then counts as small, and one of three files doesn't.
+        .config("spark.default.parallelism", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -1,4 +1,4 @@
-"""Ways to make a write fail."""
+"""Ways to make things go wrong."""
 
 from pyspark.sql import functions as F
 
@@ -6,3 +6,11 @@ from pyspark.sql import functions as F
 def failing_midway(frame, condition):
     """The same rows, but the task that reaches one meeting the condition fails."""
     return frame.where(F.isnull(F.when(F.expr(condition), F.raise_error("failing on purpose"))))
+
+
+def lose_executor_data(spark):
+    """Forget every shuffle output and cached block, as the loss of all executors would."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

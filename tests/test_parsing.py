@@ -93,6 +93,8 @@ def test_a_value_that_is_no_object_gives_only_nulls(spark):
 def test_bad_bytes_become_replacement_characters(spark):
     # Deliberately invalid UTF-8, made up for the test.
     samples = [b"a\xffb", b"\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80"]
+    rng, pool = random.Random(12), b"a\x80\x90\xa0\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xf5"
+    samples += [bytes(rng.choices(pool, k=rng.randrange(7))) for _ in range(5000)]
     frame = spark.createDataFrame([(data,) for data in samples], "data binary")
     expected = [data.decode(errors="replace") for data in samples]
     assert [row[0] for row in frame.select(decode_utf8(F.col("data"))).collect()] == expected

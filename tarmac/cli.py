@@ -145,7 +145,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _top(spark: SparkSession, options: Namespace) -> None:
     """Chart the countries with the most airports."""
-    ranking = countries.top_countries(_table(spark, options).read(), options.limit)
+    ranking = countries.top_countries(_existing_table(spark, options).read(), options.limit)
     greatest = None
     for place, country, airports in ranking.orderBy("place").toLocalIterator():
         greatest = greatest or airports
@@ -154,12 +154,12 @@ def _top(spark: SparkSession, options: Namespace) -> None:
 
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
     """Replace the published airport counts per country."""
-    snapshot.refresh_snapshot(_table(spark, options), PartFolder(spark, options.snapshot))
+    snapshot.refresh_snapshot(_existing_table(spark, options), PartFolder(spark, options.snapshot))
 
 
 def _metrics(spark: SparkSession, options: Namespace) -> None:
     """Print the pipeline's metrics in the Prometheus text format."""
-    table = _table(spark, options)
+    table = _existing_table(spark, options)
     families = [exposition.country_gauge(table.read())]
     if options.log:
         families.append(exposition.sent_counter(_log(spark, options).read()))
@@ -192,6 +192,10 @@ def _table(spark: SparkSession, options: Namespace) -> KeyedTable:
     return setup.set_up_table(spark, _database(options), options.table)
 
 
+def _existing_table(spark: SparkSession, options: Namespace) -> KeyedTable:
+    return _database(options).table(spark, options.table)
+
+
 def _log(spark: SparkSession, options: Namespace) -> MessageLog:
     address = urlparse(options.log)
     if address.scheme == "kafka":

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from tarmac.airports import AIRPORTS
+from tarmac.session import resolve
 from tarmac.sinks.jdbc_table import JdbcTable, create_database_if_absent
 from tarmac.sinks.keyed_table import KeyedTable
 from tarmac.sinks.parquet_table import ParquetTable
@@ -31,15 +32,22 @@ class SparkDatabase:
     location: str | None = None
 
     def create_if_absent(self, spark: SparkSession) -> None:
-        placement = " LOCATION :location" if self.location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){placement}", vars(self))
+        creation = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+        spark.sql(creation, [self.name, self._folder(spark)])
 
-    def table(self, spark: SparkSession, name: str, spec: RecordSpec) -> ParquetTable:
-        folder = f"{unquote(spark.catalog.getDatabase(self.name).locationUri)}/{name.lower()}"
+    def table(self, spark: SparkSession, name: str, spec: RecordSpec = AIRPORTS) -> ParquetTable:
+        """The table, without creating anything. Reading it fails if it doesn't exist."""
+        folder = f"{self._folder(spark)}/{name.lower()}"
         return ParquetTable(
             spark, folder, spec.schema, spec.key, name=f"{self.name}.{name}", compact_after=1
         )
 
+    def _folder(self, spark: SparkSession) -> str:
+        if spark.catalog.databaseExists(self.name):
+            return unquote(spark.catalog.getDatabase(self.name).locationUri)
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}.db"
+        return resolve(spark, self.location or in_warehouse)[1]
+
 
 @dataclass(frozen=True)
 class SqlDatabase:
@@ -58,7 +66,8 @@ class SqlDatabase:
             server, name, options = address.groups()
             create_database_if_absent(spark, f"{server}postgres{options}", name, self.properties)
 
-    def table(self, spark: SparkSession, name: str, spec: RecordSpec) -> JdbcTable:
+    def table(self, spark: SparkSession, name: str, spec: RecordSpec = AIRPORTS) -> JdbcTable:
+        """The table, without creating anything. Reading it fails if it doesn't exist."""
         return JdbcTable(spark, self.url, name, spec, self.properties)
 
 

@@ -37,7 +37,7 @@ def nearby_links(points: DataFrame, metres: float) -> DataFrame:
         raise ValueError(f"the distance must be positive: {metres}")
     reach = chord_of_arc(metres)
     side = reach / math.sqrt(3)
-    points = points.withColumn("cell", grid_cell(point(), side))
+    points = materialize(points.select("id", *AXES, grid_cell(point(), side).alias("cell")))
     cubes = materialize(_summarise(points, "cell"))
 
     anchored = salted_join(points, cubes.select("cell", "anchor"), "cell", spread_by="id")

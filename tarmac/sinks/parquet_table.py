@@ -83,7 +83,10 @@ class ParquetTable:
 
     def read_with_order(self) -> DataFrame:
         """The current rows with their order columns, which are null if no stream set them."""
-        return self._rows(self._versions.newest())
+        version = self._versions.newest()
+        if version is None and self.name:
+            raise FileNotFoundError(f"{self.name} hasn't been set up in {self.folder}")
+        return self._rows(version)
 
     def replace(self, rows: DataFrame) -> None:
         unknown_order = {name: F.lit(None) for name in self.order if name not in rows.columns}

@@ -88,27 +88,21 @@ def block_records(blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
     The map has one entry per header name. Of a repeated name the last counts, and fields beyond
     the header are dropped.
     """
-    header, fields = F.col("header"), F.col("fields")
-    last_places = F.transform(
-        "names", lambda name: F.size(header) - F.array_position(F.reverse(header), name).cast("int")
-    )
-    row_no = F.col("records_before") + F.col("line_no") + 1
-    values = F.transform("places", lambda place: F.get(fields, place))
-    return (
-        blocks.withColumn("names", F.array_distinct(header))
-        .withColumn("places", last_places)
-        .select("*", F.posexplode(F.transform("lines", split_fields)).alias("line_no", "fields"))
-        .withColumns({"row_no": row_no, "record": F.map_from_arrays("names", values)})
-        .select(*carried, "row_no", "record")
-    )
+    named = blocks.withColumn("names", F.array_distinct("header"))
+    values = F.transform("places", lambda place: F.get("fields", place))
+    record = F.map_from_arrays("names", values).alias("record")
+    return _split_records(named, F.col("names")).select(*carried, "row_no", record)
 
 
 def read_raw_records(files: DataFrame, origin: Sequence[str], spec: RecordSpec) -> DataFrame:
     """The files' records as `origin`, `row_no` and the spec's raw columns, null where absent."""
     blocks = spread_blocks(cut_into_blocks(files), origin)
-    record = F.col("record")
-    raw_columns = (record[raw.label].alias(raw.column) for raw in spec.raw_fields)
-    return block_records(blocks, origin).select(*origin, "row_no", *raw_columns)
+    labels = F.lit([raw.label for raw in spec.raw_fields])
+    raw_columns = (
+        F.expr(f"get(fields, places[{number}])").alias(name)
+        for number, name in enumerate(spec.raw_columns)
+    )
+    return _split_records(blocks, labels).select(*origin, "row_no", *raw_columns)
 
 
 def split_fields(line: Column) -> Column:
@@ -118,6 +112,20 @@ def split_fields(line: Column) -> Column:
     return F.when(has_quotes, F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
+def _split_records(blocks: DataFrame, names: Column) -> DataFrame:
+    """One row per record, with `row_no`, its `fields`, and the `places` of `names` among those."""
+
+    def last_place(name: Column) -> Column:
+        from_end = F.array_position(F.reverse("header"), name).cast("int")
+        return F.when(from_end > 0, F.size("header") - from_end)
+
+    return (
+        blocks.withColumn("places", F.transform(names, last_place))
+        .select("*", F.posexplode(F.transform("lines", split_fields)).alias("line_no", "fields"))
+        .withColumn("row_no", F.col("records_before") + F.col("line_no") + 1)
+    )
+
+
 def _split_lines(content: Column) -> Column:
     """The header's text and then each record's, or null if the content isn't UTF-8."""
     text = F.try_validate_utf8(content.cast("string"))

@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tarmac import schemas
 from tarmac.cli import main
@@ -72,6 +74,14 @@ def test_from_downloads_to_the_chart(spark, tarmac, tmp_path, table_options):
     assert chart() == [("'Northland'", 2), ("'Étoile'", 1)]
 
 
+def test_a_table_that_can_t_be_read_leaves_the_snapshot(spark, tarmac, tmp_path, table_options):
+    snapshot = PartFolder(spark, tmp_path / "snapshot")
+    snapshot.append(spark.sql("SELECT 'Northland' AS country, 1L AS airport_count"))
+    with pytest.raises((FileNotFoundError, Py4JJavaError, PySparkException)):
+        tarmac("snapshot", snapshot.path, *table_options, "--table", "misspelt")
+    assert rows(snapshot.read_newest()) == [("Northland", 1)]
+
+
 def test_publishing_watching_and_following(spark, tarmac, tmp_path):
     inbox = folder_of(tmp_path / "inbox", only=csv_bytes([record(), record(name="")]))
     log = tmp_path / "log"

@@ -85,12 +85,10 @@ def match_without_id(raw_records: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _best_matches(orphans: DataFrame, stored: DataFrame) -> DataFrame:
-    # A record asks for the eight cubes around it, so that a cube's edge separates no neighbours.
-    asking = _clues(orphans, "record_id", cells_around(point(), SITE_METRES))
-    offered = _clues(stored, "airport_id", F.array(grid_cell(point(), SITE_METRES)))
-    probes = materialize(_under_each(asking, "record_id", SUFFICIENT))
+    offered = materialize(_clues(stored, "airport_id", grid_cell(point(), SITE_METRES)))
+    probes = materialize(_probes(orphans, offered))
     index = (
-        _under_each(_contenders(materialize(offered), probes), "airport_id", SUFFICIENT)
+        _under_each(_contenders(offered, probes), "airport_id", SUFFICIENT)
         .groupBy("shared")
         .agg(F.count("*").alias("candidates"), F.min("airport_id").alias("airport_id"))
     )
@@ -112,6 +110,18 @@ def _best_matches(orphans: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _probes(orphans: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each record's combinations, with every occupied cube around it as its site in turn."""
+    asking = _clues(orphans, "record_id", cells_around(point(), SITE_METRES))
+    around = asking.withColumn("site", F.explode("site"))
+    occupied = salted_join(around, offered.select("site").distinct(), "site", "record_id")
+    with_site = [clues for clues in SUFFICIENT if "site" in clues]
+    without_site = [clues for clues in SUFFICIENT if "site" not in clues]
+    return _under_each(occupied, "record_id", with_site).unionByName(
+        _under_each(asking.withColumn("site", F.get("site", 0)), "record_id", without_site)
+    )
+
+
 def _contenders(offered: DataFrame, probes: DataFrame) -> DataFrame:
     """The few airports that score enough against any record, found by hashes alone."""
     digest = F.xxhash64("evidence", "shared").alias("digest")
@@ -130,18 +140,17 @@ def _under_each(clues: DataFrame, id_column: str, options: Sequence[Combination]
     shared = ", ".join(f"if(uses_{clue}, {clue}, NULL) AS {clue}" for clue in POINTS)
     return (
         clues.selectExpr("*", f"inline(array({table})) AS (evidence, score, {uses})")
-        .selectExpr("*", "explode_outer(if(uses_site, sites, NULL)) AS site")
         .where(" AND ".join(f"({clue} IS NOT NULL OR NOT uses_{clue})" for clue in POINTS))
         .selectExpr(id_column, "evidence", "score", f"struct({shared}) AS shared")
     )
 
 
-def _clues(rows: DataFrame, id_column: str, sites: Column) -> DataFrame:
+def _clues(rows: DataFrame, id_column: str, site: Column) -> DataFrame:
     distinctive = F.array_except(plain_words(F.col("name")), F.lit(GENERIC_WORDS))
     return rows.withColumn("name_words", distinctive).select(
         id_column,
         comparable(F.col("icao")).alias("icao"),
-        F.when(F.isnotnull("x"), sites).alias("sites"),
+        F.when(F.isnotnull("x"), site).alias("site"),
         _joined(F.col("name_words")).alias("name"),
         F.soundex(F.get("name_words", 0)).alias("name_sound"),
         comparable(F.col("iata")).alias("iata"),

@@ -57,7 +57,7 @@ class SqlDatabase:
         properties: Connection properties, such as `user` and `password`.
     """
 
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def create_if_absent(self, spark: SparkSession) -> None:

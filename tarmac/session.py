@@ -19,6 +19,8 @@ def session_builder(app_name: str = "tarmac") -> SparkSession.Builder:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # By default, a file stream spends a task on looking up each single file.
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
+        # Jobs repeat their plans; keep more of the generated classes than the default 100.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         # Recording the Python call site of every expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

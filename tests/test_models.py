@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.analysis.country_model import propose_countries
-from tarmac.analysis.matching import match_without_id
+from tarmac.analysis.matching import MIN_POINTS, POINTS, match_without_id
 from tarmac.analysis.suspicious import score_updates
 from tarmac.analysis.timings import UPSERT_METRIC
 from tarmac.analysis.upsert_model import UpsertCost, forecast_upserts
@@ -214,3 +214,39 @@ def test_the_models_cope_with_awkward_data(spark, awkward_dir):
         predictions = plan(spark, awkward_dir).collect()
         assert len({row[0] for row in predictions}) == len(predictions) > 0
         assert all(row[-1] is not None for row in predictions)
+
+
+def test_top_scores_and_ties_equal_those_of_scoring_every_pair(spark, as_if_large):
+    rng = random.Random(13)
+    sounds = {"Alder": "A", "Aldir": "A", "Birch": "B", "Cedar": "C", None: None}
+    choices = {
+        "name": list(sounds),
+        "city": ["Dune", "Elm", "Fir", None],
+        "iata": ["AAA", "BBB", "CCC", None],
+        "icao": [*map(str, range(25)), None],
+        "latitude": [*map(float, range(1, 25)), None],
+    }
+    stored, asked = (
+        [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        for count in (40, 300)
+    )
+
+    def score(one, other):
+        agreed = {name for name in choices if one[name] is not None and one[name] == other[name]}
+        if one["name"] and sounds[one["name"]] == sounds[other["name"]]:
+            agreed.add("name_sound")
+        return sum(POINTS[name.replace("latitude", "site")] for name in agreed)
+
+    expected = []
+    for record_id, values in enumerate(asked):
+        scores = [score(values, other) for other in stored]
+        best = max(scores) if max(scores) >= MIN_POINTS else None
+        only = scores.index(best) if scores.count(best) == 1 else None
+        expected.append((record_id, best, scores.count(best), only))
+
+    matches = match_without_id(
+        raw_records(spark, [record(id="", longitude="5", **values) for values in asked]),
+        airports(spark, [airport(n, longitude=5.0, **values) for n, values in enumerate(stored)]),
+    )
+    assert {min(candidates, 2) for _, _, candidates, _ in expected} == {0, 1, 2}
+    assert rows(matches, "record_id", "score", "candidates", "airport_id") == expected

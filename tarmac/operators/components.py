@@ -6,15 +6,21 @@ step is widened: each task collapses everything that is connected within its own
 links, which finishes small and nearly settled graphs early.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.skew import salted_join
-from tarmac.session import materialize_measured
+from tarmac.session import LoopState
 from tarmac.tasks import Batches
 
+# A task is dealt about this many links, and never holds much more than twice as many at a time.
+LINKS_PER_TASK = 500_000
+
 
 def connected_groups(members: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
     """Give every member its `group_id`, the smallest id it is connected to, and `group_size`.
@@ -42,12 +48,14 @@ def component_roots(links: DataFrame) -> DataFrame:
         F.greatest(node, other).cast("long").alias("node"),
         F.least(node, other).cast("long").alias("other"),
     )
-    # After this, a node has at most one smaller neighbour per task, so none is hot in the shuffle.
-    downward = _collapse_in_tasks(downward)
+    # After this, a node has few smaller neighbours per task, so none is hot in the shuffle.
+    state = LoopState(_collapse_in_tasks(downward))
+    downward = state.rows
     while True:
-        # Linked ids are often close, so runs of 1024 are kept in one task.
-        by_node = downward.repartition(F.shiftright(node, 10))
-        downward = materialize_measured(_collapse_in_tasks(by_node))
+        # No pass adds links. Linked ids are often close, so runs of 1024 are kept in one task.
+        tasks = max(math.ceil(state.rows.count() / LINKS_PER_TASK), 1)
+        by_node = downward.repartitionById(tasks, F.pmod(F.hash(F.shiftright(node, 10)), tasks))
+        downward = state.advance(_collapse_in_tasks(by_node.sortWithinPartitions("node")))
         upward = downward.select(other.alias("node"), node.alias("other"))
         around = (
             downward.unionByName(upward)
@@ -62,15 +70,34 @@ def component_roots(links: DataFrame) -> DataFrame:
         )
 
 
+def spanning_links(chunks: Iterable[np.ndarray]) -> Batches:
+    """Fewer links that connect the same ids: from each to the smallest that it is seen to reach.
+
+    Args:
+        chunks: Links within one task, as arrays of two rows.
+    """
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        size += chunk.shape[1]
+        if size >= 2 * LINKS_PER_TASK:
+            held = [_to_local_roots(held)]
+            size = held[0].shape[1]
+            if size >= LINKS_PER_TASK:
+                yield pa.record_batch(list(held.pop()), ["node", "other"])
+                size = 0
+    if size:
+        yield pa.record_batch(list(_to_local_roots(held)), ["node", "other"])
+
+
 def _collapse_in_tasks(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_links_to_local_roots, "node long, other long")
+    def chunks(batches: Batches) -> Iterator[np.ndarray]:
+        return (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+
+    return links.mapInArrow(lambda batches: spanning_links(chunks(batches)), links.schema)
 
 
-def _links_to_local_roots(batches: Batches) -> Batches:
-    """Replace a task's links by one from each id to the smallest id that they connect it to."""
-    chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not chunks:
-        return
+def _to_local_roots(chunks: list[np.ndarray]) -> np.ndarray:
     ids, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(ids))
@@ -81,4 +108,4 @@ def _links_to_local_roots(batches: Batches) -> Batches:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     linked = ids != ids[root]
-    yield pa.record_batch({"node": ids[linked], "other": ids[root[linked]]})
+    return np.stack([ids[linked], ids[root[linked]]])

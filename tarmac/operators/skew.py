@@ -1,23 +1,29 @@
 """Keeping tasks evenly loaded: when a few keys hold most rows, or a few splits all of them."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.schemas import unused_name
 from tarmac.session import shuffle_partitions
 
-HOT_SHARE = 0.002
-MAX_SALTS = 1024
+# Rows are counted by hash slot and not by key, so the counts have a fixed bound whatever the keys.
+SLOTS_PER_SHARE = 16
+MAX_SHARES = 4096
+# Fewer rows than this are no burden to one task.
+MIN_SHARE_ROWS = 64
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str | Column, how: str = "inner"
 ) -> DataFrame:
     """Attach to each of `rows` the one row of `per_key` with the same `key`.
 
     Spark's own skew handling skips a join that reuses an aggregation's partitioning, which is the
-    usual case here. So a first pass sketches the keys that may hold over `HOT_SHARE` of the rows,
-    of which there are at most 1 / `HOT_SHARE`. Only those are salted, and only their partners
-    copied. `rows` is read twice and should be cheap to read.
+    usual case here. So a first pass finds the keys that hold more than half of an average task.
+    Each gets as many salts as it has such shares, and only their partners are copied. The key of
+    `rows` is read twice and should be cheap to read.
 
     Args:
         spread_by: A column of `rows` that varies within a key.
@@ -25,17 +31,21 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot_hashes = rows.select(F.hash(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    if not hot_hashes:
+    shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_SHARES)
+    # Equal keys of different types hash differently.
+    slot = F.pmod(F.hash(F.col(key).try_cast(rows.schema[key].dataType)), SLOTS_PER_SHARE * shares)
+    counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
+    share = max(sum(counts.values()) / shares, MIN_SHARE_ROWS)
+    hot = {number: math.ceil(count / share) for number, count in counts.items() if count > share}
+    if not hot:
         return rows.join(per_key, key, how)
 
-    # Equal keys of different types hash differently.
-    key_type = rows.schema[key].dataType.simpleString()
-    is_hot = F.expr(f"hash(try_cast(`{key}` AS {key_type})) IN ({', '.join(map(str, hot_hashes))})")
-    salts = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    salts_by_slot = F.expr(f"map({', '.join(f'{number}, {n}' for number, n in hot.items())})")
+    salts = F.when(slot.isin(list(hot)), salts_by_slot[slot]).otherwise(1)
+    salt = unused_name("_salt", rows, per_key)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copied = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, salt], how).drop(salt)
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:

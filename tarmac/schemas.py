@@ -1,5 +1,6 @@
 """Schemas of the inputs. They are declared so that no job spends a pass inferring them."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tarmac.airports import AIRPORTS
@@ -10,6 +11,14 @@ def schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # A message's position identifies it, and of two updates the one at the greater position wins.
 POSITION_SCHEMA = schema(msg_partition=T.IntegerType(), msg_offset=T.LongType())
 POSITION = tuple(POSITION_SCHEMA.names)

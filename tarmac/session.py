@@ -71,11 +71,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size Spark then knows.
+    """Like `materialize`, but as a compressed Parquet table, whose true size Spark then knows.
 
     A checkpoint keeps the estimate of the plan behind it. Every join multiplies estimates, so in a
     loop they double their digits with each pass, until planning takes longer than the work.
     """
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return LoopState(rows).rows
+
+
+class LoopState:
+    """The rows that a loop carries from pass to pass, as Parquet in the shared folder."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._store(rows)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass, which may read the last one, and then remove that one's folder."""
+        files, last = resolve(rows.sparkSession, self._folder)
+        self._store(rows)
+        files.delete(rows.sparkSession._jvm.org.apache.hadoop.fs.Path(last), True)
+        return self.rows
+
+    def _store(self, rows: DataFrame) -> None:
+        folder = new_folder(rows.sparkSession, "rows")
+        rows.write.parquet(folder, compression="zstd")
+        self._folder, self.rows = folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,6 +5,9 @@ plain projection by copying its expressions into every use, which would parse an
 once per rule.
 """
 
+from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,18 +24,68 @@ _MALFORMED = "_malformed_text"
 def parse_values(messages: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add the spec's raw columns, read from the JSON object in `msg_value`.
 
-    Member names match exactly, and numbers and other values become their JSON text. A value that
-    is no well-formed object keeps its row, with every raw column null.
+    Member names match exactly. Values other than strings become compact JSON text, in which a
+    number with a point or exponent is respelt as a double: `1e3` is '1000.0'. A value that is no
+    well-formed object keeps its row, with every raw column null.
     """
-    members = [*(raw.label for raw in spec.raw_fields), _MALFORMED]
-    payload = F.from_json(
-        _json_text(F.col("msg_value")),
-        T.StructType([T.StructField(member, T.StringType()) for member in members]),
+    members = T.StructType([T.StructField(raw.label, T.StringType()) for raw in spec.raw_fields])
+    payload = well_formed_object(_json_text(F.col("msg_value")), members)
+    fields = F.inline_outer(payload).alias(*spec.raw_columns, _MALFORMED)
+    return messages.select("*", fields).drop(_MALFORMED)
+
+
+def parse_with_repaired_names(
+    messages: DataFrame, spec: RecordSpec, aliases: Mapping[str, str]
+) -> DataFrame:
+    """Like `parse_values`, but a field that an object lacks is looked for under other names.
+
+    Its last member stands in that has the field's name or one of the `aliases` for it, whatever the
+    case of a-z, and with or without a byte-order mark in front.
+    """
+    if strays := set(aliases.values()) - {raw.label for raw in spec.raw_fields}:
+        raise ValueError(f"aliases for fields that don't exist: {sorted(strays)}")
+
+    def plain(name: Column) -> Column:
+        unmarked = F.regexp_replace(name, r"\A\uFEFF", "")
+        return F.translate(unmarked, ascii_uppercase, ascii_lowercase)
+
+    def place_of(name: Column, among: str) -> Column:
+        return F.nullif(F.array_position(among, name).cast("int"), F.lit(0)) - 1
+
+    def value_of(label: str) -> Column:
+        spellings = [label, *(alias for alias, meant in aliases.items() if meant == label)]
+        stand_ins = F.array(*(place_of(plain(F.lit(name)), "_plain_names") for name in spellings))
+        exact = place_of(F.lit(label), "_names")
+        return F.get("_values", F.coalesce(exact, F.array_min(stand_ins)))
+
+    raw_values = [value_of(raw.label).alias(raw.column) for raw in spec.raw_fields]
+    text = _json_text(F.col("msg_value"))
+    is_object = F.size(well_formed_object(text, T.StructType())) == 1
+    members = F.when(is_object, F.from_json(text, "map<string, string>", STRICT_JSON))
+    return (
+        with_members_last_first(messages, members)
+        .withColumn("_plain_names", F.explode(F.array(F.transform("_names", plain))))
+        .select(*messages.columns, *raw_values)
+    )
+
+
+def well_formed_object(text: Column, members: T.StructType) -> Column:
+    """An array of the one parsed object, or an empty one. Spark alone gives partial results."""
+    parsed = F.from_json(
+        text,
+        T.StructType([*members, T.StructField(_MALFORMED, T.StringType())]),
         {**STRICT_JSON, "columnNameOfCorruptRecord": _MALFORMED},
     )
-    well_formed = F.filter(F.array(payload), lambda parsed: F.isnull(parsed[_MALFORMED]))
-    fields = F.inline_outer(well_formed).alias(*spec.raw_columns, _MALFORMED)
-    return messages.select("*", fields).drop(_MALFORMED)
+    return F.filter(F.array(parsed), lambda found: F.isnull(found[_MALFORMED]))
+
+
+def with_members_last_first(rows: DataFrame, members: Column) -> DataFrame:
+    """Add the arrays `_names` and `_values` from a parsed map, in which names may repeat."""
+    return rows.withColumn("_members", F.explode(F.array(members))).select(
+        *rows.columns,
+        F.reverse(F.map_keys("_members")).alias("_names"),
+        F.reverse(F.map_values("_members")).alias("_values"),
+    )
 
 
 def member_names(value: Column) -> Column:

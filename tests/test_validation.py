@@ -32,7 +32,13 @@ JSON_CASES = {
     '{"airport_id": 1, "name": "A", "Name": null, "": 1}': [":unknown", "Name:unknown"],
     '{"airport_id": 1, "name": "A", "latitude": true, "city": {}}': ["city:type", "latitude:type"],
     '{"airport_id": 1, "name": "A", "dst": "12345678901"}': ["dst:width"],
+    '{"airport_id": 1e2, "name": "A", "latitude": "5"}': ["airport_id:type", "latitude:type"],
+    '{"airport_id": 1, "name": "A", "extra": {"a": 1, "a": 2}}': ["extra:unknown"],
+    '{"airport_id": 1, "name": "\\\\\\"", "city": {"a": 1, "a": 2}, "city": "ok"}': [],
     # Deliberately corrupted texts, made up for the test.
+    '{"airport_id": 1, "name": "A"},{}] junk': [":malformed"],
+    '{"airport_id": 1, "name": "A"},{}]} junk': [":malformed"],
+    '{"airport_id": 1, "name": "A", "city": "\\q}': [":malformed"],
     **dict.fromkeys(
         [None, "", "null", "[{}]", "{},{}", "{}]", "{} x", '{"a": 1,}', '{"a": NaN}', "{'a': 1}"],
         [":malformed"],

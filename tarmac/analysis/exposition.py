@@ -1,35 +1,45 @@
 """The pipeline's metrics in the Prometheus text format, for a textfile collector or a gateway.
 
-Each function gives rows of `metric`, `line_no` and `line`. Sorted by those, the lines are the page.
+Each function gives rows of `metric`, `line_no` and `line`. The first two are a key, and sorted by
+it the lines are the page.
 """
 
 import math
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.analysis import countries, timings
 from tarmac.operators.histograms import DURATION_BOUNDS
+from tarmac.sinks.accounts import Accounts
 
 # The names under which dashboards know the gauge and the counter.
 COUNTRY_GAUGE = "airport_country_count"
 SENT_COUNTER = "messages_sent_total"
 
+HELP_TEXTS = {
+    COUNTRY_GAUGE: "Airports in the lookup table, by country.",
+    SENT_COUNTER: "Messages that the publisher has sent in all its runs.",
+    timings.BATCH_METRIC: "Seconds that a consumer took for a whole micro-batch.",
+    timings.UPSERT_METRIC: "Seconds that a consumer took to write a micro-batch to the table.",
+}
 
-def country_gauge(airports: DataFrame) -> DataFrame:
-    """One sample per country label."""
+
+def country_gauge(counts: DataFrame) -> DataFrame:
+    """One sample per country label, largest first, from the airport counts per country."""
     sample = F.format_string(
         f'{COUNTRY_GAUGE}{{country="%s"}} %d', _escaped(F.col("country")), "airport_count"
     )
-    counts = countries.airports_per_label(airports)
-    return _with_type(counts.select(F.lit(COUNTRY_GAUGE), F.lit(1), sample), "gauge")
+    ranked = countries.ranking(countries.label_counts(counts), limit=None)
+    return _with_headings(ranked.select(F.lit(COUNTRY_GAUGE), "place", sample), "gauge")
 
 
-def sent_counter(messages: DataFrame) -> DataFrame:
-    """The number of messages in a log, without redelivered copies."""
-    sent = F.count_distinct("msg_partition", "msg_offset")
-    sample = F.format_string(f"{SENT_COUNTER} %d", sent)
-    return _with_type(messages.agg(F.lit(SENT_COUNTER), F.lit(1), sample), "counter")
+def sent_counter(accounts: Accounts) -> DataFrame:
+    """The total from a publisher's accounts. It reads no message, and never falls."""
+    sample = F.lit(f"{SENT_COUNTER} {accounts.sent_total()}")
+    only_row = accounts.spark.range(1).select(F.lit(SENT_COUNTER), F.lit(1), sample)
+    return _with_headings(only_row, "counter")
 
 
 def duration_histograms(readings: DataFrame) -> DataFrame:
@@ -44,14 +54,24 @@ def duration_histograms(readings: DataFrame) -> DataFrame:
     )
     bucket_no = F.array_position(F.lit(list(DURATION_BOUNDS)), F.col("le")).cast("int")
     samples = timings.histograms(timers).select("*", F.posexplode(F.array_compact(lines)))
-    return _with_type(samples.select("metric", bucket_no + F.col("pos"), "col"), "histogram")
+    return _with_headings(samples.select("metric", bucket_no + F.col("pos"), "col"), "histogram")
 
 
-def _with_type(samples: DataFrame, kind: str) -> DataFrame:
-    samples = samples.toDF("metric", "line_no", "line")
-    heading = F.format_string(f"# TYPE %s {kind}", "metric")
-    both = F.stack(F.lit(2), F.lit(0), heading, "line_no", "line").alias("line_no", "line")
-    return samples.select("metric", both).distinct()
+def _with_headings(samples: DataFrame, kind: str) -> DataFrame:
+    """Put the help and type lines before each metric's samples, which are numbered from 1."""
+    metric, number, line = F.col("metric"), F.col("number"), F.col("line")
+    help_text = F.create_map(*map(F.lit, chain(*HELP_TEXTS.items())))[metric]
+    headings = (
+        F.format_string("# HELP %s %s", metric, help_text),
+        F.format_string(f"# TYPE %s {kind}", metric),
+    )
+    lines = F.when(number == 1, F.array(*headings, line)).otherwise(F.array(line))
+    line_no = F.when(number == 1, F.col("pos")).otherwise(number + 1)
+    return (
+        samples.toDF("metric", "number", "line")
+        .select(metric, number, F.posexplode(lines))
+        .select(metric, line_no.alias("line_no"), F.col("col").alias("line"))
+    )
 
 
 def _escaped(label: Column) -> Column:

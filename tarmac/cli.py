@@ -18,15 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
 from tarmac.analysis import countries, exposition
-from tarmac.jobs import ingest, load, publish, setup, snapshot
+from tarmac.jobs import ingest, load, publish, retry, setup, snapshot
 from tarmac.plans import all_plans
 from tarmac.session import session_builder
+from tarmac.sinks.accounts import Accounts
 from tarmac.sinks.keyed_table import KeyedTable
-from tarmac.sinks.messages import DEFAULT_PARTITIONS, KafkaTopic, MessageFolder, MessageLog
+from tarmac.sinks.messages import (
+    DEFAULT_PARTITIONS,
+    Delivery,
+    KafkaTopic,
+    MessageFolder,
+    MessageLog,
+)
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.folders import FOLDER_ORIGIN, read_folder, watch_folder
-from tarmac.sources.large_csv import read_csv_folder
+from tarmac.sources.large_csv import with_large_files_in_pieces
 from tarmac.sources.streams import stream_parquet
 from tarmac.streaming.changes import ChangeFilter
 from tarmac.streaming.consumer import Consumer, OnFailure
@@ -66,14 +73,15 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         _log(spark, options),
         PartFolder(spark, options.report),
         table=options.table,
-        max_records=options.max_records,
+        **_run_settings(spark, options),
     )
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the records in a folder of CSV files."""
-    files, destination = read_csv_folder(spark, options.input), _log(spark, options)
-    done = publish.publish_files(files, FOLDER_ORIGIN, destination, max_records=options.max_records)
+    files = with_large_files_in_pieces(read_folder(spark, options.input))
+    settings = _run_settings(spark, options)
+    done = publish.publish_files(files, FOLDER_ORIGIN, _log(spark, options), **settings)
     PartFolder(spark, options.report).append(done.files)
 
 
@@ -112,6 +120,13 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     job.start(_log(spark, options).stream(), options.interval).awaitTermination()
 
 
+def _retry(spark: SparkSession, options: Namespace) -> None:
+    """Retry a quarantine under repaired field names, while the table's consumer is stopped."""
+    quarantine, aliases = Quarantine(spark, options.folder), dict(options.alias)
+    outcomes = retry.retry_quarantined(quarantine, _table(spark, options), aliases)
+    outcomes.groupBy("outcome").count().show()
+
+
 def _histograms(spark: SparkSession, options: Namespace) -> None:
     """Keep daily histograms of the timer readings that arrive in a Parquet folder."""
     readings = stream_parquet(spark, options.input, schemas.TIMINGS)
@@ -137,7 +152,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold a stopped consumer's pending updates into the Parquet table that the catalog names."""
+    """Rewrite a stopped consumer's Parquet table in one piece, which makes it faster to read."""
     table = _table(spark, options)
     if isinstance(table, ParquetTable):
         table.compact()
@@ -145,7 +160,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _top(spark: SparkSession, options: Namespace) -> None:
     """Chart the countries with the most airports."""
-    ranking = countries.top_countries(_existing_table(spark, options).read(), options.limit)
+    counts = countries.stored_counts(_existing_table(spark, options))
+    ranking = countries.ranking(counts, options.limit)
     greatest = None
     for place, country, airports in ranking.orderBy("place").toLocalIterator():
         greatest = greatest or airports
@@ -160,9 +176,9 @@ def _snapshot(spark: SparkSession, options: Namespace) -> None:
 def _metrics(spark: SparkSession, options: Namespace) -> None:
     """Print the pipeline's metrics in the Prometheus text format."""
     table = _existing_table(spark, options)
-    families = [exposition.country_gauge(table.read())]
-    if options.log:
-        families.append(exposition.sent_counter(_log(spark, options).read()))
+    families = [exposition.country_gauge(countries.stored_counts(table))]
+    if options.accounts:
+        families.append(exposition.sent_counter(Accounts(spark, options.accounts)))
     if options.folder:
         readings = Consumer(spark, options.folder, table).timer_readings()
         families.append(exposition.duration_histograms(readings))
@@ -198,16 +214,27 @@ def _existing_table(spark: SparkSession, options: Namespace) -> KeyedTable:
 
 def _log(spark: SparkSession, options: Namespace) -> MessageLog:
     address = urlparse(options.log)
+    settings = {"partitions": options.partitions}
+    if options.max_message_bytes is not None:
+        settings["max_message_bytes"] = options.max_message_bytes
     if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.lstrip("/"), options.partitions)
-    return MessageFolder(spark, options.log, partitions=options.partitions)
+        return KafkaTopic(spark, address.netloc, address.path.lstrip("/"), **settings)
+    return MessageFolder(spark, options.log, **settings)
+
+
+def _run_settings(spark: SparkSession, options: Namespace) -> dict[str, object]:
+    return {
+        "max_records": options.max_records,
+        "accounts": Accounts(spark, options.report),
+        "delivery": None if options.run_number is None else Delivery("run", options.run_number),
+    }
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         "tarmac", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.set_defaults(partitions=DEFAULT_PARTITIONS)
+    parser.set_defaults(partitions=DEFAULT_PARTITIONS, max_message_bytes=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -221,14 +248,17 @@ def _parser() -> ArgumentParser:
     sub = command(_unpack)
     sub.add_argument("downloads")
     sub.add_argument("target")
-    command(_ingest, _publisher_options, _report_options, _table_options)
-    command(_publish, _publisher_options, _report_options)
+    command(_ingest, _publisher_options, _run_options, _table_options)
+    command(_publish, _publisher_options, _run_options)
     command(_watch, _publisher_options, _stream_options)
     command(_consume, _consumer_options, _stream_options, _table_options)
     command(_recover, _table_options).add_argument("--folder", required=True)
     sub = command(_follow, _stream_options)
     sub.add_argument("job", choices=_FOLLOWERS)
     sub.add_argument("log", metavar="LOG")
+    sub = command(_retry, _table_options)
+    sub.add_argument("--folder", required=True, help="that of 'follow quarantine'")
+    sub.add_argument("--alias", nargs=2, action="append", default=[], metavar=("WRONG", "RIGHT"))
     command(_histograms, _stream_options).add_argument("input")
     command(_load, _report_options, _table_options).add_argument("input")
     command(_correct, _report_options, _table_options).add_argument("input")
@@ -238,7 +268,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--limit", type=int, default=countries.DEFAULT_TOP, help="0 keeps all")
     command(_snapshot, _table_options).add_argument("snapshot", help="the snapshot's folder")
     sub = command(_metrics, _table_options)
-    sub.add_argument("--log", help="a message log, for the number of messages sent")
+    sub.add_argument("--accounts", help="a publisher's --report or --folder, for its counter")
     sub.add_argument("--folder", help="a consumer's folder, for its timers")
     sub = command(_run)
     sub.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s")
@@ -257,6 +287,11 @@ def _report_options(parser: ArgumentParser) -> None:
     parser.add_argument("--report", required=True, help="a folder for what couldn't be used")
 
 
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--report", required=True, help="a folder for the accounts of all runs")
+    parser.add_argument("--run-number", type=int, help="a repeat of this run then counts once")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--folder", required=True, help="where the job keeps progress and output")
     parser.add_argument("--interval", type=float, help="seconds between polls; keeps it running")
@@ -266,12 +301,8 @@ def _publisher_options(parser: ArgumentParser) -> None:
     parser.add_argument("input", help="the input folder")
     parser.add_argument("log", metavar="LOG", help="where the messages go")
     parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
-    parser.add_argument(
-        "--max-records",
-        type=lambda text: None if text == "all" else int(text),
-        default=publish.DEFAULT_MAX_RECORDS,
-        help="the most records to publish of each file, or 'all' (default: %(default)s)",
-    )
+    parser.add_argument("--max-records", type=int, help="publish only the first so many of a file")
+    parser.add_argument("--max-message-bytes", type=int, help="refuse and report larger messages")
 
 
 def _consumer_options(parser: ArgumentParser) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.jobs.publish import DEFAULT_MAX_RECORDS, Publication, publish_downloads
+from tarmac.jobs.publish import Publication, publish_downloads
 from tarmac.jobs.setup import DEFAULT_TABLE, Database, set_up_table
 from tarmac.sinks.messages import MessageLog
 from tarmac.sinks.parts import PartFolder
@@ -22,16 +23,17 @@ def ingest(
     report: PartFolder,
     *,
     table: str = DEFAULT_TABLE,
-    max_records: int | None = DEFAULT_MAX_RECORDS,
+    **options: Any,
 ) -> Publication:
     """Create the lookup table if absent, and publish every CSV record in the downloads.
 
     Args:
         origin: The columns that identify the downloads and order them.
         report: Gets one row per download, those that gave no record included.
+        options: Those of `publish_files`.
     """
     set_up_table(downloads.sparkSession, database, table)
-    publication = publish_downloads(downloads, origin, destination, max_records=max_records)
+    publication = publish_downloads(downloads, origin, destination, **options)
     report.append(per_download(publication, origin))
     return publication
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.airports import AIRPORTS
-from tarmac.operators.encoding import encode_messages
+from tarmac.operators.encoding import encode_messages, message_bytes
 from tarmac.operators.split_window import SplitWindow, running_sum
-from tarmac.session import materialize
+from tarmac.session import materialize_measured
+from tarmac.sinks.accounts import Accounts
 from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.archives import csv_members
 from tarmac.sources.csv_files import block_records, cut_into_blocks, spread_blocks
@@ -20,8 +22,6 @@ from tarmac.spec import RecordSpec
 
 log = logging.getLogger(__name__)
 
-DEFAULT_MAX_RECORDS = 10_000
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -30,12 +30,17 @@ class Publication:
     Attributes:
         files: One row per input file: its origin, `record_count`, `messages_sent`, `over_cap` and
             `status`, which is 'sent', 'no_rows' or 'unreadable'.
+        refusals: The messages that the destination wouldn't take: their file's origin, `row_no`,
+            `msg_key`, `size_bytes` and `reason`. None if it has no limit or none was offered.
     """
 
     messages_sent: int
+    messages_refused: int
+    file_count: int
     files_without_records: int
     files_over_cap: int
     files: DataFrame
+    refusals: DataFrame | None = None
 
 
 def publish_files(
@@ -43,51 +48,81 @@ def publish_files(
     origin: Sequence[str],
     destination: MessageLog,
     *,
-    max_records: int | None = DEFAULT_MAX_RECORDS,
+    max_records: int | None = None,
     spec: RecordSpec = AIRPORTS,
     delivery: Delivery | None = None,
+    accounts: Accounts | None = None,
 ) -> Publication:
     """Publish the records of CSV files, valid or not, in the order of the files and their rows.
 
+    A message that is too large for the destination is refused alone; all others are sent.
+
     Args:
         files: The files as `cut_into_blocks` takes them. Further columns are reported.
         origin: The columns that identify the files and order them.
         max_records: The most records to publish of each file; None publishes all.
-        delivery: Lets the destination recognise a repeat of this run.
+        delivery: Lets the destination and the accounts recognise a repeat of this run.
+        accounts: Where to count the run and keep its refusals.
     """
-    blocks = materialize(cut_into_blocks(files, max_records))
+    block_size = F.coalesce(F.array_size("lines"), F.lit(0)).alias("block_size")
+    blocks = cut_into_blocks(files, max_records).select("*", block_size)
+    blocks = materialize_measured(blocks, large_rows=True)
     in_order = SplitWindow([], [*origin, "records_before"])
-    sizes = in_order.split(materialize(_without_text(blocks)))
+    sizes = in_order.split(_without_text(blocks))
 
-    publication = _account_for(in_order.unsplit(sizes))
-    if publication.messages_sent:
+    done = _account_for(in_order.unsplit(sizes))
+    if done.messages_sent:
         ends = in_order.with_columns(sizes, block_end=running_sum(F.col("block_size")))
-        spread = spread_blocks(blocks, origin, publication.messages_sent)
+        spread = spread_blocks(blocks.drop("block_size"), origin, done.messages_sent)
         records = _numbered_records(spread, ends, origin)
-        destination.send(encode_messages(records, spec, destination.partitions), delivery)
-
-    log.info("Sent %d messages", publication.messages_sent)
-    if publication.files_without_records:
-        log.warning("%d files gave no record", publication.files_without_records)
-    if publication.files_over_cap:
-        log.warning("%d files were cut to %d records", publication.files_over_cap, max_records)
-    return publication
+        messages = encode_messages(records, spec, destination.partitions)
+        if (limit := destination.max_message_bytes) is not None:
+            done = _with_refusals(done, messages, origin, limit)
+            messages = messages.where(message_bytes() <= limit)
+        if done.messages_sent:
+            destination.send(messages, delivery)
+    if accounts:
+        accounts.record(done.file_count, done.messages_sent, done.refusals, delivery)
+
+    log.info("Sent %d messages; %d were refused", done.messages_sent, done.messages_refused)
+    if done.files_without_records:
+        log.warning("%d files gave no record", done.files_without_records)
+    if done.files_over_cap:
+        log.warning("%d files were cut to %d records", done.files_over_cap, max_records)
+    return done
 
 
 def publish_downloads(
-    downloads: DataFrame,
-    origin: Sequence[str],
-    destination: MessageLog,
-    *,
-    max_records: int | None = DEFAULT_MAX_RECORDS,
-    spec: RecordSpec = AIRPORTS,
+    downloads: DataFrame, origin: Sequence[str], destination: MessageLog, **options: Any
 ) -> Publication:
     """Publish the CSV members of downloads, in the order of `origin` and then of member name.
 
     A download without a CSV file is reported as unreadable, and `download_status` says why.
+
+    Args:
+        options: Those of `publish_files`.
     """
     members, member_origin = csv_members(downloads, origin), [*origin, "member_name"]
-    return publish_files(members, member_origin, destination, max_records=max_records, spec=spec)
+    return publish_files(members, member_origin, destination, **options)
+
+
+def _with_refusals(
+    offered: Publication, messages: DataFrame, origin: Sequence[str], limit: int
+) -> Publication:
+    refusals = materialize_measured(
+        messages.select(*origin, "row_no", "msg_key", message_bytes().alias("size_bytes"))
+        .where(F.col("size_bytes") > limit)
+        .withColumn("reason", F.lit(f"larger than {limit} bytes"))
+    )
+    per_file = refusals.groupBy(*origin).agg(F.count("*").alias("refused"))
+    files = (
+        offered.files.join(per_file, list(origin), "left")
+        .withColumn("messages_sent", F.col("messages_sent") - F.coalesce("refused", F.lit(0)))
+        .select(*offered.files.columns)
+    )
+    refused = refusals.count()
+    counts = {"messages_sent": offered.messages_sent - refused, "messages_refused": refused}
+    return replace(offered, files=files, refusals=refusals, **counts)
 
 
 def _without_text(blocks: DataFrame) -> DataFrame:
@@ -96,8 +131,7 @@ def _without_text(blocks: DataFrame) -> DataFrame:
         .when(F.col("record_count") == 0, "no_rows")
         .otherwise("sent")
     )
-    block_size = F.coalesce(F.array_size("lines"), F.lit(0))
-    return blocks.withColumns({"status": status, "block_size": block_size}).drop("header", "lines")
+    return blocks.withColumn("status", status).drop("header", "lines")
 
 
 def _account_for(sizes: DataFrame) -> Publication:
@@ -107,10 +141,9 @@ def _account_for(sizes: DataFrame) -> Publication:
         .withColumn("over_cap", F.col("kept_count") < F.col("record_count"))
         .withColumnRenamed("kept_count", "messages_sent")
     )
-    sent, without_records, over_cap = files.agg(
-        F.sum("messages_sent"), F.count_if(F.col("status") != "sent"), F.count_if("over_cap")
-    ).first()
-    return Publication(sent or 0, without_records, over_cap, files)
+    kinds = F.lit(True), F.col("status") != "sent", F.col("over_cap")
+    sent, *file_counts = files.agg(F.sum("messages_sent"), *map(F.count_if, kinds)).first()
+    return Publication(sent or 0, 0, *file_counts, files)
 
 
 def _numbered_records(blocks: DataFrame, ends: DataFrame, origin: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ DEFAULT_TABLE = "airport_lookup"
 
 @dataclass(frozen=True)
 class SparkDatabase:
-    """A database in Spark's catalog, whose tables are Parquet folders.
+    """A database in Spark's catalog, whose tables are views over Parquet folders.
 
     Attributes:
         location: Its folder, should it have to be created; by default one in Spark's warehouse.
@@ -38,9 +38,7 @@ class SparkDatabase:
     def table(self, spark: SparkSession, name: str, spec: RecordSpec = AIRPORTS) -> ParquetTable:
         """The table, without creating anything. Reading it fails if it doesn't exist."""
         folder = f"{self._folder(spark)}/{name.lower()}"
-        return ParquetTable(
-            spark, folder, spec.schema, spec.key, name=f"{self.name}.{name}", compact_after=1
-        )
+        return ParquetTable(spark, folder, spec.schema, spec.key, name=f"{self.name}.{name}")
 
     def _folder(self, spark: SparkSession) -> str:
         if spark.catalog.databaseExists(self.name):

@@ -28,6 +28,11 @@ def encode_messages(records: DataFrame, spec: RecordSpec, partitions: int) -> Da
     ).drop("record")
 
 
+def message_bytes() -> Column:
+    """The size of a message: its key and its value, which is JSON in its shortest spelling."""
+    return F.length("msg_key").cast("long") + F.length("msg_value")
+
+
 def message_key(record: Column, spec: RecordSpec) -> Column:
     has_column = F.map_contains_key(record, spec.key_label)
     stand_in = F.when(has_column, KEY_WITHOUT_VALUE).otherwise(KEY_WITHOUT_COLUMN)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import floor_div
 from tarmac.operators.merge import latest_per_key
-from tarmac.operators.skew import leaves_cores_idle
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.validation import accepted_rows, only_too_wide, validate_messages
 from tarmac.schemas import POSITION
+from tarmac.session import materialize_measured
 from tarmac.spec import RecordSpec
 
 STRICT_BATCH = ("msg_partition", "batch_no")
@@ -22,12 +23,16 @@ def without_copies(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["msg_offset", "msg_partition"])
 
 
-def ready_to_parse(messages: DataFrame) -> DataFrame:
-    """The messages on all cores, for work to which copies make no difference.
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Each position of a stored log once, for work that needs all of a message.
 
-    A small log is spread by dropping its copies early. A larger one is left as it is.
+    Copies are rare. So they are looked for in the two position columns alone, and only the messages
+    found there are shuffled, as long as Spark can broadcast their positions.
     """
-    return without_copies(messages) if leaves_cores_idle(messages) else messages
+    position = list(POSITION)
+    repeated = materialize_measured(messages.groupBy(*position).count().where("count > 1"))
+    copied = without_copies(messages.join(repeated, position, "left_semi"))
+    return on_all_cores(messages).join(repeated, position, "left_anti").unionByName(copied)
 
 
 def accepted_updates(

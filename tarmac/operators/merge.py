@@ -1,8 +1,10 @@
-"""Keyed merges: the last update per key, and upserts of such updates into stored rows."""
+"""Keyed merges: the last update per key, and upserts of such updates into stored rows.
+
+The stored rows are only ever the side of a join that is streamed. So while Spark finds the updates
+small enough to broadcast, a table of any size is merged with them without being shuffled.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,34 +37,44 @@ def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFra
     untouched = [name for name in stored.columns if name not in updates.columns]
     replacements = updates
     if untouched:
-        replacements = updates.join(stored.select(*key, *untouched), key, "left")
+        replaced = stored.select(*key, *untouched).join(updates, key, "left_semi")
+        replacements = updates.join(replaced, key, "left")
     return stored.join(updates, key, "left_anti").unionByName(replacements).select(*stored.columns)
 
 
-def upsert_newer(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Like `upsert`, but an update replaces only a row that is smaller in `order`, or null there.
+def upsert_actions(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What an upsert does to each key of `updates`: `action` is 'inserted' or 'replaced'."""
+    key = list(key)
+    known = stored.select(*key, F.lit("replaced").alias("action")).join(updates, key, "left_semi")
+    return updates.select(*key).join(known, key, "left").fillna({"action": "inserted"})
+
+
+def latest_per_key_sql(
+    rows: str, columns: Sequence[str], key: Sequence[str], order: Sequence[str]
+) -> str:
+    """`latest_per_key` as a query, which a view can hold."""
+    others = quoted(*(name for name in columns if name not in key))
+    return (
+        f"SELECT {quoted(*columns)} FROM (SELECT {quoted(*key)}, latest.* FROM ("
+        f"SELECT {quoted(*key)}, max_by(struct({others}), struct({quoted(*order)})) AS latest "
+        f"FROM {rows} GROUP BY {quoted(*key)}))"
+    )
 
-    Updates may therefore be applied late, out of order or twice. The stored rows' values stay out
-    of the shuffle whenever the updates are small enough for Spark to broadcast.
-    """
-    old, new = stored.alias("stored"), updates.alias("updates")
-    same_key = reduce(and_, (F.col(f"stored.{name}") == F.col(f"updates.{name}") for name in key))
-    newer = _rank("updates", order) > _rank("stored", order)
-    kept = old.join(new, same_key & newer, "left_anti")
-    applied = new.join(old, same_key & ~newer, "left_anti")
-    return kept.unionByName(applied)
 
+def upsert_newer_sql(stored: str, updates: str, key: Sequence[str], order: Sequence[str]) -> str:
+    """A query in which an update replaces only a row that is smaller in `order`, or null there.
 
-def upsert_actions(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What an upsert does to each key: `action` is 'inserted', 'replaced' or 'kept'."""
-    sides = stored.select(*key, F.lit(False).alias("is_update")).unionByName(
-        updates.select(*key, F.lit(True).alias("is_update"))
+    Updates may therefore be applied late, out of order or twice. Both sides have the same columns.
+    """
+    same_key = " AND ".join(f"s.{quoted(name)} = u.{quoted(name)}" for name in key)
+    newer = f"struct({quoted(*order, prefix='u.')}) > struct({quoted(*order, prefix='s.')})"
+    holding_out = f"SELECT * FROM {stored} s SEMI JOIN {updates} u ON {same_key} AND NOT {newer}"
+    return (
+        f"SELECT * FROM {stored} s ANTI JOIN {updates} u ON {same_key} AND {newer} "
+        f"UNION ALL SELECT * FROM {updates} u ANTI JOIN ({holding_out}) s ON {same_key}"
     )
-    action = F.when(F.every("is_update"), "inserted").when(F.some("is_update"), "replaced")
-    return sides.groupBy(*key).agg(action.otherwise("kept").alias("action"))
 
 
-def _rank(side: str, order: Sequence[str]) -> Column:
-    return F.struct(*(f"{side}.{name}" for name in order))
+def quoted(*names: str, prefix: str = "") -> str:
+    """Names as a list in Spark SQL."""
+    return ", ".join(f"{prefix}`{name.replace('`', '``')}`" for name in names)

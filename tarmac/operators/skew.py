@@ -33,7 +33,8 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_SHARES)
     # Equal keys of different types hash differently.
-    slot = F.pmod(F.hash(F.col(key).try_cast(rows.schema[key].dataType)), SLOTS_PER_SHARE * shares)
+    typed_key = F.col(key).try_cast(rows.schema[key].dataType.simpleString())
+    slot = F.pmod(F.hash(typed_key), SLOTS_PER_SHARE * shares)
     counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
     share = max(sum(counts.values()) / shares, MIN_SHARE_ROWS)
     hot = {number: math.ceil(count / share) for number, count in counts.items() if count > share}
@@ -48,12 +49,10 @@ def salted_join(
     return salted.join(copied, [key, salt], how).drop(salt)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether an input is so small that its splits occupy at most half of the cores."""
-    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
-
-
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input ahead of costly work per row. A larger one is never shuffled."""
+    """Ahead of costly work per row, spread an input whose few splits would leave most cores idle.
+
+    The plan after it is the same at every size, and a large input is never shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if leaves_cores_idle(rows) else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

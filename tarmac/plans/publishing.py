@@ -2,29 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tarmac.airports import AIRPORTS
-from tarmac.analysis import countries
+from tarmac.analysis import countries, exposition
 from tarmac.functions.text import decode_utf8
 from tarmac.jobs.ingest import ingest, unpack
 from tarmac.jobs.publish import publish_files
 from tarmac.jobs.setup import set_up_table
+from tarmac.operators.encoding import message_bytes
 from tarmac.operators.parsing import parse_values
 from tarmac.plans.workspace import Workspace
 from tarmac.schemas import POSITION, schema
+from tarmac.session import local_rows
 from tarmac.sinks.files import write_files
-from tarmac.sinks.messages import MessageFolder
+from tarmac.sinks.messages import Delivery, MessageFolder
 from tarmac.sources.csv_files import read_raw_records
 from tarmac.sources.folders import watch_folder
-from tarmac.sources.streams import ALL_AT_ONCE
+from tarmac.sources.streams import MICRO_BATCH_BYTES
 from tarmac.sources.tables import Tables
 from tarmac.streaming.consumer import Consumer
-from tarmac.streaming.drills import in_waves
+from tarmac.streaming.drills import in_even_waves
 from tarmac.streaming.publisher import FilePublisher
 
 _FROM_FILE = schema(file_id=LongType(), row_no=LongType())
 _FROM_ARCHIVE = schema(archive_id=LongType(), member_name=StringType(), row_no=LongType())
+_RUN_COUNTS = schema(
+    run_no=IntegerType(),
+    file_count=LongType(),
+    messages_sent=LongType(),
+    messages_sent_total=LongType(),
+    messages_retained=LongType(),
+)
 
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +50,7 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record of the CSV files, and read the messages back."""
     topic = Workspace(spark, "publish").topic()
-    publish_files(_files(spark, data_dir), ["file_id"], topic, max_records=None)
+    publish_files(_files(spark, data_dir), ["file_id"], topic)
     value_text = decode_utf8(F.col("msg_value")).alias("value_text")
     return _with_key_text(topic.read(_FROM_FILE)).select(
         *_FROM_FILE.names, "key_text", value_text, *POSITION
@@ -49,10 +58,10 @@ def publish_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish under the default cap of 10,000 records a file, and read the messages back."""
+    """Publish only the first 10,000 records of each file, and read the messages back."""
     workspace = Workspace(spark, "publish")
     topic = workspace.topic()
-    publication = publish_files(_files(spark, data_dir), ["file_id"], topic)
+    publication = publish_files(_files(spark, data_dir), ["file_id"], topic, max_records=10_000)
     if publication.files_over_cap:
         workspace.output("over_cap").append(publication.files.where("over_cap"))
     messages = parse_values(_with_key_text(topic.read(_FROM_FILE)), AIRPORTS)
@@ -62,22 +71,53 @@ def publish_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV files, and say for each how many messages it gave, or why it gave none."""
     topic = Workspace(spark, "publish").topic()
-    publication = publish_files(_files(spark, data_dir), ["file_id"], topic, max_records=None)
+    publication = publish_files(_files(spark, data_dir), ["file_id"], topic)
     return publication.files.select("file_id", "status", "messages_sent")
 
 
+def publish_despite_refusals(
+    spark: SparkSession, data_dir: str, max_message_bytes: int = 512
+) -> DataFrame:
+    """Publish to a destination that limits the size of messages; the sent and the refused ones."""
+    workspace = Workspace(spark, "publish")
+    topic, accounts = workspace.topic(max_message_bytes), workspace.accounts()
+    publication = publish_files(_files(spark, data_dir), ["file_id"], topic, accounts=accounts)
+    sent = {"size_bytes": message_bytes(), "status": F.lit("sent")}
+    messages = topic.read(_FROM_FILE).withColumns(sent)
+    if publication.messages_refused:
+        refused = accounts.refusals.read().withColumn("status", F.lit("refused"))
+        messages = messages.unionByName(refused, allowMissingColumns=True)
+    return _with_key_text(messages).select(*_FROM_FILE.names, "key_text", *sent, *POSITION)
+
+
+def publisher_sent_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expiry drill: publish in three runs, with all messages gone before the last; the counts."""
+    workspace = Workspace(spark, "counter")
+    topic, counts = workspace.topic(), []
+    waves = in_even_waves(_files(spark, data_dir), "file_id", F.lit(1), waves=3)
+    for run_no, files in enumerate(waves, start=1):
+        if run_no == len(waves):
+            topic.expire()
+        run = {"delivery": Delivery("drill", run_no), "accounts": workspace.accounts()}
+        done = publish_files(files, ["file_id"], topic, **run)
+        total = workspace.accounts().sent_total()
+        counts.append((run_no, done.file_count, done.messages_sent, total, topic.read().count()))
+    workspace.output("metrics").append(exposition.sent_counter(workspace.accounts()))
+    return local_rows(spark, counts, _RUN_COUNTS)
+
+
 def stream_publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the CSV files arrive in a watched folder, with a restart midway; summarise by key."""
     workspace = Workspace(spark, "watch")
     inbox, topic = workspace.path("inbox"), workspace.topic()
     file_id = F.regexp_extract("file_path", r"(-?\d+)\.csv\z", 1).cast("long")
-    for wave in in_waves(_files(spark, data_dir), "file_id"):
+    files, size = _files(spark, data_dir), F.length("file_bytes") + 1
+    # The files of a wave are written side by side, in no order, so each has to fit a micro-batch.
+    waves = 2 + 2 * (files.agg(F.sum(size)).first()[0] or 0) // MICRO_BATCH_BYTES
+    for wave in in_even_waves(files, "file_id", size, waves):
         if write_files(wave.withColumn("file_name", F.format_string("%d.csv", "file_id")), inbox):
-            publisher = FilePublisher(
-                spark, workspace.path("publisher"), topic, origin=["file_id"], max_records=None
-            )
-            arrivals = watch_folder(spark, inbox, **ALL_AT_ONCE)
-            publisher.catch_up(arrivals.withColumn("file_id", file_id))
+            publisher = FilePublisher(spark, workspace.path("publisher"), topic, origin=["file_id"])
+            publisher.catch_up(watch_folder(spark, inbox).withColumn("file_id", file_id))
     return (
         _with_key_text(topic.read(_FROM_FILE))
         .groupBy("key_text")
@@ -115,7 +155,6 @@ def _ingest(spark: SparkSession, data_dir: str, workspace: Workspace) -> Message
         workspace.database,
         topic,
         workspace.output("downloads"),
-        max_records=None,
     )
     return topic
 

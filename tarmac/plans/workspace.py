@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tarmac.airports import AIRPORTS
 from tarmac.jobs.setup import SparkDatabase, SqlDatabase, set_up_table
 from tarmac.session import new_folder
+from tarmac.sinks.accounts import Accounts
 from tarmac.sinks.jdbc_table import embedded_database
 from tarmac.sinks.keyed_table import KeyedTable
 from tarmac.sinks.messages import MessageFolder
@@ -35,8 +36,11 @@ class Workspace:
     def output(self, name: str) -> PartFolder:
         return PartFolder(self.spark, self.path(name))
 
-    def topic(self) -> MessageFolder:
-        return MessageFolder(self.spark, self.path("topic"))
+    def topic(self, max_message_bytes: int | None = None) -> MessageFolder:
+        return MessageFolder(self.spark, self.path("topic"), max_message_bytes=max_message_bytes)
+
+    def accounts(self) -> Accounts:
+        return Accounts(self.spark, self.path("accounts"))
 
     def empty_table(self, spec: RecordSpec = AIRPORTS) -> ParquetTable:
         return ParquetTable(self.spark, self.path("table"), spec.schema, spec.key)

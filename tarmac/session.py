@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LARGE_ROWS_PER_GROUP = 256
 
 
 def session_builder(app_name: str = "tarmac") -> SparkSession.Builder:
@@ -64,19 +70,40 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, str]:
     return files, files.makeQualified(location).toString()
 
 
+def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows as one partition. Unlike a list, an Arrow table needs no Python task to read."""
+    values = pa.array(map(tuple, rows), pa.struct(to_arrow_schema(schema)))
+    table = pa.Table.from_batches([pa.RecordBatch.from_struct_array(values)])
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the several writes of one block. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame) -> DataFrame:
+def materialize_measured(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Like `materialize`, but as a compressed Parquet table, whose true size Spark then knows.
 
     A checkpoint keeps the estimate of the plan behind it. Every join multiplies estimates, so in a
     loop they double their digits with each pass, until planning takes longer than the work.
+
+    Args:
+        large_rows: Whether the usual batch of thousands of rows would be too much to read at once.
     """
-    return LoopState(rows).rows
+    options = {"parquet.block.row.count.limit": LARGE_ROWS_PER_GROUP} if large_rows else {}
+    return _stored(rows, new_folder(rows.sparkSession, "rows"), **options)
 
 
 class LoopState:
@@ -94,5 +121,9 @@ class LoopState:
 
     def _store(self, rows: DataFrame) -> None:
         folder = new_folder(rows.sparkSession, "rows")
-        rows.write.parquet(folder, compression="zstd")
-        self._folder, self.rows = folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        self._folder, self.rows = folder, _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    rows.write.options(compression="zstd", **options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

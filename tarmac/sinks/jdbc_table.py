@@ -12,10 +12,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError, Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,14 +31,16 @@ _SQL_TYPES = {
     T.FloatType(): "REAL",
     T.DoubleType(): "DOUBLE PRECISION",
 }
-_UNLIMITED_WIDTH = 16_000
+_LOT = "_lot"
 
 
 class JdbcTable:
     """A table with the spec's columns and its key as primary key.
 
     A second table, `<name>_positions`, remembers the position that each key has reached. NaN and
-    infinite numbers are stored as null, because not every database can hold them.
+    infinite numbers are stored as null, because not every database can hold them. Text is never
+    cut: a field without a width has the database's unbounded type, and a text that exceeds its
+    column fails the write.
 
     Args:
         name: The table's name, optionally with its schema.
@@ -62,28 +65,35 @@ class JdbcTable:
         self.connections = connections
         self._positions = f"{name}_positions"
         self._key = _quoted([spec.key])
-        self._types = {field.name: _sql_type(field.data_type, field.width) for field in spec.fields}
-        self._types.update({column.name: _sql_type(column.dataType) for column in POSITION_SCHEMA})
+        self._schema = T.StructType([*spec.schema, *POSITION_SCHEMA])
+        # Limits count code points, but some databases count UTF-16 units, up to two for each.
+        self._widths = {field.name: 2 * field.width for field in spec.fields if field.width}
 
     def create_if_absent(self) -> JdbcTable:
         """Create the table and its positions table, unless they exist. Stored rows are kept."""
         tables = {self.name: self.spec.columns, self._positions: [self.spec.key, *POSITION]}
         for table, columns in tables.items():
             if not self._exists(table):
-                self._commit(f"CREATE TABLE {table} ({self._declared(columns)})")
+                declared = self._declared(columns)
+                self._commit(f"CREATE TABLE {table} ({declared}, PRIMARY KEY ({self._key}))")
         return self
 
     def read(self) -> DataFrame:
         """The current rows, fetched in parallel by ranges of the key if that is an integer."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        if self.spec.key_field.kind.is_integer:
-            extremes = f"(SELECT MIN({self._key}) AS lo, MAX({self._key}) AS hi FROM {self.name}) e"
-            low, high = reader.load(dbtable=extremes).first()
-            if low is not None:
-                ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-                reader = reader.options(partitionColumn=self.spec.key, **ranges)
-        rows = reader.load(dbtable=self.name, fetchsize="10000")
-        return rows.select(*(rows[field.name].cast(field.data_type) for field in self.spec.fields))
+        return self._fetch(self.name, self.spec.columns)
+
+    def read_with_order(self) -> DataFrame:
+        positions = self._fetch(self._positions, [self.spec.key, *POSITION])
+        return self.read().join(positions, self.spec.key, "left").select(*self._schema.names)
+
+    def count_by(self, column: str, name: str) -> DataFrame:
+        """The database counts, in one statement, and only the counts leave it."""
+        value, data_type = _quoted([column]), self._schema[column].dataType
+        # Some databases pad texts with spaces to compare them. Their lengths tell those apart.
+        groups = f"{value}, LENGTH({value})" if data_type == T.StringType() else value
+        query = f"(SELECT {value}, COUNT(*) AS n FROM {self.name} GROUP BY {groups}) counts"
+        counts = self._reader().load(dbtable=query).toDF(column, name)
+        return counts.select(counts[column].cast(data_type), counts[name].cast("long"))
 
     def replace(self, rows: DataFrame) -> None:
         emptying = [f"DELETE FROM {self.name}", f"DELETE FROM {self._positions}"]
@@ -95,28 +105,45 @@ class JdbcTable:
     def upsert_newer(self, rows: DataFrame) -> None:
         self._write(rows, with_positions=True)
 
+    def _reader(self) -> DataFrameReader:
+        options = {"url": self.url, "fetchsize": "10000", **self.properties}
+        return self.spark.read.format("jdbc").options(**options)
+
+    def _fetch(self, table: str, columns: Sequence[str]) -> DataFrame:
+        reader = self._reader()
+        if self.spec.key_field.kind.is_integer:
+            extremes = f"(SELECT MIN({self._key}) AS lo, MAX({self._key}) AS hi FROM {table}) e"
+            low, high = reader.load(dbtable=extremes).first()
+            if low is not None:
+                ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+                reader = reader.options(partitionColumn=self.spec.key, **ranges)
+        rows = reader.load(dbtable=table)
+        return rows.select(*(rows[name].cast(self._schema[name].dataType) for name in columns))
+
     def _write(self, rows: DataFrame, with_positions: bool, first: Sequence[str] = ()) -> None:
         columns = [*self.spec.columns, *(POSITION if with_positions else ())]
         with self._staged(rows.select(*columns)) as staged:
-            batch = f"{staged}_batch"
-            typed = ", ".join(f'CAST(s."{name}" AS {self._types[name]})' for name in columns)
-            only_newer = f"WHERE NOT {self._already_reached()}" if with_positions else ""
-            statements = [
-                f"CREATE TABLE {batch} ({self._declared(columns)})",
-                *first,
-                # A task that is run again after an executor was lost stages its rows twice.
-                f"INSERT INTO {batch} SELECT DISTINCT {typed} FROM {staged} s {only_newer}",
-                self._merge(batch, self.name, self.spec.columns),
-            ]
+            statements = list(first)
+            # A task that is run again after an executor was lost stages its rows twice.
+            repeated = f"SELECT {self._key} FROM {staged} GROUP BY {self._key} HAVING COUNT(*) > 1"
+            if self._finds_rows(repeated):
+                statements += [
+                    f"CREATE INDEX {staged.rpartition('.')[2]}_key ON {staged} ({self._key})",
+                    f"DELETE FROM {staged} s WHERE EXISTS (SELECT 1 FROM {staged} o"
+                    f' WHERE o.{self._key} = s.{self._key} AND o."{_LOT}" > s."{_LOT}")',
+                ]
             if with_positions:
-                statements.append(self._merge(batch, self._positions, [self.spec.key, *POSITION]))
-            self._commit(*statements, f"DROP TABLE {batch}")
+                statements.append(f"DELETE FROM {staged} s WHERE {self._already_reached()}")
+                statements.append(self._merge(staged, self._positions, [self.spec.key, *POSITION]))
+            self._commit(*statements, self._merge(staged, self.name, self.spec.columns))
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds `rows`, for the length of the block."""
+        """A new table that holds `rows`, each with a random number, for the block."""
         staged = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        storable = rows.select(*map(_storable, rows.schema))
+        # Spark's own random numbers would be the same in a task that is run again.
+        lot = F.reflect(F.lit("java.lang.Math"), F.lit("random")).cast("double").alias(_LOT)
+        storable = rows.select(*map(_storable, rows.schema), lot)
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         try:
             storable.write.jdbc(self.url, staged, properties=options)
@@ -134,24 +161,44 @@ class JdbcTable:
         )
 
     def _merge(self, source: str, target: str, columns: Sequence[str]) -> str:
-        changes = ", ".join(f'"{name}" = s."{name}"' for name in columns if name != self.spec.key)
+        values = {name: f's."{name}"' for name in columns}
+        for name in values.keys() & self._widths.keys():
+            # A cast cuts silently. One character too many is left, which the column refuses.
+            values[name] = f"CAST({values[name]} AS VARCHAR({self._widths[name] + 1}))"
+        changes = (f'"{name}" = {value}' for name, value in values.items() if name != self.spec.key)
         return (
             f"MERGE INTO {target} t USING {source} s ON t.{self._key} = s.{self._key}"
-            f" WHEN MATCHED THEN UPDATE SET {changes}"
-            f" WHEN NOT MATCHED THEN INSERT ({_quoted(columns)}) VALUES ({_quoted(columns, 's.')})"
+            f" WHEN MATCHED THEN UPDATE SET {', '.join(changes)} WHEN NOT MATCHED"
+            f" THEN INSERT ({_quoted(columns)}) VALUES ({', '.join(values.values())})"
         )
 
     def _declared(self, columns: Sequence[str]) -> str:
-        typed = ", ".join(f'"{name}" {self._types[name]}' for name in columns)
-        return f"{typed}, PRIMARY KEY ({self._key})"
+        def sql_type(name: str) -> str:
+            if self._schema[name].dataType != T.StringType():
+                return _SQL_TYPES[self._schema[name].dataType]
+            width = self._widths.get(name)
+            return f"VARCHAR({width})" if width else self._unbounded_text
+
+        return ", ".join(f'"{name}" {sql_type(name)}' for name in columns)
+
+    @cached_property
+    def _unbounded_text(self) -> str:
+        sql = self.spark._jvm.org.apache.spark.sql
+        dialect, utilities = sql.jdbc.JdbcDialects.get(self.url), sql.execution.datasources.jdbc
+        jdbc_type = utilities.JdbcUtils.getJdbcType(sql.types.DataTypes.StringType, dialect)
+        return jdbc_type.databaseTypeDefinition()
 
     def _exists(self, table: str) -> bool:
         try:
-            self._commit(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            self._finds_rows(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError:
             return False
         return True
 
+    def _finds_rows(self, query: str) -> bool:
+        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            return connection.createStatement().executeQuery(query).next()
+
     def _commit(self, *statements: str) -> None:
         with _transaction(self.spark, self.url, self.properties) as execute:
             for statement in statements:
@@ -227,13 +274,6 @@ def _storable(column: T.StructField) -> Column:
     return value.alias(column.name)
 
 
-def _sql_type(data_type: T.DataType, width: int | None = None) -> str:
-    if data_type == T.StringType():
-        # Limits count code points, but some databases count UTF-16 units, up to two for each.
-        return f"VARCHAR({2 * (width or _UNLIMITED_WIDTH)})"
-    return _SQL_TYPES[data_type]
-
-
 def _quoted(names: Sequence[str], prefix: str = "") -> str:
     return ", ".join(f'{prefix}"{name}"' for name in names)
 

@@ -11,6 +11,12 @@ class KeyedTable(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
+    def read_with_order(self) -> DataFrame:
+        """The current rows with the positions that they have reached, null if no stream set any."""
+
+    def count_by(self, column: str, name: str) -> DataFrame:
+        """The number of rows, as `name`, for each exact value of a column, null included."""
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may carry the positions that they came from."""
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.schemas import MESSAGES
-from tarmac.sinks.parts import PartFolder
-from tarmac.sources.streams import stream_parquet
+from tarmac.sinks.parts import Part, PartFolder
+from tarmac.sources.streams import AnnouncedStream, Stream, file_stream
 
 DEFAULT_TOPIC = "airport_updates"
 DEFAULT_PARTITIONS = 12
 MICRO_BATCH_MESSAGES = 200_000_000
+MICRO_BATCH_SENDS = 20
+# Kafka's own default limit is a little above this, and also counts a few bytes of framing.
+KAFKA_MESSAGE_BYTES = 1_000_000
+
+_SENT_MARKER = ".sent"
+_EXPIRED = "expired"
 
 
 class Delivery(NamedTuple):
@@ -25,11 +33,28 @@ class Delivery(NamedTuple):
     sender: str
     number: int
 
+    @property
+    def label(self) -> str:
+        return f"{self.sender}.{self.number}"
+
+    def is_in(self, parts: PartFolder) -> bool:
+        """Whether a part has the label of this delivery, or of a later one by its sender."""
+        for part in parts.newest_first():
+            sender, _, number = part.label.rpartition(".")
+            if sender == self.sender:
+                return self.number <= int(number)
+        return False
+
 
 class MessageLog(Protocol):
-    """A partitioned log. Messages are read from it with the columns of `schemas.MESSAGES`."""
+    """A partitioned log. Messages are read from it with the columns of `schemas.MESSAGES`.
+
+    Attributes:
+        max_message_bytes: The most that a key and its value may take together; None for any size.
+    """
 
     partitions: int
+    max_message_bytes: int | None
 
     def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Append `msg_key` and `msg_value` to each `msg_partition`, in the order of `sequence`.
@@ -41,15 +66,16 @@ class MessageLog(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self) -> Stream:
         """The messages as a stream from the earliest offset. Missing offsets are passed over."""
 
 
 class MessageFolder:
     """A message log in a folder, for use without a broker.
 
-    A send is all or nothing. Further columns, such as the file that a message came from, are kept
-    beside it. Offsets count the messages of the whole folder, so that no task has to number a
+    A send is all or nothing, for streams too: they follow the markers of complete sends, and so
+    take whole sends in their order. Further columns, such as the file that a message came from, are
+    kept beside it. Offsets count the messages of the whole folder, so that no task has to number a
     partition alone: those of one partition rise, but aren't consecutive.
     """
 
@@ -59,48 +85,70 @@ class MessageFolder:
         path: str,
         topic: str = DEFAULT_TOPIC,
         partitions: int = DEFAULT_PARTITIONS,
+        max_message_bytes: int | None = None,
     ) -> None:
         self.spark = spark
         self.topic = topic
         self.partitions = partitions
-        self._parts = PartFolder(spark, path)
+        self.max_message_bytes = max_message_bytes
+        self._parts = PartFolder(spark, path, _SENT_MARKER)
 
     def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        if delivery and self._has(delivery):
+        if delivery and delivery.is_in(self._parts):
             return
-        number = self._parts.next_number()
         stamps = {
-            "msg_offset": F.col("sequence") + self._first_free_offset(number),
+            "msg_offset": F.col("sequence") + self._first_free_offset(),
             "topic": F.lit(self.topic),
             "msg_time": F.current_timestamp(),
         }
-        label = f"{delivery.sender}.{delivery.number}" if delivery else "part"
-        self._parts.write(messages.withColumns(stamps).drop("sequence"), number, label)
+        stamped = messages.withColumns(stamps).drop("sequence")
+        self._append(stamped, delivery.label if delivery else "part")
 
     def mirror(self, messages: DataFrame) -> None:
         """Append messages of another log as they are, with the positions that they have there."""
-        self._parts.append(messages.select(*MESSAGES.names))
+        self._append(messages.select(*MESSAGES.names), "part")
 
-    def read(self, further_columns: StructType | None = None) -> DataFrame:
-        return self._parts.read(schema=StructType([*MESSAGES, *(further_columns or ())]))
+    def expire(self) -> None:
+        """End the retention of all messages so far. Later offsets go on from theirs.
 
-    def stream(self, **options: str) -> DataFrame:
-        return stream_parquet(self.spark, f"{self._parts.path}/*/*", MESSAGES, **options)
+        No reader gets them any more. Their files are deleted only if this object wrote them.
+        """
+        label = f"{_EXPIRED}.{self._first_free_offset()}"
+        self._append(self._parts.read([], MESSAGES), label)
+        self._parts.discard_written(keep=1, label=label)
 
-    def _has(self, delivery: Delivery) -> bool:
+    def read(self, further_columns: StructType | None = None) -> DataFrame:
+        return self._parts.read(self._retained(), StructType([*MESSAGES, *(further_columns or ())]))
+
+    def stream(self, sends_per_batch: int = MICRO_BATCH_SENDS) -> AnnouncedStream:
+        def messages_of(markers: DataFrame) -> DataFrame:
+            numbers = {int(number) for (number,) in markers.collect()}
+            first = min(numbers, default=0)
+            recent = takewhile(lambda part: part.number >= first, self._retained())
+            sends = PartFolder(markers.sparkSession, self._parts.path)
+            return sends.read([part for part in recent if part.number in numbers], MESSAGES)
+
+        reader = file_stream(self.spark, maxFilesPerTrigger=str(sends_per_batch))
+        return AnnouncedStream(reader.text(f"{self._parts.path}/*/*{_SENT_MARKER}"), messages_of)
+
+    def _retained(self) -> Iterator[Part]:
+        parts = self._parts.newest_first()
+        return takewhile(lambda part: not part.label.startswith(_EXPIRED), parts)
+
+    def _append(self, messages: DataFrame, label: str) -> None:
+        # A stream takes markers in the order of their times, and some stores count whole seconds.
+        if (last := self._parts.newest()) and (marked := self._parts.marked_at(last)).is_integer():
+            time.sleep(min(max(marked + 1 - time.time(), 0), 1))
+        self._parts.append(messages, label)
+
+    def _first_free_offset(self) -> int:
         for part in self._parts.newest_first():
-            sender, _, number = part.label.rpartition(".")
-            if sender == delivery.sender:
-                return delivery.number <= int(number)
-        return False
-
-    def _first_free_offset(self, number: int) -> int:
-        # A stream may have seen files of a send that failed at the last moment, so those count.
-        latest = self._parts.attempts(number - 1) + self._parts.attempts(number)
-        if not latest:
-            return 0
-        highest = self._parts.read(latest, MESSAGES).agg(F.max("msg_offset")).first()[0]
-        return 0 if highest is None else highest + 1
+            if part.label.startswith(_EXPIRED):
+                return int(part.label.rpartition(".")[2])
+            (highest,) = self._parts.read([part], MESSAGES).agg(F.max("msg_offset")).first()
+            if highest is not None:
+                return highest + 1
+        return 0
 
 
 @dataclass(frozen=True)
@@ -120,6 +168,7 @@ class KafkaTopic:
     servers: str
     topic: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
+    max_message_bytes: int = KAFKA_MESSAGE_BYTES
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
 

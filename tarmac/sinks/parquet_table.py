@@ -1,4 +1,4 @@
-"""A keyed table on plain Parquet, optionally with a name in Spark's catalog."""
+"""A keyed table as plain Parquet folders, and a view over them."""
 
 from __future__ import annotations
 
@@ -9,35 +9,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.operators import merge
+from tarmac.operators.counting import count_by
 from tarmac.schemas import POSITION_SCHEMA
-from tarmac.sinks.parts import READER_GRACE_SECONDS, Part, PartFolder
+from tarmac.sinks.parts import Part, PartFolder
 
-# Pending updates are compacted once reading them costs this share of reading the table. Opening
-# one more part counts as so many bytes.
-COMPACTION_SHARE = 0.25
-PART_OVERHEAD_BYTES = 16 * 2**20
+WHOLE, UPDATES = "whole", "updates"
+FOLDER_PROPERTY = "tarmac.folder"
+# Replaced parts stay for this many further whole ones, for readers that are still under way.
+KEPT_GENERATIONS = 3
 
 
 class ParquetTable:
-    """The newest complete version in `folder`, plus the stream updates pending on top of it.
+    """The newest whole copy of the table in `folder`, merged with the updates written since.
 
-    A batch load writes a new version. A micro-batch only appends its updates, so that its cost
-    follows its own size and not the table's; `read` merges them in, and they are compacted into a
-    new version when they have grown to a share of the table.
-
-    The files hold the `order` columns besides the declared ones. They remember the position that
-    each key has reached, which keeps late and replayed updates from undoing newer ones.
+    A batch load writes a whole copy. A micro-batch only appends its updates, so that its cost
+    follows its own size and not the table's. The files hold the `order` columns besides the
+    declared ones, which keeps late and replayed updates from undoing newer ones.
 
     Args:
         schema: The declared columns.
         key: The column or columns that identify a row.
         order: The columns that `upsert_newer` compares.
-        name: A catalog name to keep pointed at the newest version. Readers who go by that name
-            see pending updates once they are compacted.
-        starts_as: A Parquet path whose rows the table holds until its first version is written.
-            It is only ever read.
-        compact_after: The fewest pending micro-batches that are worth compacting.
-        grace_seconds: How long this object keeps the files that it wrote and then superseded.
+        name: The name of a view in Spark's catalog that always shows the current rows.
+        starts_as: A Parquet path whose rows the table holds until a whole copy is written. It is
+            only ever read.
+        compact_every: After so many micro-batches, `compact` is called.
     """
 
     def __init__(
@@ -50,8 +46,7 @@ class ParquetTable:
         order: StructType = POSITION_SCHEMA,
         name: str | None = None,
         starts_as: str | None = None,
-        compact_after: int = 10,
-        grace_seconds: float = READER_GRACE_SECONDS,
+        compact_every: int = 30,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -60,117 +55,91 @@ class ParquetTable:
         self.order = order.names
         self.name = name
         self.starts_as = starts_as
-        self.compact_after = compact_after
-        self.grace_seconds = grace_seconds
+        self.compact_every = compact_every
         self._file_schema = StructType([*schema, *order])
-        self._versions = PartFolder(spark, f"{folder}/versions")
-        self._pending: dict[int, PartFolder] = {}
+        self._parts = PartFolder(spark, folder)
 
     def create_if_absent(self) -> ParquetTable:
         """Make sure that the table exists, on disk and in the catalog. Stored rows are kept."""
-        location = self._catalog_location()
-        if location is not None and not location.startswith(f"{self._versions.path}/"):
-            raise ValueError(f"{self.name} exists and isn't stored under {self.folder}")
-        version = self._versions.newest()
-        if version is None:
-            self.compact()
+        if self.name and self.spark.catalog.tableExists(self.name):
+            properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.name]).collect()
+            if dict(properties).get(FOLDER_PROPERTY) != self._folder_mark():
+                raise ValueError(f"{self.name} exists and isn't stored under {self.folder}")
+        if self._current_parts()[0] is None:
+            self.replace(self._rows())
         else:
-            self._point_name_at(version)
+            self._define_view()
         return self
 
     def read(self) -> DataFrame:
         return self.read_with_order().select(*self.schema.names)
 
     def read_with_order(self) -> DataFrame:
-        """The current rows with their order columns, which are null if no stream set them."""
-        version = self._versions.newest()
-        if version is None and self.name:
+        if self.name and self._parts.newest() is None:
             raise FileNotFoundError(f"{self.name} hasn't been set up in {self.folder}")
-        return self._rows(version)
+        return self._rows()
+
+    def count_by(self, column: str, name: str) -> DataFrame:
+        return count_by(self.read(), column, name=name)
 
     def replace(self, rows: DataFrame) -> None:
         unknown_order = {name: F.lit(None) for name in self.order if name not in rows.columns}
-        self._write_after(self._versions.newest(), rows.withColumns(unknown_order))
+        self._parts.append(rows.withColumns(unknown_order).to(self._file_schema), WHOLE)
+        self._define_view()
+        self._parts.discard_written(keep=KEPT_GENERATIONS + 1, label=WHOLE)
 
     def upsert(self, rows: DataFrame) -> None:
-        version = self._versions.newest()
-        updates = rows.select(*self.schema.names)
-        self._write_after(version, merge.upsert(self._rows(version), updates, self.key))
+        self.replace(merge.upsert(self._rows(), rows.select(*self.schema.names), self.key))
 
     def upsert_newer(self, rows: DataFrame) -> None:
-        version = self._versions.newest()
-        updates = rows.to(self._file_schema)
-        if self._compaction_is_due(version):
-            self._write_after(version, self._rows(version, updates))
-        else:
-            self._pending_on(version).append(updates)
+        self._parts.append(rows.to(self._file_schema), UPDATES)
+        self._define_view()
+        if len(self._current_parts()[1]) >= self.compact_every:
+            self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as a new version, which leaves no update pending."""
-        version = self._versions.newest()
-        if version is None or self._pending_on(version).newest():
-            self._write_after(version, self._rows(version))
-
-    def _rows(self, version: Part | None, incoming: DataFrame | None = None) -> DataFrame:
-        """A version merged with its pending updates, and with `incoming` ones if given."""
-        pending = self._pending_on(version)
-        parts = pending.parts()
-        updates = pending.read(parts, self._file_schema)
-        batches = len(parts)
-        if incoming is not None:
-            updates, batches = updates.unionByName(incoming), batches + 1
-        if batches > 1:
-            updates = merge.latest_per_key(updates, self.key, self.order)
-
-        path = version.path if version else self.starts_as
-        if path is None:
-            return updates
-        stored = self.spark.read.schema(self._file_schema).parquet(path)
-        return merge.upsert_newer(stored, updates, self.key, self.order) if batches else stored
-
-    def _compaction_is_due(self, version: Part | None) -> bool:
-        pending = self._pending_on(version)
-        earlier = pending.next_number()
-        if earlier + 1 < self.compact_after:
-            return False
-        cost = (earlier + 1) * PART_OVERHEAD_BYTES + (pending.size_bytes() if earlier else 0)
-        return version is None or cost >= COMPACTION_SHARE * self._versions.size_bytes(version)
-
-    def _pending_on(self, version: Part | None) -> PartFolder:
-        number = _number(version)
-        if number not in self._pending:
-            self._pending[number] = PartFolder(self.spark, f"{self.folder}/pending/{number:010d}")
-        return self._pending[number]
-
-    def _write_after(self, previous: Part | None, rows: DataFrame) -> None:
-        version = self._versions.write(rows.to(self._file_schema), _number(previous) + 1)
-        self._point_name_at(version)
-        needed = self._versions.discard_superseded(self.grace_seconds)
-        for number in [number for number in list(self._pending) if number < needed]:
-            self._pending.pop(number).discard_written()
-
-    def _point_name_at(self, version: Part) -> None:
+        """Write the current rows as a whole copy, which readers needn't merge. No row changes."""
+        if self._current_parts()[1]:
+            self.replace(self._rows())
+
+    def _current_parts(self) -> tuple[Part | None, list[Part]]:
+        updates = []
+        for part in self._parts.newest_first():
+            if part.label == WHOLE:
+                return part, updates
+            updates.append(part)
+        return None, updates
+
+    def _rows(self) -> DataFrame:
+        whole, updates = self._current_parts()
+        path = whole.path if whole else self.starts_as
+        reader = self.spark.read.schema(self._file_schema)
+        stored = reader.parquet(path) if path else self._parts.read([], self._file_schema)
+        if not updates:
+            return stored
+        query = self._merge("{stored}", "{updates}", len(updates))
+        written = self._parts.read(updates, self._file_schema)
+        return self.spark.sql(query, stored=stored, updates=written)
+
+    def _define_view(self) -> None:
         if self.name is None:
             return
-        location = self._catalog_location()
-        arguments = {"name": self.name, "location": version.path}
-        if location is None:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-                "USING parquet LOCATION :location",
-                arguments,
-            )
-        elif location != version.path:
-            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _catalog_location(self) -> str | None:
-        """Where the catalog has the table's files; None if it doesn't know the table."""
-        if self.name is None or not self.spark.catalog.tableExists(self.name):
-            return None
-        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()
-        return {row.col_name: row.data_type for row in details}.get("Location", "/")
-
-
-def _number(version: Part | None) -> int:
-    return version.number if version else 0
+        whole, updates = self._current_parts()
+        rows = self._parts.sql_source([whole])
+        if updates:
+            rows = f"({self._merge(rows, self._parts.sql_source(updates), len(updates))})"
+        name = ".".join(map(merge.quoted, self.name.split(".")))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} "
+            f"TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{self._folder_mark()}') "
+            f"AS SELECT {merge.quoted(*self.schema.names)} FROM {rows}"
+        )
+
+    def _merge(self, stored: str, updates: str, batches: int) -> str:
+        columns = self._file_schema.names
+        if batches > 1:
+            updates = f"({merge.latest_per_key_sql(updates, columns, self.key, self.order)})"
+        return merge.upsert_newer_sql(stored, updates, self.key, self.order)
+
+    def _folder_mark(self) -> str:
+        return self._parts.path.encode().hex()

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
-import time
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarmac.operators.merge import quoted
 from tarmac.session import resolve
 
-COMPLETE_MARKER = "_SUCCESS"
-# How long a replaced part stays, for readers that are still under way.
-READER_GRACE_SECONDS = 3600
+# What follows a part's path in that of its marker.
+COMPLETE_MARKER = "/_SUCCESS"
 
 
 class Part(NamedTuple):
@@ -42,13 +41,17 @@ class PartFolder:
     leaves nothing that a reader would see, on object stores too. Read the newest part to have a
     snapshot that is replaced as a whole, or all parts to have a log. A stream numbers its parts
     by micro-batch, which makes a replay harmless. A folder has one writer at a time.
+
+    Args:
+        marker: Where a part's marker lies. It is a file that holds the part's number.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, marker: str = COMPLETE_MARKER) -> None:
         self.spark = spark
+        self._marker = marker
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files, self.path = resolve(spark, str(path))
-        self._written: dict[Part, float] = {}
+        self._written: list[Part] = []
         self._written_schema: StructType | None = None
 
     def parts(self) -> list[Part]:
@@ -67,17 +70,13 @@ class PartFolder:
         """Part `number`, if it is complete."""
         return next(self._complete_in(self._folder(number)), None)
 
-    def attempts(self, number: int) -> list[Part]:
-        """Every attempt at part `number`, complete or not."""
-        return [Part.at(path) for path in self._find_backwards(f"{self._folder(number)}/*")]
-
     def next_number(self) -> int:
         newest = self.newest()
         return newest.number + 1 if newest else 0
 
-    def append(self, rows: DataFrame) -> Part:
+    def append(self, rows: DataFrame, label: str = "part") -> Part:
         """Write `rows` as the next part."""
-        return self.write(rows, self.next_number())
+        return self.write(rows, self.next_number(), label)
 
     def write_once(self, rows: DataFrame, number: int) -> Part:
         """Write `rows` as part `number`, unless that part is already complete."""
@@ -90,8 +89,8 @@ class PartFolder:
         unmarked.parquet(part.path)
         if set(self._complete_in(self._folder(number))) - {part}:
             raise ConcurrentWriteError(f"part {number} of {self.path} was written by someone else")
-        self._files.create(self._hadoop_path(f"{part.path}/{COMPLETE_MARKER}")).close()
-        self._written[part] = time.monotonic()
+        self._mark(part)
+        self._written.append(part)
         self._written_schema = rows.schema
         return part
 
@@ -111,34 +110,39 @@ class PartFolder:
     def read_newest(self) -> DataFrame:
         return self.read(filter(None, [self.newest()]))
 
-    def size_bytes(self, part: Part | None = None) -> int:
-        """The size of one part, or of the whole folder."""
-        path = self._hadoop_path(part.path if part else self.path)
-        return self._files.getContentSummary(path).getLength()
-
-    def discard_superseded(self, grace_seconds: float = READER_GRACE_SECONDS) -> int:
-        """Discard what was replaced that long ago, and return the first number still needed."""
-        long_ago = time.monotonic() - grace_seconds
-        needed = max((p.number for p, at in self._written.items() if at <= long_ago), default=0)
-        self.discard_written(before=needed)
-        return needed
-
-    def discard_written(self, before: float = math.inf) -> None:
-        """Delete the parts with lower numbers, but only those that this object wrote itself."""
-        for part in [part for part in self._written if part.number < before]:
-            attempt = self._hadoop_path(part.path)
-            self._files.delete(self._hadoop_path(attempt, COMPLETE_MARKER), False)
-            self._files.delete(attempt, True)
-            if not self.attempts(part.number):
+    def sql_source(self, parts: Iterable[Part]) -> str:
+        """The given parts as they are named after FROM in Spark SQL."""
+        choices = ",".join(part.path.removeprefix(f"{self.path}/") for part in parts)
+        return quoted(f"{self.path}/{{{choices}}}", prefix="parquet.")
+
+    def marked_at(self, part: Part) -> float:
+        """When the store says that the part was completed, in seconds since 1970."""
+        marker = self._files.getFileStatus(self._hadoop_path(part.path + self._marker))
+        return marker.getModificationTime() / 1000
+
+    def discard_written(self, keep: int, label: str = "part") -> None:
+        """Delete what this object wrote itself before the last `keep` of its parts with `label`."""
+        kept = [part for part in self._written if part.label == label][-keep:]
+        while len(kept) == keep and self._written[0] != kept[0]:
+            part = self._written.pop(0)
+            self._files.delete(self._hadoop_path(part.path + self._marker), False)
+            self._files.delete(attempt := self._hadoop_path(part.path), True)
+            if not len(self._files.listStatus(attempt.getParent())):
                 self._files.delete(attempt.getParent(), False)
-            del self._written[part]
+
+    def _mark(self, part: Part) -> None:
+        draft = self._hadoop_path(f"{part.path}/.marker")
+        with closing(self._files.create(draft)) as output:
+            output.write(b"%d" % part.number)
+        if not self._files.rename(draft, self._hadoop_path(part.path + self._marker)):
+            raise OSError(f"{part.path} couldn't be marked as complete")
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{number:010d}"
 
     def _complete_in(self, folder: str) -> Iterator[Part]:
-        markers = self._find_backwards(f"{folder}/*/{COMPLETE_MARKER}")
-        return (Part.at(marker.rpartition("/")[0]) for marker in markers)
+        markers = self._find_backwards(f"{folder}/*{self._marker}")
+        return (Part.at(marker.removesuffix(self._marker)) for marker in markers)
 
     def _find_backwards(self, pattern: str) -> Iterator[str]:
         matches = self._files.globStatus(self._hadoop_path(pattern)) or ()

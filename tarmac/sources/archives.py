@@ -11,7 +11,6 @@ A download is judged by its bytes, never by its name, and gets one of four statu
 from __future__ import annotations
 
 import hashlib
-import io
 import lzma
 import re
 import struct
@@ -22,15 +21,19 @@ from functools import partial
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import schema
 from tarmac.session import resolve
 from tarmac.sinks.files import contained_paths, write_file
+from tarmac.sources.folders import open_content
+from tarmac.sources.large_csv import PIECE_BYTES, PIECES, csv_pieces
 from tarmac.tasks import flat_map
 
 # An archive's first entry follows at most one marker of this length.
 MARKER_BYTES = 4
+READ_BYTES = 2**20
 # What zipfile and its codecs raise for bytes that they can't read.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -43,12 +46,13 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
+_CONTENT = ("file_bytes", "file_path")
 
 
 class _Member(NamedTuple):
     name: str
     size: int
-    sha256: str
+    sha256: str | None
     open: Callable[[], BinaryIO]
 
 
@@ -71,66 +75,91 @@ def unpack_to_folder(downloads: DataFrame, id_column: str, folder: str) -> DataF
     )
     _, folder = resolve(downloads.sparkSession, folder)
     write = partial(_write_members, folder)
-    return flat_map(downloads, [id_column], write, [id_column, "file_bytes"], listing)
+    return flat_map(_with_path(downloads), [id_column], write, [id_column, *_CONTENT], listing)
 
 
-def csv_members(downloads: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """The CSV files in the downloads: `origin`, `member_name`, `download_status`, `file_bytes`.
+def csv_members(
+    downloads: DataFrame, origin: Sequence[str], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The CSV files in the downloads: `origin`, `member_name`, `download_status` and `PIECES`.
 
-    A download without any still has one row, with null `file_bytes`, so that it can be reported.
+    A file of over `piece_bytes` leaves its task in several rows, so none is ever held whole. A
+    download without any still has one row, with null `file_bytes`, so that it can be reported.
     """
-    files = schema(
-        member_name=T.StringType(), download_status=T.StringType(), file_bytes=T.BinaryType()
+    files = T.StructType(
+        [*schema(member_name=T.StringType(), download_status=T.StringType()), *PIECES]
     )
-    return flat_map(downloads, origin, _read_csv_members, ["file_bytes"], files)
+    read = partial(_read_csv_members, piece_bytes)
+    return flat_map(_with_path(downloads), origin, read, _CONTENT, files)
 
 
-def _write_members(folder: str, download_id: object, data: bytes) -> Iterator[tuple]:
-    status, members = _inspect(data)
+def _with_path(downloads: DataFrame) -> DataFrame:
+    if "file_path" in downloads.columns:
+        return downloads
+    return downloads.withColumn("file_path", F.lit(None).cast("string"))
+
+
+def _write_members(
+    folder: str, download_id: object, data: bytes | None, path: str | None
+) -> Iterator[tuple]:
+    download = partial(open_content, data, path)
+    status, members = _inspect(download, with_digests=True)
     if not members:
         yield "", status, None, None, None
-    own_folder = _folder_name(str(download_id), data)
+    own_folder = _folder_name(str(download_id), download)
     for member, inside in zip(members, contained_paths([m.name or "download" for m in members])):
         with member.open() as content:
             write_file(folder, f"{own_folder}/{inside}", content)
         yield member.name, status, member.size, member.sha256, f"{own_folder}/{inside}"
 
 
-def _folder_name(download_id: str, data: bytes) -> str:
-    digest = hashlib.sha256(data)
+def _folder_name(download_id: str, open_download: Callable[[], BinaryIO]) -> str:
+    with open_download() as content:
+        digest = hashlib.file_digest(content, "sha256")
     digest.update(download_id.encode())
     readable = re.sub(r"[^A-Za-z0-9]+", "-", download_id.rpartition("/")[2])[:100]
     return f"{readable}-{digest.hexdigest()[:16]}"
 
 
-def _read_csv_members(data: bytes) -> Iterator[tuple]:
-    status, members = _inspect(data)
+def _read_csv_members(piece_bytes: int, data: bytes | None, path: str | None) -> Iterator[tuple]:
+    status, members = _inspect(partial(open_content, data, path), with_digests=False)
     wanted = [m for m in members if status == "plain" or m.name.lower().endswith(".csv")]
     if not wanted:
-        yield "", status, None
+        yield "", status, None, None, None
     for member in wanted:
-        with member.open() as content:
-            yield member.name, status, content.read()
+        if member.size > piece_bytes:
+            for piece in csv_pieces(member.open, piece_bytes):
+                yield member.name, status, *piece
+        else:
+            with member.open() as content:
+                yield member.name, status, None, None, content.read()
 
 
-def _inspect(data: bytes) -> tuple[str, list[_Member]]:
+def _inspect(
+    open_download: Callable[[], BinaryIO], with_digests: bool
+) -> tuple[str, list[_Member]]:
     """A download's status and members. Every member is read through once, to prove it intact."""
-    if not data.startswith(b"PK"):
-        return "plain", [_measure("", partial(io.BytesIO, data))]
+
+    def measure(name: str, open_member: Callable[[], BinaryIO]) -> _Member:
+        size, digest = 0, hashlib.sha256()
+        with open_member() as content:
+            while chunk := content.read(READ_BYTES):
+                size += len(chunk)
+                if with_digests:
+                    digest.update(chunk)
+        return _Member(name, size, digest.hexdigest() if with_digests else None, open_member)
+
+    download = open_download()
+    if download.read(2) != b"PK":
+        return "plain", [measure("", open_download)]
     try:
-        archive = zipfile.ZipFile(io.BytesIO(data))
+        archive = zipfile.ZipFile(download)
         # What is left of an archive that was cut short can pass for one that was stored inside it.
         starts = [archive.start_dir, *(entry.header_offset for entry in archive.infolist())]
         if min(starts) > MARKER_BYTES:
             return "damaged", []
         last_by_name = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-        members = [_measure(name, partial(archive.open, e)) for name, e in last_by_name.items()]
+        members = [measure(name, partial(archive.open, e)) for name, e in last_by_name.items()]
     except _UNREADABLE:
         return "damaged", []
     return "extracted" if members else "empty", members
-
-
-def _measure(name: str, open_content: Callable[[], BinaryIO]) -> _Member:
-    with open_content() as content:
-        digest = hashlib.file_digest(content, "sha256").hexdigest()
-        return _Member(name, content.seek(0, io.SEEK_END), digest, open_content)

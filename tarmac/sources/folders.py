@@ -1,32 +1,46 @@
-"""Folders of whole files, as rows of `fetched_at`, `file_path`, `size_bytes` and `file_bytes`."""
+"""Folders of files, as rows of `fetched_at`, `file_path`, `size_bytes` and `file_bytes`.
 
+A file over `WHOLE_FILE_BYTES` has null `file_bytes`. A task streams it by its path instead.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+from typing import BinaryIO
+
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tarmac.schemas import schema
+from tarmac.session import resolve
 from tarmac.sources.streams import file_stream
+from tarmac.tasks import flat_map, locate
 
 # The columns that identify a folder's files, and order them by arrival.
 FOLDER_ORIGIN = ("fetched_at", "file_path")
+WHOLE_FILE_BYTES = 32 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILES = schema(
+    fetched_at=T.TimestampType(),
+    file_path=T.StringType(),
+    size_bytes=T.LongType(),
+    file_bytes=T.BinaryType(),
+)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under `folder`, except those whose name starts with '.' or '_'.
 
-    Spark's scan passes over files without bytes. They are added from its listing, so that they
-    can be reported, and count as fetched in 1970.
+    Spark's scan passes over files without bytes. A task looks for them, so that they can be
+    reported.
     """
     scanned = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = _as_files(scanned)
-    listed = spark.createDataFrame([(uri,) for uri in scanned.inputFiles()], "uri string")
-    empty = (
-        listed.select(_plain_path(F.col("uri")))
-        .join(files, "file_path", "left_anti")
-        .withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
-        .withColumns({"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")})
-    )
-    return files.unionByName(empty)
+    root = spark.range(0, 1, 1, 1).select(F.lit(resolve(spark, folder)[1]).alias("folder"))
+    return _as_files(scanned).unionByName(flat_map(root, [], _empty_files, ["folder"], _FILES))
 
 
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -35,16 +49,40 @@ def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _as_files(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder))
 
 
+def open_content(data: bytes | None, path: str | None) -> BinaryIO:
+    """Within a task, a file from its `file_bytes`, or if those are null from its `file_path`."""
+    if data is not None or path is None:
+        return io.BytesIO(data)
+    store, inside = locate(path)
+    return io.BufferedReader(store.open_input_file(inside))
+
+
 def _as_files(scanned: DataFrame) -> DataFrame:
-    return scanned.select(
-        F.col("modificationTime").alias("fetched_at"),
-        _plain_path(F.col("_metadata.file_path")),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
+    def described(files: DataFrame, content: Column) -> DataFrame:
+        columns = "modificationTime", "file_path", "length", content
+        return files.select(*columns).toDF(*_FILES.names)
+
+    # The scan applies a filter on the length before it reads a file.
+    is_small = F.col("length") <= WHOLE_FILE_BYTES
+    named = scanned.withColumn("file_path", _plain_path(F.col("_metadata.file_path")))
+    small = described(named.where(is_small), F.coalesce("content", F.lit(b"")))
+    return small.unionByName(described(named.where(~is_small), F.lit(None).cast("binary")))
+
+
+def _empty_files(folder: str) -> Iterator[tuple]:
+    store, inside = locate(folder)
+    if store.get_file_info(inside).type != fs.FileType.Directory:
+        return
+    for entry in store.get_file_info(fs.FileSelector(inside)):
+        if entry.base_name.startswith((".", "_")):
+            continue
+        if entry.type == fs.FileType.Directory:
+            yield from _empty_files(f"{folder}/{entry.base_name}")
+        elif entry.size == 0:
+            yield entry.mtime, f"{folder}/{entry.base_name}", 0, b""
 
 
 def _plain_path(uri: Column) -> Column:
     """The path without escapes, in one spelling of an empty authority. '+' is no escape here."""
     one_slash = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
-    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B")))

@@ -1,128 +1,79 @@
-"""Folders of CSV files of any size. A large file is read in pieces, by many tasks.
+"""Streaming a CSV file of any size into pieces that each fit in one value.
 
-A line break may lie inside a quoted field, so a task can't tell alone where its stretch of a file
-has its first record. It scans the stretch under both assumptions, a window over the file's
-stretches settles which one holds, and the pieces are then read from record to record.
+A line break may lie inside a quoted field, so a file can only be cut by reading it from the start.
+One task does that, holding a piece at a time. Parsing the pieces is then shared among all tasks.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import schema
-from tarmac.session import shuffle_partitions
-from tarmac.sources.folders import FOLDER_ORIGIN, read_folder
-from tarmac.tasks import flat_map, locate
+from tarmac.sources.folders import open_content
+from tarmac.tasks import flat_map
 
-PIECE_BYTES = 32 * 2**20
+PIECE_BYTES = 8 * 2**20
+# A file with a longer record, as one quote left open makes of the rest, is reported as unreadable.
+MAX_RECORD_BYTES = 256 * 2**20
+PIECES = schema(records_before=T.LongType(), record_count=T.LongType(), file_bytes=T.BinaryType())
 
-# A record, in which a group matches only if the text ends inside a quoted field.
-_FIELD = rb'(?:"(?:[^"]++|"")*+(?:"|(\Z)))?[^,\r\n]*+'
-_RECORD = rb"(?=[^\r\n])" + _FIELD + rb"(?:," + _FIELD + rb")*"
+# A quoted field may run to the end of what has been read so far.
+_FIELD = rb'(?:"(?:[^"]++|"")*+(?:"|\Z))?+[^,\r\n]*+'
+_LINE = re.compile(_FIELD + rb"(?:," + _FIELD + rb")*+[\r\n]?+")
 
-_READING = schema(ends_quoted=T.BooleanType(), records=T.LongType(), first_byte=T.LongType())
-_SCAN = schema(is_utf8=T.BooleanType(), if_unquoted=_READING, if_quoted=_READING)
 
+def with_large_files_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A folder's files, where those that are too large to have `file_bytes` become `PIECES`."""
 
-def read_csv_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The folder's files, in the form that `csv_files.cut_into_blocks` takes.
+    def read(path: str) -> Iterator[tuple]:
+        return csv_pieces(partial(open_content, None, path), piece_bytes)
 
-    A file of up to `piece_bytes` is one row, and a larger one a row per piece.
-    """
-    files = read_folder(spark, folder)
-    is_large = F.col("size_bytes") > piece_bytes
-    whole, large = files.where(~is_large).drop("size_bytes"), files.where(is_large)
-    if large.select("file_path").isEmpty():
-        return whole
-
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes))
-    stretches = large.select(*FOLDER_ORIGIN, "size_bytes", F.explode(starts).alias("start"))
-    stretches = _spread(stretches.withColumn("end", F.col("start") + piece_bytes))
-    scanned = flat_map(stretches, stretches.columns, _scan, ["file_path", "start", "end"], _SCAN)
-    pieces = flat_map(
-        _spread(_piece_bounds(_with_right_reading(scanned))),
-        [*FOLDER_ORIGIN, "records_before", "record_count"],
-        _read_piece,
-        ["file_path", "is_utf8", "header_end", "start", "end"],
-        schema(file_bytes=T.BinaryType()),
-    )
-    return whole.unionByName(pieces, allowMissingColumns=True)
-
-
-def _spread(stretches: DataFrame) -> DataFrame:
-    return stretches.repartition(shuffle_partitions(stretches.sparkSession), "file_path", "start")
-
-
-def _with_right_reading(scanned: DataFrame) -> DataFrame:
-    """Add `records` and `first_byte`, from the reading that the stretches before bear out.
-
-    A stretch either ends the same under both readings, which settles the state anew, or it keeps
-    or flips the state that it starts in.
+    is_large, carried = F.isnull("file_bytes"), files.drop("file_bytes").columns
+    pieces = flat_map(files.where(is_large), carried, read, ["file_path"], PIECES)
+    return files.where(~is_large).unionByName(pieces, allowMissingColumns=True)
+
+
+def csv_pieces(open_file: Callable[[], BinaryIO], piece_bytes: int) -> Iterator[tuple]:
+    """The `PIECES` of a file, each its header and some whole records; no bytes if it is unreadable.
+
+    The file is read twice, since nothing may be published of one that turns out not to be UTF-8.
     """
-    in_file = Window.partitionBy("file_path").orderBy("start")
-    since_settled = Window.partitionBy("file_path", "times_settled").orderBy("start")
-    settles = F.expr("if_unquoted.ends_quoted = if_quoted.ends_quoted")
-    reading = F.when(F.lag("ends_quoted").over(in_file), F.col("if_quoted"))
-    return (
-        scanned.withColumn("times_settled", F.count_if(settles).over(in_file))
-        .withColumn("flips", F.count_if("if_unquoted.ends_quoted").over(since_settled))
-        .withColumn("ends_quoted", F.col("flips") % 2 == 1)
-        .withColumn("reading", reading.otherwise(F.col("if_unquoted")))
-        .select(*FOLDER_ORIGIN, "size_bytes", "start", "is_utf8", "reading.*")
-    )
-
-
-def _piece_bounds(stretches: DataFrame) -> DataFrame:
-    """One piece per stretch in which a record starts; one in all for a file without records."""
-    whole_file = Window.partitionBy("file_path")
-    in_file = whole_file.orderBy("start")
-    return (
-        stretches.withColumn("is_utf8", F.every("is_utf8").over(whole_file))
-        .withColumn("records", F.expr("if(is_utf8, records, 0)"))
-        .withColumn("record_count", F.sum("records").over(whole_file))
-        .where("records > 0 OR (record_count = 0 AND start = 0)")
-        .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
-        .withColumn("start", F.coalesce("first_byte", "size_bytes"))
-        .withColumn("header_end", F.min("start").over(whole_file))
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file), "size_bytes"))
-    )
-
-
-def _scan(path: str, start: int, end: int) -> Iterator[tuple]:
-    store, inside = locate(path)
-    with store.open_input_file(inside) as file:
-        begin = _line_start(file, start)
-        data = file.read_at(_line_start(file, end) - begin, begin)
-
-    def reading(text: bytes) -> tuple:
-        """Of the records in `text`, which ends with `data`, the first isn't this stretch's."""
-        records = list(re.finditer(_RECORD, text))
-        first_byte = begin + len(data) - len(text) + records[1].start() if records[1:] else None
-        return records[-1].lastindex is not None, len(records) - 1, first_byte
-
-    # The comma makes the header a record, even if it is empty.
-    unquoted = b",\n" + data if start else b"," + data.removeprefix(codecs.BOM_UTF8)
-    yield data.decode(errors="replace").encode() == data, reading(unquoted), reading(b'"' + data)
-
-
-def _line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first offset from the given one at which a line starts, or else the file's size."""
-    while 0 < offset < file.size():
-        ahead = file.read_at(2**16, offset - 1)
-        if line_break := re.search(rb"[\r\n]", ahead):
-            return offset + line_break.start()
-        offset += len(ahead)
-    return min(offset, file.size())
-
-
-def _read_piece(path: str, is_utf8: bool, header_end: int, start: int, end: int) -> Iterator[tuple]:
-    store, inside = locate(path)
-    with store.open_input_file(inside) as file:
-        yield (file.read_at(header_end, 0) + file.read_at(end - start, start) if is_utf8 else None,)
+    try:
+        count = sum(len(lines) for lines in _line_runs(open_file, piece_bytes)) - 1
+    except (UnicodeDecodeError, OverflowError):
+        yield 0, 0, None
+        return
+    header, before = None, 0
+    for lines in _line_runs(open_file, piece_bytes):
+        if header is None:
+            header, *lines = lines
+        if lines or not count:
+            yield before, count, b"".join([codecs.BOM_UTF8, header, *lines])
+            before += len(lines)
+
+
+def _line_runs(open_file: Callable[[], BinaryIO], piece_bytes: int) -> Iterator[list[bytes]]:
+    """The first line and all records after it, with their line breaks, a few at a time."""
+    validate = codecs.getincrementaldecoder("utf-8")().decode
+    with open_file() as file:
+        validate(rest := file.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8))
+        header_lines, more = 1, True
+        while more:
+            if len(rest) > MAX_RECORD_BYTES:
+                raise OverflowError("a record is too long to be held")
+            more = file.read(max(piece_bytes, len(rest)))
+            validate(more, not more)
+            *lines, _ = _LINE.findall(rest + more)
+            rest = lines.pop() if more else b""
+            records = (line for line in lines[header_lines:] if line not in (b"\n", b"\r"))
+            if run := [*lines[:header_lines], *records] or [b""] * header_lines * (not more):
+                header_lines = 0
+                yield run

@@ -1,13 +1,24 @@
 """File streams, in micro-batches of bounded size."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # The most input that one micro-batch takes, unless a single file is larger.
 MICRO_BATCH_BYTES = 64 * 2**30
-# Options for files that arrive together in no order, and so have to be taken together.
-ALL_AT_ONCE = {"maxFilesPerTrigger": str(2**31 - 1)}
+
+
+class AnnouncedStream(NamedTuple):
+    """A stream of `announcements`, each of which stands for rows that must be taken together."""
+
+    announcements: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
+Stream = DataFrame | AnnouncedStream
 
 
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tarmac import schemas
 from tarmac.airports import AIRPORTS
-from tarmac.operators.feed import ready_to_parse
+from tarmac.operators.skew import on_all_cores
 from tarmac.sources.streams import stream_parquet
 
 
@@ -22,8 +22,8 @@ class Tables:
         return self._read("airport_messages", schemas.MESSAGES)
 
     def messages_to_parse(self) -> DataFrame:
-        """The messages on all cores, for work to which copies make no difference."""
-        return ready_to_parse(self.messages())
+        """The messages on all cores, copies included."""
+        return on_all_cores(self.messages())
 
     def files(self) -> DataFrame:
         return self._read("airport_files", schemas.FILES)

@@ -8,11 +8,13 @@ from tarmac.airports import AIRPORTS
 from tarmac.functions.changes import changed_columns
 from tarmac.operators import feed
 from tarmac.operators.merge import latest_per_key
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.split_window import SplitWindow, lead, running_sum
 from tarmac.schemas import POSITION_SCHEMA, schema
+from tarmac.session import cached
 from tarmac.sinks.parquet_table import ParquetTable
 from tarmac.spec import RecordSpec
-from tarmac.streaming.job import MicroBatchJob, cached
+from tarmac.streaming.job import MicroBatchJob
 
 
 class ChangeFilter(MicroBatchJob):
@@ -42,7 +44,7 @@ class ChangeFilter(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = feed.accepted_updates(feed.ready_to_parse(batch), self.spec)
+        accepted = feed.accepted_updates(on_all_cores(batch), self.spec)
         with cached(feed.without_copies(accepted)) as updates:
             if self._passed.part(batch_id) is None:
                 self._passed.write(self._changes(updates), batch_id)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import schema
+from tarmac.session import cached
 from tarmac.sinks.parquet_table import ParquetTable
-from tarmac.streaming.job import MicroBatchJob, cached
+from tarmac.streaming.job import MicroBatchJob
 
 BY_BATCH = schema(batch_id=T.LongType())
 

@@ -10,8 +10,8 @@ from tarmac.airports import AIRPORTS
 from tarmac.analysis.timings import daily_buckets
 from tarmac.functions.numbers import is_finite
 from tarmac.functions.times import utc_hour
-from tarmac.operators.feed import ready_to_parse
 from tarmac.operators.histograms import bucket_rows
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.validation import validate_messages
 from tarmac.schemas import POSITION, POSITION_SCHEMA, schema
 from tarmac.sinks.parquet_table import ParquetTable
@@ -64,7 +64,7 @@ class HourlyThroughput(RunningTotals):
         self.spec = spec
 
     def select(self, batch: DataFrame) -> DataFrame:
-        return validate_messages(ready_to_parse(batch), self.spec).select(
+        return validate_messages(on_all_cores(batch), self.spec).select(
             *POSITION,
             utc_hour("msg_time").alias("hour_start"),
             F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),

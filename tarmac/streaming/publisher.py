@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.airports import AIRPORTS
-from tarmac.jobs.publish import DEFAULT_MAX_RECORDS, publish_files
+from tarmac.jobs.publish import publish_files
+from tarmac.sinks.accounts import Accounts
 from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.folders import FOLDER_ORIGIN
+from tarmac.sources.large_csv import with_large_files_in_pieces
 from tarmac.spec import RecordSpec
 from tarmac.streaming.job import MicroBatchJob
 
 
 class FilePublisher(MicroBatchJob):
-    """Publishes each file of a stream once, and accounts for it in `folder`/files.
+    """Publishes each file of a stream once, and keeps `Accounts` and a row per file in `folder`.
 
     A message folder recognises a replayed micro-batch and takes it only once. Kafka gets it again,
     in the same order, which changes no consumer's table.
@@ -31,7 +33,7 @@ class FilePublisher(MicroBatchJob):
         destination: MessageLog,
         *,
         origin: Sequence[str] = FOLDER_ORIGIN,
-        max_records: int | None = DEFAULT_MAX_RECORDS,
+        max_records: int | None = None,
         spec: RecordSpec = AIRPORTS,
     ) -> None:
         super().__init__(spark, folder)
@@ -40,16 +42,18 @@ class FilePublisher(MicroBatchJob):
         self.max_records = max_records
         self.spec = spec
         self.files = self._output("files")
+        self.accounts = Accounts(spark, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id is saved with its progress, so it is the same after a restart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         publication = publish_files(
-            batch,
+            with_large_files_in_pieces(batch),
             self.origin,
             self.destination,
             max_records=self.max_records,
             spec=self.spec,
             delivery=Delivery(query_id, batch_id) if query_id else None,
+            accounts=self.accounts,
         )
         self.files.write_once(publication.files, batch_id)

@@ -1,16 +1,17 @@
-"""A quarantine of the stream's rejected messages, from which they can be repaired and resent."""
+"""A quarantine of the stream's rejected messages, from which they can be retried."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarmac.airports import AIRPORTS
-from tarmac.operators.feed import ready_to_parse
+from tarmac.operators.skew import on_all_cores
 from tarmac.operators.validation import ERRORS_TYPE, rejected_rows, validate_messages
-from tarmac.schemas import MESSAGES, POSITION_SCHEMA, schema
+from tarmac.schemas import MESSAGES, POSITION, POSITION_SCHEMA, schema
 from tarmac.spec import RecordSpec
 from tarmac.streaming.first_deliveries import FirstDeliveryJob
 
 QUARANTINED = T.StructType([*MESSAGES, *schema(errors=ERRORS_TYPE)])
+_RETRIED = T.StructType([*POSITION_SCHEMA, *schema(outcome=T.StringType())])
 
 
 class Quarantine(FirstDeliveryJob):
@@ -20,13 +21,20 @@ class Quarantine(FirstDeliveryJob):
         super().__init__(spark, folder, POSITION_SCHEMA)
         self.spec = spec
         self._messages = self._output("quarantine")
+        self._retries = self._output("retries")
 
     def select(self, batch: DataFrame) -> DataFrame:
-        checked = validate_messages(ready_to_parse(batch), self.spec)
+        checked = validate_messages(on_all_cores(batch), self.spec)
         return rejected_rows(checked, MESSAGES.names)
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
         self._messages.write_once(rows, batch_id)
 
     def read(self) -> DataFrame:
-        return self._messages.read(schema=QUARANTINED)
+        """The messages that no retry has recovered."""
+        released = self._retries.read(schema=_RETRIED).where("outcome != 'rejected'")
+        return self._messages.read(schema=QUARANTINED).join(released, list(POSITION), "left_anti")
+
+    def release(self, outcomes: DataFrame) -> DataFrame:
+        """Store a retry's `outcome` by position and return it. All but 'rejected' ones leave."""
+        return self._retries.read([self._retries.append(outcomes)])

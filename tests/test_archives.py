@@ -6,10 +6,11 @@ import pytest
 
 from tarmac.jobs.ingest import unpack
 from tarmac.plans import publishing
+from tarmac.sources import folders
 from tarmac.sources.archives import csv_members
 from tarmac.sources.tables import Tables
 from tests.support import plain
-from tests.support.builders import files, zip_bytes
+from tests.support.builders import csv_bytes, files, record, zip_bytes
 from tests.support.compare import assert_same_rows, rows
 
 
@@ -74,3 +75,18 @@ def test_no_corruption_stops_the_job(spark):
     members = csv_members(files(spark, *corrupted), ["file_id"]).collect()
     assert len(members) == len(corrupted)
     assert {row.file_bytes for row in members} == {None, b"a,b\n" * 50}
+
+
+def test_a_large_download_is_streamed_and_its_members_leave_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 100)
+    records = [record(id=str(number), name="two\nlines") for number in range(2000)]
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "large").write_bytes(zip_bytes(("a.csv", csv_bytes(records))))
+    downloads = folders.read_folder(spark, str(inbox))
+    assert rows(downloads, "file_bytes") == [(None,)]
+
+    pieces = rows(csv_members(downloads, ["file_path"], 5000), "records_before", "file_bytes")
+    assert max(len(piece) for _, piece in pieces) < 5500
+    assert [each for _, piece in pieces for each in plain.csv_records(piece)] == records
+    unpack(downloads, "file_path", str(tmp_path / "out"))
+    assert [path.read_bytes() for path in tmp_path.glob("out/files/*/*")] == [csv_bytes(records)]

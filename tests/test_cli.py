@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from tarmac import schemas
 from tarmac.cli import main
 from tarmac.sinks.jdbc_table import embedded_database
+from tarmac.sinks.messages import MessageFolder
 from tarmac.sinks.parts import PartFolder
+from tarmac.sources import folders
 from tarmac.streaming.monitors import DailyHistograms
 from tests.support.builders import START, csv_bytes, raw_records, record, zip_bytes
 from tests.support.compare import rows
@@ -55,11 +57,12 @@ def test_from_downloads_to_the_chart(spark, tarmac, tmp_path, table_options):
     tarmac("consume", log, "--folder", job, "--snapshot", snapshot, *table_options)
     assert chart() == [("'Northland'", 2), ("'Étoile'", 1)]
     assert tarmac("recover", "--folder", job, *table_options) == ["Recovered:"]
+    page = tarmac("metrics", "--accounts", tmp_path / "report", "--folder", job, *table_options)
     assert {
         'airport_country_count{country="Northland"} 2',
         "db_upsert_time_seconds_count 1",
         "messages_sent_total 4",
-    } <= set(tarmac("metrics", "--log", log, "--folder", job, *table_options))
+    } <= set(page)
 
     raw_records(spark, [record(id=3)]).write.parquet(str(tmp_path / "records"))
     correction = (0, START, json.dumps({"airport_id": 1, "name": "Corrected"}))
@@ -85,11 +88,26 @@ def test_a_table_that_can_t_be_read_leaves_the_snapshot(spark, tarmac, tmp_path,
 def test_publishing_watching_and_following(spark, tarmac, tmp_path):
     inbox = folder_of(tmp_path / "inbox", only=csv_bytes([record(), record(name="")]))
     log = tmp_path / "log"
-    tarmac("publish", inbox, log, "--report", tmp_path / "report", "--max-records", 1)
-    tarmac("watch", inbox, log, "--folder", tmp_path / "watcher", "--max-records", "all")
+    one_run = "--report", tmp_path / "report", "--run-number", 7
+    for _ in range(2):
+        tarmac("publish", inbox, log, *one_run, "--max-records", 1)
+    tarmac("watch", inbox, log, "--folder", tmp_path / "watcher", "--max-message-bytes", 999)
     tarmac("follow", "quarantine", log, "--folder", tmp_path / "follower")
     quarantined = PartFolder(spark, tmp_path / "follower" / "quarantine").read()
     assert rows(quarantined, "msg_offset") == [(2,)]
+    table = "--database", "retried", "--location", tmp_path / "database"
+    shown = tarmac("retry", "--folder", tmp_path / "follower", "--alias", "Title", "Name", *table)
+    assert "|rejected|    1|" in shown
+
+
+def test_no_command_caps_the_records_unless_asked(spark, tarmac, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 1000)
+    inbox, log = folder_of(tmp_path / "in", only=csv_bytes([record()] * 12_000)), tmp_path / "log"
+    table = "--database", "uncapped", "--location", tmp_path / "database"
+    tarmac("ingest", inbox, log, "--report", tmp_path / "ingested", *table)
+    tarmac("publish", inbox, log, "--report", tmp_path / "published")
+    tarmac("watch", inbox, log, "--folder", tmp_path / "watcher")
+    assert MessageFolder(spark, str(log)).read().count() == 3 * 12_000
 
 
 def test_unpacking_a_folder(tarmac, tmp_path):

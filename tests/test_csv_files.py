@@ -8,9 +8,10 @@ import pytest
 from tarmac import AIRPORTS
 from tarmac.jobs.publish import publish_files
 from tarmac.sinks.messages import MessageFolder
+from tarmac.sources import folders, large_csv
 from tarmac.sources.csv_files import block_records, cut_into_blocks, read_raw_records
 from tarmac.sources.folders import read_folder
-from tarmac.sources.large_csv import read_csv_folder
+from tarmac.sources.large_csv import csv_pieces, with_large_files_in_pieces
 from tests.support import plain
 from tests.support.builders import csv_bytes, files, record
 from tests.support.compare import rows
@@ -98,7 +99,10 @@ def test_a_folder_lists_every_file_once_even_without_bytes(spark, tmp_path):
 
 
 @pytest.mark.parametrize("piece_bytes, cap", [(1, None), (17, None), (40, 3), (40, 0)])
-def test_files_read_in_pieces_are_published_as_if_whole(spark, tmp_path, piece_bytes, cap):
+def test_files_read_in_pieces_are_published_as_if_whole(
+    spark, tmp_path, monkeypatch, piece_bytes, cap
+):
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", piece_bytes)
     rng = random.Random(piece_bytes)
     # Stray quotes and a late invalid byte, made up for the test.
     odd = [b'a,b\n5" wide,1"\n"x\n\ny",2\n' * 9, b"a\n" + b"1\n" * 40 + b"\xe9", b"a" + b"\n" * 99]
@@ -107,7 +111,7 @@ def test_files_read_in_pieces_are_published_as_if_whole(spark, tmp_path, piece_b
     for number, data in enumerate(contents):
         (tmp_path / "input" / f"{number:03} é%20.csv").write_bytes(data)
 
-    pieces = read_csv_folder(spark, str(tmp_path / "input"), piece_bytes)
+    pieces = with_large_files_in_pieces(read_folder(spark, str(tmp_path / "input")), piece_bytes)
     topic = MessageFolder(spark, str(tmp_path / "topic"))
     done = publish_files(pieces, ["file_path"], topic, max_records=cap)
 
@@ -118,3 +122,9 @@ def test_files_read_in_pieces_are_published_as_if_whole(spark, tmp_path, piece_b
     reported = rows(done.files, "file_path", "record_count", "status")
     assert [count for _, count, _ in reported] == list(map(len, expected))
     assert [status for *_, status in reported[:3]] == ["sent", "unreadable", "no_rows"]
+
+
+def test_a_record_too_long_to_hold_makes_only_its_file_unreadable(monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 1000)
+    never_closed = b'a\n"' + b"1\n" * 5000
+    assert list(csv_pieces(lambda: io.BytesIO(never_closed), 100)) == [(0, 0, None)]

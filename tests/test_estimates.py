@@ -10,7 +10,7 @@ from tarmac.analysis import exposition, feed_health, timings
 from tarmac.plans import audits, reports
 from tarmac.plans.sql import statement
 from tarmac.sources.tables import Tables
-from tests.support.builders import START, airport, airports
+from tests.support.builders import START
 from tests.support.compare import duckdb_over, rows
 
 
@@ -65,18 +65,21 @@ def test_duration_percentiles(spark, data_dir):
 
 
 def test_the_metrics_page_adds_up(spark, data_dir):
-    lines = [line for *_, line in rows(reports.metrics_page(spark, data_dir))]
+    page = rows(reports.metrics_page(spark, data_dir))
+    lines = [line for *_, line in page]
+    assert len({row[:2] for row in page}) == len(page)
     samples = dict(line.rsplit(" ", 1) for line in lines if not line.startswith("#"))
-    assert len(lines) - len(samples) == 4
+    assert len(lines) - len(samples) == 8
 
     gauge = [int(value) for name, value in samples.items() if name.startswith("airport_country")]
     assert sum(gauge) == Tables(spark, data_dir).lookup().count()
-    assert int(samples["messages_sent_total"]) == len(exactly(data_dir, "distinct_messages", "1"))
+    assert int(samples["messages_sent_total"]) == len(exactly(data_dir, "csv_records", "1"))
 
 
 def test_labels_are_escaped(spark):
-    gauge = exposition.country_gauge(airports(spark, [airport(1, country='a"\\N\n'), airport(2)]))
-    assert [line for *_, line in rows(gauge)] == [
+    counts = spark.createDataFrame([('a"\\N\n', 1), (None, 1)], ["country", "airport_count"])
+    assert [line for *_, line in rows(exposition.country_gauge(counts))] == [
+        "# HELP airport_country_count Airports in the lookup table, by country.",
         "# TYPE airport_country_count gauge",
         'airport_country_count{country="Unknown"} 1',
         r'airport_country_count{country="a\"\\N\n"} 1',
@@ -88,8 +91,8 @@ def test_histogram_lines(spark):
     readings = [(n, 0, n, name, START, 1, seconds) for n, seconds in enumerate([0.005, 1.0, 12.0])]
     page = exposition.duration_histograms(spark.createDataFrame(readings, schemas.TIMINGS))
     lines = [line for *_, line in rows(page)]
-    assert lines[:2] == [f"# TYPE {name} histogram", f'{name}_bucket{{le="0.005"}} 1']
-    assert lines[14:] == [
+    assert lines[1:3] == [f"# TYPE {name} histogram", f'{name}_bucket{{le="0.005"}} 1']
+    assert lines[15:] == [
         f'{name}_bucket{{le="10.0"}} 2',
         f'{name}_bucket{{le="+Inf"}} 3',
         f"{name}_sum 13.005000",

@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
-from tarmac import AIRPORTS
+from tarmac import AIRPORTS, Field, Kind, RecordSpec
 from tarmac.jobs.setup import SparkDatabase, SqlDatabase, set_up_table
 from tarmac.schemas import POSITION_SCHEMA
 from tarmac.sinks import parquet_table
@@ -21,7 +22,7 @@ from tests.support.failures import failing_midway
 
 @pytest.fixture
 def parquet(spark, tmp_path):
-    return ParquetTable(spark, str(tmp_path), AIRPORTS.schema, AIRPORTS.key, compact_after=3)
+    return ParquetTable(spark, str(tmp_path), AIRPORTS.schema, AIRPORTS.key, compact_every=3)
 
 
 @pytest.fixture
@@ -105,25 +106,37 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     assert names(table) == [(1, "kept")]
 
 
-def test_a_micro_batch_does_not_rewrite_a_large_table(spark, parquet, tmp_path, monkeypatch):
-    monkeypatch.setattr(parquet_table, "PART_OVERHEAD_BYTES", 0)
-    many = spark.range(20_000).selectExpr("id AS airport_id", "sha2(string(id), 256) AS name")
-    parquet.replace(many.unionByName(airports(spark, []), allowMissingColumns=True))
-    for offset in range(5):
-        parquet.upsert_newer(updates(spark, (1, f"update {offset}", 0, offset)))
-    assert len(list(tmp_path.glob("versions/*"))) == 1
+def test_counts_tell_apart_what_a_database_might_confuse(spark, table):
+    countries = [None, "", " ", "a", "a ", "a ", "A", "\u00e9", "e\u0301"]
+    table.replace(airports(spark, [airport(n, country=each) for n, each in enumerate(countries)]))
+    assert dict(table.count_by("country", "airports").collect()) == Counter(countries)
 
-    parquet.compact()
-    assert len(list(tmp_path.glob("versions/*"))) == 2
-    assert (len(names(parquet)), names(parquet)[1]) == (20_000, (1, "update 4"))
 
+def test_the_name_of_a_large_table_shows_every_micro_batch_without_a_rewrite(spark, tmp_path):
+    table = set_up_table(spark, SparkDatabase("large", str(tmp_path)))
+    noise = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS city"
+    many = spark.range(300_000).selectExpr("id AS airport_id", noise)
+    table.replace(many.unionByName(airports(spark, []), allowMissingColumns=True))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) > 64 * 2**20
 
-def test_superseded_versions_and_updates_do_not_pile_up(spark, parquet, tmp_path):
-    parquet.grace_seconds = 0
+    for offset in (1, 2):
+        table.upsert_newer(updates(spark, (7, f"at {offset}", 0, offset), (-offset, "new", 0, 0)))
+        for view in (spark.table(table.name), spark.newSession().table(table.name), table.read()):
+            named = rows(view.where("name IS NOT NULL"), "airport_id", "name")
+            assert named == [*((key, "new") for key in range(-offset, 0)), (7, f"at {offset}")]
+    assert len(list(tmp_path.rglob("whole-*"))) == 2
+
+    table.compact()
+    assert len(list(tmp_path.rglob("whole-*"))) == 3
+    assert spark.table(table.name).count() == 300_002
+
+
+def test_superseded_copies_and_updates_do_not_pile_up(spark, parquet, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "KEPT_GENERATIONS", 0)
     for offset in range(10):
         parquet.upsert_newer(updates(spark, (offset, "a", 0, offset)))
     assert len(names(parquet)) == 10
-    assert len(list(tmp_path.glob("versions/*"))) == len(list(tmp_path.glob("pending/*/*"))) == 1
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*")) == ["updates", "whole"]
 
 
 def test_a_slow_reader_keeps_the_rows_that_it_started_with(spark, parquet):
@@ -142,7 +155,7 @@ def test_setup_keeps_rows_even_if_the_catalog_forgot_them(spark, tmp_path):
     set_up_table(spark, database, "lookup")
     assert rows(spark.table("forgetful.lookup")) == [airport(1, name="a")]
 
-    spark.sql("DROP TABLE forgetful.lookup")
+    spark.sql("DROP VIEW forgetful.lookup")
     set_up_table(spark, database, "lookup")
     assert rows(spark.table("forgetful.lookup")) == [airport(1, name="a")]
 
@@ -162,7 +175,7 @@ def test_sql_setup_keeps_rows(spark, jdbc):
 def test_sql_rolls_back_a_transaction_that_fails_and_drops_its_staging_tables(spark, jdbc):
     jdbc.upsert(airports(spark, [airport(1, name="kept")]))
     with pytest.raises(Py4JJavaError):
-        jdbc.replace(airports(spark, [airport(2, name="same"), airport(2, name="key")]))
+        jdbc.replace(airports(spark, [airport(2, name="fits"), airport(3, name="n" * 600)]))
     assert names(jdbc) == [(1, "kept")]
     tables = spark.read.jdbc(jdbc.url, "sys.systables").where("tabletype = 'T'")
     assert rows(tables, "tablename") == [("AIRPORT_LOOKUP",), ("AIRPORT_LOOKUP_POSITIONS",)]
@@ -173,6 +186,13 @@ def test_sql_takes_rows_that_a_repeated_task_staged_twice(spark, jdbc):
     assert names(jdbc) == [(1, "a")]
 
 
+def test_sql_keeps_text_without_a_width_whole(spark, jdbc):
+    notes = RecordSpec("id", (Field("id", Kind.INT64, required=True), Field("note")))
+    table, stored = set_up_table(spark, SqlDatabase(jdbc.url), "notes", notes), [(1, "é" * 40_000)]
+    table.upsert(spark.createDataFrame(stored * 2, notes.schema))
+    assert rows(table.read()) == stored
+
+
 def test_sql_stores_non_finite_numbers_as_null(spark, jdbc):
     jdbc.upsert(airports(spark, [airport(1, latitude=math.nan, longitude=-math.inf)]))
     assert rows(jdbc.read()) == [airport(1)]

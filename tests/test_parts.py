@@ -35,11 +35,11 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, folder):
     assert rows(folder.read()) == [(0,)]
 
 
-def test_only_a_writer_s_own_parts_are_discarded_and_only_after_a_while(spark, folder):
+def test_only_a_writer_s_own_parts_are_discarded(spark, folder):
     PartFolder(spark, folder.path).append(spark.range(1))
     for _ in range(3):
         folder.append(spark.range(1))
-    folder.discard_superseded()
+    folder.discard_written(keep=5)
     assert [part.number for part in folder.parts()] == [0, 1, 2, 3]
-    folder.discard_superseded(grace_seconds=0)
+    folder.discard_written(keep=1)
     assert [part.number for part in folder.parts()] == [0, 3]

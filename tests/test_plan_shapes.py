@@ -7,10 +7,11 @@ from io import StringIO
 import pytest
 
 from tarmac import AIRPORTS, session
-from tarmac.operators.feed import ready_to_parse
+from tarmac.operators import merge
 from tarmac.operators.skew import on_all_cores
 from tarmac.plans import audits, consuming, loading, publishing, reports
-from tests.support.builders import message, messages
+from tarmac.sinks.parquet_table import ParquetTable
+from tests.support.builders import airports, message, messages
 
 # The JVM doesn't compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -73,10 +74,42 @@ def test_reading_a_table_with_pending_updates_prunes_columns(spark, sample_dir):
     assert read == {AIRPORTS.key, "country", "msg_partition", "msg_offset"}
 
 
+def shuffled_rows(frame):
+    """How many rows pass through all the shuffles of a frame when it is computed."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return below(plan.executedPlan())
+
+
+def test_a_small_batch_leaves_a_large_table_unshuffled(spark, tmp_path, configure):
+    def batch(size):
+        keys = spark.range(size).selectExpr("id AS airport_id", "0 AS msg_partition")
+        positioned = keys.selectExpr("*", f"xxhash64(airport_id, {size}) AS msg_offset")
+        return positioned.unionByName(airports(spark, []), allowMissingColumns=True).coalesce(1)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    table = ParquetTable(spark, str(tmp_path), AIRPORTS.schema, AIRPORTS.key)
+    table.replace(batch(200_000))
+    corrections = session.materialize_measured(batch(10).select(*AIRPORTS.columns))
+    assert shuffled_rows(merge.upsert(table.read_with_order(), corrections, table.key)) < 100
+    for size in (10, 11):
+        table.upsert_newer(batch(size))
+        assert shuffled_rows(table.read()) < 100
+    assert shuffled_rows(table.read().repartition(2)) >= 200_000
+
+
 def test_only_input_with_few_partitions_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = messages(spark, [message(0)] * 100 * cores)
-    assert on_all_cores(large) is ready_to_parse(large) is large
+    assert on_all_cores(large) is large
     small = spark.range(100 * cores, numPartitions=1)
     assert on_all_cores(small).rdd.glom().map(len).collect() == [100] * cores
 

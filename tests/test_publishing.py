@@ -9,7 +9,8 @@ from tarmac.jobs.ingest import ingest
 from tarmac.jobs.publish import publish_files
 from tarmac.jobs.setup import SparkDatabase, set_up_table
 from tarmac.plans import publishing
-from tarmac.sinks.messages import MessageFolder
+from tarmac.sinks.accounts import Accounts
+from tarmac.sinks.messages import Delivery, MessageFolder
 from tarmac.sinks.parts import PartFolder
 from tarmac.sources.folders import watch_folder
 from tarmac.sources.tables import Tables
@@ -145,3 +146,52 @@ def test_a_watched_folder_publishes_each_file_once_across_a_crash(spark, topic,
 
     publisher("another job").catch_up(watch_folder(spark, str(inbox)))
     assert names_in_order(topic) == ["a", "b", "c", "c", "a", "b"]
+
+
+@pytest.mark.parametrize("crashing_in", ["topic", "runs"])
+def test_a_run_that_crashed_before_a_marker_is_seen_and_counted_once(
+    spark, topic, tmp_path, monkeypatch, crashing_in
+):
+    def publish():
+        run = {"delivery": Delivery("job", 1), "accounts": Accounts(spark, str(tmp_path))}
+        publish_files(files(spark, csv_bytes([record()] * 3)), ["file_id"], topic, **run)
+
+    def mark_or_crash(folder, part, mark=PartFolder._mark):
+        if folder.path.endswith(crashing_in):
+            raise OSError("failing on purpose")
+        mark(folder, part)
+
+    table = set_up_table(spark, SparkDatabase(f"crash_in_{crashing_in}"))
+    consumer = Consumer(spark, str(tmp_path / "job"), table)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartFolder, "_mark", mark_or_crash)
+        publish()
+    consumer.catch_up(topic.stream())
+    publish()
+    publish()
+    consumer.catch_up(topic.stream())
+    assert sum(row.received for row in consumer.read_audit().collect()) == 3
+    assert topic.read().count() == Accounts(spark, str(tmp_path)).sent_total() == 3
+
+
+def test_offsets_go_on_rising_after_messages_have_expired(spark, topic, tmp_path):
+    for name in ("a", "b"):
+        topic.expire()
+        publish_files(files(spark, csv_bytes([record(name=name)] * 2)), ["file_id"], topic)
+    assert names_in_order(topic) == ["b", "b"] and rows(topic.read(), "msg_offset") == [(2,), (3,)]
+    assert len(list(tmp_path.glob("topic/*/part-*.sent"))) == 1
+
+
+@pytest.mark.parametrize("limit", [512, 0])
+def test_messages_over_the_limit_are_refused_and_all_others_sent(spark, data_dir, limit):
+    expected = []
+    for file in Tables(spark, data_dir).files().orderBy("file_id").collect():
+        for row_no, fields in enumerate(plain.csv_records(file.file_bytes), start=1):
+            shortest = json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
+            size = len((plain.key_of(fields) + shortest).encode())
+            status = "refused" if size > limit else "sent"
+            expected.append((file.file_id, row_no, plain.key_of(fields), size, status))
+    found = rows(publishing.publish_despite_refusals(spark, data_dir, limit))
+    assert [row[:5] for row in found] == expected
+    offsets = [offset for *_, status, _, offset in found if status == "sent"]
+    assert offsets == sorted({row[-1] for row in found} - {None})

@@ -1,9 +1,10 @@
 """Proposing a country from coordinates, for airports that the reports count as unknown.
 
 The model is a nearest-neighbour search over summaries. Each cube of a grid is reduced to one
-prototype: its most frequent country, at the centre of that country's airports there. Grids run
-from fine to Earth-sized, so every position has prototypes in the cubes around it. The nearest
-wins, and one that stands for many airports counts as nearer, which outweighs a lone misspelling.
+prototype: its most frequent country, at the centre of that country's airports there. Eight cubes
+hold the whole Earth, and a cube is divided further wherever it holds more than one country, so the
+model is as fine as each region needs. The nearest prototype around a position wins, and one that
+stands for many airports counts as nearer, which outweighs a lone misspelling.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.geo import (
@@ -24,15 +25,14 @@ from tarmac.functions.geo import (
     point,
 )
 from tarmac.functions.text import UNKNOWN_LABEL, label_or_unknown, stated
-from tarmac.operators.skew import on_all_cores
-from tarmac.session import materialize
+from tarmac.operators.skew import on_all_cores, salted_join
+from tarmac.session import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# Cube sides in metres. Eight cubes of the first hold the whole Earth.
-GRID_SIDES = tuple(2.0**24 / 4**level for level in range(10))
-# Finer grids are used only while the model stays within this size, so that it can be broadcast.
-MAX_PROTOTYPES = 500_000
+# Cube sides in metres, down to the precision of a 32-bit coordinate.
+DIVISIONS = 4
+GRID_SIDES = tuple(2.0**24 / DIVISIONS**level for level in range(13))
 HELD_OUT_EVERY = 5
 
 
@@ -71,48 +71,63 @@ def propose_countries(airports: DataFrame) -> CountryProposals:
 
 
 def _predict(located: DataFrame, train: DataFrame) -> DataFrame:
-    sides = _affordable_sides(train)
+    prototypes = materialize_measured(_prototypes(train))
+    sides = [side for (side,) in prototypes.select("side").distinct().collect()]
     if not sides:
         return located.withColumn("predicted_country", F.lit(None).cast("string"))
 
+    # The eight cubes nearest to a position are those around its nearest corner of the grid.
     side = F.col("side")
-    # A centre says where its airports are only to within about half a side.
-    remoteness = (chord(point(), point("centre_")) + side / 2) / F.pow("airports", 0.25)
-    return (
-        located.withColumn("side", F.explode(F.lit(sides)))
-        .withColumn("cell", F.explode(cells_around(point(), side)))
-        .join(F.broadcast(_prototypes(train, sides)), ["side", "cell"])
-        .groupBy("airport_id", "split", "country")
-        .agg(F.min(F.struct(remoteness, "label"))["label"].alias("predicted_country"))
+    far_corner = [(F.col("cell")[axis] + 1) * side for axis in AXES]
+    prototype = F.struct("label", "airports", "vagueness", *point("centre_"))
+    around_corners = (
+        prototypes.withColumn("corner", F.explode(cells_around(far_corner, side)))
+        .groupBy(F.struct(side, "corner").alias("site"))
+        .agg(F.collect_list(prototype).alias("around"))
+    )
+    nearest_corner = grid_cell([value + side / 2 for value in point()], side).alias("corner")
+    at_corners = located.withColumn("side", F.explode(F.lit(sides))).select(
+        *located.columns, F.struct(side, nearest_corner).alias("site")
     )
 
+    def scored(each: Column) -> Column:
+        distance = chord(point(), [each[f"centre_{axis}"] for axis in AXES]) + each["vagueness"]
+        return F.struct(distance / F.pow(each["airports"], 0.25), each["label"].alias("label"))
 
-def _affordable_sides(train: DataFrame) -> list[float]:
-    """The grids to use: down to where most airports are alone in a cube, or the model is full."""
-    cubes_of_point = (F.xxhash64(grid_cell(point(), side)) for side in GRID_SIDES)
-    occupied = map(F.approx_count_distinct, cubes_of_point)
-    cubes_per_grid = train.agg(*occupied).first()
-    sides, prototypes = [], 0
-    for side, cubes in zip(GRID_SIDES, cubes_per_grid):
-        prototypes += cubes
-        if not cubes or prototypes > MAX_PROTOTYPES:
-            break
-        sides.append(side)
-        if cubes > 0.75 * cubes_per_grid[-1]:
-            break
-    return sides
+    best = F.min(F.array_min(F.transform("around", scored)))
+    return (
+        salted_join(at_corners, around_corners, "site", spread_by="airport_id")
+        .groupBy("airport_id", "split", "country")
+        .agg(best["label"].alias("predicted_country"))
+    )
 
 
-def _prototypes(train: DataFrame, sides: list[float]) -> DataFrame:
+def _prototypes(train: DataFrame) -> DataFrame:
+    """One row for each occupied cube of the first grid, and for each within a mixed cube."""
+    side = F.col("side")
     # Centres are means of whole metres, so that they don't depend on the order of addition.
     centres = (
         (F.sum(F.col(axis).cast("long")) / F.count("*")).alias(f"centre_{axis}") for axis in AXES
     )
+    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
     per_country = (
-        train.withColumn("side", F.explode(F.lit(sides)))
-        .withColumns({"cell": grid_cell(point(), F.col("side")), "label": F.col("country")})
+        train.withColumn("side", F.explode(F.lit(list(GRID_SIDES))))
+        .withColumns({"cell": grid_cell(point(), side), "label": F.col("country")})
         .groupBy("side", "cell", "label")
-        .agg(F.count("*").alias("airports"), *centres)
+        .agg(F.count("*").alias("airports"), extent.alias("extent"), *centres)
+    )
+    leader = F.max(F.struct("airports", "label", "extent", *point("centre_"))).alias("leader")
+    cubes = (
+        per_country.groupBy("side", "cell")
+        .agg(leader, (F.count("*") > 1).alias("is_mixed"))
+        .select("side", "cell", "is_mixed", "leader.*")
+    )
+    siblings = Window.partitionBy(side, grid_cell([cubes.cell[axis] for axis in AXES], DIVISIONS))
+    disagree = F.min("label").over(siblings) != F.max("label").over(siblings)
+    return (
+        cubes.withColumn("is_needed", F.some("is_mixed").over(siblings) | disagree)
+        .where(F.col("is_needed") | (side == GRID_SIDES[0]))
+        # A centre says where its airports are only to within about half their extent.
+        .withColumn("vagueness", F.when(F.col("is_mixed"), side).otherwise(F.col("extent")) / 2)
+        .drop("is_mixed", "is_needed", "extent")
     )
-    leader = F.max(F.struct("airports", "label", *point("centre_"))).alias("leader")
-    return per_country.groupBy("side", "cell").agg(leader).select("side", "cell", "leader.*")

@@ -64,6 +64,24 @@ def test_countries_are_predicted_about_as_well_as_by_the_nearest_airport(spark,
     assert accuracy >= baseline - 0.04
 
 
+def test_a_dense_region_is_resolved_however_many_airports_lie_elsewhere(spark):
+    """Two in five airports lie in a grid of 36 countries within half a degree."""
+    dense = "pmod(hash(id), 5) < 2"
+    lookup = (
+        spark.range(0, 400_000, 1, 4)
+        .selectExpr("id", "rand(1) AS north", "rand(2000) AS east")
+        .selectExpr(
+            "id AS airport_id",
+            f"if({dense}, 47 + north / 2, degrees(asin(2 * north - 1))) AS latitude",
+            f"if({dense}, 8 + east / 2, 360 * east - 180) AS longitude",
+            f"concat_ws(' ', {dense}, int(6 * north), int(6 * east)) AS country",
+        )
+    )
+    known = propose_countries(lookup).predictions.join(lookup, "airport_id")
+    tested = known.where("split = 'test' AND country LIKE 'true%'")
+    assert tested.selectExpr("avg(int(country = predicted_country))").first()[0] > 0.95
+
+
 def test_held_out_countries_influence_no_prediction(sample):
     disguised = F.when(F.col("airport_id") % 5 == 0, "Elsewhere").otherwise(F.col("country"))
     honest, misled = (

@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tarmac.analysis.duplicates import groups_by_position
 from tarmac.functions.geo import cartesian
+from tarmac.operators import components
 from tarmac.operators.components import connected_groups
 from tarmac.operators.proximity import nearby_links
 from tarmac.operators.spellings import common_spellings
+from tarmac.session import shared_folder
 from tests.support import plain
 from tests.support.builders import airport, airports
 from tests.support.compare import rows
@@ -33,7 +36,11 @@ def groups_by_all_pairs(positions, metres):
     return plain.groups(range(len(positions)), links)
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [300, components.LINKS_PER_TASK])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    shared = Path(shared_folder(spark))
+    stored_before = len(list(shared.glob("tarmac-rows-*")))
     rng = random.Random(6)
     ids = rng.sample(range(-(2**40), 2**40), 3000)
     chain, spokes, others = ids[:1000], sorted(ids[1000:2000]), ids[2000:]
@@ -43,6 +50,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     members = spark.createDataFrame([(each,) for each in ids], "id long")
     grouped = connected_groups(members, "id", spark.createDataFrame(links, "node long, other long"))
     assert rows(grouped) == plain.groups(ids, links)
+    assert len(list(shared.glob("tarmac-rows-*"))) == stored_before + 1
 
 
 @pytest.mark.parametrize("metres", [500.0, 120.0])

@@ -3,8 +3,10 @@
 import enum
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 # Elements, by what they mean for the text.
@@ -12,15 +14,15 @@ UNRENDERED = "script style title noscript template textarea iframe noembed nofra
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = set(
-    "address article aside body center details dialog div fieldset footer form header main menu "
+    "address article aside center details dialog div fieldset footer form header main menu "
     "nav section td th".split()
 )
 BLOCKS = (
     CONTAINERS
     | HEADINGS
     | set(
-        "blockquote caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary table "
-        "tbody tfoot thead tr ul".split()
+        "blockquote body caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary "
+        "table tbody tfoot thead tr ul".split()
     )
 )
 # An element, and the open ones that it closes without an end tag.
@@ -43,7 +45,7 @@ FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "topbar widget".split()
+    "topbar".split()
 )
 # A class such as `has-sidebar` describes the layout around the article.
 LAYOUT_WORDS = set("category has is layout no tag with without".split())
@@ -66,14 +68,36 @@ class Zone(enum.IntEnum):
     ARTICLE = 3
 
 
+class Container(NamedTuple):
+    """An element that groups blocks.
+
+    Attributes:
+        shape: A checksum of the tags and classes that lead to it, which its likes share.
+        depth: How many containers lead to it.
+    """
+
+    number: int
+    shape: int
+    depth: int
+
+
+WHOLE_PAGE = Container(0, 0, 0)
+
+
 class Block(NamedTuple):
-    """A paragraph, heading, list item or the like. `container` numbers the element around it."""
+    """A paragraph, heading, list item or the like.
+
+    Attributes:
+        shared_depth: How many containers have stayed open since the last block that wasn't
+            furniture.
+    """
 
     text: str
     tag: str
     zone: Zone
-    container: int
     is_links: bool
+    shared_depth: int
+    container: Container
 
 
 def blocks_of(page: str) -> Iterator[Block]:
@@ -81,25 +105,29 @@ def blocks_of(page: str) -> Iterator[Block]:
 
     Like a browser, it takes any input: elements may be left open, and stray end tags are ignored.
     """
-    stack, depth_by_tag = [("", Zone.UNMARKED, 0)], Counter()
-    parts, link_length, in_link = [], 0, False
+    stack, open_by_tag = [("", Zone.UNMARKED, WHOLE_PAGE)], Counter()
+    parts, link_length, in_link, shared_depth = [], 0, False, 0
 
     def close() -> str:
-        depth_by_tag[closed := stack.pop()[0]] -= 1
+        open_by_tag[closed := stack.pop()[0]] -= 1
         return closed
 
-    pieces = iter([*_MARKUP.split(page), None, "", "hr", ""])
-    for number, (text, _, closing, tag, attributes) in enumerate(zip(*[pieces] * 5), start=1):
+    # A rule at the very end closes the last block.
+    pieces = batched([*_MARKUP.split(page), None, "", "hr", ""], _MARKUP.groups + 1)
+    for number, (text, _, closing, tag, attributes) in enumerate(pieces, start=1):
         outer, zone, container = stack[-1]
-        if text and (zone or outer in BLOCKS):
+        if text and (zone != Zone.FURNITURE or outer in BLOCKS):
             parts.append(_unescape(text))
             link_length += len(text.strip()) if in_link else 0
         if tag is None:
             continue
         tag = tag.lower()
         if tag in BLOCKS:
+            shared_depth = min(shared_depth, container.depth)
             if parts and (joined := " ".join("".join(parts).split())):
-                yield Block(joined, outer, zone, container, 2 * link_length > len(joined))
+                is_links = 2 * link_length > len(joined)
+                yield Block(joined, outer, zone, is_links, shared_depth, container)
+                shared_depth = shared_depth if zone == Zone.FURNITURE else container.depth
             parts, link_length, in_link = [], 0, False
             while not closing and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(tag, ())):
                 close()
@@ -109,14 +137,14 @@ def blocks_of(page: str) -> Iterator[Block]:
             parts.append(" ")
 
         if closing:
-            while depth_by_tag.get(tag) and close() != tag:
+            while open_by_tag.get(tag) and close() != tag:
                 pass
         elif tag not in VOID and (tag in BLOCKS or not attributes.endswith("/")):
             _, zone, container = stack[-1]
-            inner = _zone(tag, attributes, zone) if zone or tag == "main" else zone
-            if tag in BLOCKS or inner != zone or depth_by_tag.get(tag):
-                stack.append((tag, inner, number if tag in CONTAINERS else container))
-                depth_by_tag[tag] += 1
+            inner, container = _opened(tag, attributes, number, zone, container)
+            if tag in BLOCKS or inner != zone or open_by_tag.get(tag):
+                stack.append((tag, inner, container))
+                open_by_tag[tag] += 1
 
 
 def _unescape(text: str) -> str:
@@ -126,13 +154,22 @@ def _unescape(text: str) -> str:
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text))
 
 
-def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
-    """The zone inside an element. `<main>` is never furniture, whatever is wrapped around it."""
-    if tag == "main":
-        return max(outer, Zone.MAIN)
-    marks, given = {tag} & FURNITURE_TAGS, {}
-    if attributes and tag not in ("html", "body"):
-        given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+def _opened(
+    tag: str, attributes: str, number: int, zone: Zone, container: Container
+) -> tuple[Zone, Container]:
+    """What holds inside an element. `<main>` is never furniture, whatever is wrapped around it."""
+    if zone == Zone.FURNITURE and tag != "main":
+        return zone, container
+    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    if tag in CONTAINERS:
+        shape = zlib.crc32(f"/{tag}.{given.get('class', '')}".encode(), container.shape)
+        container = Container(number, shape, container.depth + 1)
+    return max(zone, Zone.MAIN) if tag == "main" else _zone(tag, given, zone), container
+
+
+def _zone(tag: str, given: dict[str, str], outer: Zone) -> Zone:
+    marks = {tag} & FURNITURE_TAGS
+    if given and tag not in ("html", "body"):
         for name in f"{given.get('class', '')} {given.get('id', '')}".split():
             words = re.findall("[a-z]+", name)
             if words and words[0] not in LAYOUT_WORDS:

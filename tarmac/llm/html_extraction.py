@@ -9,6 +9,7 @@ articles that share it. So markup has a say too: see `BoilerplateRules`.
 """
 
 import json
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.batches import batched_udf, in_portions, rows_of, run_starts, scramble
 from tarmac.llm.corpus import row_key, utf8
-from tarmac.llm.html_blocks import HEADINGS, Block, Zone, blocks_of
+from tarmac.llm.html_blocks import HEADINGS, WHOLE_PAGE, Block, Container, Zone, blocks_of
 from tarmac.llm.suffix_array import SEPARATOR, common_prefixes, inverse, suffix_array
 from tarmac.operators.skew import on_all_cores, salted_join
 from tarmac.session import materialize_measured
@@ -40,8 +41,9 @@ class BoilerplateRules:
 
     What the markup calls a menu, advert, comment or the like always is, and so is everything
     outside `<main>` and `<article>` on a page that has them. The article is the `<article>`, or
-    else the element with the most text of its own. Repetition never counts against the blocks that
-    are the rarest of their page, so an article survives being published at several addresses.
+    else the element with the most text of its own, together with its likes. What follows in other
+    elements goes too. A block that is only as frequent as the article's rarest is no repeat, so an
+    article survives being published at several addresses.
 
     Attributes:
         min_chars: A run of blocks is long from this many characters, at most 255.
@@ -53,7 +55,7 @@ class BoilerplateRules:
 
     min_chars: int = 30
     min_pages: int = 2
-    min_template_pages: int = 4
+    min_template_pages: int = 3
     template_share: float = 0.8
 
     def __post_init__(self) -> None:
@@ -175,6 +177,8 @@ def _long_runs(tokens: np.ndarray, page_of: np.ndarray, min_chars: int) -> Itera
     behind = np.searchsorted(chars_before, chars_before[real + 1] - min_chars, "right") - 1
     starts, stops = np.divmod(np.union1d(real << 32 | ahead, behind << 32 | real + 1), 2**32)
     within = (stops < len(tokens)) & (page_of[starts] == page_of.take(stops - 1, mode="clip"))
+    # The host's token is a run by itself, and part of no other.
+    within &= ~run_starts(page_of)[starts] | (stops == starts + 1)
     wanted = within & (undecided_before.take(stops, mode="clip") > undecided_before[starts])
     starts, lengths = starts[wanted], (stops - starts)[wanted]
 
@@ -204,16 +208,17 @@ def _undecided_blocks(page: bytes) -> bytes:
 
 
 def _decide(rules: BoilerplateRules, packed: bytes, runs: list[dict] | None) -> tuple[str, int]:
-    blocks = {number: Block(*fields) for number, *fields in json.loads(zlib.decompress(packed))}
-    if not blocks:
-        return "", 0
+    blocks = {
+        number: Block(*fields, Container(*container))
+        for number, *fields, container in json.loads(zlib.decompress(packed))
+    }
     pages = dict.fromkeys([0, *blocks], 1)
     for run in runs or ():
         for number in range(run["first"], run["first"] + run["length"]):
             pages[number] = max(pages.get(number, 1), run["n_pages"])
 
     article = _article(blocks, pages)
-    rarest = min(pages[number] for number in blocks)
+    rarest = min(map(pages.get, article), default=1)
     template = max(rules.min_template_pages, rules.template_share * pages[0])
     unique = [
         number
@@ -221,23 +226,42 @@ def _decide(rules: BoilerplateRules, packed: bytes, runs: list[dict] | None) ->
         if pages[number] == rarest
         or pages[number] < (template if number in article else rules.min_pages)
     ]
+    end = _end_of(article, blocks)
     kept = [
         blocks[number].text
         for number in unique
-        if number in article or not blocks[number].is_links or blocks[number].tag in HEADINGS
+        if number in article
+        or (number < end and (not blocks[number].is_links or blocks[number].tag in HEADINGS))
     ]
     return "\n\n".join(kept), len(blocks) - len(unique)
 
 
-def _article(blocks: dict[int, Block], pages: dict[int, int]) -> set[int] | range:
+def _article(blocks: dict[int, Block], pages: dict[int, int]) -> set[int]:
     if marked := {number for number, block in blocks.items() if block.zone == Zone.ARTICLE}:
         return marked
+    prose = {number: block for number, block in blocks.items() if not block.is_links}
+    if not prose:
+        return set()
     own_text = Counter()
-    for number, block in blocks.items():
-        own_text[block.container] += 0 if block.is_links else len(block.text) / pages[number]
+    for number, block in prose.items():
+        own_text[block.container] += len(block.text) / pages[number]
     ((richest, _),) = own_text.most_common(1)
-    inside = [n for n, block in blocks.items() if block.container == richest and not block.is_links]
-    # Where the whole page is one element, the template lies before and after its rarest blocks.
-    rarest = min((pages[number] for number in inside), default=0)
-    ends = [number for number in inside if pages[number] == rarest]
-    return range(ends[0], ends[-1] + 1) if ends else range(0)
+    rarest = min(pages[number] for number, block in prose.items() if block.container == richest)
+    # Containers of the same shape, and the page as a whole, may as well hold the template.
+    parts = [
+        number
+        for number, block in prose.items()
+        if block.container == richest != WHOLE_PAGE
+        or (block.container.shape == richest.shape and pages[number] == rarest)
+    ]
+    return {number for number in blocks if parts[0] <= number <= parts[-1]}
+
+
+def _end_of(article: set[int], blocks: dict[int, Block]) -> float:
+    """The first block after the element that the article ends in. Comments and teasers follow."""
+    if not article:
+        return math.inf
+    last = max(article)
+    depth = blocks[last].container.depth - (blocks[last].tag == "div")
+    beyond = (n for n, block in blocks.items() if n > last and block.shared_depth < depth)
+    return next(beyond, math.inf)

@@ -19,7 +19,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def row_key(id_column: str, *content: str) -> Column:
     """What tells a row from different ones. It is never null, so it can be joined on."""
     hashed = F.xxhash64(*(part for name in content for part in (F.isnull(name), F.col(name))))
-    return F.struct(F.col(id_column).cast("long").alias("id"), hashed.alias("content"))
+    # In the very type that it is read back in, so that no join has to cast it and shuffle again.
+    return F.struct(id_column, hashed).cast("struct<id: long, content: long>")
 
 
 def join_by_key(rows: DataFrame, key: Column, keyed: DataFrame, how: str) -> DataFrame:

@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         shared.select(F.struct("id", "variant").alias("key"), "place")
         .repartition("key")
         .groupBy("key")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
     involved_text = F.when(F.isnotnull("places"), utf8("text"))
     # Both joins keep every document, so that Spark can shuffle the texts once for the two.

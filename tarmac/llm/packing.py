@@ -28,7 +28,7 @@ from tarmac.tasks import Batches
 
 CAPACITY = 2048
 # So much text is tokenized at a time.
-TOKENIZED_BYTES = 2**18
+TOKENIZED_BYTES = 2**22
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOTS = ("slot_length", "first_rank", "packs", "copies", "first_sequence", "first_offset")

@@ -8,10 +8,12 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -55,17 +57,14 @@ class JsonTokenizer:
             for text in texts:
                 yield np.array(self._encode(text.decode(errors="replace")).ids, ID_TYPE).tobytes()
             return
-        known, split = self._word_ids, [text.split() for text in texts]
-        new = set(filterfalse(known.__contains__, chain.from_iterable(split)))
-        for words in in_portions(new, len, NEW_WORD_BYTES_AT_ONCE):
-            known.update(zip(words, self._encode_words(words)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        # Frequent words turn up early, so a full cache simply takes no more.
-        is_full = len(known) > CACHED_WORDS
-        for word in new:
-            if is_full or len(word) > CACHED_WORD_BYTES:
-                del known[word]
-        yield from encoded
+        # Arrow splits and reassembles the texts, so Python sees each distinct word only once.
+        unchecked = pa.array(texts, pa.large_binary()).view(pa.large_string())
+        split = pc.ascii_split_whitespace(unchecked)
+        words = split.values.view(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        word_ids = pa.array(self._look_up(distinct), pa.large_binary())
+        per_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(words.indices))
+        yield from pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends, in code points."""
@@ -88,6 +87,16 @@ class JsonTokenizer:
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words. Frequent ones turn up early, so a full cache takes no more."""
+        found = list(map(self._word_ids.get, words))
+        unknown = [word for word, ids in zip(words, found) if ids is None]
+        portions = in_portions(unknown, len, NEW_WORD_BYTES_AT_ONCE)
+        new = dict(zip(unknown, chain.from_iterable(map(self._encode_words, portions))))
+        if len(self._word_ids) < CACHED_WORDS:
+            self._word_ids.update(item for item in new.items() if len(item[0]) <= CACHED_WORD_BYTES)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """One call for many words costs half as much as one for each."""
         spelt = [word.decode(errors="replace") for word in words]

@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     involved_text = F.when(F.isnotnull("places"), utf8("text"))
     # Both joins keep every document, so that Spark can shuffle the texts once for the two.
     parcels = (
-        join_by_key(_by_document(texts), _document_key(), per_document, "left")
+        join_by_key(texts, _document_key(), per_document, "left")
         .select(_document_key().alias("key"), involved_text.alias("text"), "places")
         .select("key.*", "text", "places")
         .sortWithinPartitions("id", "variant")
@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         )
 
     spans = F.coalesce("removed_spans", F.array().cast(SPANS))
-    joined = join_by_key(_by_document(docs), _document_key(), _maximal_spans(parcels), "left")
+    joined = join_by_key(docs, _document_key(), _maximal_spans(parcels), "left")
     return joined.withColumns(
         {"removed_spans": spans, "kept_bytes": without_spans(utf8("text"), spans)}
     )
@@ -81,10 +81,6 @@ def _document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("variant"))
 
 
-def _by_document(docs: DataFrame) -> DataFrame:
-    return docs.repartition(shuffle_partitions(docs.sparkSession), _document_key())
-
-
 def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     """Every occurrence of the anchors that occur more than once."""
     named = texts.where(F.isnotnull("doc_id"))

@@ -29,6 +29,8 @@ Step = Callable[[Batches], Batches]
 
 # Text is hashed in portions that stay in the processor's cache.
 HASHED_BYTES_AT_ONCE = 2**15
+# In 100 TB, about one anchor in a hundred then passes the screen by chance, at no harm.
+SCREENING_BITS = 48
 ANCHORS_PER_DEAL = 500_000
 HELD_TEXT_BYTES = 16 * 2**20
 ANCHORS_PER_SHARD = 8192
@@ -109,10 +111,9 @@ def list_anchors(windows: Windows, buckets: int) -> Step:
         portions = in_portions(segments(batches), lambda row: len(row[-1]), HASHED_BYTES_AT_ONCE)
         listed = (_anchors(portion, windows) for portion in portions)
         for anchors in map(np.concatenate, in_portions(listed, len, ANCHORS_PER_DEAL)):
-            anchors = _mark_shared(anchors)
-            # One occurrence is enough to tell the others' bucket, so no hash is hot there.
-            is_first = run_starts(anchors["hash"])
-            targets = np.where(is_first, _slots(anchors["hash"]), _scatter(anchors))
+            # One occurrence is enough to tell the hash's own bucket, so no hash is hot there.
+            targets, messengers = _scatter(anchors), _mark_shared(anchors)
+            targets[messengers] = _slots(anchors["hash"][messengers])
             yield _parcels(anchors, targets % buckets)
 
     return run
@@ -121,9 +122,9 @@ def list_anchors(windows: Windows, buckets: int) -> Step:
 def keep_shared(batches: Batches) -> Batches:
     """From one bucket's parcels of anchors to `SHARED` rows for those that recur."""
     if parts := [_unpack(records, _ANCHOR) for _, records in rows_of(batches)]:
-        anchors = _mark_shared(np.concatenate(parts))
+        _mark_shared(anchors := np.concatenate(parts))
         anchors = anchors[anchors["shared"]]
-        anchors = anchors.take(np.argsort(anchors["id"]))
+        anchors = anchors.take(np.argsort(anchors["id"], kind="stable"))
         places = anchors[list(_PLACE.names)].astype(_PLACE).view("<i8")
         slots = _slots(anchors["hash"]).astype(np.int32)
         columns = anchors["id"], anchors["variant"], places, slots
@@ -204,17 +205,18 @@ def _anchors(segments: list[tuple], windows: Windows) -> np.ndarray:
     at = (smallest[first] & low).view(np.int64)
     anchors = np.zeros(len(at), _ANCHOR)
     anchors["id"], anchors["variant"] = np.take(ids, segment), np.take(variants, segment)
-    anchors["at"], anchors["hash"] = at + (starts - offsets)[segment], hashes[at]
+    anchors["at"] = at + (starts - offsets)[segment]
+    anchors["hash"] = scramble(hashes[at]) >> np.uint64(64 - SCREENING_BITS)
     anchors["before"], anchors["after"] = at - first, stop - 1 + windows.length - at
     return anchors
 
 
 def _mark_shared(anchors: np.ndarray) -> np.ndarray:
-    """The anchors sorted by hash, with `shared` also set where a hash recurs among them."""
-    anchors = anchors.take(np.argsort(anchors["hash"]))
-    opens = run_starts(anchors["hash"])
-    anchors["shared"] |= ~(opens & np.append(opens[1:], True))
-    return anchors
+    """Set `shared` where a hash recurs among the anchors, and return one place of each hash."""
+    by_hash = np.argsort(anchors["hash"])
+    opens = run_starts(anchors["hash"][by_hash])
+    anchors["shared"][by_hash[~(opens & np.append(opens[1:], True))]] = True
+    return by_hash[opens]
 
 
 def _sort_shard(

@@ -7,27 +7,27 @@ result is exact and the documents are never shuffled.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from tarmac.llm.batches import batched_udf, broadcast, in_portions, scramble, words_at
+from tarmac.llm.batches import batched_udf, broadcast, in_portions, ranges, scramble, words_at
 from tarmac.llm.corpus import utf8, with_fields
 from tarmac.llm.spans import SPANS, merge_spans, without_spans
 from tarmac.operators.skew import on_all_cores
-from tarmac.schemas import schema, unused_name
-from tarmac.session import LoopState, materialize_measured
-from tarmac.tasks import flat_map
+from tarmac.schemas import unused_name
+from tarmac.session import LoopState
 
 WINDOW_WORDS = 10
-# A larger set of windows is broadcast in blocks of this size, with one scan for each.
-MAX_BROADCAST_BYTES = 128 * 2**20
-WINDOW_OVERHEAD_BYTES = 256
+# A larger set of windows is broadcast in blocks of about this size, with one scan for each.
+MAX_BROADCAST_BYTES = 256 * 2**20
+# At worst a window starts at every other byte, and takes 32 bytes in the set.
+SET_BYTES_PER_TEXT_BYTE = 17
+SET_BYTES_PER_ITEM = 100
 SCAN_BYTES = 2**20
 
 # Each byte lower-cased, or a space if it isn't part of a word.
@@ -107,25 +107,37 @@ def cut_contaminated_spans(
 
 
 class WindowSet:
-    """Normalised windows with their items, behind a table of bits that most hashes miss."""
-
-    def __init__(self, windows: Iterable[tuple[bytes, str | None]]) -> None:
-        self._items: dict[bytes, list[str | None]] = {}
-        for window, item_id in windows:
-            self._items.setdefault(bytes(window), []).append(item_id)
-        widths = np.array([window.count(b" ") + 1 for window in self._items], np.int64)
-        self._widths = set(widths.tolist())
-        bits = (64 * len(widths)).bit_length() + 1
-        self._shift, self._maybe = np.uint64(64 - bits), np.zeros(2**bits, bool)
-        firsts = np.cumsum(widths) - widths
-        text = b" ".join(self._items)
-        for width, slots in self._slots(text, *_word_bounds(text)):
-            self._maybe[slots[firsts[widths == width]]] = True
+    """The sorted hashes of all windows of some items, each with its place in their text.
+
+    In front of them stands a table of flags, which nearly all other hashes miss.
+    """
+
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int) -> None:
+        texts = [b" ".join(text.translate(NORMALISED).split()) for _, text in items]
+        self._ids = [item_id for item_id, _ in items]
+        self._text, self._offsets = b" ".join(texts), _offsets(texts)
+        starts, ends = _word_bounds(self._text)
+        first_words = np.searchsorted(starts, self._offsets)
+        counts = np.diff(first_words)
+        widths = np.minimum(counts, window_words)
+        self._widths = set(widths.tolist()) - {0}
+
+        hashes, bounds = [np.empty(0, np.uint64)], [np.empty((0, 2), np.uint32)]
+        for width, from_each_word in self._hashes_in(self._text, starts, ends):
+            own = np.flatnonzero(widths == width)
+            places = ranges(first_words[own], counts[own] - width + 1)
+            hashes.append(from_each_word[places])
+            bounds.append(np.stack([starts[places], ends[places + width - 1]], 1).astype(np.uint32))
+        by_hash = np.argsort(hashes := np.concatenate(hashes))
+        self._hashes, self._bounds = hashes[by_hash], np.concatenate(bounds)[by_hash]
+        bits = max((8 * len(hashes)).bit_length(), 20)
+        self._shift, self._flags = np.uint64(64 - bits), np.zeros(2**bits, bool)
+        self._flags[hashes >> self._shift] = True
 
     def scan(self, texts: list[bytes], earlier: list[dict | None]) -> Iterator[tuple]:
         """The findings for each text, added to the `earlier` ones from other sets."""
         text = b" ".join(texts).translate(NORMALISED)
-        offsets = np.cumsum([0, *(len(each) + 1 for each in texts)])
+        offsets = _offsets(texts)
         starts, ends = _word_bounds(text)
         first_words = np.searchsorted(starts, offsets)
 
@@ -135,25 +147,32 @@ class WindowSet:
                 bounds = offsets[number] + [span["start"], span["end"]]
                 runs[number].append(tuple(np.searchsorted(starts, bounds).tolist()))
             items[number].update(found["item_ids"] if found else ())
-        for width, slots in self._slots(text, starts, ends):
-            places = np.flatnonzero(self._maybe[slots])
+        verified = cache(self._items_with)
+        for width, hashes in self._hashes_in(text, starts, ends):
+            places = np.flatnonzero(self._flags[(hashes >> self._shift).view(np.int64)])
+            nearest = self._hashes.take(np.searchsorted(self._hashes, hashes[places]), mode="clip")
             numbers = np.searchsorted(first_words, places, "right") - 1
-            within_text = places + width <= first_words[numbers + 1]
-            for place, number in zip(places[within_text].tolist(), numbers[within_text].tolist()):
+            is_hit = (nearest == hashes[places]) & (places + width <= first_words[numbers + 1])
+            for place, number in zip(places[is_hit].tolist(), numbers[is_hit].tolist()):
                 window = b" ".join(text[starts[place] : ends[place + width - 1]].split())
-                if verified := self._items.get(window):
+                if ids := verified(window, hashes[place]):
                     runs[number].append((place, place + width))
-                    items[number].update(verified)
+                    items[number].update(ids)
 
         for offset, n_words, hit, ids in zip(offsets, np.diff(first_words), runs, items):
             hit = merge_spans(hit)
             spans = [(starts[first] - offset, ends[stop - 1] - offset) for first, stop in hit]
             yield n_words, sum(stop - first for first, stop in hit), sorted(ids - {None}), spans
 
-    def _slots(
+    def _items_with(self, window: bytes, hashed: np.uint64) -> set[str | None]:
+        first, stop = (np.searchsorted(self._hashes, hashed, side) for side in ("left", "right"))
+        starts = [at for at, end in self._bounds[first:stop] if self._text[at:end] == window]
+        return {self._ids[number - 1] for number in np.searchsorted(self._offsets, starts, "right")}
+
+    def _hashes_in(
         self, text: bytes, starts: np.ndarray, ends: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each width in the set, the table slot of the window that begins at each word."""
+        """For each width in the set, the hash of the window that begins at each word."""
         chunks, lengths = words_at(np.frombuffer(text, np.uint8)), ends - starts
         # A word is hashed by its length and its first and last eight bytes.
         unused_bits = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
@@ -161,19 +180,23 @@ class WindowSet:
         words = windows = scramble(scramble(heads + lengths.view(np.uint64)) + tails)
         for width in range(1, max(self._widths, default=0) + 1):
             if width in self._widths:
-                yield width, (scramble(windows) >> self._shift).view(np.int64)
+                yield width, scramble(windows)
             windows = windows[:-1] * np.uint64(1_000_003) + words[width:]
 
 
 def _scan(docs: DataFrame, items: DataFrame, window_words: int) -> tuple[DataFrame, str]:
     """`docs` with a struct of findings, and the name of that column."""
+    if window_words < 1:
+        raise ValueError(f"a window has at least one word, not {window_words}")
     findings = unused_name("_findings", docs)
     scanned = on_all_cores(docs).withColumn(findings, F.lit(None).cast(f"struct<{FINDINGS}>"))
-    windows, blocks = _item_windows(items, window_words)
+    texts = items.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
+    item_bytes = SET_BYTES_PER_TEXT_BYTE * F.length("text").cast("long") + SET_BYTES_PER_ITEM
+    blocks = math.ceil((texts.agg(F.sum(item_bytes)).first()[0] or 1) / MAX_BROADCAST_BYTES)
     stored = None
     for block in range(blocks):
-        listed = windows.where(F.pmod(F.xxhash64("window", "item_id"), blocks) == block).collect()
-        shared = broadcast(docs.sparkSession, WindowSet(listed))
+        listed = texts.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
+        shared = broadcast(docs.sparkSession, WindowSet(listed, window_words))
         scan = batched_udf(partial(_scan_texts, shared), FINDINGS)
         scanned = scanned.withColumn(findings, scan(utf8("text"), findings))
         if block < blocks - 1:
@@ -188,21 +211,9 @@ def _scan_texts(shared: Broadcast, texts: list[bytes], earlier: list) -> Iterato
         yield from shared.value.scan(*zip(*portion))
 
 
-def _item_windows(items: DataFrame, window_words: int) -> tuple[DataFrame, int]:
-    """The distinct (`window`, `item_id`), and the number of broadcasts that they need."""
-    if window_words < 1:
-        raise ValueError(f"a window has at least one word, not {window_words}")
-
-    def windows_of(text: bytes) -> Iterator[tuple]:
-        if words := text.translate(NORMALISED).split():
-            for start in range(max(len(words) - window_words, 0) + 1):
-                yield (b" ".join(words[start : start + window_words]),)
-
-    texts = items.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
-    found = flat_map(texts, ["item_id"], windows_of, ["text"], schema(window=BinaryType()))
-    windows = materialize_measured(found.select("window", "item_id").distinct())
-    (size,) = windows.agg(F.sum(F.length("window") + WINDOW_OVERHEAD_BYTES)).first()
-    return windows, math.ceil((size or 1) / MAX_BROADCAST_BYTES)
+def _offsets(texts: Sequence[bytes]) -> np.ndarray:
+    """Where each text starts, and where a next would, once they are joined by spaces."""
+    return np.cumsum([0, *(len(text) + 1 for text in texts)])
 
 
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,7 @@ def test_the_sample_corpus_equals_sql(spark, sample_dir):
 
 
 def test_odd_rows_and_a_benchmark_in_several_blocks_equal_sql(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 12_000)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 5000)
     listed = [*ITEMS, (5, prose(5, 40)), (6, prose(300, 50)), (None, prose(4, 12)), (7, "LA")]
     folder = write_corpus(tmp_path, [*odd_documents(), (20, TWELVE * 2, "a")], listed)
     assert_same_as_sql(plans.benchmark_overlap(spark, folder), CONTAMINATION_SQL, folder)
@@ -60,3 +60,10 @@ def test_no_items_and_no_documents(spark):
     docs = documents(spark, [(1, TWELVE), (2, "")])
     assert rows(find_contamination(docs, items(spark, [])), "n_words", "n_hit") == [(0, 0), (12, 0)]
     assert find_contamination(documents(spark, []), items(spark)).isEmpty()
+
+
+def test_a_hit_of_the_hash_alone_is_no_hit():
+    # Words are hashed by their length and their ends, so these two collide.
+    word, twin = (b"abcdefgh" + middle + b"abcdefgh" for middle in (b"1", b"2"))
+    windows = decontamination.WindowSet([("item", word)], 10)
+    assert [n_hit for _, n_hit, *_ in windows.scan([word, twin], [None, None])] == [1, 0]

@@ -1,8 +1,9 @@
 """The main text of web pages: what remains once a site's template is taken away.
 
-Each page becomes a stream of tokens, one for each block of text with its element. The streams of a
-host are concatenated, and a suffix array finds the long substrings that distinct pages share. A
-large host spans several shards, whose counts are added up, so results don't depend on the cuts.
+Each page becomes a stream of tokens, one for each sentence with its element. The streams of a host
+are concatenated, and a suffix array finds the long substrings that distinct pages share. What those
+cover is removed, and the unique runs stay. A large host spans several shards, whose counts are
+added up, so results don't depend on the cuts.
 
 Repetition alone can't see the menu of a host with one page, and would take a quotation out of the
 articles that share it. So markup has a say too: see `BoilerplateRules`.
@@ -10,6 +11,7 @@ articles that share it. So markup has a say too: see `BoilerplateRules`.
 
 import json
 import math
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -37,18 +39,18 @@ _TOKEN = np.dtype([("hash", "<u8"), ("chars", "u1"), ("undecided", "?")])
 
 @dataclass(frozen=True)
 class BoilerplateRules:
-    """When a block is boilerplate.
+    """When text is boilerplate.
 
     What the markup calls a menu, advert, comment or the like always is, and so is everything
     outside `<main>` and `<article>` on a page that has them. The article is the `<article>`, or
     else the element with the most text of its own, together with its likes. What follows in other
-    elements goes too. A block that is only as frequent as the article's rarest is no repeat, so an
+    elements goes too. Text that is only as frequent as the article's rarest is no repeat, so an
     article survives being published at several addresses.
 
     Attributes:
-        min_chars: A run of blocks is long from this many characters, at most 255.
-        min_pages: Outside the article, a block goes if it lies in a long run that this many pages
-            of the host share, or is mostly links.
+        min_chars: A run of tokens is long from this many characters, at most 255.
+        min_pages: Outside the article, a sentence goes if it lies in a long run that this many
+            pages of the host share, or in a block that is mostly links.
         min_template_pages, template_share: Inside, the run must be on this many pages, and on this
             share of all the host's pages.
     """
@@ -64,10 +66,10 @@ class BoilerplateRules:
 
 
 def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRules()) -> DataFrame:
-    """(`page_id`, `url`, `text`, `n_repeated_blocks`) for each page, from its `html`.
+    """(`page_id`, `url`, `text`, `n_repeated_chars`) for each page, from its `html`.
 
     `text` is the blocks that aren't boilerplate, in order and with a blank line between them.
-    `n_repeated_blocks` counts those that went because the host repeats them.
+    `n_repeated_chars` counts what went for no other reason than that the host repeats it.
 
     A null page is empty, and gives an empty text. A page without a host is judged by its markup
     alone. Repeated rows count as one page, and each get its result. No rows give no rows.
@@ -85,7 +87,7 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     # Parsing again costs less than storing the blocks. They cross the shuffle compressed.
     undecided = batched_udf(partial(map, _undecided_blocks), "binary")
     decide = batched_udf(
-        partial(map, partial(_decide, rules)), "text string, n_repeated_blocks long"
+        partial(map, partial(_decide, rules)), "text string, n_repeated_chars long"
     )
     return (
         keyed.select("page", "url", undecided("html").alias("blocks"))
@@ -125,6 +127,20 @@ def _repeated_runs(streams: DataFrame, rules: BoilerplateRules) -> DataFrame:
     )
 
 
+def _sentences(page: bytes) -> Iterator[tuple[int, Block]]:
+    """The parts of a page that stay or go as a whole, each after the number of its block.
+
+    Where the markup vouches for a block, either way, it isn't cut.
+    """
+    for place, block in enumerate(blocks_of(page.decode(errors="replace"))):
+        if block.zone in (Zone.FURNITURE, Zone.ARTICLE):
+            yield place, block
+            continue
+        for sentence in re.split("(?<=[.!?]) ", block.text):
+            yield place, block._replace(text=sentence)
+            block = block._replace(shared_depth=block.container.depth)
+
+
 def _token_stream(rules: BoilerplateRules, host: str, page: bytes) -> bytes:
     """The tokens of a page, which match only within its host.
 
@@ -138,7 +154,7 @@ def _token_stream(rules: BoilerplateRules, host: str, page: bytes) -> bytes:
             min(len(block.text), rules.min_chars),
             block.zone != Zone.FURNITURE,
         )
-        for block in blocks_of(page.decode(errors="replace"))
+        for _, block in _sentences(page)
     ]
     return np.array([(seed, rules.min_chars, True), *blocks, (0, 0, False)], _TOKEN).tobytes()
 
@@ -200,18 +216,17 @@ def _long_runs(tokens: np.ndarray, page_of: np.ndarray, min_chars: int) -> Itera
 
 
 def _undecided_blocks(page: bytes) -> bytes:
-    """The blocks that the markup doesn't rule out, each after the number of its token."""
-    blocks = list(blocks_of(page.decode(errors="replace")))
-    least = Zone.MAIN if any(block.zone >= Zone.MAIN for block in blocks) else Zone.UNMARKED
-    listed = [(number, *block) for number, block in enumerate(blocks, 1) if block.zone >= least]
+    """The `_sentences` that the markup doesn't rule out, each after the number of its token."""
+    parts = list(enumerate(_sentences(page), start=1))
+    least = Zone.MAIN if any(part.zone >= Zone.MAIN for _, (_, part) in parts) else Zone.UNMARKED
+    listed = [(number, place, *part) for number, (place, part) in parts if part.zone >= least]
     return zlib.compress(json.dumps(listed, ensure_ascii=False).encode(), 1)
 
 
 def _decide(rules: BoilerplateRules, packed: bytes, runs: list[dict] | None) -> tuple[str, int]:
-    blocks = {
-        number: Block(*fields, Container(*container))
-        for number, *fields, container in json.loads(zlib.decompress(packed))
-    }
+    blocks, places = {}, {}
+    for number, place, *fields, container in json.loads(zlib.decompress(packed)):
+        blocks[number], places[number] = Block(*fields, Container(*container)), place
     pages = dict.fromkeys([0, *blocks], 1)
     for run in runs or ():
         for number in range(run["first"], run["first"] + run["length"]):
@@ -228,12 +243,13 @@ def _decide(rules: BoilerplateRules, packed: bytes, runs: list[dict] | None) ->
     ]
     end = _end_of(article, blocks)
     kept = [
-        blocks[number].text
+        number
         for number in unique
         if number in article
         or (number < end and (not blocks[number].is_links or blocks[number].tag in HEADINGS))
     ]
-    return "\n\n".join(kept), len(blocks) - len(unique)
+    texts = (" ".join(blocks[n].text for n in block) for _, block in groupby(kept, places.get))
+    return "\n\n".join(texts), sum(len(blocks[number].text) for number in blocks.keys() - unique)
 
 
 def _article(blocks: dict[int, Block], pages: dict[int, int]) -> set[int]:

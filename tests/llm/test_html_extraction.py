@@ -60,18 +60,33 @@ def test_hostile_markup_takes_linear_time(unit):
     assert len(list(blocks_of(unit * 100_000))) <= 1
 
 
-def test_the_articles_of_the_sample_pages(spark, sample_dir):
-    def article(page):
-        inside = re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1])
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", inside))
-        return "\n\n".join(filter(None, blocks))
+def article(page):
+    inside = re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1])
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", inside))
+    return "\n\n".join(filter(None, blocks))
+
 
+def test_the_articles_of_the_sample_pages(spark, sample_dir):
     listed = stored(sample_dir, "pages", "page_id", "url", "html")
     expected = [(n, url, article(page), len(article(page))) for n, url, page in listed]
     found = plans.main_texts(spark, sample_dir)
     assert rows(found, "page_id", "url", "text", "n_chars") == sorted(expected)
 
 
+def test_most_sample_articles_are_found_on_one_host_without_any_telling_markup(spark, sample_dir):
+    listed = stored(sample_dir, "pages", "page_id", "html")
+    # The footers also lose the names of the hosts that the pages came from.
+    telling = r'(?<=[</])(nav|article|footer|div class="ad")(?=>)|(?<=&copy; )\S+'
+    found = dict(extracted(spark, [(n, "//a", re.sub(telling, "div", page)) for n, page in listed]))
+    assert sum(found[n] == article(page) for n, page in listed) > 0.95 * len(listed)
+
+
+def test_a_repeated_sentence_is_taken_out_of_its_block(spark):
+    texts = [(f"{prose(n, 20)}.", f"{prose(n + 9, 20)}.") for n in range(3)]
+    listed = [(n, "//a", f"<div>{one} {NOTICE} {two}</div>") for n, (one, two) in enumerate(texts)]
+    assert extracted(spark, listed) == [(n, " ".join(pair)) for n, pair in enumerate(texts)]
+
+
 @pytest.mark.parametrize("shard_tokens", [20, 2**18])
 def test_an_unmarked_template_is_found_by_repetition(spark, as_if_large, monkeypatch, shard_tokens):
     monkeypatch.setattr(html_extraction, "SHARD_TOKENS", shard_tokens)

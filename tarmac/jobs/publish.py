@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.airports import AIRPORTS
 from tarmac.operators.encoding import encode_messages, message_bytes
 from tarmac.operators.split_window import SplitWindow, running_sum
-from tarmac.session import materialize_measured
+from tarmac.session import LoopState, materialize
 from tarmac.sinks.accounts import Accounts
 from tarmac.sinks.messages import Delivery, MessageLog
 from tarmac.sources.archives import csv_members
@@ -22,6 +23,8 @@ from tarmac.spec import RecordSpec
 
 log = logging.getLogger(__name__)
 
+BLOCKS_READ_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -66,21 +69,8 @@ def publish_files(
     """
     block_size = F.coalesce(F.array_size("lines"), F.lit(0)).alias("block_size")
     blocks = cut_into_blocks(files, max_records).select("*", block_size)
-    blocks = materialize_measured(blocks, large_rows=True)
-    in_order = SplitWindow([], [*origin, "records_before"])
-    sizes = in_order.split(_without_text(blocks))
-
-    done = _account_for(in_order.unsplit(sizes))
-    if done.messages_sent:
-        ends = in_order.with_columns(sizes, block_end=running_sum(F.col("block_size")))
-        spread = spread_blocks(blocks.drop("block_size"), origin, done.messages_sent)
-        records = _numbered_records(spread, ends, origin)
-        messages = encode_messages(records, spec, destination.partitions)
-        if (limit := destination.max_message_bytes) is not None:
-            done = _with_refusals(done, messages, origin, limit)
-            messages = messages.where(message_bytes() <= limit)
-        if done.messages_sent:
-            destination.send(messages, delivery)
+    with closing(LoopState(blocks, rows_per_group=BLOCKS_READ_AT_ONCE)) as staged:
+        done = _publish_blocks(staged.rows, origin, destination, spec, delivery)
     if accounts:
         accounts.record(done.file_count, done.messages_sent, done.refusals, delivery)
 
@@ -106,10 +96,35 @@ def publish_downloads(
     return publish_files(members, member_origin, destination, **options)
 
 
+def _publish_blocks(
+    blocks: DataFrame,
+    origin: Sequence[str],
+    destination: MessageLog,
+    spec: RecordSpec,
+    delivery: Delivery | None,
+) -> Publication:
+    in_order = SplitWindow([], [*origin, "records_before"])
+    sizes = in_order.split(_without_text(blocks))
+    done = _account_for(in_order.unsplit(sizes))
+    if not done.messages_sent:
+        return done
+
+    ends = in_order.with_columns(sizes, block_end=running_sum(F.col("block_size")))
+    spread = spread_blocks(blocks.drop("block_size"), origin, done.messages_sent)
+    records = _numbered_records(spread, ends, origin)
+    messages = encode_messages(records, spec, destination.partitions)
+    if (limit := destination.max_message_bytes) is not None:
+        done = _with_refusals(done, messages, origin, limit)
+        messages = messages.where(message_bytes() <= limit)
+    if done.messages_sent:
+        destination.send(messages, delivery)
+    return done
+
+
 def _with_refusals(
     offered: Publication, messages: DataFrame, origin: Sequence[str], limit: int
 ) -> Publication:
-    refusals = materialize_measured(
+    refusals = materialize(
         messages.select(*origin, "row_no", "msg_key", message_bytes().alias("size_bytes"))
         .where(F.col("size_bytes") > limit)
         .withColumn("reason", F.lit(f"larger than {limit} bytes"))

@@ -13,6 +13,8 @@ SLOTS_PER_SHARE = 16
 MAX_SHARES = 4096
 # Fewer rows than this are no burden to one task.
 MIN_SHARE_ROWS = 64
+# By default, Spark cuts no file into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def salted_join(
@@ -50,9 +52,11 @@ def salted_join(
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, spread an input whose few splits would leave most cores idle.
+    """Ahead of costly work per row, spread an input that is too small for a split on each core.
 
-    The plan after it is the same at every size, and a large input is never shuffled.
+    It goes by the optimizer's estimate and runs nothing. The plan after it is the same at every
+    size, and a large input is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else rows

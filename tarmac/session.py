@@ -93,37 +93,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, large_rows: bool = False) -> DataFrame:
+def materialize_measured(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a compressed Parquet table, whose true size Spark then knows.
 
     A checkpoint keeps the estimate of the plan behind it. Every join multiplies estimates, so in a
     loop they double their digits with each pass, until planning takes longer than the work.
-
-    Args:
-        large_rows: Whether the usual batch of thousands of rows would be too much to read at once.
     """
-    options = {"parquet.block.row.count.limit": LARGE_ROWS_PER_GROUP} if large_rows else {}
-    return _stored(rows, new_folder(rows.sparkSession, "rows"), **options)
+    return LoopState(rows).rows
 
 
 class LoopState:
-    """The rows that a loop carries from pass to pass, as Parquet in the shared folder."""
+    """The `rows` of one pass of a loop or a stream, as Parquet in the shared folder.
 
-    def __init__(self, rows: DataFrame) -> None:
+    Args:
+        rows_per_group: For large rows, of which the usual thousands can't be read at once.
+    """
+
+    def __init__(self, rows: DataFrame, rows_per_group: int | None = None) -> None:
+        self._options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
         self._store(rows)
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Store the next pass, which may read the last one, and then remove that one's folder."""
-        files, last = resolve(rows.sparkSession, self._folder)
+        """Store the next pass of a loop, which may read this one, and then remove this one."""
+        last = self._folder
         self._store(rows)
-        files.delete(rows.sparkSession._jvm.org.apache.hadoop.fs.Path(last), True)
+        self._remove(last)
         return self.rows
 
+    def close(self) -> None:
+        self._remove(self._folder)
+
     def _store(self, rows: DataFrame) -> None:
         folder = new_folder(rows.sparkSession, "rows")
-        self._folder, self.rows = folder, _stored(rows, folder)
-
+        rows.write.options(compression="zstd", **self._options).parquet(folder)
+        self._folder, self.rows = folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def _stored(rows: DataFrame, folder: str, **options: int) -> DataFrame:
-    rows.write.options(compression="zstd", **options).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    def _remove(self, own_folder: str) -> None:
+        spark = self.rows.sparkSession
+        files, path = resolve(spark, own_folder)
+        files.delete(spark._jvm.org.apache.hadoop.fs.Path(path), True)

@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-LARGE_ROWS_PER_GROUP = 256
 
 
 def session_builder(app_name: str = "tarmac") -> SparkSession.Builder:

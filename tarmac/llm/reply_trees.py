@@ -86,9 +86,9 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     content = F.struct(score.alias("score"), F.col("parent_id").alias("parent"), "role", "text")
     return (
         messages.where(F.isnotnull("message_id"))
-        .groupBy(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"))
+        .groupBy("conv_id", "message_id")
         .agg(F.max(content).alias("content"))
-        .select("tree", "node", "content.*")
+        .select(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"), "content.*")
     )
 
 

@@ -85,6 +85,8 @@ def cut_into_pieces(
             encoded = zip(doc_ids, tokenizer.value.ids(texts))
             pieces = [piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids + end)]
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
+        # The worker outlives the task, and would keep its working memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return on_all_cores(texts).mapInArrow(cut, PIECES)

@@ -22,8 +22,8 @@ from tarmac.llm.batches import in_portions
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 48
+# About a million words with their ids.
+CACHE_BYTES = 40 * 2**20
 NEW_WORD_BYTES_AT_ONCE = 2048
 
 # How byte-level BPE vocabularies customarily cut text before merging; rank files don't say.
@@ -49,7 +49,7 @@ class JsonTokenizer:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._word_ids: dict[bytes, bytes] = {}
+        self._cache = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text, as `ID_TYPE`."""
@@ -61,9 +61,8 @@ class JsonTokenizer:
         unchecked = pa.array(texts, pa.large_binary()).view(pa.large_string())
         split = pc.ascii_split_whitespace(unchecked)
         words = split.values.view(pa.large_binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        word_ids = pa.array(self._look_up(distinct), pa.large_binary())
-        per_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(words.indices))
+        word_ids = self._look_up(words.dictionary).take(words.indices)
+        per_text = pa.ListArray.from_arrays(split.offsets, word_ids)
         yield from pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +86,17 @@ class JsonTokenizer:
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Frequent ones turn up early, so a full cache takes no more."""
-        found = list(map(self._word_ids.get, words))
-        unknown = [word for word, ids in zip(words, found) if ids is None]
-        portions = in_portions(unknown, len, NEW_WORD_BYTES_AT_ONCE)
-        new = dict(zip(unknown, chain.from_iterable(map(self._encode_words, portions))))
-        if len(self._word_ids) < CACHED_WORDS:
-            self._word_ids.update(item for item in new.items() if len(item[0]) <= CACHED_WORD_BYTES)
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        portions = in_portions(unknown.to_numpy(zero_copy_only=False), len, NEW_WORD_BYTES_AT_ONCE)
+        encoded = list(chain.from_iterable(map(self._encode_words, portions)))
+        new = pa.table([unknown, encoded], schema=self._cache.schema)
+        if self._cache.nbytes < CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """One call for many words costs half as much as one for each."""

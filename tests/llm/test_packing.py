@@ -66,7 +66,7 @@ def test_the_plan_is_as_small_for_a_trillion_pieces():
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
     tokenizer = load_tokenizer(vocabulary)
     parts = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ́'sΣİe1.?水", "<|endoftext|>", "'ll", "\U0001f6eb"]
 

@@ -138,7 +138,9 @@ def _components(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize_measured(
         prints.groupBy("fingerprint").agg(F.min(nulls_last).alias("first"))
     )
-    roots = component_roots(close_links(on_all_cores(distinct), max_distance))
+    # Stored first, or each task would start a second Python worker for the next step.
+    links = materialize_measured(close_links(on_all_cores(distinct), max_distance))
+    roots = component_roots(links)
     return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )

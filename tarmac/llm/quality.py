@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.corpus import join_by_key, row_key, with_fields
 from tarmac.operators.skew import on_all_cores, salted_join
+from tarmac.schemas import unused_name
 from tarmac.session import materialize_measured
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -88,18 +88,21 @@ class QualityRules:
     max_host_failure_rate: float = 0.5
     host_margin: float = 2.0
 
-    def failures(self) -> dict[str, Column]:
-        """Whether a row of signals breaks each rule."""
-        words, chars = F.col("n_words"), F.col("word_chars")
-        shortest, longest = self.mean_word_chars
+    def failures(self, signals: Column) -> dict[str, Column]:
+        """Whether a struct of `text_signals` breaks each rule."""
+        words, (shortest, longest) = signals.n_words, self.mean_word_chars
         return {
             "too_short": words < self.min_words,
-            "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
-            "symbol_heavy": F.col("n_symbols") > self.max_symbols_per_word * words,
-            "repeats_lines": F.col("n_dup_lines") > self.max_dup_lines_per_word * words,
-            "odd_word_length": ~chars.between(shortest * words, longest * words),
+            "repetitive": 100 * signals.n_repeat_words > self.max_repeat_percent * words,
+            "symbol_heavy": signals.n_symbols > self.max_symbols_per_word * words,
+            "repeats_lines": signals.n_dup_lines > self.max_dup_lines_per_word * words,
+            "odd_word_length": ~signals.word_chars.between(shortest * words, longest * words),
         }
 
+    def base_failed(self, signals: Column) -> Column:
+        failures = self.failures(signals)
+        return failures["too_short"] | failures["repetitive"]
+
 
 def judge_documents(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
@@ -112,16 +115,40 @@ def judge_documents(
     A null text has no words, and so fails. A document without a host is judged by itself, with a
     null rate. Repeated rows each count for their host. No rows give no rows.
     """
-    return _verdicts(docs, host, rules).drop("key")
+    texts = on_all_cores(docs.select("doc_id", F.col(host).alias("host"), "text"))
+    signals = text_signals(F.col("text")).alias("signals")
+    stored = materialize_measured(texts.select("doc_id", "host", signals))
+    hosts = host_verdicts(stored.select("host", "signals.*"), rules)
+
+    base_failed = rules.base_failed(F.col("signals"))
+    host_rejected = F.coalesce("host_rejected", F.lit(False))
+    return salted_join(stored, hosts, "host", F.struct("doc_id", "signals"), how="left").select(
+        "doc_id",
+        "signals.*",
+        base_failed.alias("base_failed"),
+        (~base_failed & ~host_rejected).alias("kept"),
+        F.round("host_failure_rate", 6).alias("host_failure_rate"),
+        host_rejected.alias("host_rejected"),
+    )
 
 
 def keep_good_documents(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns."""
-    rejected = _verdicts(docs, host, rules).where(~F.col("kept")).select("key").distinct()
-    key = row_key("doc_id", "text", host)
-    return join_by_key(docs, key, materialize_measured(rejected), "left_anti")
+    """The rows that `judge_documents` keeps, with all their columns.
+
+    The documents are stored with their signals, and then joined to the rejected hosts alone. So
+    they are measured once, and not shuffled as long as Spark can broadcast those hosts.
+    """
+    signals, bad_host = unused_name("_signals", docs), unused_name("_host", docs)
+    stored = materialize_measured(on_all_cores(docs).withColumn(signals, text_signals(docs.text)))
+    hosts = host_verdicts(stored.select(F.col(host).alias("host"), f"{signals}.*"), rules)
+    rejected = materialize_measured(hosts.where("host_rejected").select("host").toDF(bad_host))
+    return (
+        stored.where(~rules.base_failed(F.col(signals)))
+        .join(rejected, F.col(host) == F.col(bad_host), "left_anti")
+        .drop(signals)
+    )
 
 
 def text_signals(text: Column) -> Column:
@@ -148,7 +175,7 @@ def text_signals(text: Column) -> Column:
 
 def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `host` of a table of signals: its failures by rule, their shrunk rate and the verdict."""
-    failures = rules.failures()
+    failures = rules.failures(F.struct(*signals.columns))
     hosts = materialize_measured(
         signals.where(F.isnotnull("host"))
         .groupBy("host")
@@ -171,28 +198,6 @@ def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> D
     )
 
 
-def _verdicts(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
-    texts = docs.select(
-        row_key("doc_id", "text", host).alias("key"), F.col(host).alias("host"), "text"
-    )
-    measured = with_fields(on_all_cores(texts), text_signals(F.col("text"))).drop("text")
-    signals = materialize_measured(measured)
-    hosts = host_verdicts(signals, rules).select("host", "host_failure_rate", "host_rejected")
-
-    failures = rules.failures()
-    base_failed = failures["too_short"] | failures["repetitive"]
-    host_rejected = F.coalesce("host_rejected", F.lit(False))
-    return salted_join(signals, hosts, "host", spread_by="key", how="left").select(
-        F.col("key.id").alias("doc_id"),
-        *signals.drop("key", "host").columns,
-        base_failed.alias("base_failed"),
-        (~base_failed & ~host_rejected).alias("kept"),
-        F.round("host_failure_rate", 6).alias("host_failure_rate"),
-        host_rejected.alias("host_rejected"),
-        "key",
-    )
-
-
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean of the hosts' true rates, and how many documents' worth of evidence that mean is.
 

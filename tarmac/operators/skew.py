@@ -13,7 +13,7 @@ SLOTS_PER_SHARE = 16
 MAX_SHARES = 4096
 # Fewer rows than this are no burden to one task.
 MIN_SHARE_ROWS = 64
-# By default, Spark cuts no file into smaller splits than this.
+# By default, Spark cuts no smaller splits than this, and counts as much for opening a file.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
@@ -59,4 +59,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else rows
+    idle_cores = cores - size // SMALLEST_SPLIT_BYTES
+    is_small = idle_cores > 0 and idle_cores > len(rows.inputFiles())
+    return rows.repartition(cores) if is_small else rows

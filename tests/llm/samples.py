@@ -11,8 +11,8 @@ SYLLABLES = "ka lo mi ru te zan qué öst 水 ber on Thi".split()
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "key _key _salt _host _boilerplate _fields _findings _copy host id variant place places first "
-    "root number piece length start count fingerprint _slice _group"
+    "key _key _salt _host _boilerplate _fields _findings _copy _signals host id variant place "
+    "places first root number piece length start count fingerprint _slice _group"
 ).split()
 
 

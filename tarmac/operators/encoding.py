@@ -12,18 +12,19 @@ KEY_WITHOUT_VALUE = "None"
 
 
 def encode_messages(records: DataFrame, spec: RecordSpec, partitions: int) -> DataFrame:
-    """Replace the map `record` by `msg_key`, `msg_value` and `msg_partition`.
+    """Replace the map `record` by `msg_key`, `msg_value`, `msg_partition` and `route`.
 
-    The key is the record's raw key, unchanged. The partition follows the cleaned key, so that '7'
-    and '007' share one and their updates stay in order.
+    The key is the record's raw key, unchanged. The route is a hash of the cleaned key and decides
+    the partition, so that '7' and '007' share both and their updates stay in order.
     """
     key = message_key(F.col("record"), spec)
-    routed_by = F.coalesce(lenient_cast(key, spec.key_field.kind).cast("string"), key)
+    route = F.hash(F.coalesce(lenient_cast(key, spec.key_field.kind).cast("string"), key))
     return records.withColumns(
         {
             "msg_key": key.cast("binary"),
             "msg_value": F.to_json("record").cast("binary"),
-            "msg_partition": F.pmod(F.hash(routed_by), F.lit(partitions)),
+            "msg_partition": F.pmod(route, F.lit(partitions)),
+            "route": route,
         }
     ).drop("record")
 

@@ -57,7 +57,9 @@ class MessageLog(Protocol):
     max_message_bytes: int | None
 
     def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        """Append `msg_key` and `msg_value` to each `msg_partition`, in the order of `sequence`.
+        """Append `msg_key` and `msg_value` to each `msg_partition`.
+
+        Messages with the same `route` arrive in the order of `sequence`.
 
         Args:
             delivery: A log that can tell ignores a delivery that it already has.
@@ -101,7 +103,7 @@ class MessageFolder:
             "topic": F.lit(self.topic),
             "msg_time": F.current_timestamp(),
         }
-        stamped = messages.withColumns(stamps).drop("sequence")
+        stamped = messages.withColumns(stamps).drop("sequence", "route")
         self._append(stamped, delivery.label if delivery else "part")
 
     def mirror(self, messages: DataFrame) -> None:
@@ -155,8 +157,8 @@ class MessageFolder:
 class KafkaTopic:
     """A Kafka topic. The session needs the `spark-sql-kafka-0-10` package.
 
-    Sending is at least once: a repeated task sends its partition's messages again, in the same
-    order, which leaves the last update of every key the same.
+    Sending is at least once: a repeated task sends its keys' messages again, in the same order,
+    which leaves the last update of every key the same.
 
     Attributes:
         partitions: How many partitions the topic has.
@@ -173,10 +175,8 @@ class KafkaTopic:
     connector: str = "kafka"
 
     def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        # Kafka keeps order only within one producer, so each partition is sent by one task.
-        in_order = messages.repartitionById(self.partitions, "msg_partition").sortWithinPartitions(
-            "sequence"
-        )
+        # Kafka keeps order only within one producer. So a key has one sender, a partition many.
+        in_order = messages.repartition("route").sortWithinPartitions("sequence")
         records = in_order.select("msg_key", "msg_value", "msg_partition")
         writer = records.toDF("key", "value", "partition").write.format(self.connector)
         writer.options(topic=self.topic, **self._connection()).save(mode="append")

@@ -2,6 +2,7 @@
 
 import json
 import pickle
+import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -28,18 +29,18 @@ def topic(spark, tmp_path):
     folder = str(tmp_path)
 
     def stored():
+        """Each sender's records in their order, and the senders in a random one."""
+        senders = sorted(Path(folder).glob("sender-*"))
+        arrived = [each for path in senders for each in pickle.loads(path.read_bytes())]
         return [
             (key, value, "updates", partition, offset, datetime(2024, 3, 1))
-            for path in Path(folder).glob("partition-*")
-            for offset, (key, value, partition) in enumerate(pickle.loads(path.read_bytes()))
+            for offset, (key, value, partition) in enumerate(arrived)
         ]
 
     class Writer(DataSourceWriter):
         def write(self, records):
-            sent = [(each.key, each.value, each.partition) for each in records]
-            for partition in {each[2] for each in sent}:
-                with open(f"{folder}/partition-{partition}", "xb") as only_writer:
-                    pickle.dump([each for each in sent if each[2] == partition], only_writer)
+            if sent := [(each.key, each.value, each.partition) for each in records]:
+                Path(folder, f"sender-{uuid.uuid4()}").write_bytes(pickle.dumps(sent))
             return WriterCommitMessage()
 
     class Reader(DataSourceReader):
@@ -96,3 +97,18 @@ def test_updates_reach_the_table_through_a_topic_in_order(spark, topic, tmp_path
     table = ParquetTable(spark, str(tmp_path / "table"), AIRPORTS.schema, AIRPORTS.key)
     Consumer(spark, str(tmp_path / "job"), table).catch_up(topic.stream())
     assert rows(table.read(), "airport_id", "name") == [(key, str(3995 + key)) for key in range(5)]
+
+
+def test_more_tasks_than_partitions_send_and_every_airport_keeps_its_order(
+    spark, topic, tmp_path, as_if_large
+):
+    records = [record(id=f"{n % 50:0{n % 3 + 2}}", name=n) for n in range(4000)]
+    contents = csv_bytes(records[:3000]), csv_bytes(records[3000:])
+    publish_files(files(spark, *contents), ["file_id"], topic)
+    assert len(list(tmp_path.glob("sender-*"))) > topic.partitions
+
+    arrivals = {}
+    for message in topic.read().orderBy("msg_offset").collect():
+        number = int(json.loads(message.msg_value)["Name"])
+        arrivals.setdefault((number % 50, message.msg_partition), []).append(number)
+    assert sorted(arrivals.values()) == [list(range(key, 4000, 50)) for key in range(50)]

@@ -33,6 +33,18 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    salts = salts_needed(rows, key)
+    if salts is None:
+        return rows.join(per_key, key, how)
+
+    salt = unused_name("_salt", rows, per_key)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copied = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, salt], how).drop(salt)
+
+
+def salts_needed(rows: DataFrame, key: str) -> Column | None:
+    """Over how many tasks to spread each `key` of `rows`: 1 unless it is hot. None if none is."""
     shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_SHARES)
     # Equal keys of different types hash differently.
     typed_key = F.col(key).try_cast(rows.schema[key].dataType.simpleString())
@@ -41,14 +53,9 @@ def salted_join(
     share = max(sum(counts.values()) / shares, MIN_SHARE_ROWS)
     hot = {number: math.ceil(count / share) for number, count in counts.items() if count > share}
     if not hot:
-        return rows.join(per_key, key, how)
-
+        return None
     salts_by_slot = F.expr(f"map({', '.join(f'{number}, {n}' for number, n in hot.items())})")
-    salts = F.when(slot.isin(list(hot)), salts_by_slot[slot]).otherwise(1)
-    salt = unused_name("_salt", rows, per_key)
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    copied = per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, salt], how).drop(salt)
+    return F.when(slot.isin(list(hot)), salts_by_slot[slot]).otherwise(1)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def session_builder(app_name: str = "tarmac") -> SparkSession.Builder:
@@ -124,10 +125,26 @@ class LoopState:
 
     def _store(self, rows: DataFrame) -> None:
         folder = new_folder(rows.sparkSession, "rows")
-        rows.write.options(compression="zstd", **self._options).parquet(folder)
+        with _releasing_shuffles(rows.sparkSession):
+            rows.write.options(compression="zstd", **self._options).parquet(folder)
         self._folder, self.rows = folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def _remove(self, own_folder: str) -> None:
         spark = self.rows.sparkSession
         files, path = resolve(spark, own_folder)
         files.delete(spark._jvm.org.apache.hadoop.fs.Path(path), True)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, since the written table replaces them.
+
+    Otherwise those of every pass of a loop pile up until the next garbage collection.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.batches import batched_udf
 from tarmac.llm.corpus import with_fields
-from tarmac.llm.reply_trees import best_paths
+from tarmac.llm.reply_trees import as_reply_chains, best_paths, turns_on_paths
 
 
 def _usual_markers() -> dict[str, tuple[str, str]]:
@@ -88,33 +88,49 @@ class ChatTemplate:
         )
 
 
+def format_logs(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """`format_reply_trees` for linear logs (`conv_id`, `turn`, `role`, `text`).
+
+    Every row counts, repeated ones too. Ties go by role and then text, and rows without a turn
+    come last.
+    """
+    return format_reply_trees(as_reply_chains(turns), 1, template, keep_repeats=True)
+
+
 def format_reply_trees(
-    messages: DataFrame, paths_per_tree: int | None = 1, template: ChatTemplate = ChatTemplate()
+    messages: DataFrame,
+    paths_per_tree: int | None = 1,
+    template: ChatTemplate = ChatTemplate(),
+    keep_repeats: bool = False,
 ) -> DataFrame:
     """Each of the `best_paths` as `conv_id`, `path_rank`, `path_score`, `formatted`, `loss_spans`.
 
     The spans are ranges of code points in `formatted`, one for each text of the trained role and
     without its markers. A null role or text is empty. A path is one value, so like a document it
     has to fit in a task; a tree need not.
+
+    Args:
+        messages: What `best_paths` takes, with `role` and `text`.
+        keep_repeats: Whether each of several rows with the same id is a turn, or only the best.
     """
-    path = ["conv_id", "path_rank", "path_score"]
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    path, in_order = ["bundle", "conv_id", "path_rank", "path_score"], ["turn", "part"]
+    role, text = F.col("role"), F.col("text")
     opener, closer = template.wrapping(role)
-    turns = best_paths(messages, paths_per_tree).select(
+    turns = turns_on_paths(messages, best_paths(messages, paths_per_tree), keep_repeats).select(
         *path,
-        "turn",
+        *in_order,
         F.concat(opener, template.escape(text), closer).alias("piece"),
         F.length(opener).alias("lead"),
         F.length(closer).alias("tail"),
         (role == template.trained_role).alias("trained"),
     )
 
-    so_far = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*path).orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("end")
     span = F.struct(
         (end - F.length("piece") + F.col("lead")).alias("start"), (end - F.col("tail")).alias("end")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("turn", "piece")))["piece"]
+    pieces = F.sort_array(F.collect_list(F.struct(*in_order, "piece")))["piece"]
     return (
         turns.withColumn("end", len(template.begin) + F.sum(F.length("piece")).over(so_far))
         .groupBy(*path)
@@ -122,6 +138,7 @@ def format_reply_trees(
             F.concat(F.lit(template.begin), F.array_join(pieces, "")).alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
         )
+        .drop("bundle")
     )
 
 

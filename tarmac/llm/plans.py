@@ -6,14 +6,13 @@ Where the output is bulky, a plan gives counts and digests of it, by which two r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.chat import format_reply_trees
+from tarmac.llm.chat import format_logs
 from tarmac.llm.corpus import read_table, utf8
 from tarmac.llm.decontamination import find_contamination
 from tarmac.llm.html_extraction import extract_main_text
 from tarmac.llm.line_dedup import drop_boilerplate_lines
 from tarmac.llm.packing import cut_into_pieces, pack
 from tarmac.llm.quality import judge_documents
-from tarmac.llm.reply_trees import as_reply_chains
 from tarmac.llm.simhash import near_duplicate_groups
 from tarmac.llm.spans import total_length
 from tarmac.llm.substring_dedup import remove_repeats
@@ -47,7 +46,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged conversation as one text with marked turns, and the spans to train on."""
-    return format_reply_trees(as_reply_chains(read_table(spark, data_dir, "conversations")))
+    return format_logs(read_table(spark, data_dir, "conversations"))
 
 
 def tokens_per_section(spark: SparkSession, data_dir: str) -> DataFrame:

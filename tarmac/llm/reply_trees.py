@@ -1,51 +1,59 @@
 """Choosing conversations from trees of replies.
 
 Paths are found by self-joins that double their reach, so a depth of d takes log2(d) passes over
-ids and scores, and each pass only holds the messages that haven't reached their root. No path is
-spelt out until it has been chosen, and texts are joined once, at the end.
+ids and scores, and each pass only holds the trees that are deep enough to need it. No path is spelt
+out until it has been chosen. The texts then cross a single shuffle, straight to their paths.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.skew import salts_needed
 from tarmac.session import materialize_measured
 
+LAST_TURN = 2**63 - 1
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages for `best_paths` from linear logs (`conv_id`, `turn`, `role`, `text`).
+    """Messages for `best_paths` from linear logs (`conv_id`, a whole `turn`, `role`, `text`).
 
-    Every row replies to the one before it by `turn`, repeated rows included. Ties go by role and
-    then text, and rows without a turn come last.
+    Every turn replies to the one before it, and rows without a turn come last. Rows with the same
+    turn share a message id, so it takes `keep_repeats` to keep them all.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)
-    number = F.row_number().over(in_order).alias("message_id")
-    return turns.select("conv_id", number, "role", "text").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
+    message_id = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    return turns.select("conv_id", message_id, "role", "text").withColumns(
+        {"parent_id": F.nullif(before, F.col("message_id")), "score": F.lit(0.0)}
     )
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
-    """The turns of the best root-to-leaf paths of each conversation.
+    """The messages on the best root-to-leaf paths of each conversation. No text is read.
 
     Paths are ranked by the mean score of their messages, then by length, longest first, and then
-    by the id of their leaf. A turn has `conv_id`, `path_rank` (from 1), `path_score`, `turn` (from
-    0), `message_id`, `role` and `text`.
+    by the id of their leaf. A row has `conv_id`, `path_rank` (from 1), `path_score`, `turn` (from
+    0) and `message_id`.
 
     A message whose parent is null or missing is a root, and one on or below a cycle is on no path.
-    A null or NaN score is 0. Of rows with the same id, the best scored is the message; a row
-    without an id is none. Rows without a `conv_id` form one conversation. No rows give no rows.
+    A null or NaN score is 0. Of rows with the same id, the best scored counts, and then that with
+    the greatest parent; a row without an id is no message. Rows without a `conv_id` form one
+    conversation. No rows give no rows.
 
     Args:
-        messages: `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Ids need only be
-            unique within their conversation.
+        messages: `conv_id`, `message_id`, `parent_id` and `score`. Ids need only be unique within
+            their conversation.
         paths_per_tree: How many paths to choose; None for all.
     """
     if paths_per_tree is not None and paths_per_tree < 1:
         raise ValueError(f"choose at least one path, not {paths_per_tree}")
-    nodes = materialize_measured(_distinct_messages(messages))
+    nodes = materialize_measured(
+        _by_node(messages, _link().alias("link"))
+        .groupBy("tree", "node")
+        .agg(F.max("link").alias("link"))
+        .select("tree", "node", "link.*")
+    )
     levels = _climb(nodes)
 
     rooted = reduce(DataFrame.unionByName, levels).where(F.isnull("above"))
@@ -62,60 +70,105 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
 
     path, steps = ["tree", "path_rank", "path_score"], F.col("steps")
     turns = chosen.select(*path, "node", (steps - 1).alias("turn"))
-    for level in reversed(levels):
+    # From the last level, no jump lands on a path.
+    for level in reversed(levels[:-1]):
         # Each jump, from the longest to the shortest, doubles the known messages of a path.
         jumps = level.where(F.isnotnull("above")).drop("total")
         here = F.struct("node", "turn")
         there = F.struct(F.col("above").alias("node"), (F.col("turn") - steps).alias("turn"))
         reached = F.when(F.isnull("above"), F.array(here)).otherwise(F.array(here, there))
         turns = turns.join(jumps, ["tree", "node"], "left").select(*path, F.inline(reached))
-    return turns.join(nodes, ["tree", "node"]).select(
-        "tree.conv_id",
-        "path_rank",
-        "path_score",
-        "turn",
-        F.col("node").alias("message_id"),
-        "role",
-        "text",
+    return turns.select("tree.conv_id", *path[1:], "turn", F.col("node").alias("message_id"))
+
+
+def turns_on_paths(messages: DataFrame, paths: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """The rows of `best_paths` with the `role` and `text` of their messages; null is empty.
+
+    The rows are partitioned by a further column, `bundle`, which all turns of a path share. So
+    grouping by it and the path needs no other shuffle. A bundle is a whole tree, unless that would
+    burden a task: then it is one path, and the messages of no path are left behind first.
+
+    Args:
+        keep_repeats: Whether all rows with the same id count, and not only the best scored. `part`
+            numbers them from 0, by role and then text.
+    """
+    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    if keep_repeats:
+        content, parts = said, F.sort_array(F.collect_list("content"))
+    else:
+        content = F.struct(_link().alias("link"), said.alias("said"))
+        parts = F.array(F.max("content")["said"])
+    texts = _by_node(messages, content.alias("content"))
+    place = F.struct("path_rank", "path_score", "turn").alias("place")
+    places = materialize_measured(_by_node(paths, place))
+
+    # Large by its messages, or by the paths that repeat them.
+    salts = salts_needed(texts.select("tree").unionByName(places.select("tree")), "tree")
+    is_large = F.lit(False) if salts is None else salts > 1
+    of_tree = F.xxhash64("tree")
+    of_path = of_tree.bitwiseXOR(F.col("place.path_rank"))
+    places = places.withColumn("bundle", F.when(is_large, of_path).otherwise(of_tree))
+    sides = (
+        texts.where(~is_large).withColumn("bundle", of_tree),
+        texts.where(is_large).join(places.where(is_large).drop("place"), ["tree", "node"]),
+        places,
+    )
+    # A join would insist on partitioning by message, and scatter the paths again.
+    return (
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sides)
+        .repartition("bundle")
+        .groupBy("bundle", "tree", F.col("node").alias("message_id"))
+        .agg(parts.alias("parts"), F.collect_list("place").alias("places"))
+        .select("bundle", "tree.conv_id", F.inline("places"), "message_id", "parts")
+        .select("*", F.posexplode("parts").alias("part", "said"))
+        .select("*", "said.*")
+        .drop("parts", "said")
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _by_node(messages: DataFrame, value: Column) -> DataFrame:
     """The struct `tree` lets a null `conv_id` be joined on."""
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("score"), F.col("parent_id").alias("parent"), "role", "text")
-    return (
-        messages.where(F.isnotnull("message_id"))
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(content).alias("content"))
-        .select(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"), "content.*")
+    return messages.where(F.isnotnull("message_id")).select(
+        F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"), value
     )
 
 
+def _link() -> Column:
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.struct(score.alias("score"), F.col("parent_id").alias("parent"))
+
+
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """Level k: the `total` score of up to 2**k `steps` from each node, and the node `above` them.
 
-    A node whose steps end at its root has none above, and is left out of later levels. Both sides
-    of the joins are stored tables, so Spark splits the replies to a popular message by itself.
+    A node whose steps end at its root has none above, and is left out of later levels. It is only
+    joined to again as long as others keep landing on it. Both sides of the joins are stored tables,
+    so Spark splits the replies to a popular message by itself.
     """
     present = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("above"))
-    level = nodes.join(present, ["tree", "parent"], "left").select(
-        "tree", "node", "above", F.lit(1).cast("long").alias("steps"), F.col("score").alias("total")
-    )
+    first_step = F.lit(1).cast("long").alias("steps"), F.col("score").alias("total")
+    level = nodes.join(present, ["tree", "parent"], "left")
+    level = targets = materialize_measured(level.select("tree", "node", "above", *first_step))
     levels = []
     while True:
-        levels.append(level := materialize_measured(level))
+        levels.append(level)
         count, climbing = level.agg(F.count("*"), F.count("above")).first()
         # If no node arrived, all that remain go round in cycles.
         if climbing in (0, count):
             return levels
-        arrived = (earlier.where(F.isnull("above")) for earlier in levels[:-1])
-        latest = reduce(DataFrame.unionByName, arrived, level)
-        upper = latest.toDF("tree", "above", "next", "more_steps", "more_total")
-        level = level.join(upper, ["tree", "above"]).select(
-            "tree",
-            "node",
-            F.col("next").alias("above"),
-            (F.col("steps") + F.col("more_steps")).alias("steps"),
-            (F.col("total") + F.col("more_total")).alias("total"),
+        landing = F.struct("node", "above", "steps", "total").alias("landing")
+        upper = targets.select("tree", F.col("node").alias("above"), landing)
+        jumped = materialize_measured(
+            level.join(upper, ["tree", "above"]).select(
+                "tree",
+                "node",
+                "landing.above",
+                (F.col("steps") + F.col("landing.steps")).alias("steps"),
+                (F.col("total") + F.col("landing.total")).alias("total"),
+                F.when(F.isnull("landing.above"), F.col("landing")).alias("landing"),
+            )
         )
+        level = jumped.drop("landing")
+        # Whatever a longer jump will land on, one of this length has landed on too.
+        arrived = jumped.where(F.isnull("above")).select("tree", "landing.*").distinct()
+        targets = level.unionByName(arrived)

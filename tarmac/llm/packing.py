@@ -3,7 +3,8 @@
 This is shortest-pack-first histogram packing (Krell et al., "Efficient Sequence Packing without
 Cross-contamination", 2021). The plan is made from the histogram of lengths alone, which has at
 most one row per possible length however large the corpus is. Pieces then find their places by
-their rank among the pieces of their length.
+their rank among the pieces of their length. Lengths that can't be combined well, such as texts that
+all fill a little over half a sequence, are cut further until they can.
 
     pieces = pack(cut_into_pieces(docs, vocabulary, end_id=1))
     sequences = assemble_sequences(pieces)
@@ -11,11 +12,12 @@ their rank among the pieces of their length.
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.batches import broadcast, in_portions, rows_of
@@ -23,10 +25,11 @@ from tarmac.llm.corpus import utf8
 from tarmac.llm.tokenizing import ID_TYPE, load_tokenizer
 from tarmac.operators.skew import on_all_cores
 from tarmac.operators.split_window import SplitWindow, row_number
-from tarmac.session import materialize_measured
+from tarmac.session import LoopState
 from tarmac.tasks import Batches
 
 CAPACITY = 2048
+MAX_PADDING = 0.01
 # So much text is tokenized at a time.
 TOKENIZED_BYTES = 2**22
 
@@ -92,21 +95,41 @@ def cut_into_pieces(
     return on_all_cores(texts).mapInArrow(cut, PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    in_place_of_ids: Column | None = None,
+) -> DataFrame:
     """`pieces` (`doc_id`, `start`, `length`) plus the `sequence_id` and `offset` where each lies.
 
     Sequences are numbered from 0, and the pieces of each follow one another from offset 0. Other
     columns travel along, so drop those that aren't needed. Pieces of one length take their places
     in the order of `doc_id` and `start`; repeated rows each get their own. No rows give no rows.
 
+    Args:
+        max_padding: The share of all sequences, beyond a last one, that may stay empty. If more
+            would, `pieces` are read again and some are cut, with their `ids` if they have any.
+            With 1, nothing is ever cut.
+        in_place_of_ids: What to keep of the final `ids`, such as a checksum, instead of them.
+
     Raises:
         ValueError: If a length is null, or not between 1 and `capacity`.
     """
-    stored = materialize_measured(pieces.drop("sequence_id", "offset"))
+
+    def to_store(rows: DataFrame) -> DataFrame:
+        rows = rows.drop("sequence_id", "offset")
+        return rows if in_place_of_ids is None else rows.select("*", in_place_of_ids).drop("ids")
+
+    kept = LoopState(to_store(pieces))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).agg(F.count("*")).collect())
+    histogram = dict(kept.rows.groupBy(fitting).agg(F.count("*")).collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
+    parts, patterns = plan_cuts(histogram, capacity, max_padding)
+    if any(len(lengths) > 1 for lengths in parts.values()):
+        kept.advance(to_store(_cut_further(pieces, parts)))
+    stored = kept.rows
 
     # Full pieces alone may be most of the corpus, so no length is ranked in a single task.
     by_length = SplitWindow(["length"], ["doc_id", "start"])
@@ -114,9 +137,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = by_length.with_columns(by_length.split(boxed), number=row_number())
 
     # The number of slots is bounded by the capacity: see `shortest_pack_first`.
-    listed = list(_slots(shortest_pack_first(histogram, capacity)))
-    table = pa.array(listed, pa.struct([(name, pa.int64()) for name in SLOTS]))
-    slots = pieces.sparkSession.createDataFrame(pa.Table.from_struct_array(table))
+    slots = _small_table(pieces.sparkSession, _slots(patterns), SLOTS)
     place, packs = F.col("number") - 1 - F.col("first_rank"), F.col("packs")
     in_slot = (F.col("length") == F.col("slot_length")) & place.between(0, packs * slots.copies - 1)
     copy = F.call_function("div", place, packs)
@@ -150,6 +171,38 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[dict[int, list[int]], list[Pattern]]:
+    """The parts to cut each length into so that little is padded, and the patterns that hold them.
+
+    The longest pieces of the emptiest packs are cut so that one more of them fits a sequence, and
+    the offcuts fill gaps elsewhere. That is repeated until the padding is within `max_padding`.
+    """
+    if not 0 <= max_padding <= 1:
+        raise ValueError(f"max_padding must lie between 0 and 1, not {max_padding}")
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                counts[part] += count
+        patterns = shortest_pack_first(counts, capacity)
+        padding = sum((capacity - each.used) * each.packs for each in patterns)
+        excess = padding - capacity * (1 + max_padding * sum(each.packs for each in patterns))
+        if excess <= 0:
+            return parts, patterns
+
+        cuts = {}
+        for pattern in reversed(patterns):
+            longest, _ = pattern.runs[0]
+            if excess > 0 and (head := capacity // (capacity // longest + 1)):
+                cuts[longest] = [head, longest - head]
+                excess -= (capacity - pattern.used) * pattern.packs
+        for length, earlier in parts.items():
+            parts[length] = [new for old in earlier for new in cuts.get(old, [old])]
+
+
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold the counted pieces: longest first, each into the shortest pack it fits.
 
@@ -173,6 +226,32 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
+def _cut_further(pieces: DataFrame, parts: Mapping[int, list[int]]) -> DataFrame:
+    """The table of cuts is bounded by the capacity: a length has at most so many parts."""
+    listed = (
+        (length, skipped, size)
+        for length, sizes in parts.items()
+        for skipped, size in zip(accumulate(sizes, initial=0), sizes)
+    )
+    cuts = _small_table(pieces.sparkSession, listed, ("whole", "skipped", "size"))
+    skipped, size = F.col("skipped"), F.col("size")
+    part = F.col("piece").withField("start", F.col("piece.start") + skipped)
+    if "ids" in pieces.columns:
+        width = ID_TYPE.itemsize
+        part = part.withField("ids", F.substring("piece.ids", 1 + width * skipped, width * size))
+    return (
+        pieces.select(F.struct("*").alias("piece"))
+        .join(F.broadcast(cuts), F.col("piece.length") == F.col("whole"))
+        .select(part.withField("length", size).alias("part"))
+        .select("part.*")
+    )
+
+
+def _small_table(spark: SparkSession, rows: Iterable[tuple], names: Sequence[str]) -> DataFrame:
+    numbers = pa.array(list(rows), pa.struct([(name, pa.int64()) for name in names]))
+    return spark.createDataFrame(pa.Table.from_struct_array(numbers))
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple]:
     """The `SLOTS`: for each run of each pattern, the ranks that fill it and where it lies."""
     placed, first_sequence = Counter(), 0

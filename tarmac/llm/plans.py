@@ -90,8 +90,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The packed pieces of any documents, with a checksum in place of their ids."""
     pieces = cut_into_pieces(docs, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack(pieces, in_place_of_ids=F.crc32("ids").alias("ids_crc32")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

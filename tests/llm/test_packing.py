@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tarmac.llm import plans, tokenizing
-from tarmac.llm.packing import assemble_sequences, cut_into_pieces, pack, shortest_pack_first
+from tarmac.llm.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    pack,
+    plan_cuts,
+    shortest_pack_first,
+)
 from tarmac.llm.tokenizing import load_tokenizer, vocabulary_path
 from tests.llm.samples import documents, in_order, odd_documents, stored, with_clashing_columns
 
@@ -65,6 +71,37 @@ def test_the_plan_is_as_small_for_a_trillion_pieces():
     assert len(patterns) <= 4096
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 97), st.integers(1, 10**9)), st.sampled_from([0, 0.01, 1]))
+def test_cuts_keep_the_padding_of_any_histogram_within_its_bound(histogram, max_padding):
+    parts, patterns = plan_cuts(histogram, 97, max_padding)
+    assert all(sum(parts[length]) == length and min(parts[length]) > 0 for length in histogram)
+    tokens = sum(length * count for length, count in histogram.items())
+    assert sum(each.used * each.packs for each in patterns) == tokens
+    room = 97 * sum(each.packs for each in patterns)
+    assert room - tokens <= 97 + max_padding * room
+
+
+def test_lengths_that_combine_well_are_not_cut():
+    assert plan_cuts({1100: 500, 940: 500}, 2048, 0.01)[0] == {1100: [1100], 940: [940]}
+    assert plan_cuts({1100: 500}, 2048, 1)[0] == {1100: [1100]}
+
+
+def test_texts_of_just_over_half_a_sequence_are_packed_tightly(spark, plain_ids):
+    listed = [(n, " ".join("abcde"[at * n % 5] for at in range(1100 + n % 3))) for n in range(200)]
+    pieces = plans.packing_layout(documents(spark, listed)).collect()
+    filled = filled_lengths(pieces)
+    assert max(filled) <= 2048 and sum(filled) > 0.98 * 2048 * len(filled)
+
+    ids = {n: np.append(plain_ids(text), np.uint32(1)) for n, text in listed}
+    reached = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == reached[piece.doc_id]
+        reached[piece.doc_id] += piece.length
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    assert reached == {n: len(whole) for n, whole in ids.items()}
+
+
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2000)
     tokenizer = load_tokenizer(vocabulary)

@@ -81,11 +81,17 @@ def field_drift(messages: DataFrame, spec: RecordSpec = AIRPORTS) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, shared_offsets: bool = False) -> DataFrame:
     """The ranges of offsets that are missing between a partition's first and last.
 
     Tasks pack their offsets into words of 64 bits before the shuffle, which also absorbs copies.
+
+    Args:
+        shared_offsets: Whether one count runs through all partitions, as in a `MessageFolder`. An
+            offset is then missing only if no partition has it, and `msg_partition` is null.
     """
+    if shared_offsets:
+        messages = messages.withColumn("msg_partition", F.lit(None).cast("int"))
     words = messages.groupBy("msg_partition", F.shiftright("msg_offset", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("bits")
     )

@@ -78,7 +78,8 @@ class MessageFolder:
     A send is all or nothing, for streams too: they follow the markers of complete sends, and so
     take whole sends in their order. Further columns, such as the file that a message came from, are
     kept beside it. Offsets count the messages of the whole folder, so that no task has to number a
-    partition alone: those of one partition rise, but aren't consecutive.
+    partition alone: those of one partition rise, but aren't consecutive. Audit them with the
+    `shared_offsets` option of `offset_gaps`.
     """
 
     def __init__(

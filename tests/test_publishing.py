@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tarmac import AIRPORTS
+from tarmac.analysis.feed_health import offset_gaps
 from tarmac.jobs.ingest import ingest
 from tarmac.jobs.publish import publish_files
 from tarmac.jobs.setup import SparkDatabase, set_up_table
@@ -195,3 +196,11 @@ def test_messages_over_the_limit_are_refused_and_all_others_sent(spark, data_dir
     assert [row[:5] for row in found] == expected
     offsets = [offset for *_, status, _, offset in found if status == "sent"]
     assert offsets == sorted({row[-1] for row in found} - {None})
+
+
+def test_a_message_folder_has_gaps_only_where_messages_were_lost(spark, sample_dir, topic):
+    for _ in range(2):
+        publish_files(Tables(spark, sample_dir).files(), ["file_id"], topic)
+    left = topic.read().where("msg_offset NOT BETWEEN 60 AND 199 AND msg_offset <> 5000")
+    found = rows(offset_gaps(left, shared_offsets=True))
+    assert found == [(None, 60, 199, 140), (None, 5000, 5000, 1)]

@@ -22,6 +22,7 @@ from tarmac.llm import suffix_runs
 from tarmac.llm.corpus import join_by_key, utf8
 from tarmac.llm.spans import SPANS, without_spans
 from tarmac.llm.suffix_runs import Routing, Windows
+from tarmac.operators.skew import on_all_cores
 from tarmac.session import materialize_measured, shuffle_partitions
 
 # Buckets multiply with the data, so that a task's memory doesn't grow.
@@ -42,6 +43,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """
     if not 1 <= min_bytes <= 1024:
         raise ValueError(f"min_bytes must lie between 1 and 1024, not {min_bytes}")
+    docs = on_all_cores(docs)
     windows, texts = Windows(min_bytes), docs.select("doc_id", "text")
     shared = materialize_measured(_shared_anchors(texts, windows))
     routing, second_routing = _routings(shared, windows)
